@@ -1,0 +1,7 @@
+"""Every job and report as one function of a session and a folder of exported tables.
+
+The export is only read. A job that changes a lake gets a lake of its own, restored from the export into the
+cluster's shared folder, and its function returns what the job stored there.
+
+The ``*_sql`` modules state the same results in plain DuckDB SQL, as a specification that the tests hold them to.
+"""

@@ -1,0 +1,92 @@
+"""Publishing the gold counts, and reports that are built on them."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.functions.dates import run_day
+from maltlake.jobs.chain import run_days
+from maltlake.jobs.current import CurrentGold
+from maltlake.jobs.gold import build_gold, build_scheduled_gold, publish_counts
+from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
+from maltlake.model import LOCALITY
+from maltlake.operators import counts
+from maltlake.operators.calendar import days_in
+from maltlake.sources.raw import raw_days
+from maltlake.sources.tables import read_table
+from maltlake.storage.gold import GoldTable
+from maltlake.storage.scratch import new_folder
+
+
+def raw_to_gold(spark: SparkSession, tables: str) -> DataFrame:
+    """Take the raw days through the mappings and silver to the published counts of breweries."""
+    lake = restore_lake(spark, tables, raw_layer, mapping_layer)
+    run_days(spark, raw_days(spark, lake.raw), lake.root)
+    return lake.gold.read()
+
+
+def build_gold_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish, for each stored batch, its number of rows per country, state, city and type."""
+    lake = restore_lake(spark, tables, fact_layer)
+    build_gold(spark, lake.fact.batches(), lake.fact.root, lake.gold.root)
+    return lake.gold.read()
+
+
+def resolve_run_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Derive each job run's day from whichever date fields its scheduler context offers."""
+    contexts = read_table(spark, tables, "run_contexts")
+    return contexts.select("context_id", run_day("tz").alias("decision")).select("context_id", "decision.*")
+
+
+def scheduled_gold_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the gold table of every day that a scheduler context names, empty where silver has no batch."""
+    lake = restore_lake(spark, tables, fact_layer)
+    return build_scheduled_gold(read_table(spark, tables, "run_contexts"), lake.fact.root, lake.gold.root)
+
+
+def gold_city_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish, for each batch, the number of breweries per city, whatever their type."""
+    fact = read_table(spark, tables, "silver_fact")
+    gold = GoldTable(spark, new_folder(spark), LOCALITY, "breweries_count")
+    publish_counts(gold, counts.count_breweries(fact, gold.keys, gold.measure), days_in(fact))
+    return gold.read()
+
+
+def merge_gold_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Summarise the stored gold tables of all batches in one row per locality and type."""
+    fact = read_table(spark, tables, "silver_fact")
+    gold = GoldTable(spark, new_folder(spark))
+    publish_counts(gold, counts.count_rows(fact), days_in(fact))
+    return counts.summarize_batches(gold.read())
+
+
+def publish_gold_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the batches' counts, in date order, into one named table for dashboards."""
+    fact, folder = read_table(spark, tables, "silver_fact"), new_folder(spark)
+    gold = GoldTable(spark, f"{folder}/batches")
+    publish_counts(gold, counts.count_breweries(fact), days_in(fact))
+    current = CurrentGold(spark, f"{folder}/current", name=f"current_gold_{uuid.uuid4().hex}")
+    current.merge(gold)
+    return spark.table(current.name)
+
+
+def gold_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Count breweries with subtotals by city, state, country and batch."""
+    return counts.roll_up(read_table(spark, tables, "silver_fact"))
+
+
+def top_cities_per_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank the ten cities with most breweries in each batch and country."""
+    return counts.top_cities(read_table(spark, tables, "silver_fact"), limit=10)
+
+
+def type_mix_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each brewery type's share of its state, per batch."""
+    return counts.type_mix(read_table(spark, tables, "silver_fact"))
+
+
+def gold_count_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Show where the number of breweries rose or fell from one batch to the next."""
+    return counts.count_changes(read_table(spark, tables, "silver_fact"))

@@ -1,0 +1,34 @@
+"""How the directory changes from one weekly snapshot to the next."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.jobs.current import BreweryHistory, CurrentDirectory
+from maltlake.operators import snapshots
+from maltlake.sources.tables import read_table
+from maltlake.storage.scratch import new_folder
+
+
+def compare_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """List the entries that each snapshot added, removed or edited, with the fields that were edited."""
+    return snapshots.changes_between_batches(read_table(spark, tables, "brewery_records"))
+
+
+def merge_current_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert the snapshots by id into one stored directory that marks vanished entries."""
+    directory = CurrentDirectory(spark, new_folder(spark))
+    directory.merge(read_table(spark, tables, "brewery_records"))
+    return directory.read()
+
+
+def brewery_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the snapshots as validity periods, so that the directory can be read as of any date."""
+    history = BreweryHistory(spark, new_folder(spark))
+    history.extend(read_table(spark, tables, "brewery_records"))
+    return history.read()
+
+
+def type_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the breweries that change type, as they do when they open or close."""
+    return snapshots.count_type_transitions(read_table(spark, tables, "brewery_records"))

@@ -1,0 +1,46 @@
+"""Training the models, measuring them on held-out rows and applying them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from maltlake.learning import brewery_type, duplicate_matcher
+from maltlake.learning.models import save_model
+from maltlake.sources.tables import read_table
+from maltlake.storage.scratch import checkpoint, new_folder
+
+# Entries are held out by id, so that no weekly copy of a held-out entry is trained on.
+HELD_OUT_ID_STARTS = ("0", "1", "2")
+HOLD_OUT_EVERY_NTH_PAIR = 4
+
+
+def predict_brewery_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Learn the type from names and filled fields; predict it for held-out records and for those without one."""
+    records = read_table(spark, tables, "brewery_records").withColumn("label", brewery_type.type_label())
+    is_labelled = F.col("label").isNotNull()
+    held_out = is_labelled & F.coalesce(F.left("id", F.lit(1)).isin(*HELD_OUT_ID_STARTS), F.lit(False))
+    records = records.withColumn("held_out", held_out)
+
+    model = brewery_type.train_type_model(records.where(~F.col("held_out")))
+    if model is not None:
+        save_model(spark, model, f"{new_folder(spark)}/type_model")
+    predicted = brewery_type.predict_types(model, records.where(F.col("held_out") | ~is_labelled))
+    predictions = checkpoint(predicted.select("record_id", "held_out", "label", "predicted_type"))
+    brewery_type.report_accuracy(predictions)
+    return predictions
+
+
+def learn_duplicate_matcher(spark: SparkSession, tables: str) -> DataFrame:
+    """Learn from judged pairs whether two records are one brewery; score the held-out and the open pairs."""
+    pairs, records = read_table(spark, tables, "reviewed_pairs"), read_table(spark, tables, "brewery_records")
+    is_judged = F.col("same_brewery").isNotNull()
+    pairs = pairs.withColumn("held_out", is_judged & (F.col("pair_id") % HOLD_OUT_EVERY_NTH_PAIR == 0))
+    compared = checkpoint(duplicate_matcher.compare_pairs(pairs, records))
+
+    model = duplicate_matcher.train_matcher(compared.where(~F.col("held_out")))
+    if model is not None:
+        save_model(spark, model, f"{new_folder(spark)}/duplicate_matcher")
+    scored = duplicate_matcher.score_pairs(model, compared.where(F.col("held_out") | ~is_judged))
+    duplicate_matcher.report_precision_and_recall(scored)
+    return scored.select("pair_id", "held_out", "score", "predicted_same")

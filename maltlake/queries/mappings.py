@@ -1,0 +1,81 @@
+"""Keeping, applying and auditing the mappings from spellings to normalised values."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.functions.folding import fold
+from maltlake.jobs.dimensions import apply_mapping_updates, refresh_dimensions, update_mapping
+from maltlake.jobs.restore import mapping_layer, raw_layer, restore_lake
+from maltlake.model import DIMENSIONS, IDENTITY
+from maltlake.operators import mapping_audits, mapping_updates
+from maltlake.operators.mappings import attach_mappings, mapped_name, stack_mappings, use_mapped_values
+from maltlake.sources.raw import raw_days
+from maltlake.sources.tables import read_mappings, read_table
+
+
+def normalize_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Fold each record's name, place and type to a form that ignores case, accents and punctuation."""
+    records = read_table(spark, tables, "brewery_records")
+    return records.select("record_id", *(fold(column).alias(mapped_name(column)) for column in IDENTITY))
+
+
+def update_dimensions(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert every spelling of the raw days, with its normal form, into the four stored mappings."""
+    lake = restore_lake(spark, tables, raw_layer, mapping_layer)
+    refresh_dimensions(spark, raw_days(spark, lake.raw), lake.root)
+    return stack_mappings(lake.mappings.read_all())
+
+
+def upsert_mappings(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the submitted lists into the stored mappings and tell what happened to each entry."""
+    lake = restore_lake(spark, tables, mapping_layer)
+    return apply_mapping_updates(lake.mappings, read_table(spark, tables, "mapping_updates"))
+
+
+def custom_normalizer_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """Update the city mapping with a Python function, here one that keeps accents, instead of folding."""
+    lake = restore_lake(spark, tables, mapping_layer)
+    update_mapping(lake.mappings, read_table(spark, tables, "brewery_records"), "city", normalizer=_lower_snake_case)
+    return lake.mappings.read("city")
+
+
+def lookup_dimensions(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace each record's place and type by their mapped values; null where there is none."""
+    attached = attach_mappings(read_table(spark, tables, "brewery_records"), read_mappings(spark, tables))
+    return use_mapped_values(attached).select("record_id", "batch", "name", *DIMENSIONS)
+
+
+def audit_dimension_misses(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, per batch, the records that the mappings leave without a value."""
+    return mapping_audits.misses_per_batch(read_table(spark, tables, "brewery_records"), read_mappings(spark, tables))
+
+
+def list_unmapped_values(spark: SparkSession, tables: str) -> DataFrame:
+    """List the spellings that the mappings lack, with the number of records that each one costs."""
+    return mapping_audits.unmapped_spellings(read_table(spark, tables, "brewery_records"), read_mappings(spark, tables))
+
+
+def normalization_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which spellings fold to the same value, above all those that fold to nothing."""
+    return mapping_audits.folding_collisions(read_table(spark, tables, "brewery_records"))
+
+
+def mapping_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Version the hand-made mappings, to tell which value a spelling had at any time."""
+    return mapping_updates.mapping_versions(read_table(spark, tables, "mapping_updates"))
+
+
+def mapping_update_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Preview which entries the pending updates would change, and how many records and batches use them."""
+    updates, records = read_table(spark, tables, "mapping_updates"), read_table(spark, tables, "brewery_records")
+    return mapping_updates.update_impact(read_mappings(spark, tables), updates, records)
+
+
+def resolve_mapping_chains(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow mappings whose value is itself a mapped spelling to their end, and expose cycles."""
+    return mapping_updates.resolve_chains(read_table(spark, tables, "mapping_updates"))
+
+
+def _lower_snake_case(text: str) -> str:
+    return text.strip().lower().replace(" ", "_")

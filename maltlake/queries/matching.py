@@ -1,0 +1,45 @@
+"""Finding records and spellings that mean the same brewery or place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.operators import dedup, linking, locations, spellings
+from maltlake.operators.similar_names import similar_names
+from maltlake.sources.tables import read_table
+
+
+def duplicate_survivor_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Name, for every record that deduplication removes, the record that is kept in its place."""
+    return dedup.removed_with_survivor(read_table(spark, tables, "brewery_records"))
+
+
+def merge_duplicate_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Build one record per brewery whose missing contact fields are filled from its duplicates."""
+    return dedup.merge_fields(read_table(spark, tables, "brewery_records"))
+
+
+def near_duplicate_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Find names in one city that nearly match, which deduplication on the exact name misses."""
+    return similar_names(read_table(spark, tables, "silver_fact"))
+
+
+def nearby_duplicate_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """Find different ids within 50 metres of each other."""
+    return locations.nearby_ids(read_table(spark, tables, "silver_fact"), radius_m=50)
+
+
+def stable_brewery_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each brewery one key across all batches that survives renames, moves and new ids."""
+    return linking.brewery_keys(read_table(spark, tables, "brewery_records"))
+
+
+def suggest_city_mappings(spark: SparkSession, tables: str) -> DataFrame:
+    """Propose a mapping for each unmapped city that differs from a known one by formatting or one typo."""
+    records, mapping = read_table(spark, tables, "brewery_records"), read_table(spark, tables, "dim_city")
+    return spellings.suggest_mappings(records, mapping)
+
+
+def cluster_place_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the city spellings that mean one place, across typos and scripts."""
+    return spellings.cluster_spellings(read_table(spark, tables, "brewery_records"))

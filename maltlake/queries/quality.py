@@ -1,0 +1,60 @@
+"""Checks and profiles that show how far the records can be trusted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.jobs.quality import IdSketches, quarantine, store_run_metrics
+from maltlake.operators import counts, locations, profiles, snapshots
+from maltlake.sources.tables import read_mappings, read_table
+from maltlake.storage.scratch import new_folder
+
+
+def quarantine_incomplete_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the records fit for silver apart from the others, and list those with their faults."""
+    records = read_table(spark, tables, "brewery_records")
+    _, rejected, _ = quarantine(records, read_mappings(spark, tables), new_folder(spark))
+    return rejected.read().select("record_id", "batch", "id", "reasons")
+
+
+def run_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Account for every record of each batch as rejected, removed as a duplicate or kept."""
+    return store_run_metrics(read_table(spark, tables, "brewery_records"), new_folder(spark)).read()
+
+
+def completeness_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how many records of each batch reach each of the scores that deduplication goes by."""
+    return profiles.completeness_distribution(read_table(spark, tables, "brewery_records"))
+
+
+def field_fill_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile every field of every batch: nulls, blanks, distinct values and the longest value."""
+    return profiles.field_profile(read_table(spark, tables, "brewery_records"))
+
+
+def volume_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Flag countries whose rows jump or drop by more than a fifth, as after a run that was cut short."""
+    return counts.volume_changes(read_table(spark, tables, "silver_fact"))
+
+
+def repeated_id_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Find ids served more than once in a batch, and tell harmless repeats from conflicting versions."""
+    return snapshots.repeated_ids(read_table(spark, tables, "brewery_records"))
+
+
+def coordinate_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Flag coordinates that are out of range, zero or far from their city."""
+    return locations.implausible_points(read_table(spark, tables, "silver_fact"))
+
+
+def approx_distinct_breweries(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate each country's distinct ids, per batch and to date, from small stored summaries."""
+    sketches = IdSketches(spark, new_folder(spark))
+    sketches.add(read_table(spark, tables, "silver_fact"))
+    return sketches.estimates()
+
+
+def approx_frequent_localities(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the localities with at least one percent of the records, which make the large partitions."""
+    frequent = profiles.frequent_localities(read_table(spark, tables, "brewery_records"))
+    return frequent.withColumnRenamed("records", "estimated_records")

@@ -1,0 +1,42 @@
+"""Reading and checking the landed JSON pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from maltlake.jobs.extra_columns import extra_values, store_with_extra_columns
+from maltlake.jobs.intake import read_raw_days
+from maltlake.jobs.restore import raw_layer, restore_lake
+from maltlake.model import RECORD_FIELDS
+from maltlake.operators import pages
+from maltlake.sources.raw import raw_days
+from maltlake.sources.tables import read_table
+from maltlake.storage.scratch import new_folder
+
+
+def scan_raw_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Read the latest raw day as typed records, keeping text such as postal codes verbatim."""
+    lake = restore_lake(spark, tables, raw_layer)
+    records = read_raw_days(spark, raw_days(spark, lake.raw)[-1:], lake.raw).records()
+    return records.select("run_date", "file_name", "position", *RECORD_FIELDS)
+
+
+def validate_raw_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every page file, to show which ones would make their day fail."""
+    return pages.file_verdicts(read_table(spark, tables, "raw_pages"))
+
+
+def check_required_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Check that each group of ten page files has the five keys that silver needs."""
+    return pages.group_verdicts(read_table(spark, tables, "raw_pages"))
+
+
+def carry_extra_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Store all records with a column per key seen, and list the values of the keys that are not declared."""
+    wide = store_with_extra_columns(read_table(spark, tables, "raw_pages"), f"{new_folder(spark)}/records")
+    return extra_values(wide)
+
+
+def raw_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """List the keys and JSON types of each raw day, marking those that are new."""
+    return pages.schema_drift(read_table(spark, tables, "raw_pages"))

@@ -1,0 +1,93 @@
+"""Building, repairing and reading the silver fact."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
+from maltlake.jobs.reports import Status, days_with
+from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
+from maltlake.jobs.silver import backfill, build_fact, build_silver
+from maltlake.model import RECORD_FIELDS
+from maltlake.operators.calendar import days_in
+from maltlake.operators.conform import cast_fields, conform
+from maltlake.operators.counts import count_rows, summarize_countries
+from maltlake.operators.dedup import BREWERY_KEY, completeness, keep_most_complete
+from maltlake.session import small_table
+from maltlake.sources.raw import raw_days
+from maltlake.sources.tables import read_table
+from maltlake.storage.fact import FactTable
+from maltlake.storage.scratch import new_folder
+
+
+def conform_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Cast raw records to the silver types: text stays verbatim, coordinates become numbers or null."""
+    return conform(read_table(spark, tables, "brewery_records").select("record_id", *RECORD_FIELDS))
+
+
+def build_silver_fact(spark: SparkSession, tables: str) -> DataFrame:
+    """Map the raw records through the mappings as they are, reject incomplete ones and store the fact."""
+    lake = restore_lake(spark, tables, raw_layer, mapping_layer)
+    build_fact(spark, raw_days(spark, lake.raw), lake.root)
+    return lake.fact.read()
+
+
+def deduplicate_silver_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace each stored batch by the most complete row of each of its breweries."""
+    lake = restore_lake(spark, tables, fact_layer)
+    deduplicate_batches(spark, lake.fact.batches(), lake.fact.root)
+    stored = lake.fact.read()
+    return stored.withColumn("completeness", completeness(stored))
+
+
+def dedup_identity_only(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicate a fact that has only the identity columns, where there is nothing to score."""
+    return keep_most_complete(read_table(spark, tables, "silver_fact").select(*BREWERY_KEY))
+
+
+def raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Take the raw days to clean batches: update the mappings, map the records and remove duplicates."""
+    lake = restore_lake(spark, tables, raw_layer, mapping_layer)
+    build_silver(spark, raw_days(spark, lake.raw), lake.root)
+    return lake.fact.read().drop("part")
+
+
+def reprocess_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the raw days into an existing fact, where a day that fails leaves its old batch in place."""
+    lake = restore_lake(spark, tables, raw_layer, fact_layer)
+    rebuilt = days_with(build_silver(spark, raw_days(spark, lake.raw), lake.root), Status.BUILT)
+    partitions = count_rows(lake.fact.read(), FactTable.partition_columns, "row_count")
+    return partitions.withColumn("rebuilt", F.col("batch").isin(rebuilt))
+
+
+def resume_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Build only the raw days that have no finished batch, and report the state of every day."""
+    lake = restore_lake(spark, tables, raw_layer, fact_layer)
+    days = [(report.day, report.status.value, report.stored) for report in backfill(spark, lake.root)]
+    return small_table(spark, days, "batch date, status string, row_count long")
+
+
+def read_fact_partition(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the fact in partition folders and read its latest batch back, with all values intact."""
+    rows = cast_fields(read_table(spark, tables, "silver_fact"))
+    fact = FactTable(spark, new_folder(spark))
+    fact.replace(rows, days_in(rows))
+    return fact.read(fact.batches()[-1:])
+
+
+def compact_fact_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the small files of the stored fact and count the rows, parts and files of each partition."""
+    lake = restore_lake(spark, tables, fact_layer)
+    compact_batches(spark, lake.fact.batches(), lake.fact.root)
+    stored = lake.fact.read().withColumn("file", F.input_file_name())
+    return stored.groupBy("batch", *FactTable.partition_columns).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("part").alias("parts"),
+        F.count_distinct("file").cast("int").alias("file_count"),
+    )
+
+
+def country_write_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the rows and states of each country in each batch."""
+    return summarize_countries(read_table(spark, tables, "silver_fact"))

@@ -1,0 +1,69 @@
+"""The streaming jobs, each run until it has used up the input that is there."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from maltlake.jobs.restore import mapping_layer, raw_layer, restore_lake
+from maltlake.model import IDENTITY, RECORD_FIELDS
+from maltlake.operators.mappings import stack_mappings, use_mapped_values
+from maltlake.sources.tables import read_table, stream_table
+from maltlake.storage.mappings import MappingStore
+from maltlake.storage.scratch import new_folder
+from maltlake.streaming.extraction import FetchErrorWindows, RunCompletion
+from maltlake.streaming.mappings import MappingUpdateFollower, SpellingTracker
+from maltlake.streaming.silver import LiveGoldCounts, MostCompleteRecords, PageIngestion, RecordRouter
+
+
+def stream_raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Append the records of page files to the fact as the files land, each file exactly once."""
+    lake = restore_lake(spark, tables, raw_layer)
+    PageIngestion(lake).catch_up()
+    return lake.fact.read().select("batch", "file_name", "position", *RECORD_FIELDS)
+
+
+def stream_dimension_updates(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the four stored mappings current as records arrive."""
+    lake = restore_lake(spark, tables, mapping_layer)
+    SpellingTracker(spark, new_folder(spark), lake.mappings).drain(stream_table(spark, tables, "brewery_records"))
+    return stack_mappings(lake.mappings.read_all())
+
+
+def stream_mapping_upserts(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply hand-made mapping changes as they arrive, so that a late one never undoes a newer one."""
+    follower = MappingUpdateFollower(spark, new_folder(spark))
+    return follower.drain(stream_table(spark, tables, "mapping_updates")).entries.read()
+
+
+def stream_dedup_most_complete(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep each brewery's most complete record, replacing it whenever a better one arrives."""
+    records = MostCompleteRecords(spark, new_folder(spark))
+    return records.drain(stream_table(spark, tables, "brewery_records")).kept.read()
+
+
+def stream_gold_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Maintain each batch's counts of breweries while its records are still arriving."""
+    gold = LiveGoldCounts(spark, new_folder(spark))
+    return gold.drain(stream_table(spark, tables, "brewery_records")).counts.read()
+
+
+def stream_lookup_and_reject(spark: SparkSession, tables: str) -> DataFrame:
+    """Map arriving records through the stored mappings and store each as accepted or as rejected."""
+    records = stream_table(spark, tables, "brewery_records")
+    router = RecordRouter(spark, new_folder(spark), MappingStore(spark, tables), records.schema).drain(records)
+    columns = ("record_id", "batch", *IDENTITY)
+    accepted = router.accepted().select(*columns, F.lit(True).alias("accepted"))
+    return accepted.unionByName(use_mapped_values(router.rejected()).select(*columns, F.lit(False).alias("accepted")))
+
+
+def stream_fetch_error_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Count requests and failures per ten minutes, with an alert when failures cluster."""
+    monitor = FetchErrorWindows(spark, new_folder(spark))
+    return monitor.drain(stream_table(spark, tables, "api_responses")).windows()
+
+
+def stream_run_completion(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow the answers of running extractions and signal each run that has all its pages."""
+    completion = RunCompletion(spark, new_folder(spark), read_table(spark, tables, "extract_runs"))
+    return completion.drain(stream_table(spark, tables, "api_responses")).progress()
