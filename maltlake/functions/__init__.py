@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM and do not depend on the session's time zone."""
+"""Column expressions. All but those of ``json_members`` run inside the JVM, and none depends on a time zone."""

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def all_filled(columns: Iterable[Column | str]) -> Column:
     """True where none of ``columns`` is null."""
     return all_of(as_column(column).isNotNull() for column in columns)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns`` so that each is computed once per row.
+
+    After ``withColumns``, Spark pushes a filter down by pasting a column's whole expression wherever the filter
+    names it. It does not do so with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zoneinfo
 from collections.abc import Sequence
 from functools import cache
@@ -29,7 +30,7 @@ def utc_date(instant: Column | str) -> Column:
 def local_date(instant: Column, zone: Column) -> Column:
     """The date of a timestamp in an IANA time zone; null if there is no such zone."""
     epoch = [F.lit(part) for part in (1970, 1, 1, 0, 0, 0)]
-    known = F.array_contains(F.split(F.lit(_iana_zones()), ","), zone) & F.try_make_timestamp(*epoch, zone).isNotNull()
+    known = zone.rlike(_zone_name_pattern()) & F.try_make_timestamp(*epoch, zone).isNotNull()
     return utc_date(F.from_utc_timestamp(instant, F.when(known, zone)))
 
 
@@ -62,21 +63,19 @@ def run_day(
     instant, text = F.coalesce(*instants), F.coalesce(*texts)
     candidate = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in (*instants, *texts)])
     written = iso_instant(text)
-
-    def dated(moment: Column, without_zone: Column) -> Column:
-        return F.when(zone.isNull(), without_zone.cast("string")).otherwise(local_date(moment, zone).cast("string"))
-
-    def decision(day: Column, source: Column) -> Column:
-        return F.struct(day.alias("run_day"), source.alias("source"))
-
-    return (
-        F.when(instant.isNotNull(), decision(dated(instant, utc_date(instant)), candidate))
-        .when((F.length(text) == 10) & (F.regexp_count(text, F.lit("-")) == 2), decision(text, candidate))
-        .when(written.isNotNull(), decision(dated(written, text.substr(1, 10)), candidate))
-        .otherwise(decision(dated(F.col(started_at), utc_date(started_at)), F.lit(started_at)))
+    is_verbatim = instant.isNull() & (F.length(text) == 10) & (F.regexp_count(text, F.lit("-")) == 2)
+    day = (
+        F.when(is_verbatim, text)
+        .when(zone.isNotNull(), local_date(F.coalesce(instant, written, started_at), zone).cast("string"))
+        .when(instant.isNull() & written.isNotNull(), text.substr(1, 10))
+        .otherwise(utc_date(F.coalesce(instant, started_at)).cast("string"))
     )
+    source = F.when(instant.isNotNull() | is_verbatim | written.isNotNull(), candidate).otherwise(started_at)
+    return F.struct(day.alias("run_day"), source.alias("source"))
 
 
 @cache
-def _iana_zones() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones()))
+def _zone_name_pattern() -> str:
+    """Matches ``Area/Place`` and the IANA names without an area. Spark would also take offsets and ``PST``."""
+    without_area = sorted(name for name in {"UTC", *zoneinfo.available_timezones()} if "/" not in name)
+    return rf"\A(?:\w++/.+|{'|'.join(map(re.escape, without_area))})\z"

@@ -12,9 +12,8 @@ import re
 import string
 import sys
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import cache
-from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,22 +51,16 @@ def respell(text: Column, spellings: Mapping[str, str]) -> Column:
     """Replace each character that is a key of ``spellings`` by its value, which is text over ``a-z0-9_``.
 
     ``translate`` handles values of at most one character. The longer ones (ligatures, fractions) are
-    rare, so only texts that contain one are cut into pieces.
+    rare, so only texts that contain one are taken apart character by character.
     """
     replaced = {character: spelling for character, spelling in spellings.items() if len(spelling) == 1}
     dropped = [character for character, spelling in spellings.items() if not spelling]
     expanded = {character: spelling for character, spelling in spellings.items() if len(spelling) > 1}
+    expandable, expansions = "".join(expanded), F.split(F.lit(",".join(expanded.values())), ",")
 
-    members = _class_members(expanded)
-    lookup = F.str_to_map(F.lit(",".join(f"{character}:{spelling}" for character, spelling in expanded.items())))
-    pieces = F.regexp_extract_all(text, F.lit(f"[{members}]|[^{members}]++"), 0)
-    rejoined = F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(lookup, piece), piece)), "")
-    text = F.when(text.rlike(rf"[\P{{ASCII}}&&[{members}]]"), rejoined).otherwise(text)
-    return F.translate(text, "".join([*replaced, *dropped]), "".join(replaced.values()))
-
+    def expand(character: Column) -> Column:
+        return F.coalesce(F.get(expansions, F.instr(F.lit(expandable), character) - 1), character)
 
-def _class_members(characters: Iterable[str]) -> str:
-    """The inside of a regular expression class that matches the given non-ASCII characters."""
-    numbered = enumerate(sorted(characters))
-    runs = ([character for _, character in run] for _, run in groupby(numbered, lambda pair: ord(pair[1]) - pair[0]))
-    return "".join(run[0] if len(run) == 1 else f"{run[0]}-{run[-1]}" for run in runs)
+    spelled_out = F.array_join(F.transform(F.split(text, ""), expand), "")
+    text = F.when(F.translate(text, expandable, "") == text, text).otherwise(spelled_out)
+    return F.translate(text, "".join([*replaced, *dropped]), "".join(replaced.values()))

@@ -1,0 +1,90 @@
+"""Looking into JSON pages whose keys are not known beforehand.
+
+Spark's parser can either tell a value's type (as a variant) or give its text (as a string), and in both forms it
+rewrites numbers. These two Arrow functions need type and spelling together, so they use Python's parser.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections import Counter
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+OTHER_MEMBERS = "other_fields"
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+_JSON_TYPES = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+_ALREADY_TEXT = frozenset({str, _Number, type(None)})
+
+# An escaped backslash or surrogate pair, or else half a pair, which UTF-8 cannot hold.
+_SURROGATE_ESCAPE = re.compile(r"\\(?:(\\|u(?i:d[89ab]..\\ud[c-f]..))|u(?i:d[89a-f][0-9a-f]{2}))")
+
+
+def count_members(text: Column | str) -> Column:
+    """For an array of objects, how many ``objects`` have each ``key`` with each ``json_type``; else null."""
+
+    def count(objects: list[dict]) -> list[tuple]:
+        shapes = Counter((tuple(entry), tuple(map(type, entry.values()))) for entry in objects)
+        members = Counter()
+        for (keys, types), times in shapes.items():
+            members.update(dict.fromkeys(zip(keys, types, strict=True), times))
+        return [(key, _JSON_TYPES[kind], times) for (key, kind), times in members.items()]
+
+    return _per_page(text, count, {"key": pa.string(), "json_type": pa.string(), "objects": pa.int64()})
+
+
+def parse_open_records(text: Column | str, fields: Sequence[str]) -> Column:
+    """The objects of an array as structs of ``fields`` and a map ``other_fields`` of all other keys; else null.
+
+    Every value is text: a string's content, a number as written, or JSON without white space.
+    """
+    declared = frozenset(fields)
+
+    def split(objects: list[dict]) -> list[dict]:
+        for entry in objects:
+            if not _ALREADY_TEXT.issuperset(map(type, entry.values())):
+                entry.update({key: _compact(value) for key, value in entry.items() if type(value) not in _ALREADY_TEXT})
+            entry[OTHER_MEMBERS] = [(key, entry[key]) for key in sorted(entry.keys() - declared)]
+        return objects
+
+    others = {OTHER_MEMBERS: pa.map_(pa.string(), pa.string())}
+    return _per_page(text, split, dict.fromkeys(fields, pa.string()) | others)
+
+
+def _per_page(text: Column | str, convert: Callable[[list[dict]], list], columns: dict[str, pa.DataType]) -> Column:
+    result = pa.list_(pa.struct(columns))
+
+    @F.arrow_udf(from_arrow_type(result))
+    def convert_pages(pages: pa.Array) -> pa.Array:
+        parsed = (_objects(page.as_py()) for page in pages)
+        return pa.array((objects and convert(objects) for objects in parsed), result, size=len(pages))
+
+    return convert_pages(text)
+
+
+def _objects(text: str | None) -> list[dict] | None:
+    encodable = _SURROGATE_ESCAPE.sub(lambda escape: escape[0] if escape[1] else "?", text or "")
+    try:
+        # NaN and Infinity are no JSON, and int() refuses them.
+        page = json.loads(encodable, parse_int=_Number, parse_float=_Number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    return page if isinstance(page, list) and all(isinstance(entry, dict) for entry in page) else None
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(member)}" for key, member in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)

@@ -11,24 +11,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from maltlake.functions.columns import as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "broken",
+}
 
 # A member's number that the parser would print differently: one with a fraction or exponent, or -0.
 # A quote right after a word character always closes a string, so text inside strings never matches.
 _REPRINTED_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)'
 
-# Marking rewrites the string "abc" as "|abc" and the number 1.50 as "1.50|", so that both keep their
-# text and can still be told from each other, and from other values, once everything is a string.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_SCALAR = rf'"({_STRING_BODY})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
-_MARKED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
-
-_MEMBERS = MapType(StringType(), StringType())
-
 
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is exactly one valid JSON value; false for null."""
@@ -40,6 +39,11 @@ def is_array(valid_json: Column | str) -> Column:
     return as_column(valid_json).rlike(r"\A\s*+\[")
 
 
+def is_object(valid_json: Column | str) -> Column:
+    """Whether a valid JSON text is an object."""
+    return as_column(valid_json).rlike(r"\A\s*+\{")
+
+
 def parse_records(text: Column | str, fields: Sequence[str]) -> Column:
     """The objects of a JSON array as structs of verbatim text; null unless ``text`` is an array of objects.
 
@@ -51,7 +55,7 @@ def parse_records(text: Column | str, fields: Sequence[str]) -> Column:
 
 def parse_objects(text: Column | str) -> Column:
     """The objects of a JSON array as maps, for looking at keys; null unless ``text`` is an array of objects."""
-    return _only_objects(_decode(text, ArrayType(_MEMBERS), '[{"":%d}]'))
+    return _only_objects(_decode(text, ArrayType(MapType(StringType(), StringType())), '[{"":%d}]'))
 
 
 def count_objects(text: Column | str) -> Column:
@@ -60,64 +64,18 @@ def count_objects(text: Column | str) -> Column:
     return F.array_size(_only_objects(_decode(text, ArrayType(placeholder), '[{"_":%d}]')))
 
 
-def marked_objects(text: Column | str) -> Column:
-    """The objects of a JSON array, for use with ``member`` and ``members``; null for any other text."""
-    return _only_objects(_decode(text, ArrayType(_MEMBERS), '[{"":%d}]', _mark))
-
-
-def marked_object(text: Column | str) -> Column:
-    """A JSON object, for use with ``member`` and ``members``; null for any other text."""
-    return F.get(_decode(text, _MEMBERS, '{"":%d}', _mark), 0)
-
-
-def marked_objects_among(valid_array: Column | str) -> Column:
-    """Those elements of a valid JSON array that are objects, for use with ``member`` and ``members``."""
-    elements = F.from_json(_mark(as_column(valid_array)), ArrayType(StringType()))
-    objects = F.filter(elements, lambda element: element.startswith("{"))
-    return F.transform(objects, lambda element: F.from_json(element, _MEMBERS))
-
-
-def member(marked: Column, key: str) -> Column:
-    """The last value under ``key``, for use with ``value_type`` and ``value_text``."""
-    found = F.filter(F.map_entries(marked), lambda entry: entry["key"] == f"|{key}")
-    return F.try_element_at(found, F.lit(-1))["value"]
-
-
-def members(marked: Column) -> Column:
-    """An object's ``(key, value)`` pairs, a repeated key only with its last value."""
-    keys, entries = F.map_keys(marked), F.map_entries(marked)
-    last_of_each = F.filter(
-        entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-    )
-    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
-    return F.transform(
-        unique, lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), entry["value"].alias("value"))
-    )
-
-
-def value_type(value: Column) -> Column:
-    """The JSON type of a member's value: string, number, boolean, null, array or object."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("|"), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.endswith("|"), "number")
-        .otherwise("boolean")
-    )
-
-
-def value_text(value: Column) -> Column:
-    """A member's value as text: a string's content, a number as written, or JSON without white space."""
-    return (
-        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
-        .when(value.endswith("|"), F.btrim(value, F.lit("|")))
-        .otherwise(F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
-    )
+def integer_member(valid_object: Column | str, key: str) -> Column:
+    """The value under ``key`` if it is a 64-bit integer written without quotes, fraction or exponent; else null."""
+    value = F.from_json(valid_object, StructType([StructField(key, VariantType())]))[key]
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def _mark(text: Column) -> Column:
-    return F.regexp_replace(text, _SCALAR, '"$2|$1"')
+def member_texts(valid_array: Column | str, key: str) -> Column:
+    """The text under ``key`` in each element of a JSON array that is an object; other elements are left out."""
+    elements = F.from_json(_quote_numbers(as_column(valid_array)), ArrayType(VariantType()))
+    objects = F.filter(elements, lambda element: F.to_json(element).startswith("{"))
+    among_others = F.transform(objects, lambda element: F.try_variant_get(element, f"$['{key}']", "string"))
+    return F.coalesce(parse_records(valid_array, [key])[key], among_others)
 
 
 def _quote_numbers(text: Column) -> Column:

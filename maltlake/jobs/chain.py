@@ -11,7 +11,7 @@ from maltlake.jobs.gold import build_gold
 from maltlake.jobs.reports import DayReport, Status, days_with
 from maltlake.jobs.silver import build_silver, build_silver_from
 from maltlake.operators.calendar import days_in
-from maltlake.session import task_count
+from maltlake.session import spread
 from maltlake.sources.endpoints import Endpoint
 from maltlake.storage.batches import Days
 from maltlake.storage.lake import Lake
@@ -33,8 +33,7 @@ def run_from_endpoint(
     lake = Lake(runs.sparkSession, lake_folder)
     extraction = extract(runs, endpoint, lake.raw, folder_per_run)
     days = days_in(extraction.ready_folders, "run_date")
-    folders = extraction.ready_folders.repartition(task_count(lake.spark), "folder")
-    return extraction, _with_gold(lake, build_silver_from(lake, folders, days))
+    return extraction, _with_gold(lake, build_silver_from(lake, spread(extraction.ready_folders, "folder"), days))
 
 
 def _with_gold(lake: Lake, silver: Sequence[DayReport]) -> list[DayReport]:

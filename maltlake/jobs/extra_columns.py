@@ -8,14 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.functions.json_text import value_text
+from maltlake.functions.json_members import OTHER_MEMBERS, parse_open_records
 from maltlake.model import RECORD_FIELDS
-from maltlake.operators.pages import page_members
+from maltlake.operators.pages import page_files
 from maltlake.storage import files, swap
 from maltlake.storage.scratch import materialize
 
 SOURCE = ("run_date", "file_name", "position")
-OVERFLOW = "other_fields"
 
 
 def store_with_extra_columns(raw_files: DataFrame, table: str, max_extra_columns: int = 500) -> DataFrame:
@@ -27,21 +26,21 @@ def store_with_extra_columns(raw_files: DataFrame, table: str, max_extra_columns
     """
     spark = raw_files.sparkSession
     table = files.qualify(spark, table)
-    as_text = F.transform("members", lambda member: F.struct(member["key"], value_text(member["value"])))
-    decoded = page_members(raw_files).select(*SOURCE, F.map_from_entries(as_text).alias("fields"))
+    records = F.posexplode(parse_open_records("content", RECORD_FIELDS)).alias("position", "record")
+    decoded = page_files(raw_files).select("run_date", "file_name", records).select(*SOURCE, "record.*")
 
     with swap.staging_folder(table.rpartition("/")[0]) as staging:
         objects = materialize(decoded, f"{staging}/objects")
-        keys = objects.select(F.explode(F.map_keys("fields")).alias("key")).where(~F.col("key").isin(*RECORD_FIELDS))
+        keys = objects.select(F.explode(F.map_keys(OTHER_MEMBERS)).alias("key"))
         commonest = keys.groupBy("key").count().orderBy(F.desc("count"), "key").limit(max_extra_columns)
         extra = _column_names(sorted(row["key"] for row in commonest.collect()))
 
-        fields = F.col("fields")
+        others = F.col(OTHER_MEMBERS)
         wide = objects.select(
             *SOURCE,
-            *(fields[field].alias(field) for field in RECORD_FIELDS),
-            *(fields[key].alias(name, metadata={"key": key}) for key, name in extra.items()),
-            F.map_filter(fields, lambda key, _: ~key.isin(*RECORD_FIELDS, *extra)).alias(OVERFLOW),
+            *RECORD_FIELDS,
+            *(others[key].alias(name, metadata={"key": key}) for key, name in extra.items()),
+            F.map_filter(others, lambda key, _: ~key.isin(*extra)).alias(OTHER_MEMBERS),
         )
         wide.write.parquet(f"{staging}/wide")
         swap.swap_in(f"{staging}/wide", table)
@@ -52,13 +51,13 @@ def extra_values(wide: DataFrame) -> DataFrame:
     """One row of ``field`` and ``value`` per record of such a table and extra key that is filled in it."""
     columns = [field for field in wide.schema if "key" in field.metadata]
     entries = [F.struct(F.lit(column.metadata["key"]).alias("key"), F.col(column.name).alias("value")) for column in columns]
-    listed = F.concat(F.array(*entries), F.map_entries(OVERFLOW))
+    listed = F.concat(F.array(*entries), F.map_entries(OTHER_MEMBERS))
     return wide.select(*SOURCE, F.inline(listed).alias("field", "value")).where(F.col("value").isNotNull())
 
 
 def _column_names(keys: Iterable[str]) -> dict[str, str]:
     """A name for each key that is made of word characters and unique even when case is ignored."""
-    taken, names = {*SOURCE, *RECORD_FIELDS, OVERFLOW}, {}
+    taken, names = {*SOURCE, *RECORD_FIELDS, OTHER_MEMBERS}, {}
     for key in keys:
         name = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
         while name.lower() in taken:

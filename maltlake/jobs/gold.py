@@ -35,13 +35,14 @@ def build_gold(spark: SparkSession, batches: Days, fact_folder: str, gold_folder
 
 def publish_counts(gold: GoldTable, counts: DataFrame, batches: Days) -> list[DayReport]:
     """Replace the gold table of each batch by its share of ``counts`` and report its groups and counted rows."""
-    reports = []
-    for day, (groups, rows) in gold.publish(counts, batches).items():
-        reports.append(DayReport(day, records=rows, groups=groups))
-        if groups:
-            log.info("%s: %d rows in %d groups published at %s", day, rows, groups, gold.path(day))
+    groups = gold.publish(counts, batches)
+    totals = gold.totals(groups)
+    reports = [DayReport(day, records=totals.get(day, 0), groups=groups[day]) for day in groups]
+    for report in reports:
+        if report.groups:
+            log.info("%d rows in %d groups published at %s", report.records, report.groups, gold.path(report.day))
         else:
-            reports[-1].skip("silver has no rows for it, so an empty gold table was published")
+            report.skip("silver has no rows for it, so an empty gold table was published")
     return reports
 
 

@@ -6,17 +6,22 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
+from maltlake.functions.columns import as_column
 from maltlake.jobs.reports import DayReport, Status, days_with
 from maltlake.model import IDENTITY
 from maltlake.operators.dedup import LINEAGE, keep_most_complete
+from maltlake.operators.joins import join_on
 from maltlake.storage.batches import Days
-from maltlake.storage.fact import FactTable
+from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 1_000_000
+
 
 def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) -> list[DayReport]:
     """Keep the most complete row of each brewery in each stored batch, and mark the batches ready.
@@ -38,18 +43,22 @@ def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) ->
     return reports
 
 
-def compact_batches(spark: SparkSession, batches: Days, fact_folder: str) -> list[DayReport]:
+def compact_batches(
+    spark: SparkSession, batches: Days, fact_folder: str, rows_per_file: int = ROWS_PER_FILE
+) -> list[DayReport]:
     """Rewrite stored batches into few large files, without changing a row or whether they are ready.
 
-    A small partition folder ends up with one file and a large one with several. Each batch is replaced on its
-    own, and only after its new files were counted and found to hold as many rows as the old ones.
+    A partition folder of at most ``rows_per_file`` rows ends up with exactly one file. Each batch is replaced on
+    its own, and only after its new files were counted and found to hold as many rows as the old ones.
     """
     fact = FactTable(spark, fact_folder)
     reports = _count_stored(fact, batches)
     expected = {report.day: report.records for report in reports}
     for ready in (True, False):
         days = [day for day in days_with(reports, Status.BUILT) if fact.is_ready(day) == ready]
-        fact.replace(fact.read(days), days, ready=ready, expected_rows=expected)
+        if days:
+            packed = _pack_into_files(fact.read(days), rows_per_file)
+            fact.replace(packed, days, ready=ready, shuffle=False, expected_rows=expected)
     for report in reports:
         report.stored = report.records
     return reports
@@ -64,6 +73,18 @@ def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Se
             raise LakeError(f"batch={batch} lacks the columns {missing}")
 
 
+def _pack_into_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Bring the rows of each future file into one task.
+
+    The usual rebalancing would not do: along with a hot folder it splits the small ones that share its task.
+    """
+    folder = ("batch", *PARTITION_COLUMNS)
+    sizes = rows.groupBy(*folder).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    sized = join_on(rows, sizes.where(F.col("_files") > 1), folder, "left")
+    file_no = F.pmod(F.xxhash64(*map(as_column, rows.columns)), "_files")
+    return sized.withColumn("_file", file_no).repartition(*folder, "_file").drop("_file", "_files")
+
+
 def _count_stored(fact: FactTable, batches: Days) -> list[DayReport]:
     reports = [DayReport(day, records=rows) for day, rows in fact.row_counts(batches).items()]
     for report in reports:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from maltlake.jobs.reports import DayReport
 from maltlake.operators.calendar import days_in
-from maltlake.operators.mappings import Mappings, attach_mappings, split_by_acceptance
+from maltlake.operators.mappings import ACCEPTED, REJECTED, Mappings, mapped_name, route_records
 from maltlake.operators.profiles import account_for_records
-from maltlake.session import concurrently
-from maltlake.storage.batches import BatchTable
+from maltlake.storage.batches import BatchTable, Days
 from maltlake.storage.scratch import checkpoint
 
 METRICS_SCHEMA = "batch date, pages long, records_in long, rejected long, removed long, kept long, gold_groups long"
@@ -19,23 +19,38 @@ METRICS_SCHEMA = "batch date, pages long, records_in long, rejected long, remove
 SKETCH_BITS = 14
 
 
-def quarantine(records: DataFrame, mappings: Mappings, folder: str) -> tuple[BatchTable, BatchTable, list[DayReport]]:
-    """Store records in ``accepted``, with mapped values, or in ``rejected``, with raw values and reasons.
+class Quarantine:
+    """Records stored by batch in ``output=accepted``, with mapped values, or ``output=rejected``, with raw ones.
 
-    Returns the two tables and a report per batch. A batch that loses every record is reported as failed.
+    Both outputs are written in one pass without a shuffle and are replaced together.
     """
-    spark, days = records.sparkSession, days_in(records)
-    fit, unfit = split_by_acceptance(attach_mappings(records, mappings))
-    accepted = BatchTable(spark, f"{folder}/accepted", fit.schema)
-    rejected = BatchTable(spark, f"{folder}/rejected", unfit.schema)
-    kept, lost = concurrently(
-        spark, [lambda: accepted.overwrite(fit, days), lambda: rejected.overwrite(unfit, days)]
-    )
-    reports = [DayReport(day, records=kept[day] + lost[day], rejected=lost[day], stored=kept[day]) for day in days]
-    for report in reports:
-        if not report.stored:
-            report.fail(f"all {report.records} records were rejected as incomplete")
-    return accepted, rejected, reports
+
+    def __init__(self, spark: SparkSession, folder: str, record_schema: StructType) -> None:
+        schema = StructType([*record_schema, *StructType.fromDDL("reasons string, output string")])
+        self.table = BatchTable(spark, folder, schema, ["output"])
+
+    def sort_out(self, records: DataFrame, mappings: Mappings) -> list[DayReport]:
+        """Store, or replace, the batches of ``records``. A batch that loses every record is reported as failed."""
+        is_accepted = F.col("output") == ACCEPTED
+        values = {name: F.when(is_accepted, F.col(mapped_name(name))).otherwise(F.col(name)) for name in mappings}
+        routed = route_records(records, mappings).withColumns(values).select(self.table.schema.names)
+        written = self.table.replace(routed, days_in(records), shuffle=False)
+        kept = dict(self.accepted(written).groupBy("batch").count().collect())
+
+        reports = [DayReport(day, records=rows, stored=kept.get(day, 0)) for day, rows in written.items()]
+        for report in reports:
+            report.rejected = report.records - report.stored
+            if not report.stored:
+                report.fail(f"all {report.records} records were rejected as incomplete")
+        return reports
+
+    def accepted(self, batches: Days | None = None) -> DataFrame:
+        """The records fit for silver."""
+        return self.table.read(batches).where(F.col("output") == ACCEPTED).drop("output", "reasons")
+
+    def rejected(self, batches: Days | None = None) -> DataFrame:
+        """The other records, each with its ``reasons``."""
+        return self.table.read(batches).where(F.col("output") == REJECTED).drop("output")
 
 
 def store_run_metrics(records: DataFrame, folder: str) -> BatchTable:

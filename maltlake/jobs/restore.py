@@ -6,10 +6,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from maltlake.operators.calendar import days_in
-from maltlake.session import concurrently
+from maltlake.session import concurrently, spread
 from maltlake.sources.tables import read_mappings, read_table
+from maltlake.storage.fact import PARTITION_COLUMNS
 from maltlake.storage.lake import Lake
 from maltlake.storage.raw import restore_raw_layer
 from maltlake.storage.scratch import new_folder
@@ -38,3 +40,10 @@ def fact_layer(lake: Lake, tables: str) -> None:
     """Store ``silver_fact`` as finished batches, every row as it is."""
     fact = read_table(lake.spark, tables, "silver_fact")
     lake.fact.replace(fact, days_in(fact))
+
+
+def fragmented_fact_layer(lake: Lake, tables: str, writers: int = 3) -> None:
+    """Like ``fact_layer``, but with the parts dealt to several writers that each leave a file in every folder."""
+    fact = read_table(lake.spark, tables, "silver_fact")
+    dealt = spread(fact, "batch", *PARTITION_COLUMNS, F.pmod(F.hash("part"), F.lit(writers)))
+    lake.fact.replace(dealt, days_in(fact), shuffle=False)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from maltlake.functions.columns import as_column
 from maltlake.jobs.dimensions import learn_spellings
 from maltlake.jobs.intake import Intake, temporary_intake
 from maltlake.jobs.reports import DayReport, Status
@@ -25,22 +26,31 @@ log = logging.getLogger(__name__)
 
 
 def build_silver(
-    spark: SparkSession, days: Days, lake_folder: str, files_per_group: int = FILES_PER_GROUP
+    spark: SparkSession,
+    days: Days,
+    lake_folder: str,
+    files_per_group: int = FILES_PER_GROUP,
+    extra_fields: Sequence[str] = (),
 ) -> list[DayReport]:
     """The whole silver job: update the mappings, map and check the records, remove duplicates, store the batches.
 
     Each day that yields records replaces its batch wholly and is marked ready for gold. A day that fails or is
     empty leaves the stored fact as it was. Duplicates are removed on the way, so the fact is written only once.
+    ``extra_fields`` names further keys to carry into the fact as text; they count towards completeness.
     """
     lake, days = Lake(spark, lake_folder), as_days(days)
-    return build_silver_from(lake, day_folders(spark, lake.raw, days), days, files_per_group)
+    return build_silver_from(lake, day_folders(spark, lake.raw, days), days, files_per_group, extra_fields)
 
 
 def build_silver_from(
-    lake: Lake, folders: DataFrame, days: Sequence[date], files_per_group: int = FILES_PER_GROUP
+    lake: Lake,
+    folders: DataFrame,
+    days: Sequence[date],
+    files_per_group: int = FILES_PER_GROUP,
+    extra_fields: Sequence[str] = (),
 ) -> list[DayReport]:
     """``build_silver`` for any table of ``run_date`` and raw ``folder``; a day's folders form one batch."""
-    with temporary_intake(folders, days) as intake:
+    with temporary_intake(folders, days, extra_fields) as intake:
         if intake.usable_days:
             learn_spellings(lake.mappings, intake.records())
             _store_fact(lake, intake, lake.mappings.read_all(), files_per_group, deduplicate=True)
@@ -48,7 +58,11 @@ def build_silver_from(
 
 
 def build_fact(
-    spark: SparkSession, days: Days, lake_folder: str, files_per_group: int = FILES_PER_GROUP
+    spark: SparkSession,
+    days: Days,
+    lake_folder: str,
+    files_per_group: int = FILES_PER_GROUP,
+    extra_fields: Sequence[str] = (),
 ) -> list[DayReport]:
     """Only the fact step: map through the mappings as they are stored and keep duplicates.
 
@@ -56,7 +70,7 @@ def build_fact(
     """
     lake, days = Lake(spark, lake_folder), as_days(days)
     mappings = lake.mappings.read_all()
-    with temporary_intake(day_folders(spark, lake.raw, days), days) as intake:
+    with temporary_intake(day_folders(spark, lake.raw, days), days, extra_fields) as intake:
         _store_fact(lake, intake, mappings, files_per_group, deduplicate=False)
     return list(intake.reports.values())
 
@@ -83,10 +97,11 @@ def _store_fact(lake: Lake, intake: Intake, mappings: Mappings, files_per_group:
 
     fact = use_mapped_values(attached.where(is_acceptable()))
     if deduplicate:
-        fact = keep_most_complete(fact, ties=["file_no", "position"], scored=DETAILS)
+        fact = keep_most_complete(fact, ties=["file_no", "position"], scored=[*DETAILS, *intake.extra_fields])
 
     def write() -> dict[date, int]:
-        return lake.fact.replace(fact.select(FACT_SCHEMA.names), intake.usable_days, ready=deduplicate)
+        columns = [*FACT_SCHEMA.names, *map(as_column, intake.extra_fields)]
+        return lake.fact.replace(fact.select(columns), intake.usable_days, ready=deduplicate)
 
     stored, tallies = concurrently(lake.spark, [write, audit.collect])
     for tally in sorted(tallies):

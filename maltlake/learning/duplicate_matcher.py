@@ -10,7 +10,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +62,13 @@ def score_pairs(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
 
     Without a model nothing is known, and every pair scores one half.
     """
-    if model is None:
-        scored = compared.withColumn("score", F.lit(0.5))
-    else:
-        predicted = model.transform(compared.withColumn("features", array_to_vector("evidence")))
-        scored = predicted.select(*compared.columns, vector_to_array("probability")[1].alias("score"))
+    log_odds = F.lit(0.0)
+    if model is not None:
+        # Spelled out as an expression: a freshly fitted model refers to its session, which tasks cannot be sent.
+        regression = model.stages[-1]
+        terms = (F.col("evidence")[index] * weight for index, weight in enumerate(regression.coefficients.tolist()))
+        log_odds = sum(terms, F.lit(regression.intercept))
+    scored = compared.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted_same", F.col("score") >= 0.5).drop("evidence")
 
 

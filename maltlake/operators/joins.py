@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.columns import all_of
+from maltlake.session import task_count
 
 TILE_ROWS = 2_000
 
@@ -39,6 +40,10 @@ def tiled_join(
     sizes = right.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles"))
     crowded = sizes.where(F.col("_tiles") > 1)
     tiles = F.coalesce("_tiles", F.lit(1))
-    visitors = join_on(left, crowded, [bucket], "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    hosts = join_on(right, crowded, [bucket], "left").withColumn("_tile", F.pmod(F.hash(*right.columns), tiles))
-    return visitors.drop("_tiles").join(hosts.drop("_tiles"), [bucket, "_tile"]).where(condition).drop("_tile")
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.hash(*right.columns), tiles)
+
+    def in_tiles(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = join_on(rows, crowded, [bucket], "left").withColumn("_tile", tile)
+        return tiled.drop("_tiles").repartition(task_count(rows.sparkSession), bucket, "_tile")
+
+    return in_tiles(left, every_tile).join(in_tiles(right, own_tile), [bucket, "_tile"]).where(condition).drop("_tile")

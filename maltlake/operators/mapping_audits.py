@@ -43,6 +43,13 @@ def unmapped_spellings(records: DataFrame, mappings: Mappings) -> DataFrame:
     return in_use.join(stack_mappings(mappings), list(ENTRY_KEY), "left").where("normalized IS NULL").drop("normalized")
 
 
+def stale_entries(records: DataFrame, mappings: Mappings) -> DataFrame:
+    """The entries whose spelling is not in the latest batch, with the ``last_batch`` that had it, if any."""
+    in_use = spellings(records, ["batch"], list(mappings)).groupBy(*ENTRY_KEY).agg(F.max("batch").alias("last_batch"))
+    entries = stack_mappings(mappings).join(in_use, list(ENTRY_KEY), "left")
+    return entries.where(F.col("last_batch").isNull() | (F.col("last_batch") < records.agg(F.max("batch")).scalar()))
+
+
 def folding_collisions(records: DataFrame) -> DataFrame:
     """The normal forms that several spellings share, or that are empty, with their commonest spelling."""
     counted = spellings(records).groupBy(*ENTRY_KEY).count()

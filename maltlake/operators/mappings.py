@@ -20,6 +20,8 @@ Normalizer = Callable[[str], str | None]
 # The key of an entry when several mappings are held in one table.
 ENTRY_KEY = ("dimension", "original")
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
 
 def mapped_name(column: str) -> str:
     """The name of the column that holds the mapped values of ``column``."""
@@ -129,10 +131,14 @@ def rejection_reasons(columns: Sequence[str] = DIMENSIONS) -> Column:
     return F.concat_ws(",", F.when(F.col("name").isNull(), "name:null"), *faults)
 
 
-def split_by_acceptance(attached: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """After ``attach_mappings``: the accepted records with mapped values, and the others with their reasons."""
-    accepted = use_mapped_values(attached.where(is_acceptable()))
-    return accepted, attached.where(~is_acceptable()).withColumn("reasons", rejection_reasons())
+def route_records(records: DataFrame, mappings: Mappings) -> DataFrame:
+    """``attach_mappings``, plus each record's ``output``, accepted or rejected, and the ``reasons`` of a reject."""
+    return attach_mappings(records, mappings).withColumns(
+        {
+            "reasons": F.when(~is_acceptable(), rejection_reasons()),
+            "output": F.when(is_acceptable(), ACCEPTED).otherwise(REJECTED),
+        }
+    )
 
 
 def miss_counts(columns: Sequence[str] = DIMENSIONS) -> list[Column]:

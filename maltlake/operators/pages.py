@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltlake.functions import json_text
+from maltlake.functions import json_members, json_text
+from maltlake.functions.dates import utc_date
 from maltlake.model import RECORD_FIELDS
 from maltlake.operators.conform import cast_fields
 from maltlake.operators.ranking import number_rows
-from maltlake.storage.raw import PAGE_SUFFIX
+from maltlake.storage.raw import PAGE_NUMBER, PAGE_SUFFIX
 from maltlake.storage.scratch import checkpoint
 
 FILES_PER_GROUP = 10
@@ -30,17 +31,16 @@ def file_group(file_no: Column, files_per_group: int = FILES_PER_GROUP) -> Colum
     return (file_no - file_no % files_per_group).cast("string")
 
 
-def decode_pages(pages: DataFrame, content: str = "content") -> DataFrame:
+def decode_pages(pages: DataFrame, content: str = "content", extra_fields: Sequence[str] = ()) -> DataFrame:
     """Turn the JSON in ``content`` into one typed row per record, with its ``position`` in the page.
 
     A page without records still gives one row, whose position is null; ``readable`` tells an empty array
     from text that is no array of objects. So one pass yields both the records and the verdicts.
     """
     others = [column for column in pages.columns if column != content]
-    parsed = pages.select(*others, json_text.parse_records(content, RECORD_FIELDS).alias("records"))
-    exploded = parsed.select(
-        *others, F.col("records").isNotNull().alias("readable"), "records"
-    ).select(*others, "readable", F.posexplode_outer("records").alias("position", "record"))
+    records = json_text.parse_records(content, [*RECORD_FIELDS, *extra_fields])
+    parsed = pages.select(*others, records.alias("records")).withColumn("readable", F.col("records").isNotNull())
+    exploded = parsed.select(*others, "readable", F.posexplode_outer("records").alias("position", "record"))
     return cast_fields(exploded.select(*others, "readable", "position", "record.*"))
 
 
@@ -90,21 +90,28 @@ def group_verdicts(
     return groups.withColumn("verdict", F.when(failed, "failed").when(F.col("records") == 0, "skipped").otherwise("ok"))
 
 
-def page_members(raw_files: DataFrame) -> DataFrame:
-    """One row per object of the readable pages, with its ``position`` and its ``members``, whatever their keys."""
-    objects = F.posexplode(json_text.marked_objects("content")).alias("position", "object")
-    exploded = page_files(raw_files).select("run_date", "file_name", objects)
-    return exploded.select("run_date", "file_name", "position", json_text.members(F.col("object")).alias("members"))
-
-
 def schema_drift(raw_files: DataFrame) -> DataFrame:
     """Per day, key and JSON type: the objects and files that have it, and whether it is known and new."""
-    members = page_members(raw_files).select("run_date", "file_name", F.inline("members"))
-    typed = members.select(
-        "run_date", "file_name", F.col("key").alias("field"), json_text.value_type(F.col("value")).alias("json_type")
-    )
-    daily = typed.groupBy("run_date", "field", "json_type").agg(
-        F.count("*").alias("objects"), F.count_distinct("file_name").alias("files")
+    per_file = page_files(raw_files).select("run_date", F.inline(json_members.count_members("content")))
+    daily = per_file.groupBy("run_date", F.col("key").alias("field"), "json_type").agg(
+        F.sum("objects").alias("objects"), F.count("*").alias("files")
     )
     first_seen = F.min("run_date").over(Window.partitionBy("field", "json_type"))
     return daily.withColumns({"known": F.col("field").isin(*RECORD_FIELDS), "is_new": F.col("run_date") == first_seen})
+
+
+def landing_gaps(raw_files: DataFrame) -> DataFrame:
+    """Per day, the page numbers missing below the highest one, the pages that landed late and the leftovers.
+
+    A page that is absent makes no file unreadable, so silver cannot notice it. No content is read.
+    """
+    number = F.regexp_extract("file_name", PAGE_NUMBER, 1).try_cast("long")
+    is_page = F.col("file_name").endswith(PAGE_SUFFIX)
+    days = raw_files.groupBy("run_date").agg(
+        F.count_if(is_page).alias("page_files"),
+        F.coalesce(F.max(number), F.lit(0)).alias("last_page"),
+        F.count_distinct(F.nullif(number, F.lit(0))).alias("numbered"),
+        F.count_if(is_page & (utc_date("landed_at") > F.col("run_date"))).alias("late_files"),
+        F.count_if(~is_page).alias("leftover_files"),
+    )
+    return days.withColumn("missing_pages", F.col("last_page") - F.col("numbered")).drop("numbered")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlake.functions.columns import all_filled
+from maltlake.functions.dates import utc_date
 from maltlake.model import DIMENSIONS, IDENTITY, LOCALITY, RECORD_FIELDS
 from maltlake.operators.conform import cast_fields, fold_columns, identifiable
 from maltlake.operators.dedup import completeness
@@ -65,3 +66,12 @@ def frequent_localities(records: DataFrame, min_percent: int = 1) -> DataFrame:
     localities = fold_columns(spelled, LOCALITY).groupBy(*LOCALITY).agg(F.sum("count").alias("records"))
     total = spelled.agg(F.sum("count")).scalar()
     return localities.where(F.col("records") * 100 >= total * min_percent)
+
+
+def arrival_delays(records: DataFrame) -> DataFrame:
+    """Per batch and number of days after it, the records that arrived and the share that was in by then."""
+    days_late = F.datediff(utc_date("loaded_at"), "batch").alias("days_late")
+    daily = records.groupBy("batch", days_late).agg(F.count("*").alias("records"))
+    batch = Window.partitionBy("batch")
+    so_far = F.sum("records").over(batch.orderBy("days_late"))
+    return daily.withColumn("share_arrived", so_far / F.sum("records").over(batch))

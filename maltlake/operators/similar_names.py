@@ -13,9 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltlake.functions.columns import all_filled, all_of
+from maltlake.functions.columns import all_filled, all_of, computed_once
 from maltlake.model import LOCALITY
 from maltlake.operators.joins import TILE_ROWS, join_on, tiled_join
+from maltlake.session import spread
 from maltlake.storage.scratch import materialize
 
 
@@ -40,9 +41,11 @@ def similar_names(
 
     pairs = candidates.join(side("longer"), "longer_id").join(side("shorter"), "shorter_id")
     together = pairs.where(all_of(F.col("longer")[column] == F.col("shorter")[column] for column in block))
-    ours, theirs = trigrams("longer.name"), trigrams("shorter.name")
-    shared, either = F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs))
-    return together.where(_at_least(shared, threshold, either)).select(
+    cut = computed_once(
+        spread(together, "longer_id", "shorter_id"), ours=trigrams("longer.name"), theirs=trigrams("shorter.name")
+    )
+    shared, either = F.size(F.array_intersect("ours", "theirs")), F.size(F.array_union("ours", "theirs"))
+    return cut.where(_at_least(shared, threshold, either)).select(
         *(F.col("longer")[column].alias(column) for column in block),
         F.least("longer.name", "shorter.name").alias("name_a"),
         F.greatest("longer.name", "shorter.name").alias("name_b"),

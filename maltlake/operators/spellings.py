@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlake.functions.folding import fold
 from maltlake.functions.romanization import romanize
 from maltlake.operators.graphs import follow_pointers
 from maltlake.operators.joins import join_on
+from maltlake.session import spread
 from maltlake.storage.scratch import checkpoint
 
 
@@ -20,7 +21,7 @@ def with_typo_keys(rows: DataFrame, text: str, swaps: bool = False) -> DataFrame
     are hashed, so a long text costs many small rows instead of many long ones.
     """
     slot = F.col("_slot")
-    slots = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(text))))
+    slots = spread(rows, text).withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(text))))
 
     def key(middle, skipped):
         pattern = F.concat(F.left(text, slot), middle, F.substr(text, slot + 1 + skipped))
@@ -82,8 +83,9 @@ def cluster_spellings(records: DataFrame, min_letters: int = 6, dominance: int =
     scope = F.concat_ws("/", "region", F.regexp_replace("form", r"\D+", ""))
     written = forms.select("form", "records", scope.alias("scope"), F.explode(letters).alias("letters"))
     keyed = with_typo_keys(written.where(F.length("letters") >= min_letters), "letters", swaps=True)
-    strongest = keyed.groupBy("scope", "typo_key").agg(F.max(F.struct("records", "form")).alias("strongest"))
-    rivals = join_on(keyed, strongest, ["scope", "typo_key"])
+    # Texts with one key differ in one letter, so the alphabet bounds the size of this window.
+    strongest = F.max(F.struct("records", "form")).over(Window.partitionBy("typo_key", "scope"))
+    rivals = keyed.withColumn("strongest", strongest)
     typos = rivals.where(F.col("strongest.records") >= dominance * F.col("records"))
     links = typos.groupBy("form").agg(F.max("strongest")["form"].alias("place"))
 

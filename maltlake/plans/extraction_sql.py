@@ -1,6 +1,6 @@
 """The results of the extraction queries, stated in DuckDB SQL."""
 
-from maltlake.queries.shared_sql import FOLDED_GROUP, IS_IDENTIFIABLE, PLANNED_RUNS, TYPED_FIELDS, objects
+from maltlake.plans.shared_sql import FOLDED_GROUP, IS_IDENTIFIABLE, PLANNED_RUNS, TYPED_FIELDS, objects
 
 _FETCHED_RECORDS = f"""{PLANNED_RUNS},
 pages AS (SELECT *, {objects("document")} AS entries FROM fetched),
@@ -54,6 +54,23 @@ SELECT DISTINCT run_id, attempt, page,
 FROM api_responses
 """
 
+LIST_FAILED_RUNS = f"""
+WITH {_FETCHED_RECORDS},
+saved AS (FROM good WHERE attempt = 4 QUALIFY page = row_number() OVER (PARTITION BY run_id ORDER BY page)),
+stops AS (
+    SELECT run_id, plans.run_date, 4 AS attempt, count(saved.page) + 1 AS page
+    FROM plans ANTI JOIN finished USING (run_id) LEFT JOIN saved USING (run_id)
+    WHERE plans.total_pages > 0 GROUP BY run_id, plans.run_date
+)
+SELECT run_id, run_date, 'plan' AS stage, NULL::BIGINT AS page, problem AS reason
+FROM ({PLAN_PAGE_COUNTS}) JOIN extract_runs USING (run_id) WHERE problem IS NOT NULL
+UNION ALL
+SELECT run_id, run_date, 'fetch', page, coalesce(outcome, 'no_answer')
+FROM stops LEFT JOIN ({CLASSIFY_FETCH_OUTCOMES}) USING (run_id, attempt, page)
+UNION ALL
+SELECT run_id, run_date, 'decode', min(page), 'not_records' FROM pages WHERE entries IS NULL GROUP BY run_id, run_date
+"""
+
 RECONCILE_EXTRACTIONS = f"""
 WITH {PLANNED_RUNS},
 found AS (

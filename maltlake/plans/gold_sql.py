@@ -1,7 +1,7 @@
 """The results of the gold queries, stated in DuckDB SQL."""
 
 from maltlake.model import DIMENSIONS
-from maltlake.queries.shared_sql import CLEAN_RAW_RECORDS, GROUP, STORED_BREWERIES, calendar_of
+from maltlake.plans.shared_sql import CLEAN_RAW_RECORDS, GROUP, STORED_BREWERIES, calendar_of
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
 

@@ -1,7 +1,7 @@
 """The results of the history queries, stated in DuckDB SQL."""
 
 from maltlake.model import RECORD_FIELDS
-from maltlake.queries.shared_sql import CONTENT, FIELDS, calendar_of, folded
+from maltlake.plans.shared_sql import CONTENT, FIELDS, calendar_of, folded
 
 _VERSIONS = f"""{calendar_of("brewery_records")},
 versions AS (

@@ -56,6 +56,11 @@ def list_unmapped_values(spark: SparkSession, tables: str) -> DataFrame:
     return mapping_audits.unmapped_spellings(read_table(spark, tables, "brewery_records"), read_mappings(spark, tables))
 
 
+def list_stale_mappings(spark: SparkSession, tables: str) -> DataFrame:
+    """List the stored entries that the latest batch no longer uses, since upserts never remove any."""
+    return mapping_audits.stale_entries(read_table(spark, tables, "brewery_records"), read_mappings(spark, tables))
+
+
 def normalization_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Show which spellings fold to the same value, above all those that fold to nothing."""
     return mapping_audits.folding_collisions(read_table(spark, tables, "brewery_records"))

@@ -1,7 +1,7 @@
 """The results of the mapping queries, stated in DuckDB SQL."""
 
 from maltlake.model import DIMENSIONS, IDENTITY
-from maltlake.queries.shared_sql import (
+from maltlake.plans.shared_sql import (
     JOIN_MAPPINGS,
     LEARNED_ENTRIES,
     MAPPED_GROUP,
@@ -52,6 +52,13 @@ SELECT dimension, original, count(*) AS records, min(batch) AS first_batch, max(
 FROM spellings ANTI JOIN stored USING (dimension, original) GROUP BY ALL
 """
 
+LIST_STALE_MAPPINGS = f"""
+WITH {STORED_ENTRIES}, {spellings_in("brewery_records")}
+SELECT dimension, original, normalized, max(batch) AS last_batch
+FROM stored LEFT JOIN spellings USING (dimension, original)
+GROUP BY ALL HAVING last_batch IS NULL OR last_batch < (SELECT max(batch) FROM brewery_records)
+"""
+
 NORMALIZATION_COLLISIONS = f"""
 WITH {spellings_in("brewery_records")},
 counted AS (SELECT dimension, original, count(*) AS uses FROM spellings GROUP BY ALL)

@@ -1,7 +1,7 @@
 """The results of the matching queries, stated in DuckDB SQL by comparing every pair that could match."""
 
 from maltlake.operators.dedup import CONTACT_FIELDS
-from maltlake.queries.shared_sql import GROUP, IDENTIFIABLE_RECORDS, distance_m, folded
+from maltlake.plans.shared_sql import GROUP, IDENTIFIABLE_RECORDS, distance_m, folded
 
 DUPLICATE_SURVIVOR_MAP = f"""
 WITH {IDENTIFIABLE_RECORDS}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maltlake.jobs.quality import IdSketches, quarantine, store_run_metrics
+from maltlake.jobs.quality import IdSketches, Quarantine, store_run_metrics
 from maltlake.operators import counts, locations, profiles, snapshots
 from maltlake.sources.tables import read_mappings, read_table
 from maltlake.storage.scratch import new_folder
@@ -13,8 +13,9 @@ from maltlake.storage.scratch import new_folder
 def quarantine_incomplete_records(spark: SparkSession, tables: str) -> DataFrame:
     """Store the records fit for silver apart from the others, and list those with their faults."""
     records = read_table(spark, tables, "brewery_records")
-    _, rejected, _ = quarantine(records, read_mappings(spark, tables), new_folder(spark))
-    return rejected.read().select("record_id", "batch", "id", "reasons")
+    quarantine = Quarantine(spark, new_folder(spark), records.schema)
+    quarantine.sort_out(records, read_mappings(spark, tables))
+    return quarantine.rejected().select("record_id", "batch", "id", "reasons")
 
 
 def run_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,6 +38,11 @@ def volume_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.volume_changes(read_table(spark, tables, "silver_fact"))
 
 
+def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how much of each batch had arrived by each day after it, to decide when gold can be trusted."""
+    return profiles.arrival_delays(read_table(spark, tables, "brewery_records"))
+
+
 def repeated_id_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Find ids served more than once in a batch, and tell harmless repeats from conflicting versions."""
     return snapshots.repeated_ids(read_table(spark, tables, "brewery_records"))

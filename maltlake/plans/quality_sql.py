@@ -1,7 +1,7 @@
 """The results of the quality queries, stated in DuckDB SQL."""
 
 from maltlake.model import DIMENSIONS
-from maltlake.queries.shared_sql import (
+from maltlake.plans.shared_sql import (
     COMPLETENESS,
     CONTENT,
     FIELDS,
@@ -63,6 +63,12 @@ FROM calendar JOIN silver_fact ON silver_fact.batch BETWEEN previous_batch AND c
 GROUP BY calendar.batch, country
 """
 
+ARRIVAL_DELAY_PROFILE = """
+SELECT DISTINCT batch, days_late, count(*) OVER (PARTITION BY batch, days_late) AS records,
+       cume_dist() OVER (PARTITION BY batch ORDER BY days_late) AS share_arrived
+FROM (SELECT batch, (timezone('UTC', loaded_at)::DATE - batch)::INT AS days_late FROM brewery_records)
+"""
+
 REPEATED_ID_AUDIT = f"""
 SELECT batch, id, count(*) AS copies, count(DISTINCT page) AS pages, count(DISTINCT [{CONTENT}]) AS versions,
        min(record_id) AS first_record_id, versions > 1 AS conflict

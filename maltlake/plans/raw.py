@@ -40,3 +40,8 @@ def carry_extra_columns(spark: SparkSession, tables: str) -> DataFrame:
 def raw_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """List the keys and JSON types of each raw day, marking those that are new."""
     return pages.schema_drift(read_table(spark, tables, "raw_pages"))
+
+
+def raw_landing_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Count each raw day's missing page numbers, late pages and leftover files."""
+    return pages.landing_gaps(read_table(spark, tables, "raw_pages"))

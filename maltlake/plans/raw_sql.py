@@ -1,7 +1,7 @@
 """The results of the raw layer's queries, stated in DuckDB SQL."""
 
 from maltlake.model import RECORD_FIELDS
-from maltlake.queries.shared_sql import FIELDS, RAW_RECORDS
+from maltlake.plans.shared_sql import FIELDS, RAW_RECORDS
 
 _MEMBERS = f"""{RAW_RECORDS},
 members AS (
@@ -62,3 +62,16 @@ SELECT run_date, field, kind AS json_type, objects, files, field IN {RECORD_FIEL
        run_date = min(run_date) OVER (PARTITION BY field, kind) AS is_new
 FROM daily
 """
+
+RAW_LANDING_GAPS = r"""
+SELECT run_date, count(*) FILTER (is_page) AS page_files, coalesce(max(page), 0) AS last_page,
+       count(*) FILTER (is_page AND timezone('UTC', landed_at)::DATE > run_date) AS late_files,
+       count(*) FILTER (NOT is_page) AS leftover_files,
+       last_page - count(DISTINCT page) FILTER (page > 0) AS missing_pages
+FROM (
+    SELECT *, ends_with(file_name, '.json') AS is_page,
+           TRY_CAST(regexp_extract(file_name, '_page_(\d+)\.json$', 1) AS BIGINT) AS page
+    FROM raw_pages
+)
+GROUP BY run_date
+"""

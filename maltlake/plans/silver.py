@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
 from maltlake.jobs.reports import Status, days_with
-from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
+from maltlake.jobs.restore import fact_layer, fragmented_fact_layer, mapping_layer, raw_layer, restore_lake
 from maltlake.jobs.silver import backfill, build_fact, build_silver
 from maltlake.model import RECORD_FIELDS
 from maltlake.operators.calendar import days_in
@@ -17,7 +17,7 @@ from maltlake.operators.dedup import BREWERY_KEY, completeness, keep_most_comple
 from maltlake.session import small_table
 from maltlake.sources.raw import raw_days
 from maltlake.sources.tables import read_table
-from maltlake.storage.fact import FactTable
+from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 from maltlake.storage.scratch import new_folder
 
 
@@ -57,7 +57,7 @@ def reprocess_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the raw days into an existing fact, where a day that fails leaves its old batch in place."""
     lake = restore_lake(spark, tables, raw_layer, fact_layer)
     rebuilt = days_with(build_silver(spark, raw_days(spark, lake.raw), lake.root), Status.BUILT)
-    partitions = count_rows(lake.fact.read(), FactTable.partition_columns, "row_count")
+    partitions = count_rows(lake.fact.read(), PARTITION_COLUMNS, "row_count")
     return partitions.withColumn("rebuilt", F.col("batch").isin(rebuilt))
 
 
@@ -78,10 +78,10 @@ def read_fact_partition(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_fact_files(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the small files of the stored fact and count the rows, parts and files of each partition."""
-    lake = restore_lake(spark, tables, fact_layer)
+    lake = restore_lake(spark, tables, fragmented_fact_layer)
     compact_batches(spark, lake.fact.batches(), lake.fact.root)
     stored = lake.fact.read().withColumn("file", F.input_file_name())
-    return stored.groupBy("batch", *FactTable.partition_columns).agg(
+    return stored.groupBy("batch", *PARTITION_COLUMNS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("part").alias("parts"),
         F.count_distinct("file").cast("int").alias("file_count"),

@@ -1,7 +1,7 @@
 """The results of the silver queries, stated in DuckDB SQL."""
 
 from maltlake.model import DETAILS
-from maltlake.queries.shared_sql import (
+from maltlake.plans.shared_sql import (
     CLEAN_RAW_RECORDS,
     COMPLETENESS,
     FIELDS,

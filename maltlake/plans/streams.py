@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.jobs.restore import mapping_layer, raw_layer, restore_lake
-from maltlake.model import IDENTITY, RECORD_FIELDS
+from maltlake.model import IDENTITY
 from maltlake.operators.mappings import stack_mappings, use_mapped_values
 from maltlake.sources.tables import read_table, stream_table
 from maltlake.storage.mappings import MappingStore
@@ -18,9 +18,7 @@ from maltlake.streaming.silver import LiveGoldCounts, MostCompleteRecords, PageI
 
 def stream_raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Append the records of page files to the fact as the files land, each file exactly once."""
-    lake = restore_lake(spark, tables, raw_layer)
-    PageIngestion(lake).catch_up()
-    return lake.fact.read().select("batch", "file_name", "position", *RECORD_FIELDS)
+    return PageIngestion(restore_lake(spark, tables, raw_layer)).catch_up().records()
 
 
 def stream_dimension_updates(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the streaming queries hold once their input is used up, stated in DuckDB SQL."""
 
-from maltlake.queries.shared_sql import (
+from maltlake.plans.shared_sql import (
     FOLDED_GROUP,
     GROUP,
     IDENTIFIABLE_RECORDS,

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,10 +47,30 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks to use for work that Spark cannot size by its rows, such as fetching pages or opening files."""
+    """How many tasks it takes to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal ``rows`` out to all tasks by ``keys``.
+
+    Spark sizes tasks by bytes. This is for small rows that each stand for much work, such as a file to open.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def for_each_row(rows: DataFrame, action: Callable[..., object]) -> None:
+    """Have tasks call ``action`` with the values of each row. A retried task calls it again."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(*row.values())
+            yield batch
+
+    spread(rows, *rows.columns).mapInArrow(act, rows.schema).write.format("noop").mode("append").save()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructField, StructType
 
 from maltlake.errors import LakeError
@@ -44,13 +43,15 @@ class BatchTable:
     """
 
     data_folder = ""
-    partition_columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, partition_columns: Sequence[str] = ()
+    ) -> None:
         """``schema`` gives the columns of an absent batch; stored batches are read with the columns they have."""
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_columns = tuple(partition_columns)
 
     def path(self, batch: date | str) -> str:
         """The folder that holds the batch's data."""
@@ -72,49 +73,33 @@ class BatchTable:
 
     def read(self, batches: Days | None = None) -> DataFrame:
         """The rows of the given batches, or of all. No other batch's folder is listed or opened."""
-        return self._restore(self._scan_batches(batches))
+        return self._decode(self._scan_batches(batches))
 
     def row_counts(self, batches: Days) -> dict[date, int]:
         """The number of stored rows in each of ``batches``."""
         return _rows_per_batch(self.read(batches), as_days(batches))
 
     def replace(
-        self, rows: DataFrame, batches: Days, *, ready: bool = True, expected_rows: Mapping[date, int] | None = None
-    ) -> dict[date, int]:
-        """Replace each of ``batches`` by its share of ``rows`` and return the rows written per batch.
-
-        A batch for which there is no row stays as it is. With ``expected_rows``, the staged files are
-        read back and counted first, and nothing is replaced unless every count is right.
-        """
-        totals = self._replace(rows, as_days(batches), ready=ready, expected_rows=expected_rows)
-        return {day: written for day, (written,) in totals.items()}
-
-    def overwrite(self, rows: DataFrame, batches: Days) -> dict[date, int]:
-        """Like ``replace``, except that a batch for which there is no row becomes an empty one."""
-        written = self.replace(rows, batches)
-        self._emptier()(day for day, count in written.items() if not count)
-        return written
-
-    def _emptier(self) -> Callable[[Iterable[date | str]], None]:
-        """A function, fit to run in tasks, that replaces batches by a file with the table's columns and no rows."""
-        columns = to_arrow_schema(StructType([field for field in self.schema if field.name != "batch"]))
-        return partial(_publish_file, self.root, f"{self.data_folder}/part-00000.parquet", files.empty_parquet(columns))
-
-    def _replace(
         self,
         rows: DataFrame,
-        days: Sequence[date],
+        batches: Days,
         *,
         ready: bool = True,
+        shuffle: bool = True,
         expected_rows: Mapping[date, int] | None = None,
-        summed: Sequence[str] = (),
-    ) -> dict[date, list[int]]:
-        """``replace``, returning for each batch the rows written followed by the totals of the ``summed`` columns."""
+    ) -> dict[date, int]:
+        """Replace each of ``batches`` by its share of ``rows`` and return the rows written per batch.
+
+        A batch for which there is no row stays as it is. Without ``shuffle``, every task writes the rows that it
+        already holds. With ``expected_rows``, the staged files are read back and counted first, and nothing is
+        replaced unless every count is right.
+        """
+        days = as_days(batches)
         if not days:
             return {}
         with swap.staging_folder(self.root) as staging:
-            totals = self._stage(rows.where(F.col("batch").isin(days)), days, f"{staging}/rows", summed)
-            staged = {day: f"{staging}/rows/{batch_folder(day)}" for day in days if totals[day][0]}
+            written = self._stage(rows.where(F.col("batch").isin(days)), days, f"{staging}/rows", shuffle)
+            staged = {day: f"{staging}/rows/{batch_folder(day)}" for day in days if written[day]}
             if expected_rows is not None:
                 _require_counts(_rows_per_batch(self._scan(list(staged.values())), days), expected_rows)
             for day, data in staged.items():
@@ -123,29 +108,31 @@ class BatchTable:
                 if ready:
                     swap.mark_ready(folder)
                 swap.swap_in(folder, f"{self.root}/{batch_folder(day)}")
-        return totals
+        return written
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring rows into the form and distribution in which they are written."""
-        return rows.hint("rebalance", "batch")
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        """Bring rows into the form in which they are stored."""
+        return rows
 
-    def _restore(self, stored: DataFrame) -> DataFrame:
-        """Undo whatever ``_arrange`` changed about the rows."""
+    def _decode(self, stored: DataFrame) -> DataFrame:
+        """Undo ``_encode``."""
         return stored
 
-    def _write(self, arranged: DataFrame, folder: str) -> None:
-        arranged.write.partitionBy("batch", *self.partition_columns).parquet(folder)
+    def _distribute(self, encoded: DataFrame) -> DataFrame:
+        """Give each small folder to one task and split a hot one over many."""
+        return encoded.hint("rebalance", "batch", *self.partition_columns)
 
-    def _stage(self, rows: DataFrame, days: Sequence[date], folder: str, summed: Sequence[str]) -> dict[date, list[int]]:
-        def totals(day: date) -> Column:
-            amounts = (F.when(F.col("batch") == day, amount) for amount in (F.lit(1), *map(F.col, summed)))
-            return F.array(*(F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts)).alias(str(day))
+    def _write(self, encoded: DataFrame, folder: str) -> None:
+        encoded.write.partitionBy("batch", *self.partition_columns).parquet(folder)
 
+    def _stage(self, rows: DataFrame, days: Sequence[date], folder: str, shuffle: bool) -> dict[date, int]:
+        arranged = self._distribute(self._encode(rows)) if shuffle else self._encode(rows)
         # Observed in the writing stage itself, where Spark counts a retried task only once.
         written = Observation()
-        self._write(self._arrange(rows).observe(written, *map(totals, days)), folder)
-        observed = written.get
-        return {day: observed[str(day)] for day in days}
+        counts = (F.count_if(F.col("batch") == day).alias(str(day)) for day in days)
+        self._write(arranged.observe(written, *counts), folder)
+        counted = written.get if files.folder_names(folder, "batch=") else {}
+        return {day: counted.get(str(day), 0) for day in days}
 
     def _live_path(self, batch: date) -> str | None:
         folder = swap.live_path(f"{self.root}/{batch_folder(batch)}")
@@ -174,14 +161,6 @@ class BatchTable:
         return reduce(DataFrame.unionByName, scans).to(StructType([declared[name] for name in [*known, *others]]))
 
 
-def _publish_file(root: str, path_in_batch: str, content: bytes, batches: Iterable[date | str]) -> None:
-    for batch in batches:
-        with swap.staging_folder(root) as staging:
-            files.write_bytes(f"{staging}/batch{path_in_batch}", content)
-            swap.mark_ready(f"{staging}/batch")
-            swap.swap_in(f"{staging}/batch", f"{root}/{batch_folder(batch)}")
-
-
 def _rows_per_batch(rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
     return dict.fromkeys(days, 0) | dict(rows.groupBy("batch").count().collect())
 

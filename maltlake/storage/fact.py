@@ -10,6 +10,8 @@ from maltlake.session import default_settings
 from maltlake.storage import files, swap
 from maltlake.storage.batches import BatchTable, Days
 
+PARTITION_COLUMNS = ("country", "state")
+
 # Values that every file system takes as a folder name and that Spark reads back unchanged.
 _PLAIN_VALUE = r"\A[A-Za-z0-9][\w.-]{0,119}\z"
 
@@ -25,15 +27,13 @@ class FactTable(BatchTable):
     ``country_text`` or ``state_text`` column inside the files. ``read`` puts it back.
     """
 
-    partition_columns = ("country", "state")
-
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, FACT_SCHEMA)
+        super().__init__(spark, root, FACT_SCHEMA, PARTITION_COLUMNS)
 
     def read_country(self, batches: Days, country: str | None) -> DataFrame:
         """The rows of one country in the given batches; no other country's files are opened."""
-        in_folder = F.col("country").eqNullSafe(folder_label(F.lit(country).cast("string")))
-        return self._restore(self._scan_batches(batches).where(in_folder))
+        in_folder = F.col("country").eqNullSafe(_folder_label(F.lit(country).cast("string")))
+        return self._decode(self._scan_batches(batches).where(in_folder))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add ``rows`` to their batches exactly once, however often the same ``delivery`` is offered.
@@ -44,44 +44,35 @@ class FactTable(BatchTable):
         receipt = f"{self.root}/_deliveries/{delivery}"
         if not files.exists(receipt):
             with swap.staging_folder(self.root) as staging:
-                self._write(self._arrange(rows), f"{staging}/rows")
+                self._write(self._distribute(self._encode(rows)), f"{staging}/rows")
                 swap.mark_ready(f"{staging}/rows")
                 files.move(f"{staging}/rows", receipt)
         for name in files.folder_names(receipt, "batch="):
             _move_into(f"{receipt}/{name}", swap.live_path(f"{self.root}/{name}") or f"{self.root}/{name}")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self._distribute(with_folder_labels(rows))
-
-    def _distribute(self, labelled: DataFrame) -> DataFrame:
-        """Give each small folder to one task and split a hot one over many."""
-        return labelled.hint("rebalance", "batch", *self.partition_columns)
-
-    def _write(self, arranged: DataFrame, folder: str) -> None:
-        with default_settings(arranged.sparkSession, _WRITE_SETTINGS):
-            super()._write(arranged, folder)
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        columns = {}
+        for name in self.partition_columns:
+            value = F.col(name).cast("string")
+            columns |= {f"{name}_text": F.when(~value.rlike(_PLAIN_VALUE), value), name: _folder_label(value)}
+        return rows.withColumns(columns)
 
-    def _restore(self, stored: DataFrame) -> DataFrame:
+    def _decode(self, stored: DataFrame) -> DataFrame:
         labelled = [name for name in self.partition_columns if f"{name}_text" in stored.columns]
         exact = {name: F.coalesce(f"{name}_text", name) for name in labelled}
         return stored.withColumns(exact).drop(*(f"{name}_text" for name in labelled))
 
+    def _write(self, encoded: DataFrame, folder: str) -> None:
+        with default_settings(encoded.sparkSession, _WRITE_SETTINGS):
+            super()._write(encoded, folder)
 
-def folder_label(value: Column) -> Column:
+
+def _folder_label(value: Column) -> Column:
     """The name of the partition folder for ``value``: the value itself wherever that is safe."""
     stand_in = F.when(value == "", "__empty__").otherwise(F.concat(F.lit("__"), F.sha1(value), F.lit("__")))
     return F.when(value.rlike(_PLAIN_VALUE), value).otherwise(stand_in)
 
 
-def with_folder_labels(rows: DataFrame) -> DataFrame:
-    """Replace the partition values by folder names, keeping each value that differs from its folder name."""
-    columns = {}
-    for name in FactTable.partition_columns:
-        value = F.col(name).cast("string")
-        columns |= {f"{name}_text": F.when(~value.rlike(_PLAIN_VALUE), value), name: folder_label(value)}
-    return rows.withColumns(columns)
-
-
 def _move_into(source: str, target: str) -> None:
     if not files.exists(target):
         files.move(source, target)

@@ -135,13 +135,6 @@ def parquet_schema(uri: str) -> pa.Schema:
     return pq.read_schema(path, filesystem=filesystem)
 
 
-def empty_parquet(schema: pa.Schema) -> bytes:
-    """The content of a Parquet file that has columns but no rows."""
-    sink = pa.BufferOutputStream()
-    pq.write_table(schema.empty_table(), sink)
-    return sink.getvalue().to_pybytes()
-
-
 def _locate(uri: str) -> tuple[FileSystem, str]:
     parts = _URI.fullmatch(uri)
     origin = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from maltlake.model import DIMENSIONS
-from maltlake.storage.batches import BatchTable, Days, as_days
+from maltlake.session import for_each_row
+from maltlake.storage import files, swap
+from maltlake.storage.batches import BatchTable, Days, batch_folder
+from maltlake.storage.parquet import empty_parquet
+
+_TABLE_FOLDER = "/total.parquet"
 
 
 class GoldTable(BatchTable):
@@ -19,7 +26,7 @@ class GoldTable(BatchTable):
     large table does not have to pass through one task.
     """
 
-    data_folder = "/total.parquet"
+    data_folder = _TABLE_FOLDER
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str] = DIMENSIONS, measure: str = "count"
@@ -28,16 +35,30 @@ class GoldTable(BatchTable):
         self.keys = tuple(keys)
         self.measure = measure
 
-    def publish(self, counts: DataFrame, batches: Days) -> dict[date, list[int]]:
-        """Replace the table of each batch, by an empty one if need be; return its groups and its total count."""
-        totals = self._replace(counts, as_days(batches), summed=[self.measure])
-        self._emptier()(day for day, (groups, _) in totals.items() if not groups)
-        return totals
+    def publish(self, counts: DataFrame, batches: Days) -> dict[date, int]:
+        """Replace the table of each batch, by an empty one if need be, and return its number of groups."""
+        groups = self.replace(counts.select(self.schema.names), batches)
+        for day in (day for day, written in groups.items() if not written):
+            _publish_file(self.root, self._empty_file(), day)
+        return groups
 
     def publish_empty_for(self, labels: DataFrame) -> None:
-        """Have tasks publish an empty table for each distinct batch label in a table of one text column."""
-        empty = self._emptier()
-        labels.foreachPartition(lambda rows: empty(label for (label,) in rows))
+        """Have tasks publish an empty table for each batch label in a table of one text column without repeats."""
+        for_each_row(labels, partial(_publish_file, self.root, self._empty_file()))
+
+    def totals(self, batches: Days) -> dict[date, int]:
+        """The sum of the stored counts of each batch that has any."""
+        return dict(self.read(batches).groupBy("batch").agg(F.sum(self.measure)).collect())
+
+    def _distribute(self, encoded: DataFrame) -> DataFrame:
+        return encoded.orderBy("batch", F.desc(self.measure), *self.keys)
+
+    def _empty_file(self) -> bytes:
+        return empty_parquet(StructType([field for field in self.schema if field.name != "batch"]))
+
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).orderBy("batch", F.desc(self.measure), *self.keys)
+def _publish_file(root: str, content: bytes, batch: date | str) -> None:
+    with swap.staging_folder(root) as staging:
+        files.write_bytes(f"{staging}/batch{_TABLE_FOLDER}/part-00000.parquet", content)
+        swap.mark_ready(f"{staging}/batch")
+        swap.swap_in(f"{staging}/batch", f"{root}/{batch_folder(batch)}")

@@ -1,8 +1,10 @@
-"""Reading the columns of stored Parquet tables."""
+"""The columns of Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql.pandas.types import from_arrow_schema
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from maltlake.errors import LakeError
@@ -29,3 +31,10 @@ def stored_schema(table: str) -> StructType | None:
             *(StructField(name, StringType()) for name in in_folders),
         ]
     )
+
+
+def empty_parquet(schema: StructType) -> bytes:
+    """The content of a Parquet file that has columns but no rows."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema).empty_table(), sink)
+    return sink.getvalue().to_pybytes()

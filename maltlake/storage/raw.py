@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
 from maltlake.functions.columns import as_column
-from maltlake.session import task_count
+from maltlake.session import for_each_row
 from maltlake.storage import files, swap
 from maltlake.storage.scratch import materialize
 
 # The layout of the raw layer, as format strings that both Python and Spark understand.
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 PAGE_FILE = "breweries_page_%03d.json"
+
 PAGE_SUFFIX = ".json"
+PAGE_NUMBER = r"_page_(\d+)\.json\z"
 
-_FOLDER_COLUMNS = "folder string, ready boolean"
+# Left beside the pages of a run that did not get them all. A folder filled by other tools has no marker.
+INCOMPLETE_MARKER = "_INCOMPLETE"
 
 
 def day_folder(day: date) -> str:
@@ -42,49 +45,52 @@ def page_file_of(page: Column | str) -> Column:
     return F.format_string(PAGE_FILE, as_column(page))
 
 
-def land_files(pages: DataFrame, root: str) -> None:
-    """Write rows of ``(folder, file_name, content, ready)`` as UTF-8 files in ``<root>/<folder>``.
+def land_files(pages: DataFrame, root: str) -> DataFrame:
+    """Write rows of ``folder``, ``file_name``, ``content`` and ``ready`` as UTF-8 files in ``<root>/<folder>``.
 
     Files are written aside by the tasks that hold them, without a shuffle. Only when all are written does
-    each folder take the place of its predecessor, marked if its pages are ``ready``. A rerun therefore
+    each folder take the place of its predecessor, marked as ``ready`` or incomplete. A rerun therefore
     leaves neither partial files nor pages of an earlier run. A row without a file name only makes its folder.
+
+    Returns the rows that were written, without their content.
     """
-    spark = pages.sparkSession
-    root = files.qualify(spark, root)
-    encoded = pages.select("folder", "file_name", F.col("content").cast("binary"), "ready")
+    root = files.qualify(pages.sparkSession, root)
+    encoded = pages.withColumn("content", F.col("content").cast("binary"))
     with swap.staging_folder(root) as staging:
-        written = encoded.mapInArrow(partial(_write_files, staging), _FOLDER_COLUMNS)
-        # Storing the list of folders means that losing an executor later cannot write the pages again.
-        folders = materialize(written.groupBy("folder").agg(F.bool_and("ready").alias("ready")), f"{staging}/_folders")
-        spread = folders.repartition(task_count(spark), "folder")
-        spread.mapInArrow(partial(_publish_folders, staging, root), _FOLDER_COLUMNS).count()
+        # Once the list is stored, losing an executor can no longer make Spark write the pages again.
+        written = materialize(encoded.mapInArrow(partial(_write_files, staging), pages.drop("content").schema))
+        folders = written.groupBy("folder").agg(F.bool_and("ready").alias("ready"))
+        for_each_row(folders, partial(_publish_folder, staging, root))
+    return written
 
 
 def restore_raw_layer(archive: DataFrame, root: str) -> None:
     """Unpack a table with one row per raw file, ``(run_date, file_name, content)``, into a raw layer."""
-    land_files(archive.withColumns({"folder": day_folder_of("run_date"), "ready": F.lit(True)}), root)
+    folder, ready = day_folder_of("run_date").alias("folder"), F.lit(True).alias("ready")
+    land_files(archive.select(folder, "file_name", "content", ready), root)
+
+
+def _staged(staging: str, folder: str) -> str:
+    return f"{staging}/{folder.replace('/', ',')}"
 
 
 def _write_files(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = f"{staging}/_unfinished/{files.unique_name()}"
+    # A file gets its name only when it is whole, so two attempts of one task cannot spoil each other's work.
+    unfinished = f"{staging}/{files.unique_name()}/page"
     for batch in batches:
-        for page in batch.to_pylist():
-            folder, name = f"{staging}/{page['folder']}", page["file_name"]
+        for folder, name, content in zip(*batch.select(["folder", "file_name", "content"]).to_pydict().values()):
             if name is None:
-                files.make_folder(folder)
+                files.make_folder(_staged(staging, folder))
             elif name in ("", ".", "..") or "/" in name:
                 raise LakeError(f"{name!r} is not a file name")
             else:
-                files.write_bytes(unfinished, page["content"])
-                files.move(unfinished, f"{folder}/{name}")
-        yield batch.select(["folder", "ready"])
+                files.write_bytes(unfinished, content)
+                files.move(unfinished, f"{_staged(staging, folder)}/{name}")
+        yield batch.drop_columns("content")
 
 
-def _publish_folders(staging: str, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for entry in batch.to_pylist():
-            staged = f"{staging}/{entry['folder']}"
-            if entry["ready"] and files.exists(staged):
-                swap.mark_ready(staged)
-            swap.swap_in(staged, f"{root}/{entry['folder']}")
-        yield batch
+def _publish_folder(staging: str, root: str, folder: str, ready: bool) -> None:
+    staged = _staged(staging, folder)
+    if files.exists(staged):
+        files.write_bytes(f"{staged}/{swap.READY_MARKER if ready else INCOMPLETE_MARKER}", b"")
+    swap.swap_in(staged, f"{root}/{folder}")

@@ -20,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -57,8 +58,8 @@ class StreamJob(ABC):
 class EpochLog:
     """A table to which each micro-batch adds one folder, so that a write costs only what changed.
 
-    ``merge`` reduces logged rows to the table's rows when it is read; applying it early to some of the rows must
-    not alter the outcome. Every ``snapshot_every`` epochs the merged table is stored, and reading starts there.
+    ``merge`` combines the rows that several epochs have for one key when the table is read; an epoch has at most
+    one. Every ``snapshot_every`` epochs the merged table is stored, and reading starts there.
     """
 
     def __init__(
@@ -91,7 +92,7 @@ class EpochLog:
         snapshot = self._snapshots.numbers()[-1:]
         later = [epoch for epoch in self._epochs.numbers() if not snapshot or epoch > snapshot[0]]
         rows = self._epochs.read(later).unionByName(self._snapshots.read(snapshot))
-        return self._merge(rows) if self._merge else rows
+        return self._merge(rows) if self._merge and len(later) + len(snapshot) > 1 else rows
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

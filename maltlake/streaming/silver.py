@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from maltlake.model import DIMENSIONS
+from maltlake.model import DIMENSIONS, RECORD_FIELDS
 from maltlake.operators.conform import identifiable
 from maltlake.operators.counts import count_rows
 from maltlake.operators.dedup import BREWERY_KEY, scored_records, survivors
-from maltlake.operators.mappings import attach_mappings, is_acceptable, rejection_reasons, use_mapped_values
+from maltlake.operators.mappings import ACCEPTED, REJECTED, route_records, use_mapped_values
 from maltlake.operators.pages import decode_pages, only_records
-from maltlake.session import concurrently, empty_table
+from maltlake.session import concurrently, default_settings, empty_table, task_count
 from maltlake.sources.raw import day_folders, list_pages, raw_days, stream_pages
 from maltlake.storage import files
 from maltlake.storage.lake import Lake
@@ -40,7 +40,14 @@ class PageIngestion(StreamJob):
 
     def catch_up(self, files_per_trigger: int = 100_000) -> Self:
         """Ingest the files that have landed in the lake's raw layer since the last call."""
-        return self.drain(stream_pages(self.spark, self.lake.raw, files_per_trigger))
+        # Pages are small. By default Spark would start a task to look up each one, and one to read every 32.
+        for_small_files = {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark)),
+            "spark.sql.sources.ignoreDataLocality": "true",
+        }
+        with default_settings(self.spark, for_small_files):
+            return self.drain(stream_pages(self.spark, self.lake.raw, files_per_trigger))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_pages(stream.withColumnRenamed("run_date", "batch"))
@@ -58,6 +65,12 @@ class PageIngestion(StreamJob):
                 ],
             )
 
+    def records(self) -> DataFrame:
+        """The rows of the fact that came through this stream, with the file and position of each."""
+        source = empty_table(self.spark, "file_name string, position int")
+        fact = self.lake.fact.read().unionByName(source, allowMissingColumns=True)
+        return fact.where(F.col("file_name").isNotNull()).select("batch", *source.columns, *RECORD_FIELDS)
+
     def unreadable_files(self) -> DataFrame:
         """The files that were set aside. Spark's stream never reports a file of length zero, so those are listed."""
         listed = list_pages(day_folders(self.spark, self.lake.raw, raw_days(self.spark, self.lake.raw)))
@@ -85,19 +98,17 @@ class RecordRouter(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The records fit for silver, with mapped values."""
-        return use_mapped_values(self._output("accepted")).drop("reasons")
+        return use_mapped_values(self._output(ACCEPTED)).drop("reasons")
 
     def rejected(self) -> DataFrame:
         """The other records with their raw values, the mapped values that were found, and their ``reasons``."""
-        return self._output("rejected")
+        return self._output(REJECTED)
 
     def _output(self, name: str) -> DataFrame:
         return self._routed.read().where(F.col("output") == name).drop("output")
 
     def _route(self, records: DataFrame) -> DataFrame:
-        output = F.when(is_acceptable(), "accepted").otherwise("rejected")
-        attached = attach_mappings(records, self.mappings.read_all())
-        return attached.withColumns({"reasons": rejection_reasons(), "output": output})
+        return route_records(records, self.mappings.read_all())
 
 
 class MostCompleteRecords(StreamJob):
