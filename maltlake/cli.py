@@ -152,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD; by default today", **how_many)
         command.add_argument("--timezone", type=_time_zone, default="UTC", help="the zone that decides what today is")
 
-    for name, summary, action in (("extract", "land a day's pages", _extract), ("weekly", "extract, then run", _weekly)):
+    fetching = {"extract": ("land a day's pages", _extract), "weekly": ("extract, then run", _weekly)}
+    for name, (summary, action) in fetching.items():
         command = lake_command(name, summary, action)
         add_day(command)
         command.add_argument("--url", required=True, help="serves the pages, and their total at <url>/meta")

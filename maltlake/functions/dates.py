@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zoneinfo
 from collections.abc import Sequence
 from functools import cache
@@ -30,7 +29,7 @@ def utc_date(instant: Column | str) -> Column:
 def local_date(instant: Column, zone: Column) -> Column:
     """The date of a timestamp in an IANA time zone; null if there is no such zone."""
     epoch = [F.lit(part) for part in (1970, 1, 1, 0, 0, 0)]
-    known = zone.rlike(_zone_name_pattern()) & F.try_make_timestamp(*epoch, zone).isNotNull()
+    known = (F.find_in_set(zone, F.lit(_iana_zones())) > 0) & F.try_make_timestamp(*epoch, zone).isNotNull()
     return utc_date(F.from_utc_timestamp(instant, F.when(known, zone)))
 
 
@@ -75,7 +74,6 @@ def run_day(
 
 
 @cache
-def _zone_name_pattern() -> str:
-    """Matches ``Area/Place`` and the IANA names without an area. Spark would also take offsets and ``PST``."""
-    without_area = sorted(name for name in {"UTC", *zoneinfo.available_timezones()} if "/" not in name)
-    return rf"\A(?:\w++/.+|{'|'.join(map(re.escape, without_area))})\z"
+def _iana_zones() -> str:
+    """The zone names, comma-separated. Spark alone would also take offsets and abbreviations such as ``PST``."""
+    return ",".join(sorted(zoneinfo.available_timezones()))

@@ -50,7 +50,9 @@ def store_with_extra_columns(raw_files: DataFrame, table: str, max_extra_columns
 def extra_values(wide: DataFrame) -> DataFrame:
     """One row of ``field`` and ``value`` per record of such a table and extra key that is filled in it."""
     columns = [field for field in wide.schema if "key" in field.metadata]
-    entries = [F.struct(F.lit(column.metadata["key"]).alias("key"), F.col(column.name).alias("value")) for column in columns]
+    entries = [
+        F.struct(F.lit(column.metadata["key"]).alias("key"), F.col(column.name).alias("value")) for column in columns
+    ]
     listed = F.concat(F.array(*entries), F.map_entries(OTHER_MEMBERS))
     return wide.select(*SOURCE, F.inline(listed).alias("field", "value")).where(F.col("value").isNotNull())
 

@@ -15,6 +15,7 @@ from maltlake.jobs.reports import DayReport, Status, days_with
 from maltlake.model import IDENTITY
 from maltlake.operators.dedup import LINEAGE, keep_most_complete
 from maltlake.operators.joins import join_on
+from maltlake.session import task_count
 from maltlake.storage.batches import Days
 from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 
@@ -39,7 +40,8 @@ def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) ->
         for report in reports:
             report.stored = stored.get(report.day, 0)
             report.removed = report.records - report.stored
-            log.info("%s: %d rows before, %d after, %d removed", report.day, report.records, report.stored, report.removed)
+            counts = (report.records, report.stored, report.removed)
+            log.info("%s: %d rows before, %d after, %d removed", report.day, *counts)
     return reports
 
 
@@ -57,7 +59,7 @@ def compact_batches(
     for ready in (True, False):
         days = [day for day in days_with(reports, Status.BUILT) if fact.is_ready(day) == ready]
         if days:
-            packed = _pack_into_files(fact.read(days), rows_per_file)
+            packed = _pack_into_files(fact.read(days), sum(expected[day] for day in days), rows_per_file)
             fact.replace(packed, days, ready=ready, shuffle=False, expected_rows=expected)
     for report in reports:
         report.stored = report.records
@@ -73,7 +75,7 @@ def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Se
             raise LakeError(f"batch={batch} lacks the columns {missing}")
 
 
-def _pack_into_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _pack_into_files(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
     """Bring the rows of each future file into one task.
 
     The usual rebalancing would not do: along with a hot folder it splits the small ones that share its task.
@@ -82,7 +84,8 @@ def _pack_into_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     sizes = rows.groupBy(*folder).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     sized = join_on(rows, sizes.where(F.col("_files") > 1), folder, "left")
     file_no = F.pmod(F.xxhash64(*map(as_column, rows.columns)), "_files")
-    return sized.withColumn("_file", file_no).repartition(*folder, "_file").drop("_file", "_files")
+    tasks = max(task_count(rows.sparkSession), row_count // rows_per_file)
+    return sized.withColumn("_file", file_no).repartition(tasks, *folder, "_file").drop("_file", "_files")
 
 
 def _count_stored(fact: FactTable, batches: Days) -> list[DayReport]:

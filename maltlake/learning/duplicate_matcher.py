@@ -66,8 +66,8 @@ def score_pairs(model: PipelineModel | None, compared: DataFrame) -> DataFrame:
     if model is not None:
         # Spelled out as an expression: a freshly fitted model refers to its session, which tasks cannot be sent.
         regression = model.stages[-1]
-        terms = (F.col("evidence")[index] * weight for index, weight in enumerate(regression.coefficients.tolist()))
-        log_odds = sum(terms, F.lit(regression.intercept))
+        weights = enumerate(regression.coefficients.toArray().tolist())
+        log_odds = sum((F.col("evidence")[index] * weight for index, weight in weights), F.lit(regression.intercept))
     scored = compared.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted_same", F.col("score") >= 0.5).drop("evidence")
 

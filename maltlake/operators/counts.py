@@ -86,7 +86,7 @@ def with_previous_count(counts: DataFrame, keys: Sequence[str], calendar: Calend
     own = F.struct("batch", count.alias("count"), nothing.alias("previous_count"))
     passed_on = F.struct(calendar.following().alias("batch"), nothing.alias("count"), count.alias("previous_count"))
     sent = counts.select(*keys, F.inline(F.array(own, passed_on))).where(calendar.previous().isNotNull())
-    return sent.groupBy("batch", *keys).agg(F.sum(count).alias("count"), F.sum("previous_count").alias("previous_count"))
+    return sent.groupBy("batch", *keys).agg(*(F.sum(name).alias(name) for name in ("count", "previous_count")))
 
 
 def count_changes(fact: DataFrame) -> DataFrame:
@@ -95,7 +95,12 @@ def count_changes(fact: DataFrame) -> DataFrame:
     compared = with_previous_count(count_breweries(fact), DIMENSIONS, calendar)
     delta = F.col("count") - F.col("previous_count")
     return compared.where(delta != 0).select(
-        "batch", *DIMENSIONS, calendar.previous().alias("previous_batch"), "previous_count", "count", delta.alias("delta")
+        "batch",
+        *DIMENSIONS,
+        calendar.previous().alias("previous_batch"),
+        "previous_count",
+        "count",
+        delta.alias("delta"),
     )
 
 

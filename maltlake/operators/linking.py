@@ -39,5 +39,7 @@ def brewery_keys(records: DataFrame) -> DataFrame:
     keyed = nodes.join(roots, "node", "left").select(*spelling, "records", F.coalesce("root", "node").alias("key"))
     sized = join_on(keyed, keyed.groupBy("key").agg(F.sum("records").alias("size")), ["key"])
     return join_on(records.select("record_id", *spelling), sized, spelling, "left").select(
-        "record_id", F.coalesce("key", "record_id").alias("brewery_key"), F.coalesce("size", F.lit(1)).alias("cluster_size")
+        "record_id",
+        F.coalesce("key", "record_id").alias("brewery_key"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )

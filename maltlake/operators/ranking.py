@@ -54,7 +54,8 @@ def with_neighbour(
     hourly = rows.withColumn("_hour", F.floor(F.unix_seconds(time) / 3600))
     edges = hourly.groupBy(*keys, "_hour").agg(edge(value, time).alias("_edge"))
     carried = edges.withColumn("_edge", F.lag("_edge").over(Window.partitionBy(*keys).orderBy(direction("_hour"))))
-    within = hourly.withColumn(neighbour, F.lag(value).over(Window.partitionBy(*keys, "_hour").orderBy(direction(time))))
+    one_hour = Window.partitionBy(*keys, "_hour").orderBy(direction(time))
+    within = hourly.withColumn(neighbour, F.lag(value).over(one_hour))
     joined = join_on(within, carried, [*keys, "_hour"])
     return joined.withColumn(neighbour, F.coalesce(neighbour, "_edge")).drop("_hour", "_edge")
 

@@ -41,7 +41,8 @@ def changes_between_batches(records: DataFrame) -> DataFrame:
     def event(batch, change, fields):
         return F.struct(batch.alias("batch"), F.lit(change).alias("change"), fields.alias("changed_fields"))
 
-    arrival = F.when(F.col("before.batch") == previous, event(F.col("batch"), "changed", F.concat_ws(",", *edits))).when(
+    changed = event(F.col("batch"), "changed", F.concat_ws(",", *edits))
+    arrival = F.when(F.col("before.batch") == previous, changed).when(
         previous.isNotNull(), event(F.col("batch"), "added", no_fields)
     )
     departure = F.when(~following.eqNullSafe(F.col("seen_next")), event(following, "removed", no_fields))
@@ -111,7 +112,10 @@ def extend_periods(periods: DataFrame, records: DataFrame, calendar: Calendar) -
         return ~neighbour.over(timeline).eqNullSafe(F.struct(expected_batch.alias("batch"), *CONTENT))
 
     flagged = sightings.withColumns(
-        {"starts": differs(F.lag(sighting), calendar.previous()), "ends": differs(F.lead(sighting), calendar.following())}
+        {
+            "starts": differs(F.lag(sighting), calendar.previous()),
+            "ends": differs(F.lead(sighting), calendar.following()),
+        }
     )
     stretches = flagged.withColumns(
         {
@@ -122,4 +126,5 @@ def extend_periods(periods: DataFrame, records: DataFrame, calendar: Calendar) -
     ).where("ends")
     closed = periods.where(~is_open).groupBy("id").agg(F.max("period_no").alias("closed_periods"))
     number = (F.col("period_no") + F.coalesce("closed_periods", F.lit(0))).cast("int")
-    return stretches.join(closed, "id", "left").select(*RECORD_FIELDS, number.alias("period_no"), "valid_from", "valid_to")
+    numbered = stretches.join(closed, "id", "left").withColumn("period_no", number)
+    return numbered.select(*RECORD_FIELDS, "period_no", "valid_from", "valid_to")

@@ -11,7 +11,8 @@ candidates AS (
            CASE WHEN stamp IS NULL THEN coalesce(ts, ds) END AS text,
            coalesce(length(text) = 10 AND length(replace(text, '-', '')) = 8, false) AS is_verbatim,
            CASE WHEN regexp_full_match(text, '{_ISO_TIME}')
-                THEN TRY_CAST(text || if(regexp_matches(text, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ) END AS written,
+                THEN TRY_CAST(text || if(regexp_matches(text, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)
+           END AS written,
            coalesce(stamp, written, started_at) AS instant
     FROM run_contexts
 ),
@@ -59,7 +60,8 @@ FROM ({BUILD_GOLD_COUNTS}) GROUP BY ALL
 PUBLISH_GOLD_TABLE = f"""
 WITH {_BREWERY_COUNTS},
 marked AS (
-    SELECT *, lag([batch_no + 1, count]) OVER (PARTITION BY {GROUP} ORDER BY batch) IS DISTINCT FROM [batch_no, count] AS changed
+    SELECT *, lag([batch_no + 1, count]) OVER (PARTITION BY {GROUP} ORDER BY batch)
+              IS DISTINCT FROM [batch_no, count] AS changed
     FROM counts
 )
 SELECT {GROUP}, arg_max(count, batch) AS count, max(batch) FILTER (changed) AS changed_batch

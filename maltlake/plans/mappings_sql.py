@@ -31,7 +31,8 @@ CUSTOM_NORMALIZER_MAPPING = r"""
 SELECT city, coalesce(new_value, city_norm) AS city_norm
 FROM dim_city FULL JOIN (
     SELECT DISTINCT city,
-           replace(lower(regexp_replace(city, '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g').replace('İ', 'I' || chr(775))), ' ', '_') AS new_value
+           regexp_replace(city, '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g')
+               .replace('İ', 'I' || chr(775)).lower().replace(' ', '_') AS new_value
     FROM brewery_records WHERE city IS NOT NULL
 ) USING (city)
 """

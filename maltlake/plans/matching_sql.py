@@ -6,7 +6,8 @@ from maltlake.plans.shared_sql import GROUP, IDENTIFIABLE_RECORDS, distance_m, f
 DUPLICATE_SURVIVOR_MAP = f"""
 WITH {IDENTIFIABLE_RECORDS}
 SELECT record_id, batch, completeness,
-       first(record_id) OVER best_first AS survivor_record_id, first(completeness) OVER best_first AS survivor_completeness
+       first(record_id) OVER best_first AS survivor_record_id,
+       first(completeness) OVER best_first AS survivor_completeness
 FROM identifiable
 WINDOW best_first AS (PARTITION BY batch, name, {GROUP} ORDER BY completeness DESC, record_id)
 QUALIFY record_id <> survivor_record_id
@@ -52,7 +53,8 @@ links AS (
 ),
 edges AS MATERIALIZED (FROM links UNION SELECT other, record_id FROM links),
 reach AS (
-    SELECT record_id, record_id AS origin FROM brewery_records ANTI JOIN (FROM links WHERE other < record_id) USING (record_id)
+    SELECT record_id, record_id AS origin
+    FROM brewery_records ANTI JOIN (FROM links WHERE other < record_id) USING (record_id)
     UNION SELECT other, origin FROM reach JOIN edges USING (record_id) WHERE origin < other
 )
 SELECT record_id, min(origin) AS brewery_key, count(*) OVER (PARTITION BY min(origin)) AS cluster_size

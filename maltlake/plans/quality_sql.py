@@ -28,7 +28,8 @@ RUN_METRICS = f"""
 WITH {IDENTIFIABLE_RECORDS},
 arrived AS (SELECT batch, count(DISTINCT page) AS pages, count(*) AS records_in FROM brewery_records GROUP BY ALL),
 passed AS (
-    SELECT batch, count(*) AS accepted, count(DISTINCT (name, {GROUP})) AS breweries, count(DISTINCT ({GROUP})) AS places
+    SELECT batch, count(*) AS accepted,
+           count(DISTINCT (name, {GROUP})) AS breweries, count(DISTINCT ({GROUP})) AS places
     FROM identifiable GROUP BY ALL
 )
 SELECT batch, pages, records_in, records_in - coalesce(accepted, 0) AS rejected,

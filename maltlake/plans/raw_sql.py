@@ -37,11 +37,13 @@ file_groups AS (
 ),
 present AS (SELECT run_date, part, list(DISTINCT field) AS found FROM members GROUP BY ALL),
 checked AS (
-    SELECT *, [key FOR key IN ['country', 'state', 'city', 'name', 'brewery_type'] IF NOT list_contains(found, key)] AS absent
+    SELECT *, [key FOR key IN ['country', 'state', 'city', 'name', 'brewery_type'] IF key NOT IN found] AS absent
     FROM file_groups LEFT JOIN present USING (run_date, part)
 )
 SELECT run_date, part, files, unreadable, records, coalesce(array_to_string(absent, ','), '') AS missing,
-       CASE WHEN unreadable > 0 OR len(absent) > 0 THEN 'failed' WHEN records = 0 THEN 'skipped' ELSE 'ok' END AS verdict
+       CASE WHEN unreadable > 0 OR len(absent) > 0 THEN 'failed'
+            WHEN records = 0 THEN 'skipped'
+            ELSE 'ok' END AS verdict
 FROM checked
 """
 
@@ -54,7 +56,8 @@ FROM members WHERE field NOT IN {RECORD_FIELDS} AND json_type(members.value) <>
 RAW_SCHEMA_DRIFT = f"""
 WITH {_MEMBERS},
 daily AS (
-    SELECT run_date, field, regexp_replace(lower(json_type(value)), 'u?bigint|double', 'number').replace('varchar', 'string') AS kind,
+    SELECT run_date, field,
+           lower(json_type(value)).regexp_replace('u?bigint|double', 'number').replace('varchar', 'string') AS kind,
            count(*) AS objects, count(DISTINCT file_name) AS files
     FROM members GROUP BY ALL
 )

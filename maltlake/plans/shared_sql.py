@@ -112,7 +112,9 @@ attempts AS (
     FROM good GROUP BY ALL
 ),
 finished AS (SELECT run_id, min(attempt) AS attempt FROM attempts WHERE good_pages = total_pages GROUP BY ALL),
-fetched AS (SELECT run_id, run_date, page, {parsed("body")} AS document FROM good JOIN finished USING (run_id, attempt))"""
+fetched AS (
+    SELECT run_id, run_date, page, {parsed("body")} AS document FROM good JOIN finished USING (run_id, attempt)
+)"""
 
 IDENTIFIABLE_RECORDS = f"""
 identifiable AS (

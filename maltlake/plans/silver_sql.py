@@ -15,7 +15,9 @@ from maltlake.plans.shared_sql import (
 
 _FACT_WITHOUT_NAN = f"""
 fact AS (
-    SELECT * REPLACE (if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(latitude), NULL, latitude) AS latitude)
+    SELECT * REPLACE (
+        if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(latitude), NULL, latitude) AS latitude
+    )
     FROM (SELECT batch, part, {FIELDS} FROM silver_fact)
 )"""
 

@@ -149,12 +149,13 @@ class BatchTable:
         fields = {field.name: field for schema in schemas.values() for field in schema if field.name != "batch"}
         declared = StructType([StructField("batch", DateType()), *fields.values()])
 
-        def base(path: str) -> str:
-            return posixpath.dirname(path.removesuffix(self.data_folder))
+        # One scan needs one base folder and one layout, and a batch that other tools wrote may have further levels.
+        def layout(path: str) -> tuple[str, list[str]]:
+            return posixpath.dirname(path.removesuffix(self.data_folder)), schemas[path].names
 
         scans = [
-            self.spark.read.schema(declared).option("basePath", folder).parquet(*group)
-            for folder, group in groupby(sorted(schemas, key=base), key=base)
+            self.spark.read.schema(declared).option("basePath", base).parquet(*group)
+            for (base, _), group in groupby(sorted(schemas, key=layout), key=layout)
         ]
         known = [name for name in self.schema.names if name in declared.names]
         others = [name for name in declared.names if name not in known]
@@ -166,7 +167,7 @@ def _rows_per_batch(rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
 
 
 def _require_counts(found: Mapping[date, int], expected: Mapping[date, int]) -> None:
-    wrong = [f"{day} has {rows} rows instead of {expected[day]}" for day, rows in found.items() if rows != expected[day]]
+    wrong = [f"{day} has {found[day]} rows instead of {expected[day]}" for day in found if found[day] != expected[day]]
     if wrong:
         raise LakeError(f"nothing was replaced, because in the staged files {', '.join(wrong)}")
 

@@ -73,7 +73,8 @@ class MappingStore:
 
     def upsert_all(self, pairs: Mapping[str, DataFrame]) -> dict[str, int]:
         """Upsert several mappings side by side and return their sizes, by column."""
-        return self.save_all({column: merge_mapping(self.current(column), new, column) for column, new in pairs.items()})
+        merged = {column: merge_mapping(self.current(column), new, column) for column, new in pairs.items()}
+        return self.save_all(merged)
 
     def _stored(self, column: str) -> DataFrame | None:
         schema = (path := swap.live_path(self.path(column))) and stored_schema(path)

@@ -37,7 +37,8 @@ class FetchErrorWindows(StreamJob):
 
     def windows(self) -> DataFrame:
         """Every window that holds a request, with an ``alert`` if failures reach the threshold."""
-        return self._windows.read().withColumn("alert", F.col("failures") * 100 >= F.col("requests") * self.alert_percent)
+        alert = F.col("failures") * 100 >= F.col("requests") * self.alert_percent
+        return self._windows.read().withColumn("alert", alert)
 
 
 class RunCompletion(StreamJob):
