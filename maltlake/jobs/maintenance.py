@@ -22,6 +22,7 @@ from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
+_MAX_BROADCAST_FOLDERS = 100_000
 
 
 def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) -> list[DayReport]:
@@ -82,9 +83,10 @@ def _pack_into_files(rows: DataFrame, row_count: int, rows_per_file: int) -> Dat
     """
     folder = ("batch", *PARTITION_COLUMNS)
     sizes = rows.groupBy(*folder).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    sized = join_on(rows, sizes.where(F.col("_files") > 1), folder, "left")
+    large, at_most = sizes.where(F.col("_files") > 1), row_count // rows_per_file
+    sized = join_on(rows, F.broadcast(large) if at_most <= _MAX_BROADCAST_FOLDERS else large, folder, "left")
     file_no = F.pmod(F.xxhash64(*map(as_column, rows.columns)), "_files")
-    tasks = max(task_count(rows.sparkSession), row_count // rows_per_file)
+    tasks = max(task_count(rows.sparkSession), at_most)
     return sized.withColumn("_file", file_no).repartition(tasks, *folder, "_file").drop("_file", "_files")
 
 

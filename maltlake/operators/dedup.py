@@ -14,7 +14,7 @@ from maltlake.functions.columns import as_column
 from maltlake.functions.numbers import nan_to_null
 from maltlake.model import DETAILS, IDENTITY
 from maltlake.operators.conform import cast_fields, identifiable
-from maltlake.operators.joins import join_on
+from maltlake.operators.joins import salted_join
 from maltlake.operators.ranking import first_per_group
 from maltlake.storage.scratch import materialize
 
@@ -76,9 +76,10 @@ def survivors(scored: DataFrame, copies: Column | None = None) -> DataFrame:
 def removed_with_survivor(records: DataFrame) -> DataFrame:
     """Each raw record that deduplication removes, with the record that is kept in its place."""
     scored = materialize(scored_records(records))
-    kept = survivors(scored).where(F.col("copies") > 1)
+    kept = materialize(survivors(scored).where(F.col("copies") > 1))
     kept = kept.withColumnsRenamed({"record_id": "survivor_record_id", "completeness": "survivor_completeness"})
-    removed = join_on(scored, kept, BREWERY_KEY).where(F.col("record_id") != F.col("survivor_record_id"))
+    copies = salted_join(scored, kept, kept.select(*BREWERY_KEY, "copies"))
+    removed = copies.where(F.col("record_id") != F.col("survivor_record_id"))
     return removed.select("record_id", "batch", "completeness", "survivor_record_id", "survivor_completeness")
 
 

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from maltlake.functions.columns import all_of
 from maltlake.session import task_count
 
+SLICE_ROWS = 5_000
 TILE_ROWS = 2_000
 
+# A key that is not among this many largest ones holds less than a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, with null matching null. ``how`` is ``inner``, ``left``, ``full``, ``semi`` or ``anti``.
 
-    This is also the way to join rows back to their own aggregate. After a plain join Spark would reuse the
-    aggregate's partitioning and could then not split a hot key; a null-safe join gives each side a shuffle
-    of its own, which adaptive execution can split or turn into a broadcast by its measured size.
+    It also suits a right side that is an aggregate. After a plain join Spark would reuse the aggregate's
+    partitioning and could then not split a hot key; a null-safe join gives each side a shuffle of its own,
+    which adaptive execution can split or turn into a broadcast by its measured size.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
@@ -28,6 +32,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, groups: DataFrame, sizes: DataFrame, how: str = "inner", slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Join ``rows`` to one row per group, dealing the rows of the largest groups out over many tasks.
+
+    ``sizes`` has the key columns followed by each group's number of rows. This does not depend on adaptive
+    execution, which goes by compressed bytes and so underrates a key whose rows are near copies of each other.
+    """
+    *keys, size = sizes.columns
+    slices = F.least(F.ceil(F.col(size) / slice_rows), F.lit(8 * task_count(rows.sparkSession)))
+    largest = sizes.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(_MAX_HOT_KEYS)
+    sliced, copied = _slice_and_copy(rows, groups, F.broadcast(largest.select(*keys, slices.alias("_slices"))), keys)
+    return join_on(sliced, copied, [*keys, "_slice"], how).drop("_slice")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, bucket: str, condition: Column, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -37,13 +56,23 @@ def tiled_join(
     does not see. So a bucket with more than ``tile_rows`` rows on the right is split into slices of about
     that size, and its rows on the left visit every slice. No match is lost and none is found twice.
     """
-    sizes = right.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles"))
-    crowded = sizes.where(F.col("_tiles") > 1)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.hash(*right.columns), tiles)
+    sizes = right.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).alias("_slices"))
+    hosts, visitors = (
+        side.repartition(task_count(left.sparkSession), bucket, "_slice")
+        for side in _slice_and_copy(right, left, sizes.where(F.col("_slices") > 1), [bucket])
+    )
+    return visitors.join(hosts.hint("merge"), [bucket, "_slice"]).where(condition).drop("_slice")
 
-    def in_tiles(rows: DataFrame, tile: Column) -> DataFrame:
-        tiled = join_on(rows, crowded, [bucket], "left").withColumn("_tile", tile)
-        return tiled.drop("_tiles").repartition(task_count(rows.sparkSession), bucket, "_tile")
 
-    return in_tiles(left, every_tile).join(in_tiles(right, own_tile), [bucket, "_tile"]).where(condition).drop("_tile")
+def _slice_and_copy(
+    to_slice: DataFrame, to_copy: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row of one side into one ``_slice`` of its key, and each row of the other side into all of them.
+
+    ``hot`` gives the number of ``_slices`` for the keys that have more than one.
+    """
+    slices = F.coalesce(F.col("_slices").cast("int"), F.lit(1))
+    one, every = F.pmod(F.hash(*to_slice.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    sliced = join_on(to_slice, hot, keys, "left").withColumn("_slice", one)
+    copied = join_on(to_copy, hot, keys, "left").withColumn("_slice", every)
+    return sliced.drop("_slices"), copied.drop("_slices")

@@ -9,7 +9,7 @@ from maltlake.functions.columns import all_filled
 from maltlake.functions.folding import fold
 from maltlake.model import DIMENSIONS, IDENTITY
 from maltlake.operators.graphs import connected_components
-from maltlake.operators.joins import join_on
+from maltlake.operators.joins import salted_join
 from maltlake.storage.scratch import materialize
 
 
@@ -34,11 +34,14 @@ def brewery_keys(records: DataFrame) -> DataFrame:
 
     members = nodes.select("node", F.explode("links").alias("link")).where(F.col("link").isNotNull())
     shared = members.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("nodes")).where("nodes > 1")
-    roots = connected_components(join_on(members, shared, ["link"]).select("node", "hub"))
-
-    keyed = nodes.join(roots, "node", "left").select(*spelling, "records", F.coalesce("root", "node").alias("key"))
-    sized = join_on(keyed, keyed.groupBy("key").agg(F.sum("records").alias("size")), ["key"])
-    return join_on(records.select("record_id", *spelling), sized, spelling, "left").select(
+    edges = salted_join(members, shared, shared.select("link", "nodes")).select("node", "hub")
+
+    rooted = nodes.join(connected_components(edges), "node", "left")
+    keyed = rooted.select(*spelling, "records", F.coalesce("root", "node").alias("key"))
+    clusters = keyed.groupBy("key").agg(F.sum("records").alias("size"))
+    sized = salted_join(keyed, clusters, clusters)
+    placed = salted_join(records.select("record_id", *spelling), sized, nodes.select(*spelling, "records"), "left")
+    return placed.select(
         "record_id",
         F.coalesce("key", "record_id").alias("brewery_key"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from maltlake.functions.folding import fold
 from maltlake.model import RECORD_FIELDS
 from maltlake.operators.calendar import Calendar
-from maltlake.operators.joins import join_on
+from maltlake.operators.joins import salted_join
 from maltlake.operators.ranking import first_per_group
+from maltlake.storage.scratch import materialize
 
 CONTENT = tuple(field for field in RECORD_FIELDS if field != "id")
 
@@ -67,9 +68,9 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     """
     key = ("batch", "id")
     with_id = records.where(F.col("id").isNotNull())
-    repeats = with_id.groupBy(*key).count().where(F.col("count") > 1)
+    repeats = materialize(with_id.groupBy(*key).count().where(F.col("count") > 1))
     audit = (
-        join_on(with_id, repeats, key, "semi")
+        salted_join(with_id, repeats, repeats, "semi")
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),

@@ -49,7 +49,8 @@ def suggest_mappings(records: DataFrame, mapping: DataFrame) -> DataFrame:
     equal = stored.groupBy("folded").agg(F.min("entry").alias("equal"))
     offered = with_typo_keys(stored, "folded").groupBy("typo_key").agg(F.min("entry").alias("entry"))
     sought = with_typo_keys(unmapped.where(F.col("folded") != "").select("city", "folded"), "folded")
-    close = join_on(sought, offered, ["typo_key"]).groupBy("city").agg(F.min("entry").alias("close"))
+    # Spark's size estimates ignore that a text has many keys, so it is kept from broadcasting either side.
+    close = join_on(sought, offered.hint("merge"), ["typo_key"]).groupBy("city").agg(F.min("entry").alias("close"))
 
     matched = join_on(unmapped, equal, ["folded"], "left").join(close, "city", "left")
     distance = F.when(F.col("equal").isNotNull(), 0).when(F.col("close").isNotNull(), 1)

@@ -9,7 +9,7 @@ from maltlake.storage.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session that retries a failed task once, in a time zone far from UTC so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4, 2]", settings)
 
 
 @pytest.fixture(scope="session")

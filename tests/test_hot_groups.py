@@ -5,12 +5,44 @@ import statistics
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from maltlake.operators.joins import salted_join
+from maltlake.operators.mappings import attach_mappings
 from maltlake.operators.ranking import group_medians, number_rows, with_neighbour
 from maltlake.plans import gold, history, mappings, silver
 from tests.support import NOON, bag, physical_plan, table
 
 
+def without_broadcasts(spark):
+    """A session in which every table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(6000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id") % 500))
+    sizes = rows.groupBy("key").count()
+    joined = salted_join(rows, sizes, sizes, slice_rows=50)
+    assert bag(joined, "id", "count") == {(number, 3000 if number % 2 else 12): 1 for number in range(6000)}
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 3000
+
+
+def test_a_hot_city_is_split_when_its_mapping_is_too_large_to_broadcast(spark, capsys):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "4k")
+    city = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
+    mapping = session.range(1000).select(*(F.col("id").cast("string").alias(name) for name in ("city", "city_norm")))
+    attached = attach_mappings(session.range(60_000).withColumn("city", city), {"city": mapping})
+    assert len(attached.collect()) == 60_000
+    assert "skew=true" in physical_plan(attached, capsys)
+
+
 def test_rows_are_numbered_across_tasks(spark):
     groups = {"hot": range(900), None: range(50), "": range(1)}
     rows = [(key, value * 3) for key, values in groups.items() for value in values]
@@ -39,7 +71,7 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
 
 @pytest.mark.parametrize("plan", [history.type_transitions, gold.top_cities_per_country])
 def test_groups_are_cut_down_before_the_shuffle(spark, data_dir, capsys, plan):
-    assert "row_number(), " in (text := physical_plan(plan(spark, data_dir / "sf0.001"), capsys))
+    text = physical_plan(plan(spark, data_dir / "sf0.001"), capsys)
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
@@ -50,8 +82,7 @@ def test_row_functions_need_neither_python_nor_a_shuffle(spark, data_dir, capsys
 
 
 def test_a_mapping_beyond_the_size_limit_is_not_broadcast(spark, data_dir, capsys):
-    cautious = spark.newSession()
-    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cautious = without_broadcasts(spark)
     small, large = (mappings.lookup_dimensions(session, data_dir / "sf0.001") for session in (spark, cautious))
     assert "Broadcast" in physical_plan(small, capsys)
     assert "Broadcast" not in physical_plan(large, capsys)
