@@ -62,40 +62,50 @@ def cluster_spellings(records: DataFrame, min_letters: int = 6, dominance: int =
     """Map every city spelling to the ``place`` that it stands for and to that place's commonest spelling.
 
     Spellings with the same romanised form are one place. A form is also taken for a typo of another if they
-    are one edit apart, in Latin letters or in their own script, both have at least ``min_letters`` letters
-    and are mostly used in the same state, and the other has at least ``dominance`` times its records. Each
-    form points only at its strongest such neighbour, so two towns cannot be joined through a typo between them.
-    ``relation`` says whether a spelling is the ``canonical`` one, a ``variant`` of it or a ``typo``.
+    are one edit apart, in Latin letters or in their own script, both have at least ``min_letters`` letters,
+    the other is used in the state where this one mostly is, and it has at least ``dominance`` times its records.
+    Each form points only at its strongest such neighbour, so two towns cannot be joined through a typo between
+    them. ``relation`` says whether a spelling is the ``canonical`` one, a ``variant`` of it or a ``typo``.
     """
     counted = records.where(F.col("city").isNotNull()).groupBy("country", "state", "city").count()
     region = F.concat_ws("/", romanize("country"), romanize("state"))
     used = checkpoint(counted.select("city", romanize("city").alias("form"), region.alias("region"), "count"))
     spelled = used.groupBy("form", "city").agg(F.sum("count").alias("records"))
-    placed = used.groupBy("form", "region").agg(F.sum("count").alias("records"))
+    forms = checkpoint(spelled.groupBy("form").agg(_commonest("city"), F.sum("records").alias("records")))
+    usage = used.groupBy("form", "region").agg(F.sum("count").alias("records"))
+    places = follow_pointers(_typo_links(forms, usage, min_letters, dominance), [], "form", "place")
 
-    def commonest(column: str):
-        return F.min_by(column, F.struct(-F.col("records"), column)).alias(column)
+    corrected = join_on(spelled, places, ["form"], "left").withColumn("place", F.coalesce("place", "form"))
+    canonical = forms.select(F.col("form").alias("place"), F.col("city").alias("canonical_city"))
+    relation = (
+        F.when(F.col("city") == F.col("canonical_city"), "canonical")
+        .when(F.col("form") == F.col("place"), "variant")
+        .otherwise("typo")
+    )
+    clustered = join_on(corrected, canonical, ["place"])
+    return clustered.select("city", "records", "place", "canonical_city", relation.alias("relation"))
 
-    named = spelled.groupBy("form").agg(commonest("city"), F.sum("records").alias("records"))
-    forms = checkpoint(named.join(placed.groupBy("form").agg(commonest("region")), "form"))
 
+def _typo_links(forms: DataFrame, usage: DataFrame, min_letters: int, dominance: int) -> DataFrame:
+    """Each ``form`` that looks like a typo, with the form that it is a typo of as ``place``."""
+    homes = usage.groupBy("form").agg(_commonest("region").alias("home"))
+    located = join_on(usage.drop("records"), forms.join(homes, "form"), ["form"])
     letters = F.array_distinct(F.array(*(F.regexp_replace(F.lower(name), r"\P{L}+", "") for name in ("form", "city"))))
-    # Forms that differ in a number, such as numbered districts, are different places.
-    scope = F.concat_ws("/", "region", F.regexp_replace("form", r"\D+", ""))
-    written = forms.select("form", "records", scope.alias("scope"), F.explode(letters).alias("letters"))
+    written = located.select(
+        "form",
+        "records",
+        (F.col("region") == F.col("home")).alias("at_home"),
+        # Forms that differ in a number, such as numbered districts, are different places.
+        F.concat_ws("/", "region", F.regexp_replace("form", r"\D+", "")).alias("scope"),
+        F.explode(letters).alias("letters"),
+    )
     keyed = with_typo_keys(written.where(F.length("letters") >= min_letters), "letters", swaps=True)
     # Texts with one key differ in one letter, so the alphabet bounds the size of this window.
     strongest = F.max(F.struct("records", "form")).over(Window.partitionBy("typo_key", "scope"))
     rivals = keyed.withColumn("strongest", strongest)
-    typos = rivals.where(F.col("strongest.records") >= dominance * F.col("records"))
-    links = typos.groupBy("form").agg(F.max("strongest")["form"].alias("place"))
+    typos = rivals.where(F.col("at_home") & (F.col("strongest.records") >= dominance * F.col("records")))
+    return typos.groupBy("form").agg(F.max("strongest")["form"].alias("place"))
 
-    corrected = join_on(spelled, follow_pointers(links, [], "form", "place"), ["form"], "left")
-    canonical = forms.select(F.col("form").alias("place"), F.col("city").alias("canonical_city"))
-    relation = (
-        F.when(F.col("city") == F.col("canonical_city"), "canonical")
-        .when(F.col("form") == F.col("place"), "variant")
-        .otherwise("typo")
-    )
-    clustered = join_on(corrected.withColumn("place", F.coalesce("place", "form")), canonical, ["place"])
-    return clustered.select("city", "records", "place", "canonical_city", relation.alias("relation"))
+
+def _commonest(column: str) -> Column:
+    return F.min_by(column, F.struct(-F.col("records"), column)).alias(column)

@@ -77,7 +77,10 @@ def bag(rows, *columns):
 
 def stated_result(name, folder):
     """What the SQL beside the plan ``name`` gives for the tables in ``folder``."""
-    statement = getattr(import_module(f"{all_plans()[name].__module__}_sql"), name.upper())
+    return sql_result(getattr(import_module(f"{all_plans()[name].__module__}_sql"), name.upper()), folder)
+
+
+def sql_result(statement, folder):
     with duckdb.connect() as connection:
         for path in folder.glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
