@@ -87,7 +87,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> list[DayReport
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
     day = options.day or _today(options)
-    extraction, reports = run_from_endpoint(_one_run(spark, day), _endpoint(options), options.lake, False)
+    run = _one_run(spark, day)
+    extraction, reports = run_from_endpoint(run, _endpoint(options), options.lake, folder_per_run=False)
     return reports or [_extraction_report(day, extraction)]
 
 

@@ -58,7 +58,8 @@ def _rare_trigrams(names: DataFrame, block: Sequence[str], threshold: Fraction)
 
     ``remaining`` counts that trigram and the commoner ones; ``bits`` is a 64-bit digest of them all.
     """
-    pieces = names.select("name_id", F.xxhash64(*block).alias("block"), F.explode(trigrams("name")).alias("trigram"))
+    blocked = spread(names.select("name_id", "name", F.xxhash64(*block).alias("block")), "name_id")
+    pieces = blocked.select("name_id", "block", F.explode(trigrams("name")).alias("trigram"))
     counted = join_on(pieces, pieces.groupBy("trigram").count(), ["trigram"], "left")
     rare_first = Window.partitionBy("name_id").orderBy("count", "trigram")
     whole_name = rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,60 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from maltlake.functions.folding import fold
 from maltlake.functions.romanization import romanize
 from maltlake.operators.graphs import follow_pointers
 from maltlake.operators.joins import join_on
-from maltlake.session import spread
+from maltlake.session import task_count
 from maltlake.storage.scratch import checkpoint
 
 
 def with_typo_keys(rows: DataFrame, text: str, swaps: bool = False) -> DataFrame:
-    """Replace the column ``text`` by ``typo_key`` rows; two texts share a key just if they are at most one edit apart.
+    """Replace ``text`` in distinct rows by ``typo_key`` rows; texts at most one edit apart share a key.
 
-    A key is the text with a wildcard put in the place of one character or between two: ``bar`` meets ``bor``
-    in ``b*r`` and ``bear`` in ``b*ar``. With ``swaps``, exchanging two neighbours also counts as one edit. Keys
-    are hashed, so a long text costs many small rows instead of many long ones.
-    """
-    slot = F.col("_slot")
-    slots = spread(rows, text).withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(text))))
-
-    def key(middle, skipped):
-        pattern = F.concat(F.left(text, slot), middle, F.substr(text, slot + 1 + skipped))
-        return F.when(slot + skipped <= F.length(text), F.unhex(F.md5(pattern)))
+    A key stands for the text with a wildcard in the place of one character or between two: ``bar`` meets ``bor``
+    in ``b*r`` and ``bear`` in ``b*ar``. With ``swaps``, exchanging two neighbours also counts as one edit.
 
-    keys = [key(F.lit("*"), 0), key(F.lit("*"), 1)]
+    What lies before and after the wildcard is hashed by a running XOR over the characters and their distance
+    from that end of the text, so the work grows with a text's length and not with its square.
+    """
+    others = [column for column in rows.columns if column != text]
+    texts = rows.withColumns({"_row": F.xxhash64(*rows.columns), "_length": F.length(text)})
+    characters = F.posexplode(F.array_append(F.split(text, ""), None)).alias("_slot", "_character")
+    slots = texts.repartition(task_count(rows.sparkSession), "_row").select(*others, "_row", "_length", characters)
+
+    in_order = Window.partitionBy("_row").orderBy("_slot")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here, following, to_end = F.col("_character"), F.lead("_character").over(in_order), F.expr("_length - _slot")
+
+    def xor_over(window: WindowSpec, distance: Column) -> Column:
+        return F.coalesce(F.bit_xor(F.xxhash64(here, distance)).over(window), F.lit(0))
+
+    before = xor_over(earlier, F.col("_slot"))
+    from_here = xor_over(whole, to_end).bitwiseXOR(xor_over(earlier, to_end))
+    after = from_here.bitwiseXOR(F.xxhash64(here, to_end))
+    keys = [F.xxhash64(before, from_here), F.when(to_end >= 1, F.xxhash64(before, after))]
     if swaps:
-        first, second = (F.substr(text, slot + offset, F.lit(1)) for offset in (1, 2))
-        keys.append(key(F.concat(F.lit("#"), F.least(first, second), F.greatest(first, second)), 2))
-    keyed = slots.withColumn("typo_key", F.explode(F.array(*keys))).where(F.col("typo_key").isNotNull())
-    return keyed.drop("_slot", text)
+        after_both = after.bitwiseXOR(F.xxhash64(following, to_end - 1))
+        both = F.sort_array(F.array(here, following))
+        keys.append(F.when(to_end >= 2, F.xxhash64(before, both, after_both)))
+    keyed = slots.select(*others, F.array(*keys).alias("_keys")).select(*others, F.explode("_keys").alias("typo_key"))
+    return keyed.where(F.col("typo_key").isNotNull())
 
 
 def suggest_mappings(records: DataFrame, mapping: DataFrame) -> DataFrame:
     """For each city without an entry, the stored city whose folded form is equal or one edit away, if any.
 
-    The stored side is reduced to its best entry per key before the join, so no key can multiply rows.
+    Distinct folded forms are joined on their typo keys. Forms with one key differ in a single character, so no
+    key has more of them than the 37 characters that folding leaves, plus one.
     """
     in_use = records.where(F.col("city").isNotNull()).groupBy("city").agg(F.count("*").alias("records"))
     unknown = in_use.join(mapping, "city", "left").where(F.col("city_norm").isNull())
-    unmapped = checkpoint(unknown.select("city", "records", fold("city").alias("folded")))
-    entry = F.struct(F.col("city").alias("matched_city"), "city_norm").alias("entry")
-    stored = checkpoint(mapping.select(entry, fold("city").alias("folded"))).where(F.col("folded") != "")
+    unmapped = checkpoint(unknown.select("city", "records", fold("city").alias("sought")))
+    entry = F.struct(F.col("city").alias("matched_city"), "city_norm")
+    known = checkpoint(mapping.groupBy(fold("city").alias("known")).agg(F.min(entry).alias("entry")))
+    sought = unmapped.select("sought").distinct()
 
-    equal = stored.groupBy("folded").agg(F.min("entry").alias("equal"))
-    offered = with_typo_keys(stored, "folded").groupBy("typo_key").agg(F.min("entry").alias("entry"))
-    sought = with_typo_keys(unmapped.where(F.col("folded") != "").select("city", "folded"), "folded")
-    # Spark's size estimates ignore that a text has many keys, so it is kept from broadcasting either side.
-    close = join_on(sought, offered.hint("merge"), ["typo_key"]).groupBy("city").agg(F.min("entry").alias("close"))
+    def keys(forms: DataFrame, form: str) -> DataFrame:
+        return with_typo_keys(forms.where(F.col(form) != "").select(form, F.xxhash64(form).alias(f"{form}_id")), form)
 
-    matched = join_on(unmapped, equal, ["folded"], "left").join(close, "city", "left")
-    distance = F.when(F.col("equal").isNotNull(), 0).when(F.col("close").isNotNull(), 1)
-    best = matched.select("city", "records", F.coalesce("equal", "close").alias("best"), distance.alias("distance"))
-    return best.select("city", "records", "best.*", "distance")
+    # Spark's size estimates ignore that a text has many keys, so it is kept from broadcasting either side.
+    close = keys(sought, "sought").join(keys(known, "known").hint("merge"), "typo_key").drop("typo_key").distinct()
+    candidates = close.join(sought, F.col("sought_id") == F.xxhash64("sought")).join(
+        known, F.col("known_id") == F.xxhash64("known")
+    )
+    measured = candidates.withColumn("distance", F.levenshtein("sought", "known", 1)).where("distance >= 0")
+    best = measured.groupBy("sought").agg(F.min(F.struct("distance", "entry")).alias("best"))
+    return join_on(unmapped, best, ["sought"], "left").select("city", "records", "best.entry.*", "best.distance")
 
 
 def cluster_spellings(records: DataFrame, min_letters: int = 6, dominance: int = 2) -> DataFrame:
@@ -92,19 +107,22 @@ def _typo_links(forms: DataFrame, usage: DataFrame, min_letters: int, dominance:
     located = join_on(usage.drop("records"), forms.join(homes, "form"), ["form"])
     letters = F.array_distinct(F.array(*(F.regexp_replace(F.lower(name), r"\P{L}+", "") for name in ("form", "city"))))
     written = located.select(
-        "form",
+        F.xxhash64("form").alias("form_id"),
         "records",
         (F.col("region") == F.col("home")).alias("at_home"),
         # Forms that differ in a number, such as numbered districts, are different places.
-        F.concat_ws("/", "region", F.regexp_replace("form", r"\D+", "")).alias("scope"),
+        F.xxhash64("region", F.regexp_replace("form", r"\D+", "")).alias("scope"),
         F.explode(letters).alias("letters"),
     )
     keyed = with_typo_keys(written.where(F.length("letters") >= min_letters), "letters", swaps=True)
     # Texts with one key differ in one letter, so the alphabet bounds the size of this window.
-    strongest = F.max(F.struct("records", "form")).over(Window.partitionBy("typo_key", "scope"))
+    strongest = F.max(F.struct("records", "form_id")).over(Window.partitionBy("typo_key", "scope"))
     rivals = keyed.withColumn("strongest", strongest)
     typos = rivals.where(F.col("at_home") & (F.col("strongest.records") >= dominance * F.col("records")))
-    return typos.groupBy("form").agg(F.max("strongest")["form"].alias("place"))
+    links = typos.groupBy("form_id").agg(F.max("strongest")["form_id"].alias("place_id"))
+    for name in ("form", "place"):
+        links = links.join(forms.select(F.xxhash64("form"), "form").toDF(f"{name}_id", name), f"{name}_id")
+    return links.select("form", "place")
 
 
 def _commonest(column: str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlake.functions.dates import run_day
@@ -63,11 +61,11 @@ def merge_gold_batches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_gold_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the batches' counts, in date order, into one named table for dashboards."""
+    """Merge the batches' counts, in date order, into the table ``maltlake_current_gold`` for dashboards."""
     fact, folder = read_table(spark, tables, "silver_fact"), new_folder(spark)
     gold = GoldTable(spark, f"{folder}/batches")
     publish_counts(gold, counts.count_breweries(fact), days_in(fact))
-    current = CurrentGold(spark, f"{folder}/current", name=f"current_gold_{uuid.uuid4().hex}")
+    current = CurrentGold(spark, f"{folder}/current", name="maltlake_current_gold")
     current.merge(gold)
     return spark.table(current.name)
 

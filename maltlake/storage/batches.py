@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
-from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
 from maltlake.storage import files, swap
-from maltlake.storage.parquet import stored_schema
+from maltlake.storage.parquet import read_any_layout, stored_layout
 
 Days = date | str | Iterable[date | str]
 
@@ -68,8 +68,8 @@ class BatchTable:
 
     def columns(self, batch: date) -> list[str]:
         """The columns that the batch was stored with; none if it has no data file."""
-        schema = (path := self._live_path(batch)) and stored_schema(path)
-        return schema.names if schema else []
+        layout = (path := self._live_path(batch)) and stored_layout(path)
+        return layout.schema.names if layout else []
 
     def read(self, batches: Days | None = None) -> DataFrame:
         """The rows of the given batches, or of all. No other batch's folder is listed or opened."""
@@ -143,23 +143,25 @@ class BatchTable:
         return self._scan([path for path in map(self._live_path, days) if path])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schemas = {path: schema for path in paths if (schema := stored_schema(path))}
-        if not schemas:
+        layouts = {path: layout for path in paths if (layout := stored_layout(path))}
+        if not layouts:
             return empty_table(self.spark, self.schema)
-        fields = {field.name: field for schema in schemas.values() for field in schema if field.name != "batch"}
-        declared = StructType([StructField("batch", DateType()), *fields.values()])
-
-        # One scan needs one base folder and one layout, and a batch that other tools wrote may have further levels.
-        def layout(path: str) -> tuple[str, list[str]]:
-            return posixpath.dirname(path.removesuffix(self.data_folder)), schemas[path].names
-
-        scans = [
-            self.spark.read.schema(declared).option("basePath", base).parquet(*group)
-            for (base, _), group in groupby(sorted(schemas, key=layout), key=layout)
-        ]
-        known = [name for name in self.schema.names if name in declared.names]
-        others = [name for name in declared.names if name not in known]
-        return reduce(DataFrame.unionByName, scans).to(StructType([declared[name] for name in [*known, *others]]))
+        schema = self._joint_schema(layout.schema for layout in layouts.values())
+        scans, by_base = [], defaultdict(list)
+        for path, (_, folder_columns) in layouts.items():
+            if folder_columns == self.partition_columns:
+                by_base[posixpath.dirname(path.removesuffix(self.data_folder))].append(path)
+            else:
+                scans.append(read_any_layout(self.spark, path, schema, ["batch", *folder_columns]))
+        for base, group in by_base.items():
+            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*group))
+        return reduce(DataFrame.unionByName, scans).to(schema)
+
+    def _joint_schema(self, schemas: Iterable[StructType]) -> StructType:
+        """Every column that one of the stored batches has, the table's own first and as they are declared."""
+        stored = {field.name: field for schema in schemas for field in schema}
+        own = [field for field in self.schema.toNullable() if field.name in ("batch", *stored)]
+        return StructType(own + [field for name, field in stored.items() if name not in self.schema.names])
 
 
 def _rows_per_batch(rows: DataFrame, days: Sequence[date]) -> dict[date, int]:

@@ -32,8 +32,9 @@ class FactTable(BatchTable):
 
     def read_country(self, batches: Days, country: str | None) -> DataFrame:
         """The rows of one country in the given batches; no other country's files are opened."""
-        in_folder = F.col("country").eqNullSafe(_folder_label(F.lit(country).cast("string")))
-        return self._decode(self._scan_batches(batches).where(in_folder))
+        wanted, stored = F.lit(country).cast("string"), F.col("country")
+        in_folder = self._scan_batches(batches).where(stored.eqNullSafe(wanted) | (stored == _folder_label(wanted)))
+        return self._decode(in_folder).where(stored.eqNullSafe(wanted))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add ``rows`` to their batches exactly once, however often the same ``delivery`` is offered.

@@ -14,7 +14,7 @@ from maltlake.model import DIMENSIONS
 from maltlake.operators.mappings import mapped_name, merge_mapping
 from maltlake.session import concurrently, empty_table
 from maltlake.storage import files, swap
-from maltlake.storage.parquet import stored_schema
+from maltlake.storage.parquet import stored_layout
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +77,8 @@ class MappingStore:
         return self.save_all(merged)
 
     def _stored(self, column: str) -> DataFrame | None:
-        schema = (path := swap.live_path(self.path(column))) and stored_schema(path)
-        return self.spark.read.schema(schema).parquet(path) if schema else None
+        layout = (path := swap.live_path(self.path(column))) and stored_layout(path)
+        return self.spark.read.schema(layout.schema).parquet(path) if layout else None
 
 
 def _pairs(mapping: DataFrame, column: str) -> DataFrame:

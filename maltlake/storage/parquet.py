@@ -1,20 +1,35 @@
-"""The columns of Parquet tables."""
+"""Parquet tables whose columns and folder levels are not known beforehand."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from maltlake.errors import LakeError
 from maltlake.storage import files
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Layout(NamedTuple):
+    """All columns of a stored table, and those among them that are folder levels."""
 
-def stored_schema(table: str) -> StructType | None:
-    """The columns of the Parquet file or folder at ``table``; None if it has no data file.
+    schema: StructType
+    folder_columns: tuple[str, ...]
 
-    Partition columns are declared as text. Left to inference, a state called ``07`` would come back as 7.
+
+def stored_layout(table: str) -> Layout | None:
+    """The layout of the Parquet file or folder at ``table``, as one of its files shows it; None without a file.
+
+    Folder columns are declared as text. Left to inference, a state called ``07`` would come back as 7.
     """
     sample = files.first_data_file(table)
     if sample is None:
@@ -24,13 +39,30 @@ def stored_schema(table: str) -> StructType | None:
     except (OSError, ValueError) as error:
         raise LakeError(f"{sample} cannot be read as Parquet: {error}") from error
     folders = sample.removeprefix(table).split("/")[:-1]
-    in_folders = [folder.partition("=")[0] for folder in folders if "=" in folder]
-    return StructType(
-        [
-            *(StructField(field.name, field.dataType) for field in in_files if field.name not in in_folders),
-            *(StructField(name, StringType()) for name in in_folders),
-        ]
-    )
+    in_folders = tuple(folder.partition("=")[0] for folder in folders if "=" in folder)
+    fields = [
+        *(StructField(field.name, field.dataType) for field in in_files if field.name not in in_folders),
+        *(StructField(name, StringType()) for name in in_folders),
+    ]
+    return Layout(StructType(fields), in_folders)
+
+
+def read_any_layout(spark: SparkSession, table: str, schema: StructType, folder_columns: Sequence[str]) -> DataFrame:
+    """Read a table that another tool wrote, taking the folder columns from each file's path.
+
+    Arrow stores the empty string in a folder called ``state=``, which Spark's partition discovery refuses.
+    """
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    def from_path(name: str) -> Column:
+        folder = F.regexp_extract(unescaped(F.col("_metadata.file_path")), f".*/{re.escape(name)}=([^/]*)/", 1)
+        return F.nullif(unescaped(folder), F.lit(_NULL_FOLDER)).cast(schema[name].dataType)
+
+    in_files = StructType([field for field in schema if field.name not in folder_columns])
+    rows = spark.read.schema(in_files).option("recursiveFileLookup", True).parquet(table)
+    return rows.withColumns({name: from_path(name) for name in folder_columns})
 
 
 def empty_parquet(schema: StructType) -> bytes:

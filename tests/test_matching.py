@@ -82,6 +82,13 @@ def test_suggestions_are_the_closest_stored_spellings(spark):
     assert bag(suggest_mappings(rows, mapping), "city", "matched_city", "distance") == expected
 
 
+def test_a_typo_is_found_deep_inside_a_very_long_spelling(spark):
+    known = "".join(random.Random(14).choices("abcdef", k=30_000))
+    mapping = table(spark, "city string, city_norm string", [(known, "long")])
+    rows = records(spark, [entry("A", city=known[:20_000] + typo + known[20_000:]) for typo in ("x", "xx")])
+    assert bag(suggest_mappings(rows, mapping), "city_norm", "distance") == {("long", 1): 1, (None, None): 1}
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     nodes = random.Random(9).sample(range(-500, 500), 600)
     chain, ring, star = nodes[:300], nodes[300:400], nodes[400:]
@@ -108,9 +115,11 @@ def test_spellings_are_clustered_across_typos_and_scripts(spark):
     uses = {"Belgorod": 9, " BELGOROD": 1, "Белгород": 2, "Belgrood": 1, "Zelenodol": 3, "Zelenodal": 3, "Москва": 1}
     uses |= {"District 12": 9, "District 13": 1, "": 1, None: 1}
     rows = [entry("A", city=city) for city, count in uses.items() for _ in range(count)]
-    clusters = cluster_spellings(records(spark, [*rows, entry("A", city="Belgorad", state="Elsewhere")]))
+    rows += [entry("A", city="Belgorad", state="Elsewhere")]
+    rows += [entry("A", city=city, state="Namesake") for city in ("Belgorod", "Belgorodd")]
+    clusters = cluster_spellings(records(spark, rows))
     assert {row["city"]: row["place"] for row in clusters.collect()} == {
-        **dict.fromkeys(["Belgorod", " BELGOROD", "Белгород", "Belgrood"], "belgorod"),
+        **dict.fromkeys(["Belgorod", " BELGOROD", "Белгород", "Belgrood", "Belgorodd"], "belgorod"),
         **{city: city.lower().replace(" ", "_") for city in ["Belgorad", "Zelenodol", "Zelenodal", ""]},
         **{"District 12": "district_12", "District 13": "district_13", "Москва": "moskva"},
     }

@@ -55,10 +55,11 @@ def test_an_absent_batch_is_an_empty_table(spark, lake):
     assert lake.fact.read(DAY_1).dtypes == table(spark, FACT, []).dtypes
 
 
-def test_a_fact_with_part_folders_is_read_as_text(lake):
-    rows = pa.Table.from_pylist([fact_row("A", str(DAY_1), state="07", part="10")])
+def test_a_fact_that_arrow_wrote_with_part_folders_is_read(lake):
+    states = ["07", "", None, "a+b/c%"]
+    rows = pa.Table.from_pylist([fact_row("A", str(DAY_1), state=state, part="10") for state in states])
     pq.write_to_dataset(rows, local(lake.fact.root), ["batch", "country", "state", "part"])
-    assert bag(lake.fact.read(), "batch", "state", "part") == {(DAY_1, "07", "10"): 1}
+    assert bag(lake.fact.read(), "batch", "state", "part") == {(DAY_1, state, "10"): 1 for state in states}
 
 
 @pytest.mark.parametrize("rename", range(4))
