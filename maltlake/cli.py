@@ -20,6 +20,7 @@ from maltlake.jobs.extract import Extraction, extract
 from maltlake.jobs.gold import build_gold
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
 from maltlake.jobs.reports import DayReport, raise_for_failures
+from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
 from maltlake.jobs.silver import backfill, build_fact, build_silver
 from maltlake.plans.catalog import all_plans
 from maltlake.session import build_session, small_table
@@ -57,6 +58,8 @@ _DAY_JOBS: dict[str, tuple[str, DayJob]] = {
     ),
 }
 
+_LAYERS = {"raw": raw_layer, "mappings": mapping_layer, "fact": fact_layer}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print a JSON line per day, and return 1 if a day failed or the input was unfit."""
@@ -102,6 +105,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]
     return [DayReport(day, stored=rows) for day, rows in lake.fact.row_counts(lake.fact.batches()).items()]
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
+    restore_lake(spark, options.tables, *(_LAYERS[name] for name in set(options.layers)), folder=options.lake)
+    return []
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
     result = all_plans()[options.name](spark, options.tables)
     if options.output:
@@ -165,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     lake_command("backfill", "build silver for every raw day without a finished batch", _backfill)
     lake_command("ingest", "stream the page files that are new into the fact", _ingest)
 
+    restore = lake_command("restore", "fill layers of the lake from exported tables", _restore)
+    restore.add_argument("tables", help="the folder with one <table>.parquet per table")
+    restore.add_argument("--layers", nargs="+", choices=_LAYERS, default=list(_LAYERS))
+
     query = commands.add_parser("query", help="run a named job or report on a folder of exported tables")
     query.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of %(choices)s")
     query.add_argument("tables", help="the folder with one <table>.parquet per table")

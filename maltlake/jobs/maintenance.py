@@ -67,6 +67,16 @@ def compact_batches(
     return reports
 
 
+def partition_sizes(fact: FactTable, batches: Days | None = None) -> DataFrame:
+    """The rows, parts and data files of each stored partition, which show where compaction is due."""
+    stored = fact.read(batches).withColumn("file", F.input_file_name())
+    return stored.groupBy("batch", *PARTITION_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("part").alias("parts"),
+        F.count_distinct("file").cast("int").alias("file_count"),
+    )
+
+
 def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Sequence[str]) -> None:
     """Fail, naming the batch and what it lacks, if a batch that has rows was stored without some of ``columns``."""
     for batch in batches:

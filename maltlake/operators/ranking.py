@@ -38,8 +38,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], numb
     running = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
     starts = ranged.groupBy(*keys, "_range").count().select(*keys, "_range", (running - F.col("count")).alias("_start"))
     within = ranged.withColumn(number, F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order)))
-    numbered = join_on(within, starts, [*keys, "_range"]).withColumn(number, F.col("_start") + F.col(number) - 1)
-    return numbered.drop("_range", "_start")
+    placed = join_on(within, starts, [*keys, "_range"], "left")
+    return placed.withColumn(number, F.col("_start") + F.col(number) - 1).drop("_range", "_start")
 
 
 def with_neighbour(
@@ -56,7 +56,7 @@ def with_neighbour(
     carried = edges.withColumn("_edge", F.lag("_edge").over(Window.partitionBy(*keys).orderBy(direction("_hour"))))
     one_hour = Window.partitionBy(*keys, "_hour").orderBy(direction(time))
     within = hourly.withColumn(neighbour, F.lag(value).over(one_hour))
-    joined = join_on(within, carried, [*keys, "_hour"])
+    joined = join_on(within, carried, [*keys, "_hour"], "left")
     return joined.withColumn(neighbour, F.coalesce(neighbour, "_edge")).drop("_hour", "_edge")
 
 

@@ -32,15 +32,15 @@ def predict_brewery_type(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def learn_duplicate_matcher(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn from judged pairs whether two records are one brewery; score the held-out and the open pairs."""
+    """Learn from labelled pairs whether two records are one brewery; score the held-out and the open pairs."""
     pairs, records = read_table(spark, tables, "reviewed_pairs"), read_table(spark, tables, "brewery_records")
-    is_judged = F.col("same_brewery").isNotNull()
-    pairs = pairs.withColumn("held_out", is_judged & (F.col("pair_id") % HOLD_OUT_EVERY_NTH_PAIR == 0))
+    has_verdict = F.col("same_brewery").isNotNull()
+    pairs = pairs.withColumn("held_out", has_verdict & (F.col("pair_id") % HOLD_OUT_EVERY_NTH_PAIR == 0))
     compared = checkpoint(duplicate_matcher.compare_pairs(pairs, records))
 
     model = duplicate_matcher.train_matcher(compared.where(~F.col("held_out")))
     if model is not None:
         save_model(spark, model, f"{new_folder(spark)}/duplicate_matcher")
-    scored = duplicate_matcher.score_pairs(model, compared.where(F.col("held_out") | ~is_judged))
+    scored = duplicate_matcher.score_pairs(model, compared.where(F.col("held_out") | ~has_verdict))
     duplicate_matcher.report_precision_and_recall(scored)
     return scored.select("pair_id", "held_out", "score", "predicted_same")

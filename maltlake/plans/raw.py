@@ -22,7 +22,7 @@ def scan_raw_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_raw_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge every page file, to show which ones would make their day fail."""
+    """Check every page file, to show which ones would make their day fail."""
     return pages.file_verdicts(read_table(spark, tables, "raw_pages"))
 
 

@@ -66,12 +66,6 @@ FROM outcomes GROUP BY batch
 
 READ_FACT_PARTITION = f"WITH {_FACT_WITHOUT_NAN} FROM fact WHERE batch = (SELECT max(batch) FROM fact)"
 
-# Holds as long as no partition is large enough to be given several files.
-COMPACT_FACT_FILES = """
-SELECT batch, country, state, count(*) AS row_count, count(DISTINCT part) AS parts, 1 AS file_count
-FROM silver_fact GROUP BY batch, country, state
-"""
-
 COUNTRY_WRITE_SUMMARY = """
 SELECT batch, country, count(*) AS row_count, count(DISTINCT state) AS states
 FROM silver_fact WHERE country IS NOT NULL GROUP BY ALL

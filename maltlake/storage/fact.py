@@ -15,8 +15,12 @@ PARTITION_COLUMNS = ("country", "state")
 # Values that every file system takes as a folder name and that Spark reads back unchanged.
 _PLAIN_VALUE = r"\A[A-Za-z0-9][\w.-]{0,119}\z"
 
-# A task pays for every folder that it opens, however few rows go there, so even small writes are spread.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+# A task pays for every folder that it opens, however few rows go there, so even small writes are spread. And when a
+# stored batch is rewritten, its few large files should not be packed into one task as if they were all small.
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 
 class FactTable(BatchTable):
@@ -34,7 +38,7 @@ class FactTable(BatchTable):
         """The rows of one country in the given batches; no other country's files are opened."""
         wanted, stored = F.lit(country).cast("string"), F.col("country")
         in_folder = self._scan_batches(batches).where(stored.eqNullSafe(wanted) | (stored == _folder_label(wanted)))
-        return self._decode(in_folder).where(stored.eqNullSafe(wanted))
+        return self._decode(in_folder).where(wanted.rlike(_PLAIN_VALUE) | stored.eqNullSafe(wanted))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add ``rows`` to their batches exactly once, however often the same ``delivery`` is offered.

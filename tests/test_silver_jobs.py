@@ -7,7 +7,7 @@ import pytest
 
 from maltlake.errors import LakeError
 from maltlake.jobs.dimensions import refresh_dimensions
-from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
+from maltlake.jobs.maintenance import compact_batches, deduplicate_batches, partition_sizes
 from maltlake.jobs.reports import Status, raise_for_failures
 from maltlake.jobs.silver import backfill, build_fact, build_silver
 from maltlake.operators.dedup import keep_most_complete
@@ -130,6 +130,7 @@ def test_compaction_gives_small_folders_one_file_and_splits_a_hot_one(spark, lak
     compact_batches(spark, DAY_1, lake.fact.root, rows_per_file=20)
     folders = local(lake.fact.path(DAY_1)).glob("*/state=*")
     file_counts = {folder.name: len(list(folder.glob("*.parquet"))) for folder in folders}
+    assert {f"state={row['state']}": row["file_count"] for row in partition_sizes(lake.fact).collect()} == file_counts
     assert file_counts.pop("state=hot") > 1
     assert list(file_counts.values()) == [1] * 6
     assert bag(lake.fact.read()) == bag(rows)
