@@ -29,12 +29,16 @@ def fold(text: Column | str) -> Column:
     Null stays null. Text without a Latin letter or digit gives the empty string.
     """
     text = as_column(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    plain = F.when(is_ascii, F.lower(text)).otherwise(respell(text, folded_characters()))
+    plain = F.when(is_ascii(text), F.lower(text)).otherwise(respell(text, folded_characters()))
     words = F.trim(F.regexp_replace(plain, SEPARATOR_RUN, " "))
     return F.replace(words, F.lit(" "), F.lit("_"))
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether ``text`` has only ASCII characters, and so needs no respelling."""
+    return F.octet_length(text) == F.length(text)
+
+
 @cache
 def folded_characters() -> dict[str, str]:
     """What folding makes of each character, leaving out those that stay or become a mere separator."""

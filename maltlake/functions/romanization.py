@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from maltlake.functions.folding import respell
+from maltlake.functions.folding import is_ascii, respell
 
 # A common Latin spelling of the Cyrillic letters that have no Unicode decomposition.
 _CYRILLIC = (
@@ -30,7 +30,8 @@ _SOUND_IN_NAME = re.compile(
 
 def romanize(text: Column | str) -> Column:
     """The lower-case words of ``text`` in Latin letters where possible, joined by underscores."""
-    spelled = respell(F.lower(text), _romanized_characters())
+    lower = F.lower(text)
+    spelled = F.when(is_ascii(lower), lower).otherwise(respell(lower, _romanized_characters()))
     return F.replace(F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(" "), F.lit("_"))
 
 

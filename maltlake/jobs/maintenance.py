@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
-from maltlake.functions.columns import as_column
 from maltlake.jobs.reports import DayReport, Status, days_with
 from maltlake.model import IDENTITY
 from maltlake.operators.dedup import LINEAGE, keep_most_complete
@@ -94,10 +93,11 @@ def _pack_into_files(rows: DataFrame, row_count: int, rows_per_file: int) -> Dat
     folder = ("batch", *PARTITION_COLUMNS)
     sizes = rows.groupBy(*folder).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     large, at_most = sizes.where(F.col("_files") > 1), row_count // rows_per_file
-    sized = join_on(rows, F.broadcast(large) if at_most <= _MAX_BROADCAST_FOLDERS else large, folder, "left")
-    file_no = F.pmod(F.xxhash64(*map(as_column, rows.columns)), "_files")
+    # Going by position in the scan, not by content, also deals out rows that are copies of each other.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    sized = join_on(numbered, F.broadcast(large) if at_most <= _MAX_BROADCAST_FOLDERS else large, folder, "left")
     tasks = max(task_count(rows.sparkSession), at_most)
-    return sized.withColumn("_file", file_no).repartition(tasks, *folder, "_file").drop("_file", "_files")
+    return sized.repartition(tasks, *folder, F.pmod(F.xxhash64("_row"), "_files")).drop("_row", "_files")
 
 
 def _count_stored(fact: FactTable, batches: Days) -> list[DayReport]:

@@ -45,7 +45,9 @@ def train_type_model(records: DataFrame) -> PipelineModel | None:
 
     An entry that repeats from week to week counts as one example.
     """
-    examples = checkpoint(records.select(type_label().alias("type"), cues().alias("cues")).distinct()).dropna()
+    is_filled = (F.when(F.col(field).isNotNull(), True).alias(field) for field in DETAILS)
+    entries = records.select("name", "brewery_type", *is_filled).distinct()
+    examples = checkpoint(entries.select(type_label().alias("type"), cues().alias("cues"))).dropna()
     commonest = examples.groupBy("type").count().orderBy(F.desc("count"), "type").limit(MAX_TYPES).collect()
     if not commonest:
         return None

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from maltlake.functions.geo import distance_m, is_on_globe, is_origin
 from maltlake.functions.numbers import lenient_double
 from maltlake.functions.romanization import romanize
+from maltlake.functions.trigrams import jaccard, trigrams
+from maltlake.session import spread
 from maltlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,7 @@ def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """
     sides = ("left", "right")
     wanted = pairs.select(F.explode(F.array(*(f"{side}_record_id" for side in sides))).alias("record_id")).distinct()
-    profiles = checkpoint(_profiles(records.join(wanted, "record_id", "semi")))
+    profiles = checkpoint(_profiles(spread(records.join(wanted, "record_id", "semi"), "record_id")))
     compared = pairs
     for side in sides:
         compared = compared.join(profiles.toDF(f"{side}_record_id", side), f"{side}_record_id")
@@ -105,8 +107,7 @@ def _evidence(left: Column, right: Column) -> Column:
     for field in (*_WORDED_FIELDS, "phone", "postal_code"):
         signals += [left[field] == right[field], left[field] != right[field]]
     for field in ("name", "street"):
-        longest = F.greatest(F.length(left[field]), F.length(right[field]))
-        signals.append(1 - F.levenshtein(left[field], right[field]) / longest)
+        signals.append(jaccard(trigrams(left[field]), trigrams(right[field])))
     distance = distance_m(left["latitude"], left["longitude"], right["latitude"], right["longitude"])
     signals += [distance <= SAME_SITE_M, distance > OTHER_SITE_M]
     return F.array(*(F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in signals))

@@ -21,6 +21,10 @@ from maltlake.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 BREWERY_KEY = ("batch", *IDENTITY)
+
+# The same columns in the order in which Spark sorts them fastest, which is with the most distinctive one first.
+_NAME_FIRST = (*IDENTITY, "batch")
+
 CONTACT_FIELDS = ("id", "street", "postal_code", "phone", "website_url")
 
 # Columns that say where a row came from. They are no information about the brewery.
@@ -36,7 +40,7 @@ def completeness(rows: DataFrame, columns: Sequence[str] = DETAILS) -> Column:
 
 def keep_most_complete(
     rows: DataFrame,
-    keys: Sequence[str] = BREWERY_KEY,
+    keys: Sequence[str] = _NAME_FIRST,
     ties: Sequence[Column | str] = (),
     scored: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -69,7 +73,7 @@ def survivors(scored: DataFrame, copies: Column | None = None) -> DataFrame:
     It is a plain aggregate, so it also runs on a stream.
     """
     best = F.min(F.struct((-F.col("completeness")).alias("negated"), "record_id")).alias("best")
-    grouped = scored.groupBy(*BREWERY_KEY).agg(best, (F.count("*") if copies is None else copies).alias("copies"))
+    grouped = scored.groupBy(*_NAME_FIRST).agg(best, (F.count("*") if copies is None else copies).alias("copies"))
     return grouped.select(*BREWERY_KEY, "best.record_id", (-F.col("best.negated")).alias("completeness"), "copies")
 
 
@@ -78,7 +82,7 @@ def removed_with_survivor(records: DataFrame) -> DataFrame:
     scored = materialize(scored_records(records))
     kept = materialize(survivors(scored).where(F.col("copies") > 1))
     kept = kept.withColumnsRenamed({"record_id": "survivor_record_id", "completeness": "survivor_completeness"})
-    copies = salted_join(scored, kept, kept.select(*BREWERY_KEY, "copies"))
+    copies = salted_join(scored, kept, kept.select(*_NAME_FIRST, "copies"))
     removed = copies.where(F.col("record_id") != F.col("survivor_record_id"))
     return removed.select("record_id", "batch", "completeness", "survivor_record_id", "survivor_completeness")
 
@@ -90,8 +94,9 @@ def merge_fields(records: DataFrame, fields: Sequence[str] = CONTACT_FIELDS) ->
     """
     rows = identifiable(records)
     ranked = rows.withColumn("rank", F.struct((-completeness(rows, fields)).alias("negated"), "record_id"))
-    return ranked.groupBy(*BREWERY_KEY).agg(
+    merged = ranked.groupBy(*_NAME_FIRST).agg(
         F.min("rank")["record_id"].alias("record_id"),
         F.count("*").alias("copies"),
         *(F.min_by(field, F.when(F.col(field).isNotNull(), F.col("rank"))).alias(field) for field in fields),
     )
+    return merged.select(*BREWERY_KEY, "record_id", "copies", *fields)

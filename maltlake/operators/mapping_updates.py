@@ -14,7 +14,7 @@ from maltlake.functions.columns import all_filled
 from maltlake.model import DIMENSIONS
 from maltlake.operators.graphs import follow_pointers
 from maltlake.operators.mappings import ENTRY_KEY, Mappings, spellings, stack_mappings
-from maltlake.operators.ranking import with_neighbour
+from maltlake.operators.ranking import in_ranges, with_neighbour
 
 UPDATE_SCHEMA = "dimension string, original string, normalized string, submitted_at timestamp, update_id bigint"
 
@@ -63,8 +63,8 @@ def mapping_versions(updates: DataFrame) -> DataFrame:
     """One row per stretch of time in which a spelling kept one value."""
     first = F.min(F.struct("update_id", "normalized")).alias("first")
     entries = usable_updates(updates).groupBy(*ENTRY_KEY, F.col("submitted_at").alias("valid_from")).agg(first)
-    entries = entries.select(*ENTRY_KEY, "valid_from", "first.*")
-    compared = with_neighbour(entries, ENTRY_KEY, "valid_from", "normalized", "previous")
+    ranged = in_ranges(entries.select(*ENTRY_KEY, "valid_from", "first.*"), [*ENTRY_KEY, "valid_from"])
+    compared = with_neighbour(ranged, ENTRY_KEY, "valid_from", "normalized", "previous")
     versions = compared.where(~F.col("normalized").eqNullSafe(F.col("previous")))
     closed = with_neighbour(versions, ENTRY_KEY, "valid_from", "valid_from", "valid_to", following=True)
     return closed.select(*ENTRY_KEY, "valid_from", "valid_to", "normalized", "update_id")

@@ -29,35 +29,40 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the sorted rows into as many even ranges as there are shuffle partitions, numbered in ``_range``.
+
+    A window over a group and a range then stays small however large the group is.
+    """
+    return checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
     """Number each group's rows from 0 without bringing the group into one task.
 
-    Rows are cut into sorted ranges and numbered within each; a range starts where the earlier ones end.
+    Rows are numbered within each range; a range starts where the earlier ones end.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    running = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
-    starts = ranged.groupBy(*keys, "_range").count().select(*keys, "_range", (running - F.col("count")).alias("_start"))
-    within = ranged.withColumn(number, F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order)))
-    placed = join_on(within, starts, [*keys, "_range"], "left")
-    return placed.withColumn(number, F.col("_start") + F.col(number) - 1).drop("_range", "_start")
+    ranged, piece = in_ranges(rows, [*keys, *order]), [*keys, "_range"]
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("_carried"))
+    within = ranged.withColumn(number, F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1)
+    numbered = _with_carried(within, starts, piece).withColumn(number, F.col(number) + F.coalesce("_carried", F.lit(0)))
+    return numbered.drop("_range", "_carried")
 
 
 def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, neighbour: str, following: bool = False
+    ranged: DataFrame, keys: Sequence[str], order: str, value: str, neighbour: str, following: bool = False
 ) -> DataFrame:
-    """Add the non-null ``value`` of the group's previous (or following) row in time, as ``lag`` would.
+    """Add the non-null ``value`` of the group's previous (or following) row to the result of ``in_ranges``.
 
-    No window spans a whole group. Rows are sorted one hour of a group at a time, and the first row of an
-    hour takes its neighbour from a summary that has one row per hour.
+    It does what ``lag`` would, but the first row of a range takes its neighbour from a summary of the range before.
     """
     direction, edge = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-    hourly = rows.withColumn("_hour", F.floor(F.unix_seconds(time) / 3600))
-    edges = hourly.groupBy(*keys, "_hour").agg(edge(value, time).alias("_edge"))
-    carried = edges.withColumn("_edge", F.lag("_edge").over(Window.partitionBy(*keys).orderBy(direction("_hour"))))
-    one_hour = Window.partitionBy(*keys, "_hour").orderBy(direction(time))
-    within = hourly.withColumn(neighbour, F.lag(value).over(one_hour))
-    joined = join_on(within, carried, [*keys, "_hour"], "left")
-    return joined.withColumn(neighbour, F.coalesce(neighbour, "_edge")).drop("_hour", "_edge")
+    piece = [*keys, "_range"]
+    across = Window.partitionBy(*keys).orderBy(direction("_range"))
+    edges = ranged.groupBy(*piece).agg(F.lag(edge(value, order)).over(across).alias("_carried"))
+    within = ranged.withColumn(neighbour, F.lag(value).over(Window.partitionBy(*piece).orderBy(direction(order))))
+    return _with_carried(within, edges, piece).withColumn(neighbour, F.coalesce(neighbour, "_carried")).drop("_carried")
 
 
 def group_medians(
@@ -77,3 +82,8 @@ def group_medians(
     bracketed = join_on(rows.select(*keys, *values), sketched.where(F.col("_rows") >= min_rows), keys)
     clamped = {name: F.least(F.greatest(name, F.col(f"_{name}")[0]), F.col(f"_{name}")[1]) for name in values}
     return bracketed.groupBy(*keys).agg(*(F.median(value).alias(name) for name, value in clamped.items()))
+
+
+def _with_carried(rows: DataFrame, summaries: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Join what is ``_carried`` into each range. Only one group can reach into a range, which bounds the broadcast."""
+    return join_on(rows, F.broadcast(summaries.where(F.col("_carried").isNotNull())), piece, "left")

@@ -14,17 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlake.functions.columns import all_filled, all_of, computed_once
+from maltlake.functions.trigrams import jaccard, trigrams
 from maltlake.model import LOCALITY
 from maltlake.operators.joins import TILE_ROWS, join_on, tiled_join
 from maltlake.session import spread
 from maltlake.storage.scratch import materialize
 
 
-def trigrams(name: Column | str) -> Column:
-    """The distinct three-character pieces of a lower-cased name."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit("(?s)(?=(...))."), 1))
-
-
 def similar_names(
     rows: DataFrame,
     block: Sequence[str] = LOCALITY,
@@ -44,12 +40,12 @@ def similar_names(
     cut = computed_once(
         spread(together, "longer_id", "shorter_id"), ours=trigrams("longer.name"), theirs=trigrams("shorter.name")
     )
-    shared, either = F.size(F.array_intersect("ours", "theirs")), F.size(F.array_union("ours", "theirs"))
-    return cut.where(_at_least(shared, threshold, either)).select(
+    measured = computed_once(cut, similarity=jaccard(F.col("ours"), F.col("theirs")))
+    return measured.where(F.col("similarity") >= float(threshold)).select(
         *(F.col("longer")[column].alias(column) for column in block),
         F.least("longer.name", "shorter.name").alias("name_a"),
         F.greatest("longer.name", "shorter.name").alias("name_b"),
-        (shared / either).alias("similarity"),
+        "similarity",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maltlake.functions.columns import computed_once
 from maltlake.learning import brewery_type, duplicate_matcher
 from maltlake.learning.models import save_model
 from maltlake.sources.tables import read_table
@@ -17,7 +18,7 @@ HOLD_OUT_EVERY_NTH_PAIR = 4
 
 def predict_brewery_type(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the type from names and filled fields; predict it for held-out records and for those without one."""
-    records = read_table(spark, tables, "brewery_records").withColumn("label", brewery_type.type_label())
+    records = computed_once(read_table(spark, tables, "brewery_records"), label=brewery_type.type_label())
     is_labelled = F.col("label").isNotNull()
     held_out = is_labelled & F.coalesce(F.left("id", F.lit(1)).isin(*HELD_OUT_ID_STARTS), F.lit(False))
     records = records.withColumn("held_out", held_out)

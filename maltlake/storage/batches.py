@@ -131,8 +131,10 @@ class BatchTable:
         written = Observation()
         counts = (F.count_if(F.col("batch") == day).alias(str(day)) for day in days)
         self._write(arranged.observe(written, *counts), folder)
-        counted = written.get if files.folder_names(folder, "batch=") else {}
-        return {day: counted.get(str(day), 0) for day in days}
+        if not files.folder_names(folder, "batch="):
+            return dict.fromkeys(days, 0)
+        counted = written.get
+        return {day: counted[str(day)] for day in days}
 
     def _live_path(self, batch: date) -> str | None:
         folder = swap.live_path(f"{self.root}/{batch_folder(batch)}")

@@ -51,7 +51,8 @@ class RunCompletion(StreamJob):
         self._plans = plan_runs(runs).where(F.col("total_pages") > 0).select("run_id", "total_pages")
         schema = "run_id long, total_pages long, attempt int, good_pages long, last_page_at timestamp"
         self._attempts = EpochLog(spark, f"{self.folder}/attempts", schema, _add_pages)
-        self.signals = EpochLog(spark, f"{self.folder}/signals", "run_id long, attempt int, completed_at timestamp")
+        signal = "run_id long, attempt int, completed_at timestamp"
+        self.signals = EpochLog(spark, f"{self.folder}/signals", signal, merge=lambda rows: rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         good = stream.where(F.col("attempt").between(1, MAX_ATTEMPTS) & is_good_answer())

@@ -2,16 +2,24 @@
 
 import random
 import statistics
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from maltlake.operators.joins import salted_join
 from maltlake.operators.mappings import attach_mappings
-from maltlake.operators.ranking import group_medians, number_rows, with_neighbour
+from maltlake.operators.ranking import group_medians, in_ranges, number_rows, with_neighbour
 from maltlake.plans import gold, history, mappings, silver
-from tests.support import NOON, bag, physical_plan, table
+from tests.support import bag, physical_plan, table
+
+UNEVEN_GROUPS = [(key, n) for key, size in (("hot", 900), (None, 50), ("", 1)) for n in reversed(range(size))]
+
+
+def without_coalescing(spark):
+    """A session that keeps small shuffles in several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 def without_broadcasts(spark):
@@ -44,20 +52,17 @@ def test_a_hot_city_is_split_when_its_mapping_is_too_large_to_broadcast(spark, c
 
 
 def test_rows_are_numbered_across_tasks(spark):
-    groups = {"hot": range(900), None: range(50), "": range(1)}
-    rows = [(key, value * 3) for key, values in groups.items() for value in values]
-    numbered = number_rows(table(spark, "key string, value int", rows[::-1]), ["key"], ["value"], "number")
-    assert bag(numbered) == {(key, value, value // 3): 1 for key, value in rows}
-
-
-@pytest.mark.parametrize("following", [False, True])
-def test_neighbours_are_found_across_hours(spark, following):
-    minutes = sorted(random.Random(12).sample(range(3000), 100))
-    rows = [(key, NOON + timedelta(minutes=minute), n) for key in ("a", None) for n, minute in enumerate(minutes)]
-    timed = table(spark, "key string, time timestamp, n int", rows)
-    found = with_neighbour(timed, ["key"], "time", "n", "other", following)
-    step = 1 if following else -1
-    assert bag(found, "n", "other") == {(n, n + step if 0 <= n + step < 100 else None): 2 for n in range(100)}
+    rows = table(without_coalescing(spark), "key string, n int", UNEVEN_GROUPS)
+    assert bag(number_rows(rows, ["key"], ["n"], "number")) == {(key, n, n): 1 for key, n in UNEVEN_GROUPS}
+
+
+@pytest.mark.parametrize(("following", "step"), [(False, -1), (True, 1)])
+def test_neighbours_are_found_across_tasks(spark, following, step):
+    ranged = in_ranges(table(without_coalescing(spark), "key string, n int", UNEVEN_GROUPS), ["key", "n"])
+    assert ranged.where("key = 'hot'").select("_range").distinct().count() > 2
+    found = with_neighbour(ranged, ["key"], "n", "n", "other", following)
+    expected = {(key, n, n + step if (key, n + step) in UNEVEN_GROUPS else None): 1 for key, n in UNEVEN_GROUPS}
+    assert bag(found, "key", "n", "other") == expected
 
 
 @pytest.mark.parametrize("accuracy", [10, 100, 50_000])
