@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -9,11 +12,14 @@ from maltlake.errors import LakeError
 from maltlake.storage import files, swap
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Store ``model`` at ``folder``, in the place of any earlier one."""
+def save_model(
+    spark: SparkSession, model: PipelineModel, folder: str, metrics: Mapping[str, float | None] | None = None
+) -> None:
+    """Store ``model`` at ``folder``, in the place of any earlier one, with its held-out ``metrics.json``."""
     folder = files.qualify(spark, folder)
     with swap.staging_folder(folder.rpartition("/")[0]) as staging:
         model.save(f"{staging}/model")
+        files.write_bytes(f"{staging}/model/metrics.json", json.dumps(dict(metrics or {})).encode())
         swap.swap_in(f"{staging}/model", folder)
 
 

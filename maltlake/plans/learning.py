@@ -24,11 +24,11 @@ def predict_brewery_type(spark: SparkSession, tables: str) -> DataFrame:
     records = records.withColumn("held_out", held_out)
 
     model = brewery_type.train_type_model(records.where(~F.col("held_out")))
-    if model is not None:
-        save_model(spark, model, f"{new_folder(spark)}/type_model")
     predicted = brewery_type.predict_types(model, records.where(F.col("held_out") | ~is_labelled))
     predictions = checkpoint(predicted.select("record_id", "held_out", "label", "predicted_type"))
-    brewery_type.report_accuracy(predictions)
+    accuracy = brewery_type.report_accuracy(predictions)
+    if model is not None:
+        save_model(spark, model, f"{new_folder(spark)}/type_model", {"accuracy": accuracy})
     return predictions
 
 
@@ -40,8 +40,8 @@ def learn_duplicate_matcher(spark: SparkSession, tables: str) -> DataFrame:
     compared = checkpoint(duplicate_matcher.compare_pairs(pairs, records))
 
     model = duplicate_matcher.train_matcher(compared.where(~F.col("held_out")))
-    if model is not None:
-        save_model(spark, model, f"{new_folder(spark)}/duplicate_matcher")
     scored = duplicate_matcher.score_pairs(model, compared.where(F.col("held_out") | ~has_verdict))
-    duplicate_matcher.report_precision_and_recall(scored)
+    precision, recall = duplicate_matcher.report_precision_and_recall(scored)
+    if model is not None:
+        save_model(spark, model, f"{new_folder(spark)}/duplicate_matcher", {"precision": precision, "recall": recall})
     return scored.select("pair_id", "held_out", "score", "predicted_same")

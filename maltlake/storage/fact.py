@@ -45,6 +45,7 @@ class FactTable(BatchTable):
 
         The files are first gathered, in one rename, under the delivery's name and then moved into the
         batches. The emptied folder stays as a receipt; a repeated call only moves what is left in it.
+        A batch that gets rows is no longer ready, as it may now hold duplicates.
         """
         receipt = f"{self.root}/_deliveries/{delivery}"
         if not files.exists(receipt):
@@ -53,7 +54,10 @@ class FactTable(BatchTable):
                 swap.mark_ready(f"{staging}/rows")
                 files.move(f"{staging}/rows", receipt)
         for name in files.folder_names(receipt, "batch="):
-            _move_into(f"{receipt}/{name}", swap.live_path(f"{self.root}/{name}") or f"{self.root}/{name}")
+            batch = swap.live_path(f"{self.root}/{name}") or f"{self.root}/{name}"
+            if files.first_data_file(f"{receipt}/{name}"):
+                swap.reopen(batch)
+                _move_into(f"{receipt}/{name}", batch)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         columns = {}

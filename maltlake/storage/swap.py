@@ -52,6 +52,12 @@ def mark_ready(folder: str) -> None:
     files.write_bytes(f"{folder}/{READY_MARKER}", b"")
 
 
+def reopen(folder: str) -> None:
+    """Take back ``mark_ready``."""
+    if files.exists(f"{folder}/{READY_MARKER}"):
+        files.move(f"{folder}/{READY_MARKER}", f"{folder}/_REOPENED")
+
+
 def is_ready(folder: str) -> bool:
     """Whether the current version of ``folder`` was marked as finished."""
     path = live_path(folder)

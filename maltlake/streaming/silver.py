@@ -31,6 +31,7 @@ class PageIngestion(StreamJob):
 
     Duplicates stay, with the file and position they came from; ``deduplicate_batches`` removes them and marks
     a batch ready once its day is over. An unreadable file is set aside without holding up its day.
+    Feed a lake either with this stream or with ``build_silver``; neither knows which files the other has read.
     """
 
     def __init__(self, lake: Lake) -> None:

@@ -31,7 +31,8 @@ def test_types_beat_guessing_and_do_not_depend_on_held_out_labels(spark, data_di
 @pytest.mark.parametrize("types", [["micro"], ["micro", "Brew Pub"]])
 def test_a_saved_type_model_predicts_later_records(spark, tmp_path, types):
     training = records(spark, [entry(f"{kind} {number}", brewery_type=kind) for kind in types for number in range(5)])
-    save_model(spark, brewery_type.train_type_model(training), tmp_path / "model")
+    save_model(spark, brewery_type.train_type_model(training), tmp_path / "model", {"accuracy": 0.5})
+    assert (tmp_path / "model" / "metrics.json").read_text() == '{"accuracy": 0.5}'
     later = records(spark, [entry(f"New {types[-1]}", brewery_type=None), {}])
     named, blank = brewery_type.predict_types(load_model(spark, tmp_path / "model"), later).collect()
     assert named["predicted_type"] == types[-1].lower().replace(" ", "_")

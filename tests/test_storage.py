@@ -98,6 +98,16 @@ def test_a_delivery_is_appended_once(spark, lake, monkeypatch, rename):
     assert bag(lake.fact.read(), "name") == {("first",): 1, ("second",): 1, ("third",): 1}
 
 
+def test_only_new_rows_take_back_the_ready_mark(spark, lake):
+    rows = table(spark, FACT, [fact_row("A")])
+    lake.fact.replace(rows, DAY_1)
+    lake.fact.append(rows, "late")
+    assert not lake.fact.is_ready(DAY_1)
+    lake.fact.replace(rows, DAY_1)
+    lake.fact.append(rows, "late")
+    assert lake.fact.is_ready(DAY_1)
+
+
 def test_a_failed_or_miscounted_write_replaces_nothing(spark, lake):
     lake.fact.replace(table(spark, FACT, [fact_row("A")]), DAY_1)
     before = files_in(lake.fact.root)

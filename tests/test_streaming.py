@@ -1,6 +1,7 @@
 """Each stream gets its input shuffled and cut into pieces, and is stopped between storing a piece and noting so."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from maltlake.streaming.base import EpochLog
 from maltlake.streaming.extraction import FetchErrorWindows, RunCompletion
 from maltlake.streaming.mappings import MappingUpdateFollower, SpellingTracker
 from maltlake.streaming.silver import LiveGoldCounts, MostCompleteRecords, PageIngestion, RecordRouter
-from tests.support import DAY_1, DAY_2, NOON, bag, entry, land, stated_result, table
+from tests.support import ANSWERS, DAY_1, DAY_2, NOON, answer, bag, entry, land, stated_result, table
 
 
 @pytest.fixture
@@ -109,6 +110,23 @@ def test_each_page_file_is_ingested_once(spark, lake):
     assert (report.records, report.stored) == (2, 1)
 
 
+def test_a_running_stream_corrects_a_window_when_a_late_answer_comes(spark, tmp_path):
+    def deliver(*answers):
+        table(spark, ANSWERS, answers).write.mode("append").parquet(str(tmp_path / "answers.parquet"))
+
+    deliver(answer(1, 1, 1), answer(1, 1, 2, requested_at=NOON + timedelta(days=30)))
+    job = FetchErrorWindows(spark, tmp_path / "job")
+    query = job.start(stream_table(spark, tmp_path, "answers"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert (NOON, 1, 0, 10, False) in bag(job.windows())
+        deliver(answer(1, 1, 1), answer(2, 1, 1, status=503))
+        query.processAllAvailable()
+        assert (NOON, 2, 1, 10, True) in bag(job.windows())
+    finally:
+        query.stop()
+
+
 def test_a_log_reads_alike_from_its_snapshots(spark, tmp_path):
     log = EpochLog(spark, tmp_path, UPDATE_SCHEMA, winning_updates, snapshot_every=2)
     for epoch, (update_id, winner) in enumerate([(5, 5), (3, 3), (4, 3), (1, 1)]):
