@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     """A session that retries a failed task once, in a time zone far from UTC so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # Jobs this small end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,5 +1,7 @@
 """Every plan against its statement in SQL: on the sample tables with odd rows added, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -40,23 +42,44 @@ def empty_tables(data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    return run_side_by_side(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_side_by_side(request, spark, empty_tables)
+
+
+def run_side_by_side(request, spark, tables):
+    """The finished futures of those plans whose tests were selected; running them together saves waiting."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        return PLANS[name](spark, str(tables)).toArrow()
+
+    with ThreadPoolExecutor(3) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in WITHOUT_SQL])
-def test_plan_gives_what_its_sql_states(spark, odd_tables, name):
-    result, expected = PLANS[name](spark, str(odd_tables)), stated_result(name, odd_tables)
+def test_plan_gives_what_its_sql_states(odd_tables, odd_results, name):
+    result, expected = odd_results[name].result(), stated_result(name, odd_tables)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_plan_without_sql_takes_odd_rows(spark, odd_tables, name):
-    assert PLANS[name](spark, str(odd_tables)).collect()
+def test_plan_without_sql_takes_odd_rows(odd_results, name):
+    assert odd_results[name].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, empty_tables, name):
+def test_plan_on_empty_tables(empty_results, name):
     if name in ("conform_records", "custom_normalizer_mapping", "upsert_mappings"):
         with pytest.raises(LakeError, match="is empty"):
-            PLANS[name](spark, str(empty_tables))
+            empty_results[name].result()
     else:
-        assert PLANS[name](spark, str(empty_tables)).collect() == []
+        assert empty_results[name].result().num_rows == 0
