@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
 import dataclasses
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -21,53 +21,24 @@ from maltlake.jobs.gold import build_gold
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
 from maltlake.jobs.reports import DayReport, raise_for_failures
 from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
-from maltlake.jobs.silver import backfill, build_fact, build_silver
+from maltlake.jobs.silver import FactOptions, backfill, build_fact, build_silver
+from maltlake.operators.pages import FILES_PER_GROUP
 from maltlake.plans.catalog import all_plans
 from maltlake.session import build_session, small_table
 from maltlake.sources.endpoints import PER_PAGE, RETRY_DELAY_SECONDS, HttpEndpoint
 from maltlake.storage.lake import Lake
 from maltlake.streaming.silver import PageIngestion
 
-DayJob = Callable[[Lake, list[date]], list[DayReport]]
-
-_DAY_JOBS: dict[str, tuple[str, DayJob]] = {
-    "dimensions": (
-        "upsert the spellings of raw days into the mappings",
-        lambda lake, days: refresh_dimensions(lake.spark, days, lake.root)[0],
-    ),
-    "fact": (
-        "build the fact through the mappings as they are, keeping duplicates",
-        lambda lake, days: build_fact(lake.spark, days, lake.root),
-    ),
-    "deduplicate": (
-        "keep the most complete row of each brewery in stored batches",
-        lambda lake, days: deduplicate_batches(lake.spark, days, lake.fact.root),
-    ),
-    "silver": (
-        "dimensions, fact and deduplicate in one pass",
-        lambda lake, days: build_silver(lake.spark, days, lake.root),
-    ),
-    "gold": (
-        "publish the counts of stored batches",
-        lambda lake, days: build_gold(lake.spark, days, lake.fact.root, lake.gold.root),
-    ),
-    "run": ("silver, then gold", lambda lake, days: run_days(lake.spark, days, lake.root)),
-    "compact": (
-        "merge the small files of stored batches",
-        lambda lake, days: compact_batches(lake.spark, days, lake.fact.root),
-    ),
-}
-
 _LAYERS = {"raw": raw_layer, "mappings": mapping_layer, "fact": fact_layer}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print a JSON line per day, and return 1 if a day failed or the input was unfit."""
-    options = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("maltlake").setLevel(logging.INFO)
     try:
-        reports = options.action(build_session(options.master), options)
+        reports = args.action(build_session(args.master), args)
         for report in reports:
             print(json.dumps(dataclasses.asdict(report), default=str))
         raise_for_failures(reports)
@@ -77,58 +48,95 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_day_job(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    _, job = _DAY_JOBS[options.command]
-    return job(Lake(spark, options.lake), options.day or [_today(options)])
+def _extract(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    day = _only_day(args)
+    extraction = extract(_run_of(spark, day), _endpoint(args), Lake(spark, args.lake).raw, folder_per_run=False)
+    return [_extraction_report(day, extraction)]
+
+
+def _dimensions(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    reports, _ = refresh_dimensions(spark, _days(args), args.lake)
+    return reports
+
+
+def _fact(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return build_fact(spark, _days(args), args.lake, _fact_options(args))
+
+
+def _deduplicate(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return deduplicate_batches(spark, _days(args), Lake(spark, args.lake).fact.root)
+
+
+def _silver(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return build_silver(spark, _days(args), args.lake, _fact_options(args))
+
+
+def _gold(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    lake = Lake(spark, args.lake)
+    return build_gold(spark, _days(args), lake.fact.root, lake.gold.root)
 
 
-def _extract(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    day = options.day or _today(options)
-    raw = Lake(spark, options.lake).raw
-    return [_extraction_report(day, extract(_one_run(spark, day), _endpoint(options), raw, folder_per_run=False))]
+def _run(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return run_days(spark, _days(args), args.lake, _fact_options(args))
 
 
-def _weekly(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    day = options.day or _today(options)
-    run = _one_run(spark, day)
-    extraction, reports = run_from_endpoint(run, _endpoint(options), options.lake, folder_per_run=False)
+def _weekly(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    day = _only_day(args)
+    extraction, reports = run_from_endpoint(
+        _run_of(spark, day), _endpoint(args), args.lake, folder_per_run=False, options=_fact_options(args)
+    )
     return reports or [_extraction_report(day, extraction)]
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    return backfill(spark, options.lake)
+def _backfill(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return backfill(spark, args.lake, _fact_options(args))
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    lake = Lake(spark, options.lake)
+def _compact(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return compact_batches(spark, _days(args), Lake(spark, args.lake).fact.root)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    lake = Lake(spark, args.lake)
     PageIngestion(lake).catch_up()
     return [DayReport(day, stored=rows) for day, rows in lake.fact.row_counts(lake.fact.batches()).items()]
 
 
-def _restore(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    restore_lake(spark, options.tables, *(_LAYERS[name] for name in set(options.layers)), folder=options.lake)
+def _restore(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    restore_lake(spark, args.tables, *(_LAYERS[name] for name in set(args.layers)), folder=args.lake)
     return []
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> list[DayReport]:
-    result = all_plans()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+def _query(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    result = all_plans()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
     else:
         result.show(truncate=40)
     return []
 
 
-def _today(options: argparse.Namespace) -> date:
-    return datetime.now(options.timezone).date()
+def _days(args: Namespace) -> list[date]:
+    return args.day or [datetime.now(args.timezone).date()]
+
 
+def _only_day(args: Namespace) -> date:
+    day, *others = _days(args)
+    if others:
+        raise LakeError("an extraction is filed under one day")
+    return day
 
-def _one_run(spark: SparkSession, day: date) -> DataFrame:
+
+def _run_of(spark: SparkSession, day: date) -> DataFrame:
     return small_table(spark, [(int(f"{day:%Y%m%d}"), day)], "run_id long, run_date date")
 
 
-def _endpoint(options: argparse.Namespace) -> HttpEndpoint:
-    return HttpEndpoint.at(options.url, per_page=options.per_page, retry_delay=options.retry_delay)
+def _endpoint(args: Namespace) -> HttpEndpoint:
+    return HttpEndpoint.at(args.url, per_page=args.per_page, retry_delay=args.retry_delay)
+
+
+def _fact_options(args: Namespace) -> FactOptions:
+    return FactOptions(args.files_per_group, args.extra_fields)
 
 
 def _extraction_report(day: date, extraction: Extraction) -> DayReport:
@@ -143,43 +151,41 @@ def _time_zone(name: str) -> ZoneInfo:
     try:
         return ZoneInfo(name)
     except KeyError:
-        raise argparse.ArgumentTypeError(f"{name!r} is no IANA time zone") from None
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="maltlake", description="Run the jobs of a brewery directory's data lake.")
-    parser.add_argument("--master", help="the Spark master; by default spark-submit decides")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def lake_command(name: str, summary: str, action: Callable) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("lake", help="the lake's folder")
-        command.set_defaults(action=action)
-        return command
-
-    def add_day(command: argparse.ArgumentParser, **how_many) -> None:
-        command.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD; by default today", **how_many)
-        command.add_argument("--timezone", type=_time_zone, default="UTC", help="the zone that decides what today is")
-
-    fetching = {"extract": ("land a day's pages", _extract), "weekly": ("extract, then run", _weekly)}
-    for name, (summary, action) in fetching.items():
-        command = lake_command(name, summary, action)
-        add_day(command)
-        command.add_argument("--url", required=True, help="serves the pages, and their total at <url>/meta")
-        command.add_argument("--per-page", type=int, default=PER_PAGE)
-        command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
-    for name, (summary, _) in _DAY_JOBS.items():
-        add_day(lake_command(name, summary, _run_day_job), nargs="+")
-    lake_command("backfill", "build silver for every raw day without a finished batch", _backfill)
-    lake_command("ingest", "stream the page files that are new into the fact", _ingest)
-
-    restore = lake_command("restore", "fill layers of the lake from exported tables", _restore)
-    restore.add_argument("tables", help="the folder with one <table>.parquet per table")
-    restore.add_argument("--layers", nargs="+", choices=_LAYERS, default=list(_LAYERS))
-
-    query = commands.add_parser("query", help="run a named job or report on a folder of exported tables")
+        raise ArgumentTypeError(f"{name!r} is no IANA time zone") from None
+
+
+def _parser() -> ArgumentParser:
+    lake, days, fact, endpoint, tables, layers, query = (ArgumentParser(add_help=False) for _ in range(7))
+    lake.add_argument("lake", help="the lake's folder")
+    days.add_argument("--day", type=date.fromisoformat, nargs="+", help="YYYY-MM-DD; by default today")
+    days.add_argument("--timezone", type=_time_zone, default="UTC", help="the zone that decides what today is")
+    fact.add_argument("--files-per-group", type=int, default=FILES_PER_GROUP, help="files that share a part label")
+    fact.add_argument("--extra-fields", nargs="+", default=(), help="further keys to carry into the fact")
+    endpoint.add_argument("--url", required=True, help="serves the pages, and their total at <url>/meta")
+    endpoint.add_argument("--per-page", type=int, default=PER_PAGE)
+    endpoint.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
+    tables.add_argument("tables", help="the folder with one <table>.parquet per table")
+    layers.add_argument("--layers", nargs="+", choices=_LAYERS, default=list(_LAYERS))
     query.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of %(choices)s")
-    query.add_argument("tables", help="the folder with one <table>.parquet per table")
     query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
-    query.set_defaults(action=_query)
+
+    parser = ArgumentParser(prog="maltlake", description="Run the jobs of a brewery directory's data lake.")
+    parser.add_argument("--master", help="the Spark master; by default spark-submit decides")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, action, arguments, summary in (
+        ("weekly", _weekly, [lake, days, endpoint, fact], "extract, then run"),
+        ("extract", _extract, [lake, days, endpoint], "land a day's pages"),
+        ("run", _run, [lake, days, fact], "silver, then gold"),
+        ("silver", _silver, [lake, days, fact], "dimensions, fact and deduplicate in one pass"),
+        ("dimensions", _dimensions, [lake, days], "upsert the spellings of raw days into the mappings"),
+        ("fact", _fact, [lake, days, fact], "build the fact through the mappings as they are, keeping duplicates"),
+        ("deduplicate", _deduplicate, [lake, days], "keep the most complete row of each brewery in stored batches"),
+        ("gold", _gold, [lake, days], "publish the counts of stored batches"),
+        ("backfill", _backfill, [lake, fact], "build silver for every raw day without a finished batch"),
+        ("compact", _compact, [lake, days], "merge the small files of stored batches"),
+        ("ingest", _ingest, [lake], "stream the page files that are new into the fact"),
+        ("restore", _restore, [lake, tables, layers], "fill layers of the lake from exported tables"),
+        ("query", _query, [query, tables], "run a named job or report on exported tables"),
+    ):
+        commands.add_parser(name, parents=arguments, help=summary, description=summary).set_defaults(action=action)
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maltlake.jobs.extract import Extraction, extract
 from maltlake.jobs.gold import build_gold
 from maltlake.jobs.reports import DayReport, Status, days_with
-from maltlake.jobs.silver import build_silver, build_silver_from
+from maltlake.jobs.silver import DEFAULTS, FactOptions, build_silver, build_silver_from
 from maltlake.operators.calendar import days_in
 from maltlake.session import spread
 from maltlake.sources.endpoints import Endpoint
@@ -17,23 +17,24 @@ from maltlake.storage.batches import Days
 from maltlake.storage.lake import Lake
 
 
-def run_days(spark: SparkSession, days: Days, lake_folder: str) -> list[DayReport]:
+def run_days(spark: SparkSession, days: Days, lake_folder: str, options: FactOptions = DEFAULTS) -> list[DayReport]:
     """Take landed raw days through the mappings and silver to gold.
 
     The same day names the raw folder, the silver batch and the gold batch. A failed day publishes nothing; a
     day without records, and without an earlier silver batch, gets an empty gold table.
     """
-    return _with_gold(Lake(spark, lake_folder), build_silver(spark, days, lake_folder))
+    return _with_gold(Lake(spark, lake_folder), build_silver(spark, days, lake_folder, options))
 
 
 def run_from_endpoint(
-    runs: DataFrame, endpoint: Endpoint, lake_folder: str, folder_per_run: bool = True
+    runs: DataFrame, endpoint: Endpoint, lake_folder: str, folder_per_run: bool = True, options: FactOptions = DEFAULTS
 ) -> tuple[Extraction, list[DayReport]]:
     """Extract ``runs``, build silver from the landed files of the usable ones, and publish gold."""
     lake = Lake(runs.sparkSession, lake_folder)
     extraction = extract(runs, endpoint, lake.raw, folder_per_run)
     days = days_in(extraction.ready_folders, "run_date")
-    return extraction, _with_gold(lake, build_silver_from(lake, spread(extraction.ready_folders, "folder"), days))
+    silver = build_silver_from(lake, spread(extraction.ready_folders, "folder"), days, options)
+    return extraction, _with_gold(lake, silver)
 
 
 def _with_gold(lake: Lake, silver: Sequence[DayReport]) -> list[DayReport]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,57 +26,55 @@ from maltlake.storage.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def build_silver(
-    spark: SparkSession,
-    days: Days,
-    lake_folder: str,
-    files_per_group: int = FILES_PER_GROUP,
-    extra_fields: Sequence[str] = (),
-) -> list[DayReport]:
+@dataclass(frozen=True)
+class FactOptions:
+    """How raw records become fact rows.
+
+    Every ``files_per_group`` files share a ``part`` label. ``extra_fields`` names further keys to carry into the
+    fact as text; they count towards completeness.
+    """
+
+    files_per_group: int = FILES_PER_GROUP
+    extra_fields: Sequence[str] = ()
+
+
+DEFAULTS = FactOptions()
+
+
+def build_silver(spark: SparkSession, days: Days, lake_folder: str, options: FactOptions = DEFAULTS) -> list[DayReport]:
     """The whole silver job: update the mappings, map and check the records, remove duplicates, store the batches.
 
     Each day that yields records replaces its batch wholly and is marked ready for gold. A day that fails or is
     empty leaves the stored fact as it was. Duplicates are removed on the way, so the fact is written only once.
-    ``extra_fields`` names further keys to carry into the fact as text; they count towards completeness.
     """
     lake, days = Lake(spark, lake_folder), as_days(days)
-    return build_silver_from(lake, day_folders(spark, lake.raw, days), days, files_per_group, extra_fields)
+    return build_silver_from(lake, day_folders(spark, lake.raw, days), days, options)
 
 
 def build_silver_from(
-    lake: Lake,
-    folders: DataFrame,
-    days: Sequence[date],
-    files_per_group: int = FILES_PER_GROUP,
-    extra_fields: Sequence[str] = (),
+    lake: Lake, folders: DataFrame, days: Sequence[date], options: FactOptions = DEFAULTS
 ) -> list[DayReport]:
     """``build_silver`` for any table of ``run_date`` and raw ``folder``; a day's folders form one batch."""
-    with temporary_intake(folders, days, extra_fields) as intake:
+    with temporary_intake(folders, days, options.extra_fields) as intake:
         if intake.usable_days:
             learn_spellings(lake.mappings, intake.records())
-            _store_fact(lake, intake, lake.mappings.read_all(), files_per_group, deduplicate=True)
+            _store_fact(lake, intake, lake.mappings.read_all(), options, deduplicate=True)
     return list(intake.reports.values())
 
 
-def build_fact(
-    spark: SparkSession,
-    days: Days,
-    lake_folder: str,
-    files_per_group: int = FILES_PER_GROUP,
-    extra_fields: Sequence[str] = (),
-) -> list[DayReport]:
+def build_fact(spark: SparkSession, days: Days, lake_folder: str, options: FactOptions = DEFAULTS) -> list[DayReport]:
     """Only the fact step: map through the mappings as they are stored and keep duplicates.
 
     The batches are not marked ready; ``deduplicate_batches`` does that.
     """
     lake, days = Lake(spark, lake_folder), as_days(days)
     mappings = lake.mappings.read_all()
-    with temporary_intake(day_folders(spark, lake.raw, days), days, extra_fields) as intake:
-        _store_fact(lake, intake, mappings, files_per_group, deduplicate=False)
+    with temporary_intake(day_folders(spark, lake.raw, days), days, options.extra_fields) as intake:
+        _store_fact(lake, intake, mappings, options, deduplicate=False)
     return list(intake.reports.values())
 
 
-def backfill(spark: SparkSession, lake_folder: str) -> list[DayReport]:
+def backfill(spark: SparkSession, lake_folder: str, options: FactOptions = DEFAULTS) -> list[DayReport]:
     """Build silver for every raw day without a finished batch, and report on all days.
 
     A batch is finished if it is marked ready, which happens in the same rename that publishes its rows.
@@ -84,23 +83,24 @@ def backfill(spark: SparkSession, lake_folder: str) -> list[DayReport]:
     finished = [batch for batch in lake.fact.batches() if lake.fact.is_ready(batch)]
     missing = sorted(set(raw_days(spark, lake.raw)) - set(finished))
     counts, built = concurrently(
-        spark, [lambda: lake.fact.row_counts(finished), lambda: build_silver(spark, missing, lake.root)]
+        spark, [lambda: lake.fact.row_counts(finished), lambda: build_silver(spark, missing, lake.root, options)]
     )
     kept = [DayReport(batch, Status.KEPT, stored=rows) for batch, rows in counts.items()]
     return sorted([*kept, *built], key=lambda report: report.day)
 
 
-def _store_fact(lake: Lake, intake: Intake, mappings: Mappings, files_per_group: int, deduplicate: bool) -> None:
+def _store_fact(lake: Lake, intake: Intake, mappings: Mappings, options: FactOptions, deduplicate: bool) -> None:
     records = intake.records().withColumnRenamed("run_date", "batch")
-    attached = attach_mappings(records.withColumn("part", file_group(F.col("file_no"), files_per_group)), mappings)
+    part = file_group(F.col("file_no"), options.files_per_group)
+    attached = attach_mappings(records.withColumn("part", part), mappings)
     audit = attached.groupBy("batch").agg(F.count_if(is_acceptable()).alias("accepted"), *miss_counts())
 
     fact = use_mapped_values(attached.where(is_acceptable()))
     if deduplicate:
-        fact = keep_most_complete(fact, ties=["file_no", "position"], scored=[*DETAILS, *intake.extra_fields])
+        fact = keep_most_complete(fact, ties=["file_no", "position"], scored=[*DETAILS, *options.extra_fields])
 
     def write() -> dict[date, int]:
-        columns = [*FACT_SCHEMA.names, *map(as_column, intake.extra_fields)]
+        columns = [*FACT_SCHEMA.names, *map(as_column, options.extra_fields)]
         return lake.fact.replace(fact.select(columns), intake.usable_days, ready=deduplicate)
 
     stored, tallies = concurrently(lake.spark, [write, audit.collect])

@@ -22,15 +22,13 @@ def brewery_keys(records: DataFrame) -> DataFrame:
     """
     spelling = ("id", *IDENTITY)
     has_id, has_identity = F.col("id") != "", all_filled(IDENTITY)
-    merged = records.where(has_id | has_identity).groupBy(*spelling)
+    merged = records.groupBy(*spelling).agg(F.min("record_id").alias("node"), F.count("*").alias("records"))
     # Folded values hold no slash, so an identity link is unambiguous and never equals an id link.
     links = F.array(
         F.when(has_id, F.concat(F.lit("#"), "id")),
         F.when(has_identity, F.concat_ws("/", *map(fold, DIMENSIONS), "name")),
     )
-    nodes = materialize(
-        merged.agg(F.min("record_id").alias("node"), F.count("*").alias("records")).withColumn("links", links)
-    )
+    nodes = materialize(merged.withColumn("links", links))
 
     members = nodes.select("node", F.explode("links").alias("link")).where(F.col("link").isNotNull())
     shared = members.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("nodes")).where("nodes > 1")
@@ -41,8 +39,10 @@ def brewery_keys(records: DataFrame) -> DataFrame:
     clusters = keyed.groupBy("key").agg(F.sum("records").alias("size"))
     sized = salted_join(keyed, clusters, clusters)
     placed = salted_join(records.select("record_id", *spelling), sized, nodes.select(*spelling, "records"), "left")
+    # Records with neither kind of link stand alone, however alike they are.
+    is_linked = has_id | has_identity
     return placed.select(
         "record_id",
-        F.coalesce("key", "record_id").alias("brewery_key"),
-        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+        F.when(is_linked, F.col("key")).otherwise(F.col("record_id")).alias("brewery_key"),
+        F.when(is_linked, F.col("size")).otherwise(1).alias("cluster_size"),
     )

@@ -39,6 +39,16 @@ def test_a_failed_day_gives_exit_code_one_after_the_others_ran(run, lake):
     assert (code, [report["status"] for report in reports]) == (1, ["failed", "built"])
 
 
+def test_the_stages_can_be_run_one_by_one(run, lake):
+    land(lake, DAY_1, [entry("A"), entry("A", rating=5)])
+    for stage in (["dimensions"], ["fact", "--extra-fields", "rating"], ["deduplicate"], ["compact"], ["gold"]):
+        assert run(stage[0], lake.root, "--day", DAY_1, *stage[1:])[0] == 0
+    assert lake.fact.read().select("rating").collect() == [("5",)]
+    assert lake.gold.totals(DAY_1) == {DAY_1: 1}
+    code, [report] = run("backfill", lake.root)
+    assert (code, report["status"]) == (0, "kept")
+
+
 def test_a_query_is_written_as_parquet(run, spark, data_dir, tmp_path):
     assert run("query", "country_write_summary", data_dir / "sf0.001", "--output", tmp_path / "out") == (0, [])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["batch", "country", "row_count", "states"]

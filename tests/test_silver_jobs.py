@@ -9,7 +9,7 @@ from maltlake.errors import LakeError
 from maltlake.jobs.dimensions import refresh_dimensions
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches, partition_sizes
 from maltlake.jobs.reports import Status, raise_for_failures
-from maltlake.jobs.silver import backfill, build_fact, build_silver
+from maltlake.jobs.silver import FactOptions, backfill, build_fact, build_silver
 from maltlake.operators.dedup import keep_most_complete
 from tests.support import DAY_1, DAY_2, DAY_3, DAY_4, FACT, bag, entry, fact_row, files_in, land, local, table
 
@@ -18,7 +18,7 @@ PAGES = [[entry("A"), entry(None), entry("B", country="Россия")], [entry("
 
 def test_every_record_is_accounted_for(spark, lake):
     land(lake, DAY_1, *PAGES)
-    [report] = build_silver(spark, DAY_1, lake.root, files_per_group=1)
+    [report] = build_silver(spark, DAY_1, lake.root, FactOptions(files_per_group=1))
     assert (report.files, report.records, report.rejected, report.removed, report.stored) == (2, 4, 1, 1, 2)
     stored = bag(lake.fact.read(), "name", "country", "phone", "part")
     assert stored == {("A", "brasil", "007", "1"): 1, ("B", "", None, "0"): 1}
@@ -41,7 +41,7 @@ def test_the_stages_one_by_one_give_the_same_rows(spark, lake):
 
 def test_extra_fields_are_carried_and_count_towards_completeness(spark, lake):
     land(lake, DAY_1, [entry("A"), entry("A", rating=4.5)])
-    build_silver(spark, DAY_1, lake.root, extra_fields=["rating"])
+    build_silver(spark, DAY_1, lake.root, FactOptions(extra_fields=["rating"]))
     assert bag(lake.fact.read(), "name", "rating") == {("A", "4.5"): 1}
 
 

@@ -1,5 +1,6 @@
 """Each stream gets its input shuffled and cut into pieces, and is stopped between storing a piece and noting so."""
 
+import json
 import random
 from datetime import timedelta
 
@@ -11,8 +12,10 @@ from maltlake.jobs.maintenance import deduplicate_batches
 from maltlake.jobs.restore import mapping_layer
 from maltlake.operators.mapping_updates import UPDATE_SCHEMA, winning_updates
 from maltlake.operators.mappings import stack_mappings
+from maltlake.sources.raw import stream_pages
 from maltlake.sources.tables import read_table, stream_table
 from maltlake.storage.mappings import MappingStore
+from maltlake.storage.raw import restore_raw_layer
 from maltlake.streaming.base import EpochLog
 from maltlake.streaming.extraction import FetchErrorWindows, RunCompletion
 from maltlake.streaming.mappings import MappingUpdateFollower, SpellingTracker
@@ -110,6 +113,18 @@ def test_each_page_file_is_ingested_once(spark, lake):
     assert (report.records, report.stored) == (2, 1)
 
 
+def test_ingestion_can_start_before_the_first_page_lands(spark, lake):
+    job = PageIngestion(lake)
+    query = job.start(stream_pages(spark, lake.raw), interval="100 milliseconds")
+    try:
+        page = (DAY_1, "page.json", json.dumps([entry("A")]))
+        restore_raw_layer(table(spark, "run_date date, file_name string, content string", [page]), lake.raw)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.records(), "batch", "name") == {(DAY_1, "A"): 1}
+
+
 def test_a_running_stream_corrects_a_window_when_a_late_answer_comes(spark, tmp_path):
     def deliver(*answers):
         table(spark, ANSWERS, answers).write.mode("append").parquet(str(tmp_path / "answers.parquet"))
