@@ -1,4 +1,8 @@
-"""Graph searches by repeated joins. Each pass is checkpointed, so plans stay short and executors may be lost."""
+"""Graph searches by repeated joins.
+
+Each pass is written to a table, so plans stay short and executors may be lost. A checkpoint would not do: it keeps
+Spark's size estimate, which every join squares, until on a long chain planning spends minutes on that number.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.operators.joins import join_on
-from maltlake.storage.scratch import checkpoint
+from maltlake.storage.scratch import materialize
 
 
 def follow_pointers(links: DataFrame, scope: Sequence[str], node: str, target: str) -> DataFrame:
@@ -21,7 +25,8 @@ def follow_pointers(links: DataFrame, scope: Sequence[str], node: str, target: s
     pass finishes no walk, none of the open ones can ever finish.
     """
     at_rest = F.col(node) == F.col(target)
-    walks = checkpoint(links.select(*scope, node, target, (~at_rest).cast("long").alias("hops"), at_rest.alias("done")))
+    first_step = {"hops": (~at_rest).cast("long"), "done": at_rest}
+    walks = materialize(links.select(*scope, node, target).withColumns(first_step))
     open_before, open_now = None, walks.where(~F.col("done")).count()
     while open_now not in (0, open_before):
         onward = walks.select(*scope, F.col(node).alias(target), F.struct(target, "hops", "done").alias("next"))
@@ -32,7 +37,7 @@ def follow_pointers(links: DataFrame, scope: Sequence[str], node: str, target: s
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
             F.coalesce("next.done", F.lit(True)).alias("done"),
         )
-        walks = checkpoint(walks.where("done").unionByName(longer))
+        walks = materialize(walks.where("done").unionByName(longer))
         open_before, open_now = open_now, walks.where(~F.col("done")).count()
     return walks.select(*scope, node, *(F.when(F.col("done"), F.col(name)).alias(name) for name in (target, "hops")))
 
@@ -47,9 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     ordered = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = checkpoint(ordered.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -20,6 +20,9 @@ from maltlake.operators.joins import TILE_ROWS, join_on, tiled_join
 from maltlake.session import spread
 from maltlake.storage.scratch import materialize
 
+# A name's trigrams are also hashed into 256 bits. Each bit in which two names differ proves an unshared trigram.
+_DIGEST = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 
 def similar_names(
     rows: DataFrame,
@@ -52,19 +55,21 @@ def similar_names(
 def _rare_trigrams(names: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
     """One row per name and trigram that can be the rarest one it shares with a similar name.
 
-    ``remaining`` counts that trigram and the commoner ones; ``bits`` is a 64-bit digest of them all.
+    ``remaining`` counts that trigram and the commoner ones.
     """
     blocked = spread(names.select("name_id", "name", F.xxhash64(*block).alias("block")), "name_id")
     pieces = blocked.select("name_id", "block", F.explode(trigrams("name")).alias("trigram"))
     counted = join_on(pieces, pieces.groupBy("trigram").count(), ["trigram"], "left")
     rare_first = Window.partitionBy("name_id").orderBy("count", "trigram")
     whole_name = rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("trigram"), F.lit(64)))
+    position = F.pmod(F.hash("trigram"), F.lit(64 * len(_DIGEST)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    words = {name: F.when(F.shiftright(position, 6) == index, bit).otherwise(0) for index, name in enumerate(_DIGEST)}
     ranked = counted.select(
         "name_id",
         F.xxhash64("block", "trigram").alias("bucket"),
         F.count("*").over(whole_name).alias("size"),
-        F.bit_or(bit).over(whole_name).alias("bits"),
+        *(F.bit_or(word).over(whole_name).alias(name) for name, word in words.items()),
         F.row_number().over(rare_first).alias("rank"),
     )
     placed = ranked.withColumn("remaining", F.col("size") - F.col("rank") + 1).drop("rank")
@@ -76,12 +81,12 @@ def _candidates(rare: DataFrame, threshold: Fraction, tile_rows: int) -> DataFra
     overlap_share = threshold / (1 + threshold)
 
     def side(rows: DataFrame, alias: str) -> DataFrame:
-        renames = {column: f"{alias}_{column}" for column in ("size", "bits", "remaining")}
+        renames = {column: f"{alias}_{column}" for column in ("size", "remaining", *_DIGEST)}
         return rows.withColumnsRenamed(renames | {"name_id": f"{alias}_id"})
 
     shorter = rare.where(_at_least(F.col("remaining"), 2 * overlap_share, F.col("size")))
     both_sizes = F.col("longer_size") + F.col("shorter_size")
-    surely_unshared = F.bit_count(F.col("longer_bits").bitwiseXOR(F.col("shorter_bits")))
+    surely_unshared = sum(F.bit_count(F.col(f"longer_{word}").bitwiseXOR(F.col(f"shorter_{word}"))) for word in _DIGEST)
     is_longer = (F.col("longer_size") > F.col("shorter_size")) | (
         (F.col("longer_size") == F.col("shorter_size")) & (F.col("longer_id") > F.col("shorter_id"))
     )

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; cheaper than ``materialize`` for narrow rows."""
+    """Compute ``rows`` once and cut their lineage; cheaper than ``materialize`` for narrow rows, but not for loops."""
     if rows.sparkSession.sparkContext.getCheckpointDir() is None:
         shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -97,6 +97,11 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert bag(connected_components(table(spark, "a long, b long", edges * 2))) == expected
 
 
+def test_a_chain_of_many_thousand_links_is_one_component(spark):
+    roots = connected_components(spark.range(30_000).select("id", (F.col("id") + 1).alias("next")))
+    assert bag(roots, "root") == {(0,): 30_000}
+
+
 def test_pointers_are_followed_to_their_end_or_into_a_cycle(spark):
     chance = random.Random(10)
     pointers = {node: chance.randrange(205) for node in range(200)} | {node: node + 1 for node in range(300, 400)}
