@@ -34,6 +34,13 @@ def text_batches(columns: Iterable[pa.Array], budget: int = BATCH_BYTES) -> Iter
             yield texts[rows]
 
 
+def row_batches(batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """A stream of rows, cut anew by the bytes of their non-null ``text``."""
+    for batch in batches:
+        for rows in byte_slices(batch["text"], budget):
+            yield batch[rows]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -60,19 +67,29 @@ def unpack_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The runs of a contiguous array as binary values; ``offsets`` count its elements."""
+def pack_bytes(data: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """The runs of ``data``, or without ``offsets`` the rows of a matrix, as binary values."""
+    data, offsets = _rows_as_runs(data) if offsets is None else (data, offsets)
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def cut_texts(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The non-empty parts of unpacked texts cut at the byte positions ``cuts``, and the offsets of each text's."""
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[offsets] = is_bound[cuts] = True
+    bounds = np.flatnonzero(is_bound)
+    return pack_bytes(data, bounds), np.searchsorted(bounds, offsets)
+
+
 def unpack_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of non-null ``lists`` end to end, and the offsets of the lists in them."""
     return np.asarray(pc.list_flatten(lists)), offsets_of(np.asarray(pc.list_value_length(lists)))
 
 
-def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
-    """The runs of ``values`` as lists."""
+def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.Array:
+    """The runs of ``values``, or without ``offsets`` the rows of a matrix, as lists."""
+    values, offsets = _rows_as_runs(values) if offsets is None else (values, offsets)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
@@ -88,3 +105,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         pending = rows[last_start:]
     if pending:
         yield pending
+
+
+def _rows_as_runs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]

@@ -19,16 +19,7 @@ from pyspark.sql import functions as F
 
 from maltlake.functions.columns import as_column
 from maltlake.llm.arrays import pack_lists, unpack_lists
-from maltlake.llm.vectors import (
-    QUERY_BLOCK_ROWS,
-    SHARD_ROWS,
-    Ranking,
-    build_shards,
-    from_matrix,
-    is_finite,
-    search_shards,
-    to_matrix,
-)
+from maltlake.llm.vectors import QUERY_ROWS, SHARD_ROWS, Ranking, build_shards, is_finite, search_shards, to_matrix
 
 _BLOCKS = "ids array<long>, forward array<long>, maxima array<long>, minima array<long>"
 
@@ -49,7 +40,7 @@ def build_index(
 
 
 def top_inner_products(
-    index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = QUERY_BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = QUERY_ROWS
 ) -> DataFrame:
     """The ``k`` indexed rows with the highest inner product with each of ``queries``, besides its own row.
 
@@ -75,8 +66,8 @@ def cut_into_blocks(rows: pa.Table, block_size: int) -> pa.Table:
     blocks = {
         "ids": pack_lists(rows["id"].to_numpy()[order], offsets),
         "forward": pack_lists(weights.ravel(), offsets * weights.shape[1]),
-        "maxima": from_matrix(np.maximum.reduceat(weights, starts)),
-        "minima": from_matrix(np.minimum.reduceat(weights, starts)),
+        "maxima": pack_lists(np.maximum.reduceat(weights, starts)),
+        "minima": pack_lists(np.minimum.reduceat(weights, starts)),
     }
     return pa.table(blocks)
 

@@ -17,16 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.llm.arrays import offsets_of, pack_lists, unpack_lists
-from maltlake.llm.vectors import (
-    QUERY_BLOCK_ROWS,
-    SHARD_ROWS,
-    Ranking,
-    build_shards,
-    from_matrix,
-    is_finite,
-    search_shards,
-    to_matrix,
-)
+from maltlake.llm.vectors import QUERY_ROWS, SHARD_ROWS, Ranking, build_shards, is_finite, search_shards, to_matrix
 
 _NODES = "node int, ids array<long>, vector array<double>, neighbours array<int>, links int"
 
@@ -59,7 +50,7 @@ def build_index(
         nodes = {
             "node": np.arange(len(points), dtype=np.int32),
             "ids": pack_lists(members, offsets_of(np.bincount(node_of_row))),
-            "vector": from_matrix(points),
+            "vector": pack_lists(points),
             "neighbours": pack_lists(*_link_layers(points - points.mean(axis=0), levels, links, ef_construction)),
             "links": np.full(len(points), links, np.int32),
         }
@@ -69,7 +60,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, ef_search: int = 128, block_rows: int = QUERY_BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, k: int = 10, ef_search: int = 128, block_rows: int = QUERY_ROWS
 ) -> DataFrame:
     """The ``k`` nearest indexed rows found for each of ``queries`` (``vec_id``, ``embedding``), besides its own.
 

@@ -12,9 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.llm import block_max, hnsw, licenses, mixing, sharding, token_counts
+from maltlake.llm import block_max, hnsw, language_model, licenses, mixing, sharding, token_counts, toxicity
 from maltlake.llm.columns import text_or_empty, word_count
 from maltlake.llm.license_templates import LICENSE_NAMES
+from maltlake.llm.minhash import MinHash
+from maltlake.llm.near_duplicates import near_duplicate_components
+from maltlake.llm.pieces import PieceCodec
 from maltlake.sources.tables import read_table
 from maltlake.storage.scratch import materialize, new_folder
 
@@ -23,6 +26,10 @@ MAX_EPOCHS = 3
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4_096
 SHARDS = 64
+N_BEST = 4
+
+# The labels say only whether a text is toxic. With so many distinct cues it counts as moderate, and as severe.
+SEVERITY_CUES = (8, 16)
 
 
 def piece_model_file(tokenizer_dir: str | None = None) -> Path:
@@ -30,6 +37,12 @@ def piece_model_file(tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL
 
 
+def severity_model(spark: SparkSession, tables: str) -> toxicity.SeverityModel:
+    """The toxicity model of the labelled documents, with the grades clean, mild, moderate and severe."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    return toxicity.train_severity(docs, labels, "toxic", escalate_at=SEVERITY_CUES)
+
+
 def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Tell how many words a mix as large as the corpus takes of each document, reading none more than three times."""
     docs = read_table(spark, tables, "documents")
@@ -39,6 +52,20 @@ def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.with_copies(sized, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles overlap by 85 percent, and mark the one to keep."""
+    return near_duplicate_components(read_table(spark, tables, "documents"), MinHash(shingle_words=3, threshold=0.85))
+
+
+def score_fluency(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document by a hidden Markov model and by a unigram baseline, both learnt from nine tenths."""
+    docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = language_model.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """Find the ten nearest embeddings of every embedding whose id is a multiple of 100."""
     vectors = read_table(spark, tables, "embeddings")
@@ -51,6 +78,12 @@ def count_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def grade_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document its expected severity, and flag those that are more likely toxic than not."""
+    graded = toxicity.with_severity(read_table(spark, tables, "documents"), severity_model(spark, tables))
+    return graded.select("doc_id", "toxic", "severity", "grade", "p_toxic")
+
+
 def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Label every document with its licences; the base columns describe the places that name one outright."""
     found = F.col("licenses")
@@ -67,6 +100,14 @@ def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def encode_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document in its four best segmentations, and check that the best decodes to the text."""
+    codec = PieceCodec(piece_model_file())
+    encoded = codec.with_pieces(read_table(spark, tables, "documents"), N_BEST)
+    round_trip = (codec.decode("ids") == text_or_empty("text")).alias("round_trip")
+    return encoded.select("doc_id", "n_tokens", "ids", "score", "alternatives", round_trip)
+
+
 def top_inner_products(spark: SparkSession, tables: str) -> DataFrame:
     """Find the five highest quantized inner products of every embedding whose id is a multiple of 50."""
     vectors = read_table(spark, tables, "embeddings").withColumn("embedding", block_max.quantize("embedding", 256))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from maltlake.llm.arrays import byte_slices, pack_bytes, run_sums, text_batches, unpack_bytes
+from maltlake.llm.arrays import byte_slices, cut_texts, run_sums, text_batches, unpack_bytes
 from maltlake.llm.columns import text_or_empty
 
 DEFAULT_BATCH_BYTES = 8 << 20
@@ -112,10 +112,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 def _count_in_parts(counter: PieceCounter | JsonCounter, texts: pa.Array) -> np.ndarray:
     data, offsets = unpack_bytes(texts)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[offsets] = is_bound[_safe_cuts(data)] = True
-    bounds = np.flatnonzero(is_bound)
-    parts, part_offsets = pack_bytes(data, bounds), np.searchsorted(bounds, offsets)
+    parts, part_offsets = cut_texts(data, offsets, _safe_cuts(data))
     encoded = parts.dictionary_encode()
     behind_lead = _count_whole(counter, encoded.dictionary, _LEAD) - counter.lengths([_LEAD])[0]
     lengths = behind_lead[encoded.indices.to_numpy()]

@@ -14,13 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from maltlake.functions.columns import as_column
-from maltlake.llm.arrays import pack_lists, unpack_lists
+from maltlake.llm.arrays import unpack_lists
 from maltlake.operators.ranking import top_per_group
 from maltlake.session import task_count
 from maltlake.storage.scratch import materialize
 
 SHARD_ROWS = 8_192
-QUERY_BLOCK_ROWS = 8_192
+QUERY_ROWS = 8_192
 
 
 class Ranking(NamedTuple):
@@ -42,11 +42,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), offsets[1])
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """The rows of ``matrix`` as lists."""
-    return pack_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def build_shards(
     vectors: DataFrame, build: Callable[[pa.Table], pa.Table], schema: str, shard_rows: int, folder: str | None
 ) -> DataFrame:
