@@ -91,7 +91,8 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    states: int = 16,
+    text_kinds: int = 8,
+    word_classes: int = 2,
     iterations: int = 4,
     word_symbols: int = 30_000,
     head_words: int = HEAD_WORDS,
@@ -99,16 +100,20 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` of every row; a repeated row counts each time. No rows give a model that knows nothing.
 
+    There are ``text_kinds * word_classes`` hidden states. The two numbers only shape the first guess, in which a
+    text stays within its kind, such as a language, and moves freely between that kind's classes.
+
     Every iteration reads all texts, encoded once as two bytes a token. Each task sums its expected counts, Spark
     sums those across tasks, and only the model, whose size the parameters fix, comes back.
     """
-    if states < 1 or not 0 <= word_symbols < np.iinfo(np.uint16).max:
+    states = text_kinds * word_classes
+    if min(text_kinds, word_classes) < 1 or not 0 <= word_symbols < np.iinfo(np.uint16).max:
         raise ValueError("a model needs a state, and its symbols must fit into two bytes")
     texts = docs.select(text_or_empty("text").alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     lexicon = _lexicon(vocabulary, texts.count(), word_symbols, head_words)
-    masses, random = lexicon.symbol_masses(), np.random.default_rng(seed)
+    masses = lexicon.symbol_masses()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_batches(batches):
@@ -118,9 +123,8 @@ def train_language_model(
 
     with temporary_folder(docs.sparkSession) as work:
         encoded = materialize(texts.mapInArrow(encode, "symbols binary"), f"{work}/encoded")
-        seeded = _sum_counts(encoded, _add_seed_counts, states, len(masses))
-        noisy = seeded.emission * random.uniform(0.5, 1.5, seeded.emission.shape)
-        chain = _maximize(HiddenMarkov(seeded.start, np.eye(states) * states, noisy), masses)
+        by_kind = _sum_counts(encoded, _add_kind_counts, text_kinds, len(masses)).emission
+        chain = _maximize(_split_kinds(by_kind, word_classes, np.random.default_rng(seed)), masses)
         for _ in range(iterations):
             chain = _maximize(_sum_counts(encoded, _expectation(chain), states, len(masses)), masses)
     return LanguageModel(vocabulary, lexicon, chain)
@@ -212,15 +216,24 @@ def _stretches(encoded: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield symbols[own[0] : own[-1]], own - own[0]
 
 
-def _add_seed_counts(counts: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray) -> None:
-    """Give each stretch to the state that its most repeated word picks, so that states start as kinds of text."""
-    n_symbols, states = counts.emission.shape
+def _add_kind_counts(counts: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray) -> None:
+    """Count each stretch's symbols for the kind of text that its most repeated word picks."""
+    n_symbols, kinds = counts.emission.shape
     stretch, is_word = owners_of(offsets), symbols < n_symbols - 2
     pairs, repeats = np.unique(stretch[is_word] * n_symbols + symbols[is_word], return_counts=True)
     favourite = np.zeros(len(offsets) - 1, np.int64)
     np.maximum.at(favourite, pairs // n_symbols, repeats * n_symbols + pairs % n_symbols)
-    cells = symbols.astype(np.int64) * states + (favourite % n_symbols % states)[stretch]
-    counts.emission[:] += np.bincount(cells, minlength=counts.emission.size).reshape(n_symbols, states)
+    cells = symbols.astype(np.int64) * kinds + (favourite % n_symbols % kinds)[stretch]
+    counts.emission[:] += np.bincount(cells, minlength=counts.emission.size).reshape(n_symbols, kinds)
+
+
+def _split_kinds(by_kind: np.ndarray, classes: int, random: np.random.Generator) -> HiddenMarkov:
+    """First counts: each kind's words are shared out among its classes at random, and so are the moves between them."""
+    kinds = by_kind.shape[1]
+    states = kinds * classes
+    emission = by_kind[:, :, None] * random.dirichlet(np.ones(classes), by_kind.shape)
+    transition = np.kron(np.eye(kinds), np.ones((classes, classes))) * random.exponential(states, (states, states))
+    return HiddenMarkov(np.zeros(states), transition, emission.reshape(-1, states))
 
 
 def _expectation(chain: HiddenMarkov) -> Callable[[HiddenMarkov, np.ndarray, np.ndarray], None]:
