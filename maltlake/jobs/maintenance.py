@@ -15,7 +15,7 @@ from maltlake.model import IDENTITY
 from maltlake.operators.dedup import LINEAGE, keep_most_complete
 from maltlake.operators.joins import join_on
 from maltlake.session import task_count
-from maltlake.storage.batches import Days
+from maltlake.storage.batches import Days, as_days, rows_per_batch
 from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 
 log = logging.getLogger(__name__)
@@ -29,14 +29,14 @@ def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) ->
 
     Equally complete rows are settled by ``part`` as text. An absent or empty batch is left alone with a warning.
     """
-    fact = FactTable(spark, fact_folder)
-    reports = _count_stored(fact, batches)
+    fact, batches = FactTable(spark, fact_folder), as_days(batches)
+    rows = fact.read(batches)
+    reports = _count_stored(fact, rows, batches)
     days = days_with(reports, Status.BUILT)
     if days:
         require_stored_columns(fact, days, IDENTITY)
-        rows = fact.read(days)
         ties = [column for column in LINEAGE if column in rows.columns and column != "batch"]
-        stored = fact.replace(keep_most_complete(rows, ties=ties), days)
+        stored = fact.replace(keep_most_complete(rows, ties=ties), days, keep_columns=True)
         for report in reports:
             report.stored = stored.get(report.day, 0)
             report.removed = report.records - report.stored
@@ -51,16 +51,16 @@ def compact_batches(
     """Rewrite stored batches into few large files, without changing a row or whether they are ready.
 
     A partition folder of at most ``rows_per_file`` rows ends up with exactly one file. Each batch is replaced on
-    its own, and only after its new files were counted and found to hold as many rows as the old ones.
+    its own, and only after its new files were counted and found to hold all rows and columns of the old ones.
     """
-    fact = FactTable(spark, fact_folder)
-    reports = _count_stored(fact, batches)
+    fact, batches = FactTable(spark, fact_folder), as_days(batches)
+    reports = _count_stored(fact, fact.read(batches), batches)
     expected = {report.day: report.records for report in reports}
     for ready in (True, False):
         days = [day for day in days_with(reports, Status.BUILT) if fact.is_ready(day) == ready]
         if days:
             packed = _pack_into_files(fact.read(days), sum(expected[day] for day in days), rows_per_file)
-            fact.replace(packed, days, ready=ready, shuffle=False, expected_rows=expected)
+            fact.replace(packed, days, ready=ready, shuffle=False, expected_rows=expected, keep_columns=True)
     for report in reports:
         report.stored = report.records
     return reports
@@ -76,13 +76,13 @@ def partition_sizes(fact: FactTable, batches: Days | None = None) -> DataFrame:
     )
 
 
-def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Sequence[str]) -> None:
-    """Fail, naming the batch and what it lacks, if a batch that has rows was stored without some of ``columns``."""
-    for batch in batches:
-        present = fact.columns(batch)
-        missing = [column for column in columns if column not in present]
-        if missing and not fact.read(batch).isEmpty():
-            raise LakeError(f"batch={batch} lacks the columns {missing}")
+def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Sequence[str]) -> list[date]:
+    """The stored batches that have all ``columns``. One that has rows but lacks some is an error that names them."""
+    missing = {day: [name for name in columns if name not in found] for day, found in fact.columns(batches).items()}
+    for batch, lacking in missing.items():
+        if lacking and not fact.read(batch).isEmpty():
+            raise LakeError(f"batch={batch} lacks the columns {lacking}")
+    return [batch for batch, lacking in missing.items() if not lacking]
 
 
 def _pack_into_files(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
@@ -100,8 +100,8 @@ def _pack_into_files(rows: DataFrame, row_count: int, rows_per_file: int) -> Dat
     return sized.repartition(tasks, *folder, F.pmod(F.xxhash64("_row"), "_files")).drop("_row", "_files")
 
 
-def _count_stored(fact: FactTable, batches: Days) -> list[DayReport]:
-    reports = [DayReport(day, records=rows) for day, rows in fact.row_counts(batches).items()]
+def _count_stored(fact: FactTable, rows: DataFrame, batches: Sequence[date]) -> list[DayReport]:
+    reports = [DayReport(day, records=count) for day, count in rows_per_batch(rows, batches).items()]
     for report in reports:
         if not report.records:
             report.skip(f"there are no rows at {fact.path(report.day)}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.operators.joins import join_on
-from maltlake.storage.scratch import materialize
+from maltlake.storage.scratch import materialize, temporary_tables
 
 
 def follow_pointers(links: DataFrame, scope: Sequence[str], node: str, target: str) -> DataFrame:
@@ -26,20 +26,22 @@ def follow_pointers(links: DataFrame, scope: Sequence[str], node: str, target: s
     """
     at_rest = F.col(node) == F.col(target)
     first_step = {"hops": (~at_rest).cast("long"), "done": at_rest}
-    walks = materialize(links.select(*scope, node, target).withColumns(first_step))
-    open_before, open_now = None, walks.where(~F.col("done")).count()
-    while open_now not in (0, open_before):
-        onward = walks.select(*scope, F.col(node).alias(target), F.struct(target, "hops", "done").alias("next"))
-        longer = join_on(walks.where(~F.col("done")), onward, [*scope, target], "left").select(
-            *scope,
-            node,
-            F.coalesce(F.col("next")[target], target).alias(target),
-            (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
-            F.coalesce("next.done", F.lit(True)).alias("done"),
-        )
-        walks = materialize(walks.where("done").unionByName(longer))
-        open_before, open_now = open_now, walks.where(~F.col("done")).count()
-    return walks.select(*scope, node, *(F.when(F.col("done"), F.col(name)).alias(name) for name in (target, "hops")))
+    with temporary_tables(links.sparkSession) as store:
+        walks = store(links.select(*scope, node, target).withColumns(first_step))
+        open_before, open_now = None, walks.where(~F.col("done")).count()
+        while open_now not in (0, open_before):
+            onward = walks.select(*scope, F.col(node).alias(target), F.struct(target, "hops", "done").alias("next"))
+            longer = join_on(walks.where(~F.col("done")), onward, [*scope, target], "left").select(
+                *scope,
+                node,
+                F.coalesce(F.col("next")[target], target).alias(target),
+                (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
+                F.coalesce("next.done", F.lit(True)).alias("done"),
+            )
+            walks = store(walks.where("done").unionByName(longer))
+            open_before, open_now = open_now, walks.where(~F.col("done")).count()
+        ends = (F.when(F.col("done"), F.col(name)).alias(name) for name in (target, "hops"))
+        return materialize(walks.select(*scope, node, *ends))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,10 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     ordered = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with temporary_tables(edges.sparkSession) as store:
+        edges = store(ordered.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(store(_large_star(edges))))
+        return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

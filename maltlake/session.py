@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,9 +16,14 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Adaptive execution splits hot join keys and hot output folders; no result depends on these settings.
+_ROWS_PER_CHUNK = 10_000
+
+# Adaptive execution splits hot join keys and hot output folders. A task pays for every folder that it writes to and
+# little for a file that it reads, hence the two small sizes. No result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,19 +39,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -60,16 +52,26 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Have tasks call ``expand`` with the values of each row, and pass on the rows that it yields as they come."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        produced = (result for batch in batches for row in batch.to_pylist() for result in expand(*row.values()))
+        for chunk in batched(produced, _ROWS_PER_CHUNK):
+            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
+
+    return rows.mapInArrow(expand_batches, schema)
+
+
 def for_each_row(rows: DataFrame, action: Callable[..., object]) -> None:
     """Have tasks call ``action`` with the values of each row. A retried task calls it again."""
 
-    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(*row.values())
-            yield batch
+    def act(*values: object) -> tuple:
+        action(*values)
+        return ()
 
-    spread(rows, *rows.columns).mapInArrow(act, rows.schema).write.format("noop").mode("append").save()
+    expand_rows(spread(rows, *rows.columns), act, "unused int").write.format("noop").mode("append").save()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

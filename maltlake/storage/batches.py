@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
-from maltlake.storage import files, swap
-from maltlake.storage.parquet import read_any_layout, stored_layout
+from maltlake.storage import files, swap, trees
+from maltlake.storage.parquet import read_any_layout, stored_layouts
 
 Days = date | str | Iterable[date | str]
 
+# Per batch, the sums of some named values over its rows.
+Tallies = dict[date, dict[str, int]]
+
 
 def as_days(days: Days) -> list[date]:
     """One day or several, as dates or as ``YYYY-MM-DD``, turned into a sorted list of dates."""
@@ -66,18 +69,27 @@ class BatchTable:
         """Whether a job finished the batch and marked it ready for the next stage."""
         return swap.is_ready(f"{self.root}/{batch_folder(batch)}")
 
-    def columns(self, batch: date) -> list[str]:
-        """The columns that the batch was stored with; none if it has no data file."""
-        layout = (path := self._live_path(batch)) and stored_layout(path)
-        return layout.schema.names if layout else []
+    def mark_ready(self, batch: date) -> None:
+        """Mark a batch that was stored without the mark."""
+        swap.mark_ready(f"{self.root}/{batch_folder(batch)}")
+
+    def withdraw(self, batch: date) -> None:
+        """Take a batch out of the table. Like a replaced one, it is kept among the superseded versions."""
+        swap.withdraw(f"{self.root}/{batch_folder(batch)}")
+
+    def columns(self, batches: Days) -> dict[date, list[str]]:
+        """For each of ``batches`` that has a data file, the columns that any of its files has."""
+        days = {path: day for day in as_days(batches) if (path := self._live_path(day))}
+        return {days[path]: layout.schema.names for path, layout in stored_layouts(self.spark, list(days)).items()}
 
     def read(self, batches: Days | None = None) -> DataFrame:
         """The rows of the given batches, or of all. No other batch's folder is listed or opened."""
         return self._decode(self._scan_batches(batches))
 
     def row_counts(self, batches: Days) -> dict[date, int]:
-        """The number of stored rows in each of ``batches``."""
-        return _rows_per_batch(self.read(batches), as_days(batches))
+        """The number of stored rows in each of ``batches``, in date order."""
+        days = as_days(batches)
+        return rows_per_batch(self.read(days), days)
 
     def replace(
         self,
@@ -87,29 +99,44 @@ class BatchTable:
         ready: bool = True,
         shuffle: bool = True,
         expected_rows: Mapping[date, int] | None = None,
+        keep_columns: bool = False,
     ) -> dict[date, int]:
         """Replace each of ``batches`` by its share of ``rows`` and return the rows written per batch.
 
         A batch for which there is no row stays as it is. Without ``shuffle``, every task writes the rows that it
         already holds. With ``expected_rows``, the staged files are read back and counted first, and nothing is
-        replaced unless every count is right.
+        replaced unless every count is right. With ``keep_columns``, nothing is replaced if a stored column would go.
         """
         days = as_days(batches)
-        if not days:
-            return {}
         with swap.staging_folder(self.root) as staging:
-            written = self._stage(rows.where(F.col("batch").isin(days)), days, f"{staging}/rows", shuffle)
-            staged = {day: f"{staging}/rows/{batch_folder(day)}" for day in days if written[day]}
+            tallies = self._stage(rows, days, f"{staging}/rows", shuffle, {}, None)
+            written = {day: tally["stored"] for day, tally in tallies.items()}
             if expected_rows is not None:
-                _require_counts(_rows_per_batch(self._scan(list(staged.values())), days), expected_rows)
-            for day, data in staged.items():
-                folder = f"{staging}/{batch_folder(day)}"
-                files.move(data, folder + self.data_folder)
-                if ready:
-                    swap.mark_ready(folder)
-                swap.swap_in(folder, f"{self.root}/{batch_folder(day)}")
+                staged = self._scan([f"{staging}/rows/{batch_folder(day)}" for day in days])
+                _require_counts(rows_per_batch(staged, days), expected_rows)
+            if keep_columns:
+                _require_columns_kept(self.columns(days), self._encode(rows).columns)
+            self._swap_in(staging, tallies, ready)
         return written
 
+    def replace_and_tally(
+        self,
+        rows: DataFrame,
+        batches: Days,
+        values: Mapping[str, Column],
+        *,
+        only: Column | None = None,
+        ready: bool = True,
+    ) -> Tallies:
+        """``replace``, summing ``values`` over all ``rows`` in the same pass but storing ``only`` some of them.
+
+        Each batch's tally also has the number of rows ``stored``.
+        """
+        with swap.staging_folder(self.root) as staging:
+            tallies = self._stage(rows, as_days(batches), f"{staging}/rows", True, values, only)
+            self._swap_in(staging, tallies, ready)
+        return tallies
+
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Bring rows into the form in which they are stored."""
         return rows
@@ -125,36 +152,60 @@ class BatchTable:
     def _write(self, encoded: DataFrame, folder: str) -> None:
         encoded.write.partitionBy("batch", *self.partition_columns).parquet(folder)
 
-    def _stage(self, rows: DataFrame, days: Sequence[date], folder: str, shuffle: bool) -> dict[date, int]:
-        arranged = self._distribute(self._encode(rows)) if shuffle else self._encode(rows)
+    def _stage(
+        self,
+        rows: DataFrame,
+        days: Sequence[date],
+        folder: str,
+        shuffle: bool,
+        values: Mapping[str, Column],
+        only: Column | None,
+    ) -> Tallies:
+        if not days:
+            return {}
+        encoded, is_stored = self._encode(rows.where(F.col("batch").isin(days))), F.lit(True) if only is None else only
+        values = {**values, "stored": is_stored}
+        sums = (
+            F.sum(F.when(F.col("batch") == day, value.cast("long"))).alias(f"{day} {name}")
+            for day in days
+            for name, value in values.items()
+        )
+        arranged = self._distribute(encoded) if shuffle else encoded
         # Observed in the writing stage itself, where Spark counts a retried task only once.
-        written = Observation()
-        counts = (F.count_if(F.col("batch") == day).alias(str(day)) for day in days)
-        self._write(arranged.observe(written, *counts), folder)
-        if not files.folder_names(folder, "batch="):
-            return dict.fromkeys(days, 0)
-        counted = written.get
-        return {day: counted[str(day)] for day in days}
+        observation = Observation()
+        self._write(arranged.observe(observation, *sums).where(is_stored), folder)
+        had_rows = only is not None or files.folder_names(folder, "batch=")
+        found = observation.get if had_rows else {}
+        return {day: {name: found.get(f"{day} {name}") or 0 for name in values} for day in days}
+
+    def _swap_in(self, staging: str, tallies: Tallies, ready: bool) -> None:
+        move = partial(trees.move_folder, self.spark)
+        for name in (batch_folder(day) for day, tally in tallies.items() if tally["stored"]):
+            move(f"{staging}/rows/{name}", f"{staging}/{name}{self.data_folder}")
+            if ready:
+                swap.mark_ready(f"{staging}/{name}")
+            swap.swap_in(f"{staging}/{name}", f"{self.root}/{name}", move)
 
     def _live_path(self, batch: date) -> str | None:
         folder = swap.live_path(f"{self.root}/{batch_folder(batch)}")
         return folder and folder + self.data_folder
 
-    def _scan_batches(self, batches: Days | None) -> DataFrame:
+    def _scan_batches(self, batches: Days | None, only: Callable[[str], bool] = bool) -> DataFrame:
         days = self.batches() if batches is None else as_days(batches)
-        return self._scan([path for path in map(self._live_path, days) if path])
+        return self._scan([path for path in map(self._live_path, days) if path], only)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        layouts = {path: layout for path in paths if (layout := stored_layout(path))}
+    def _scan(self, paths: Sequence[str], only: Callable[[str], bool] = bool) -> DataFrame:
+        """``only`` picks the files whose columns matter, for a caller that filters the others away."""
+        layouts = stored_layouts(self.spark, paths, only)
         if not layouts:
             return empty_table(self.spark, self.schema)
         schema = self._joint_schema(layout.schema for layout in layouts.values())
         scans, by_base = [], defaultdict(list)
-        for path, (_, folder_columns) in layouts.items():
-            if folder_columns == self.partition_columns:
+        for path, (_, folder_columns, mixed_columns) in layouts.items():
+            if folder_columns == self.partition_columns and not mixed_columns:
                 by_base[posixpath.dirname(path.removesuffix(self.data_folder))].append(path)
             else:
-                scans.append(read_any_layout(self.spark, path, schema, ["batch", *folder_columns]))
+                scans.append(read_any_layout(self.spark, path, schema, ["batch", *folder_columns], mixed_columns))
         for base, group in by_base.items():
             scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*group))
         return reduce(DataFrame.unionByName, scans).to(schema)
@@ -166,7 +217,8 @@ class BatchTable:
         return StructType(own + [field for name, field in stored.items() if name not in self.schema.names])
 
 
-def _rows_per_batch(rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
+def rows_per_batch(rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
+    """The number of ``rows`` in each batch, with 0 for those of ``days`` that have none."""
     return dict.fromkeys(days, 0) | dict(rows.groupBy("batch").count().collect())
 
 
@@ -176,6 +228,12 @@ def _require_counts(found: Mapping[date, int], expected: Mapping[date, int]) ->
         raise LakeError(f"nothing was replaced, because in the staged files {', '.join(wrong)}")
 
 
+def _require_columns_kept(stored: Mapping[date, Sequence[str]], staged: Sequence[str]) -> None:
+    lost = sorted({column for columns in stored.values() for column in columns} - set(staged))
+    if lost:
+        raise LakeError(f"nothing was replaced, because the staged files lack the stored columns {lost}")
+
+
 def _as_day(text: str) -> date | None:
     try:
         day = date.fromisoformat(text)

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+from hashlib import sha1
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.model import FACT_SCHEMA
-from maltlake.session import default_settings
-from maltlake.storage import files, swap
+from maltlake.storage import files, swap, trees
 from maltlake.storage.batches import BatchTable, Days
+from maltlake.storage.parquet import NULL_FOLDER
 
 PARTITION_COLUMNS = ("country", "state")
 
 # Values that every file system takes as a folder name and that Spark reads back unchanged.
 _PLAIN_VALUE = r"\A[A-Za-z0-9][\w.-]{0,119}\z"
-
-# A task pays for every folder that it opens, however few rows go there, so even small writes are spread. And when a
-# stored batch is rewritten, its few large files should not be packed into one task as if they were all small.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    "spark.sql.files.openCostInBytes": "64k",
-}
+_EMPTY_LABEL = "__empty__"
 
 
 class FactTable(BatchTable):
@@ -37,7 +34,8 @@ class FactTable(BatchTable):
     def read_country(self, batches: Days, country: str | None) -> DataFrame:
         """The rows of one country in the given batches; no other country's files are opened."""
         wanted, stored = F.lit(country).cast("string"), F.col("country")
-        in_folder = self._scan_batches(batches).where(stored.eqNullSafe(wanted) | (stored == _folder_label(wanted)))
+        scanned = self._scan_batches(batches, lambda file: _may_hold(file, country))
+        in_folder = scanned.where(stored.eqNullSafe(wanted) | (stored == _folder_label(wanted)))
         return self._decode(in_folder).where(wanted.rlike(_PLAIN_VALUE) | stored.eqNullSafe(wanted))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
@@ -52,12 +50,12 @@ class FactTable(BatchTable):
             with swap.staging_folder(self.root) as staging:
                 self._write(self._distribute(self._encode(rows)), f"{staging}/rows")
                 swap.mark_ready(f"{staging}/rows")
-                files.move(f"{staging}/rows", receipt)
+                trees.move_folder(self.spark, f"{staging}/rows", receipt)
         for name in files.folder_names(receipt, "batch="):
             batch = swap.live_path(f"{self.root}/{name}") or f"{self.root}/{name}"
-            if files.first_data_file(f"{receipt}/{name}"):
+            if any(files.walk(f"{receipt}/{name}")):
                 swap.reopen(batch)
-                _move_into(f"{receipt}/{name}", batch)
+                trees.move_files(self.spark, f"{receipt}/{name}", batch)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         columns = {}
@@ -71,20 +69,18 @@ class FactTable(BatchTable):
         exact = {name: F.coalesce(f"{name}_text", name) for name in labelled}
         return stored.withColumns(exact).drop(*(f"{name}_text" for name in labelled))
 
-    def _write(self, encoded: DataFrame, folder: str) -> None:
-        with default_settings(encoded.sparkSession, _WRITE_SETTINGS):
-            super()._write(encoded, folder)
-
 
 def _folder_label(value: Column) -> Column:
     """The name of the partition folder for ``value``: the value itself wherever that is safe."""
-    stand_in = F.when(value == "", "__empty__").otherwise(F.concat(F.lit("__"), F.sha1(value), F.lit("__")))
+    stand_in = F.when(value == "", _EMPTY_LABEL).otherwise(F.concat(F.lit("__"), F.sha1(value), F.lit("__")))
     return F.when(value.rlike(_PLAIN_VALUE), value).otherwise(stand_in)
 
 
-def _move_into(source: str, target: str) -> None:
-    if not files.exists(target):
-        files.move(source, target)
-    elif files.is_folder(source):
-        for name in [*files.file_names(source), *files.folder_names(source)]:
-            _move_into(f"{source}/{name}", f"{target}/{name}")
+def _may_hold(file: str, country: str | None) -> bool:
+    """Whether a file's path allows for rows of ``country``."""
+    if country is None:
+        labels = [NULL_FOLDER]
+    else:
+        labels = [country, f"__{sha1(country.encode()).hexdigest()}__" if country else _EMPTY_LABEL]
+    _, level, rest = file.rpartition("/country=")
+    return not level or unquote(rest.partition("/")[0]) in labels

@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 from maltlake.errors import LakeError
@@ -28,6 +29,14 @@ FLAT_STORES = ("s3", "gcs")
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
+class Entry(NamedTuple):
+    """A file, with its length in bytes, or a folder."""
+
+    name: str
+    is_folder: bool
+    length: int
+
+
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """The full URI of ``path``. As in Spark, a path without a scheme lies on the default file system."""
     path = os.fspath(path)
@@ -55,20 +64,34 @@ def is_folder(uri: str) -> bool:
     return _kind(uri) == FileType.Directory
 
 
-def file_names(folder: str) -> list[str]:
-    """The names of the files directly in ``folder`` in code-point order; none if it is absent."""
-    return list(file_lengths(folder))
+def entries(folder: str) -> Iterator[Entry]:
+    """What lies directly in ``folder``, in no order; nothing if it is absent.
 
+    A mounted file system is listed bit by bit. Arrow returns the listing of any other store in one piece.
+    """
+    filesystem, path = _locate(folder)
+    if filesystem.type_name != "local":
+        for info in filesystem.get_file_info(FileSelector(path, allow_not_found=True)):
+            yield Entry(info.base_name, info.type == FileType.Directory, info.size or 0)
+    elif os.path.isdir(path):
+        with os.scandir(path) as listing:
+            for found in listing:
+                yield Entry(found.name, found.is_dir(), found.stat().st_size if found.is_file() else 0)
 
-def file_lengths(folder: str) -> dict[str, int]:
-    """The length in bytes of each file directly in ``folder``, by name in code-point order."""
-    return dict(sorted((entry.base_name, entry.size) for entry in _entries(folder, FileType.File)))
+
+def walk(uri: str, hidden: bool = False) -> Iterator[str]:
+    """The files at or below ``uri``, in no order. Unless ``hidden``, only those that Spark's readers see."""
+    if _kind(uri) == FileType.File:
+        yield uri
+        return
+    for entry in entries(uri):
+        if hidden or not is_hidden(entry.name):
+            yield from walk(f"{uri}/{entry.name}", hidden) if entry.is_folder else [f"{uri}/{entry.name}"]
 
 
 def folder_names(folder: str, prefix: str = "") -> list[str]:
     """The names of the folders directly in ``folder`` that start with ``prefix``, in code-point order."""
-    names = (entry.base_name for entry in _entries(folder, FileType.Directory))
-    return sorted(name for name in names if name.startswith(prefix))
+    return sorted(entry.name for entry in entries(folder) if entry.is_folder and entry.name.startswith(prefix))
 
 
 def make_folder(uri: str) -> None:
@@ -92,12 +115,17 @@ def write_bytes(uri: str, content: bytes) -> None:
         stream.write(content)
 
 
+def renames_folders(uri: str) -> bool:
+    """Whether the store of ``uri`` can rename a folder in one step."""
+    return _locate(uri)[0].type_name not in FLAT_STORES
+
+
 def move(source: str, target: str) -> None:
-    """Rename a file or folder. On a flat object store a folder is moved file by file, so not atomically."""
+    """Rename a file or folder. On a flat object store a folder is moved file by file, markers last."""
     filesystem, source_path = _locate(source)
     _, target_path = _locate(target)
-    if filesystem.type_name in FLAT_STORES and is_folder(source):
-        for name in [*folder_names(source), *sorted(file_names(source), key=is_hidden)]:
+    if not renames_folders(source) and is_folder(source):
+        for name in sorted((entry.name for entry in entries(source)), key=is_hidden):
             move(f"{source}/{name}", f"{target}/{name}")
     else:
         filesystem.create_dir(posixpath.dirname(target_path))
@@ -121,14 +149,6 @@ def is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def first_data_file(uri: str) -> str | None:
-    """One data file of the table at ``uri``, found without listing the whole table."""
-    if _kind(uri) == FileType.File:
-        return uri
-    visible = (name for name in [*file_names(uri), *folder_names(uri)] if not is_hidden(name))
-    return next(filter(None, (first_data_file(f"{uri}/{name}") for name in visible)), None)
-
-
 def parquet_schema(uri: str) -> pa.Schema:
     """The schema in the footer of one Parquet file."""
     filesystem, path = _locate(uri)
@@ -147,9 +167,3 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 def _kind(uri: str) -> FileType:
     filesystem, path = _locate(uri)
     return filesystem.get_file_info(path).type
-
-
-def _entries(folder: str, kind: FileType) -> list[FileInfo]:
-    filesystem, path = _locate(folder)
-    entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
-    return [entry for entry in entries if entry.type == kind]

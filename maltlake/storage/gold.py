@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from maltlake.model import DIMENSIONS
 from maltlake.session import for_each_row
 from maltlake.storage import files, swap
-from maltlake.storage.batches import BatchTable, Days, batch_folder
+from maltlake.storage.batches import BatchTable, Days, Tallies, batch_folder
 from maltlake.storage.parquet import empty_parquet
 
-_TABLE_FOLDER = "/total.parquet"
+TABLE_FOLDER = "/total.parquet"
 
 
 class GoldTable(BatchTable):
@@ -26,7 +26,7 @@ class GoldTable(BatchTable):
     large table does not have to pass through one task.
     """
 
-    data_folder = _TABLE_FOLDER
+    data_folder = TABLE_FOLDER
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str] = DIMENSIONS, measure: str = "count"
@@ -35,12 +35,12 @@ class GoldTable(BatchTable):
         self.keys = tuple(keys)
         self.measure = measure
 
-    def publish(self, counts: DataFrame, batches: Days) -> dict[date, int]:
-        """Replace the table of each batch, by an empty one if need be, and return its number of groups."""
-        groups = self.replace(counts.select(self.schema.names), batches)
-        for day in (day for day, written in groups.items() if not written):
+    def publish(self, counts: DataFrame, batches: Days) -> Tallies:
+        """Replace each batch's table, by an empty one if need be; return its groups ``stored`` and their ``total``."""
+        tallies = self.replace_and_tally(counts.select(self.schema.names), batches, {"total": F.col(self.measure)})
+        for day in (day for day, tally in tallies.items() if not tally["stored"]):
             _publish_file(self.root, self._empty_file(), day)
-        return groups
+        return tallies
 
     def publish_empty_for(self, labels: DataFrame) -> None:
         """Have tasks publish an empty table for each batch label in a table of one text column without repeats."""
@@ -59,6 +59,6 @@ class GoldTable(BatchTable):
 
 def _publish_file(root: str, content: bytes, batch: date | str) -> None:
     with swap.staging_folder(root) as staging:
-        files.write_bytes(f"{staging}/batch{_TABLE_FOLDER}/part-00000.parquet", content)
+        files.write_bytes(f"{staging}/batch{TABLE_FOLDER}/part-00000.parquet", content)
         swap.mark_ready(f"{staging}/batch")
         swap.swap_in(f"{staging}/batch", f"{root}/{batch_folder(batch)}")

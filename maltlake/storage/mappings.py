@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError, require_columns
 from maltlake.model import DIMENSIONS
-from maltlake.operators.mappings import mapped_name, merge_mapping
+from maltlake.operators.mappings import ENTRY_KEY, mapped_name, merge_mapping, split_entries, stack_mappings
 from maltlake.session import concurrently, empty_table
-from maltlake.storage import files, swap
-from maltlake.storage.parquet import stored_layout
+from maltlake.storage import files, swap, trees
+from maltlake.storage.parquet import stored_layouts
+from maltlake.storage.scratch import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class MappingStore:
         with swap.staging_folder(self.root) as staging:
             ordered = _pairs(mapping, column).orderBy(column)
             ordered.observe(saved, F.count("*").alias("entries")).write.parquet(f"{staging}/mapping")
-            swap.swap_in(f"{staging}/mapping", self.path(column))
+            swap.swap_in(f"{staging}/mapping", self.path(column), partial(trees.move_folder, self.spark))
         entries = saved.get["entries"]
         log.info("Saved %d entries to %s", entries, self.path(column))
         return entries
@@ -71,13 +72,28 @@ class MappingStore:
         saves = [partial(self.save, column, mapping) for column, mapping in mappings.items()]
         return dict(zip(mappings, concurrently(self.spark, saves), strict=True))
 
-    def upsert_all(self, pairs: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Upsert several mappings side by side and return their sizes, by column."""
-        merged = {column: merge_mapping(self.current(column), new, column) for column, new in pairs.items()}
-        return self.save_all(merged)
+    def upsert_entries(self, entries: DataFrame) -> dict[str, int]:
+        """Upsert rows of ``dimension``, ``original`` and ``normalized`` into all four mappings; return their sizes.
+
+        ``entries`` is read once, and a stored mapping that they do not change is not written again.
+        """
+        current = {column: self.current(column) for column in DIMENSIONS}
+        stored = stack_mappings(current).withColumnRenamed("normalized", "old")
+        both = stored.dropna().unionByName(entries.select(*ENTRY_KEY, "normalized").dropna(), allowMissingColumns=True)
+        merged = both.groupBy(*ENTRY_KEY).agg(
+            F.coalesce(F.max("normalized"), F.max("old")).alias("normalized"), F.max("old").alias("old")
+        )
+        differs, tally = ~F.col("normalized").eqNullSafe(F.col("old")), Observation()
+        sizes = (F.count_if(F.col("dimension") == column).alias(column) for column in DIMENSIONS)
+        changes = F.collect_set(F.when(differs, F.col("dimension"))).alias("changed")
+        with temporary_tables(self.spark) as store:
+            merged, found = store(merged.observe(tally, changes, *sizes)), tally.get
+            due = [column for column in DIMENSIONS if column in found["changed"] or not current[column].inputFiles()]
+            self.save_all(split_entries(merged, due))
+        return {column: found[column] for column in DIMENSIONS}
 
     def _stored(self, column: str) -> DataFrame | None:
-        layout = (path := swap.live_path(self.path(column))) and stored_layout(path)
+        layout = (path := swap.live_path(self.path(column))) and stored_layouts(self.spark, [path]).get(path)
         return self.spark.read.schema(layout.schema).parquet(path) if layout else None
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,44 +12,39 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
 from maltlake.errors import LakeError
-from maltlake.storage import files
+from maltlake.storage import files, trees
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Layout(NamedTuple):
-    """All columns of a stored table, and those among them that are folder levels."""
+    """All columns of a stored table, those that are folder levels for all its files, and those that are for some."""
 
     schema: StructType
     folder_columns: tuple[str, ...]
+    mixed_columns: tuple[str, ...]
 
 
-def stored_layout(table: str) -> Layout | None:
-    """The layout of the Parquet file or folder at ``table``, as one of its files shows it; None without a file.
+def stored_layouts(spark: SparkSession, tables: Sequence[str], only: Callable[[str], bool] = bool) -> dict[str, Layout]:
+    """The layout of each Parquet file or folder in ``tables`` that has a data file.
 
-    Folder columns are declared as text. Left to inference, a state called ``07`` would come back as 7.
+    It comes from the footers of all files, or ``only`` some, since each may have columns of its own. Folder columns
+    are declared as text. Left to inference, a state called ``07`` would come back as 7.
     """
-    sample = files.first_data_file(table)
-    if sample is None:
-        return None
-    try:
-        in_files = from_arrow_schema(files.parquet_schema(sample))
-    except (OSError, ValueError) as error:
-        raise LakeError(f"{sample} cannot be read as Parquet: {error}") from error
-    folders = sample.removeprefix(table).split("/")[:-1]
-    in_folders = tuple(folder.partition("=")[0] for folder in folders if "=" in folder)
-    fields = [
-        *(StructField(field.name, field.dataType) for field in in_files if field.name not in in_folders),
-        *(StructField(name, StringType()) for name in in_folders),
-    ]
-    return Layout(StructType(fields), in_folders)
+    found = trees.visit_files(spark, tables, lambda table, file: _shape_of(table, file) if only(file) else None)
+    shapes = defaultdict(list)
+    for _, table, shape in sorted((-len(shape), table, shape) for table, shape in found if shape):
+        shapes[table].append(pa.ipc.read_schema(pa.py_buffer(shape)))
+    return {table: _joint_layout(table, shapes[table]) for table in tables if table in shapes}
 
 
-def read_any_layout(spark: SparkSession, table: str, schema: StructType, folder_columns: Sequence[str]) -> DataFrame:
-    """Read a table that another tool wrote, taking the folder columns from each file's path.
+def read_any_layout(
+    spark: SparkSession, table: str, schema: StructType, folder_columns: Sequence[str], mixed_columns: Sequence[str]
+) -> DataFrame:
+    """Read a table that another tool wrote, or added to, taking the folder columns from each file's path.
 
     Arrow stores the empty string in a folder called ``state=``, which Spark's partition discovery refuses.
     """
@@ -56,13 +52,14 @@ def read_any_layout(spark: SparkSession, table: str, schema: StructType, folder_
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    def from_path(name: str) -> Column:
-        folder = F.regexp_extract(unescaped(F.col("_metadata.file_path")), f".*/{re.escape(name)}=([^/]*)/", 1)
-        return F.nullif(unescaped(folder), F.lit(_NULL_FOLDER)).cast(schema[name].dataType)
+    def value_of(name: str) -> Column:
+        path, level = unescaped(F.col("_metadata.file_path")), f".*/{re.escape(name)}=([^/]*)/"
+        value = F.nullif(unescaped(F.regexp_extract(path, level, 1)), F.lit(NULL_FOLDER)).cast(schema[name].dataType)
+        return F.when(path.rlike(level), value).otherwise(F.col(name)) if name in mixed_columns else value
 
     in_files = StructType([field for field in schema if field.name not in folder_columns])
     rows = spark.read.schema(in_files).option("recursiveFileLookup", True).parquet(table)
-    return rows.withColumns({name: from_path(name) for name in folder_columns})
+    return rows.withColumns({name: value_of(name) for name in (*folder_columns, *mixed_columns)})
 
 
 def empty_parquet(schema: StructType) -> bytes:
@@ -70,3 +67,28 @@ def empty_parquet(schema: StructType) -> bytes:
     sink = pa.BufferOutputStream()
     pq.write_table(to_arrow_schema(schema).empty_table(), sink)
     return sink.getvalue().to_pybytes()
+
+
+def _shape_of(table: str, file: str) -> bytes:
+    """A file's schema, with the names of its folder levels as the only metadata."""
+    try:
+        schema = files.parquet_schema(file)
+    except (OSError, ValueError) as error:
+        raise LakeError(f"{file} cannot be read as Parquet: {error}") from error
+    levels = (folder.partition("=")[0] for folder in file.removeprefix(table).split("/")[:-1] if "=" in folder)
+    return schema.with_metadata({"levels": "/".join(levels)}).serialize().to_pybytes()
+
+
+def _joint_layout(table: str, shapes: Sequence[pa.Schema]) -> Layout:
+    levels = [shape.metadata[b"levels"].decode().split("/") for shape in shapes]
+    in_folders = dict.fromkeys((name for names in levels for name in names if name), StringType())
+    types: dict[str, DataType] = {}
+    for field in (field for shape in shapes for field in from_arrow_schema(shape) if field.name not in in_folders):
+        known = types.get(field.name, NullType())
+        if known == NullType():
+            types[field.name] = field.dataType
+        elif field.dataType not in (known, NullType()):
+            raise LakeError(f"the files of {table} hold {field.name} both as {known} and as {field.dataType}")
+    always = tuple(name for name in in_folders if all(name in names for names in levels))
+    schema = StructType([StructField(name, data_type) for name, data_type in (types | in_folders).items()])
+    return Layout(schema, always, tuple(name for name in in_folders if name not in always))

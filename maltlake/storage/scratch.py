@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,22 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for steps that the result will not read; its tables are removed when the block ends.
+
+    They are read through ``spark``, so the rows of a micro-batch leave the stream's session and its fixed plans.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{files.unique_name()}"
+        rows.write.parquet(table)
+        return spark.read.schema(rows.schema).parquet(table)
+
+    with temporary_folder(spark) as folder:
+        yield store
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; cheaper than ``materialize`` for narrow rows, but not for loops."""
     if rows.sparkSession.sparkContext.getCheckpointDir() is None:

@@ -12,12 +12,16 @@ Readers fall back on the outgoing folder, so they find one whole version whereve
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from maltlake.errors import LakeError
 from maltlake.storage import files
 
 READY_MARKER = "_READY"
+OUTGOING = "_outgoing"
+
+Move = Callable[[str, str], None]
 
 
 def staging_folder(root: str) -> AbstractContextManager[str]:
@@ -25,16 +29,26 @@ def staging_folder(root: str) -> AbstractContextManager[str]:
     return files.private_folder(f"{root}/_staging")
 
 
-def swap_in(staged: str, target: str) -> None:
-    """Put ``staged`` in the place of ``target``. Calling it again finishes a swap that was interrupted."""
+def swap_in(staged: str, target: str, move: Move | None = None) -> None:
+    """Put ``staged`` in the place of ``target``. Calling it again finishes a swap that was interrupted.
+
+    ``move`` does the renames; a job passes ``trees.move_folder`` for folders that may hold many files.
+    """
+    move = move or files.move
     if files.exists(staged):
         if files.exists(target):
-            _supersede_outgoing(target)
-            files.move(target, _outgoing(target))
-        files.move(staged, target)
+            _supersede(_outgoing(target), target, move)
+            move(target, _outgoing(target))
+        move(staged, target)
     elif not files.exists(target):
         raise LakeError(f"nothing was staged for {target}")
-    _supersede_outgoing(target)
+    _supersede(_outgoing(target), target, move)
+
+
+def withdraw(target: str) -> None:
+    """Supersede ``target``, if it exists, without a successor."""
+    for version in (_outgoing(target), target):
+        _supersede(version, target, files.move)
 
 
 def live_path(target: str) -> str | None:
@@ -44,7 +58,7 @@ def live_path(target: str) -> str | None:
 
 def live_names(root: str, prefix: str) -> list[str]:
     """The names of the folders in ``root`` that have a current version and start with ``prefix``."""
-    return sorted({*files.folder_names(root, prefix), *files.folder_names(f"{root}/_outgoing", prefix)})
+    return sorted({*files.folder_names(root, prefix), *files.folder_names(f"{root}/{OUTGOING}", prefix)})
 
 
 def mark_ready(folder: str) -> None:
@@ -66,10 +80,10 @@ def is_ready(folder: str) -> bool:
 
 def _outgoing(target: str) -> str:
     parent, name = posixpath.split(target)
-    return f"{parent}/_outgoing/{name}"
+    return f"{parent}/{OUTGOING}/{name}"
 
 
-def _supersede_outgoing(target: str) -> None:
+def _supersede(version: str, target: str, move: Move) -> None:
     parent, name = posixpath.split(target)
-    if files.exists(_outgoing(target)):
-        files.move(_outgoing(target), f"{parent}/_superseded/{name}/{files.unique_name()}")
+    if files.exists(version):
+        move(version, f"{parent}/_superseded/{name}/{files.unique_name()}")

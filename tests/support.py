@@ -2,6 +2,7 @@
 
 import json
 import math
+import sys
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from maltlake.model import COORDINATES, RECORD_FIELDS
 from maltlake.plans.catalog import all_plans
 from maltlake.session import small_table
+from maltlake.storage import files
 from maltlake.storage.raw import day_folder
 
 DAY_1, DAY_2, DAY_3, DAY_4 = (date(2026, 1, 4) + timedelta(weeks=week) for week in range(4))
@@ -33,6 +35,22 @@ CONTEXTS = (
 UPDATES = "update_id long, submitted_at timestamp, dimension string, original string, normalized string"
 
 
+class Stop(Exception):
+    """Stands for the end of the job's process."""
+
+
+def stop_at_rename(monkeypatch, number, below=""):
+    """Let the job stop in place of one of its renames, counted from 0 among those to a path that holds ``below``."""
+    move, calls = files.move, iter(range(sys.maxsize))
+
+    def move_or_stop(source, target):
+        if below in target and next(calls) == number:
+            raise Stop
+        move(source, target)
+
+    monkeypatch.setattr(files, "move", move_or_stop)
+
+
 def entry(name, **fields):
     """A directory entry as the endpoint serves it."""
     place = {"country": "Brasil", "state": "São Paulo", "city": "Campinas", "brewery_type": "Micro"}

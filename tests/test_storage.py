@@ -1,5 +1,3 @@
-import itertools
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,25 +5,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
-from maltlake.storage import files
+from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
+from maltlake.storage import files, trees
 from maltlake.storage.batches import as_days
 from maltlake.storage.scratch import checkpoint, materialize, shared_folder
-from tests.support import DAY_1, DAY_2, FACT, bag, fact_row, files_in, local, physical_plan, table
-
+from tests.support import DAY_1, DAY_2, FACT, Stop, bag, fact_row, files_in, local, physical_plan, stop_at_rename, table
 
-class Stop(Exception):
-    """Stands for the end of the job's process."""
 
+@pytest.fixture(params=["in the job", "in tasks"])
+def anywhere(request, monkeypatch):
+    """Runs a test once as for a table of few files and once as for one of many."""
+    if request.param == "in tasks":
+        monkeypatch.setattr(trees, "MAX_FILES_WITHOUT_TASKS", 0)
 
-def stop_at_rename(monkeypatch, number):
-    move, calls = files.move, itertools.count()
 
-    def move_or_stop(source, target):
-        if next(calls) == number:
-            raise Stop
-        move(source, target)
-
-    monkeypatch.setattr(files, "move", move_or_stop)
+def add_file(lake, row, *levels):
+    pq.write_to_dataset(pa.Table.from_pylist([row]), local(lake.fact.root), ["batch", "country", "state", *levels])
 
 
 def test_partition_values_come_back_exactly(spark, lake):
@@ -62,6 +57,50 @@ def test_a_fact_that_arrow_wrote_with_part_folders_is_read(lake):
     assert bag(lake.fact.read(), "batch", "state", "part") == {(DAY_1, state, "10"): 1 for state in states}
 
 
+@pytest.mark.usefixtures("anywhere")
+def test_files_with_different_columns_keep_them_through_compaction_and_deduplication(spark, lake):
+    for row in (fact_row("A"), fact_row("A", phone="1"), fact_row("B", rating="5")):
+        add_file(lake, row)
+    compact_batches(spark, DAY_1, lake.fact.root)
+    fuller = {("A", "1", None): 1, ("B", None, "5"): 1}
+    assert bag(lake.fact.read(), "name", "phone", "rating") == fuller | {("A", None, None): 1}
+    deduplicate_batches(spark, DAY_1, lake.fact.root)
+    assert bag(lake.fact.read(), "name", "phone", "rating") == fuller
+
+
+def test_a_column_may_be_a_folder_level_for_some_files_only(lake):
+    add_file(lake, fact_row("A", part="10"), "part")
+    add_file(lake, fact_row("B", part="20"))
+    assert bag(lake.fact.read(), "name", "part") == {("A", "10"): 1, ("B", "20"): 1}
+
+
+def test_a_rewrite_that_would_lose_a_column_or_mix_its_types_is_refused(lake):
+    add_file(lake, fact_row("A", rating="5"))
+    with pytest.raises(LakeError, match=r"lack the stored columns \['rating'\]"):
+        lake.fact.replace(lake.fact.read().drop("rating"), DAY_1, keep_columns=True)
+    add_file(lake, fact_row("B", rating=5))
+    with pytest.raises(LakeError, match="rating both as"):
+        lake.fact.read()
+
+
+@pytest.mark.usefixtures("anywhere")
+def test_a_delivery_joins_the_folders_of_a_stored_batch(spark, lake):
+    lake.fact.replace(table(spark, FACT, [fact_row("first")]), DAY_1)
+    for _ in range(2):
+        lake.fact.append(table(spark, FACT, [fact_row("second"), fact_row("third", state="other")]), "late")
+    assert bag(lake.fact.read(), "name") == {("first",): 1, ("second",): 1, ("third",): 1}
+
+
+@pytest.mark.usefixtures("anywhere")
+def test_a_folder_is_moved_file_by_file_where_it_cannot_be_renamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FLAT_STORES", ("local",))
+    contents, root = {"a/b/1": b"1", "a/2": b"2", "_READY": b""}, tmp_path.as_uri()
+    for name, content in contents.items():
+        files.write_bytes(f"{root}/from/{name}", content)
+    trees.move_folder(spark, f"{root}/from", f"{root}/to")
+    assert (files_in(f"{root}/from"), files_in(f"{root}/to")) == ({}, contents)
+
+
 @pytest.mark.parametrize("rename", range(4))
 def test_a_stop_while_replacing_a_batch_leaves_one_whole_version(spark, lake, monkeypatch, rename):
     old = table(spark, FACT, [fact_row("old"), fact_row("old", state="other")])

@@ -30,3 +30,11 @@ def test_rows_are_stored_and_counted_once(spark, lake):
     rows = table(spark, FACT, [fact_row(str(number)) for number in range(50)])
     assert lake.fact.replace(dying_once(rows), DAY_1, shuffle=False) == {DAY_1: 50}
     assert bag(lake.fact.read()) == bag(rows)
+
+
+def test_rows_that_are_not_stored_are_tallied_once(spark, lake):
+    rows = table(spark, FACT, [fact_row(str(number), city="a" if number % 5 else None) for number in range(50)])
+    lacks_city = F.col("city").isNull()
+    tallies = lake.fact.replace_and_tally(dying_once(rows), DAY_1, {"misses": lacks_city}, only=~lacks_city)
+    assert tallies == {DAY_1: {"misses": 10, "stored": 40}}
+    assert lake.fact.read().count() == 40
