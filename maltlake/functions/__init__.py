@@ -1 +1 @@
-"""Column expressions. All but those of ``json_members`` run inside the JVM, and none depends on a time zone."""
+"""Column expressions. All run inside the JVM, and none depends on a time zone."""

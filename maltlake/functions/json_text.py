@@ -2,7 +2,7 @@
 
 ``from_json`` on its own is too forgiving for raw data: it ignores whatever follows the first value,
 takes an object for an array of one, skips over broken fields, and prints ``1.50`` as ``1.5``. The
-expressions here close those gaps while still parsing each text once, in the JVM.
+expressions here close those gaps in the JVM, and an ordinary page is still parsed only once.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
     "columnNameOfCorruptRecord": "broken",
 }
 
@@ -28,10 +29,27 @@ _STRICT = {
 # A quote right after a word character always closes a string, so text inside strings never matches.
 _REPRINTED_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)'
 
+# What that pattern cannot deal with: a nested value, or a number whose key ends in another character.
+_NEEDS_SCANNING = r'"(?:\s*+:\s*+[\[{]|(?<!\w")\s*+:\s*+[-\d])'
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_CONTENT}"'
+
+# An object of which nothing is kept. The parser skips values of any depth, but cannot print very deep ones.
+_SKIPPED = StructType([StructField("seal of a page", StringType())])
+_SKIPPED_SEAL = '{"seal of a page":%d}'
+
 
 def is_json(text: Column | str) -> Column:
-    """Whether ``text`` is exactly one valid JSON value; false for null."""
-    return _decode(text, StringType(), "%d").isNotNull()
+    """Whether ``text`` is exactly one valid JSON value; false for null.
+
+    Only a single value can stand both after a key and inside an array.
+    """
+
+    def twice(value: Column) -> Column:
+        return F.concat(F.lit('{"member":'), value, F.lit(',"element":['), value, F.lit("]}"))
+
+    return _decode(text, _SKIPPED, _SKIPPED_SEAL, twice).isNotNull()
 
 
 def is_array(valid_json: Column | str) -> Column:
@@ -47,21 +65,42 @@ def is_object(valid_json: Column | str) -> Column:
 def parse_records(text: Column | str, fields: Sequence[str]) -> Column:
     """The objects of a JSON array as structs of verbatim text; null unless ``text`` is an array of objects.
 
-    Absent keys are null, other keys are skipped, and of a repeated key the last one counts.
+    A string gives its content, and any other value its text as written, without white space between tokens. Absent
+    keys are null, other keys are skipped, and of a repeated key the last one counts.
     """
     record = StructType([StructField(field, StringType()) for field in fields])
-    return _only_objects(_decode(text, ArrayType(record), f'[{{"{fields[0]}":%d}}]', _quote_numbers))
+    return _only_objects(_decode(text, ArrayType(record), f'[{{"{fields[0]}":%d}}]', _quote_values))
 
 
 def parse_objects(text: Column | str) -> Column:
-    """The objects of a JSON array as maps, for looking at keys; null unless ``text`` is an array of objects."""
-    return _only_objects(_decode(text, ArrayType(MapType(StringType(), StringType())), '[{"":%d}]'))
+    """Like ``parse_records``, for keys that are not known beforehand: each object is a map of all its members."""
+    return _maps(text, _quote_values)
+
+
+def member_types(text: Column | str) -> Column:
+    """Like ``parse_objects``, with ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` as values."""
+
+    def hollow(page: Column) -> Column:
+        flat = _rewrite_nested(page, lambda nested: F.concat(F.left(nested, F.lit(1)), F.right(nested, F.lit(1))))
+        emptied = F.regexp_replace(flat, rf'({_STRING})(?=\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
+        return F.when(count_objects(page).isNotNull(), emptied)
+
+    def type_of(_: Column, value: Column) -> Column:
+        return (
+            F.when(value == "", "string")
+            .when(value.isNull(), "null")
+            .when(value == "[]", "array")
+            .when(value == "{}", "object")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+
+    return F.transform(_maps(text, hollow), lambda members: F.transform_values(members, type_of))
 
 
 def count_objects(text: Column | str) -> Column:
     """The length of a JSON array of objects; null for any other text. Values are checked but not kept."""
-    placeholder = StructType([StructField("_", StringType())])
-    return F.array_size(_only_objects(_decode(text, ArrayType(placeholder), '[{"_":%d}]')))
+    return F.array_size(_only_objects(_decode(text, ArrayType(_SKIPPED), f"[{_SKIPPED_SEAL}]")))
 
 
 def integer_member(valid_object: Column | str, key: str) -> Column:
@@ -82,6 +121,65 @@ def _quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _REPRINTED_NUMBER, '":"$1"')
 
 
+def _quote_values(page: Column) -> Column:
+    """Turn the values that the parser would print differently into strings that hold their source text."""
+
+    def quote(nested: Column) -> Column:
+        compact = F.regexp_replace(nested, rf"({_STRING})|\s++", "$1")
+        return F.concat(F.lit('"'), F.regexp_replace(compact, r'["\\]', r"\\$0"), F.lit('"'))
+
+    scanned = F.regexp_replace(_rewrite_nested(page, quote), rf'\G((?:[^-"\d]++|{_STRING})*+)([-+.\deE]++)', '$1"$2"')
+    checked = F.when(count_objects(page).isNotNull(), scanned)
+    return F.when(page.rlike(_NEEDS_SCANNING), checked).otherwise(_quote_numbers(page))
+
+
+def _rewrite_nested(valid_page: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Replace each array or object that is the value of a record's member by ``rewrite`` of its text.
+
+    The page is cut after every bracket outside strings. If the i-th bracket is the k-th opening one, both counted
+    from 0, then i - k closing ones came before it. That gives every bracket's depth without recursion.
+    """
+
+    def splice(pieces: Column) -> Column:
+        def brackets(square: str, curly: str) -> Column:
+            numbers = F.transform(pieces, lambda piece, i: F.when(piece.endswith(square) | piece.endswith(curly), i))
+            return F.array_compact(numbers)
+
+        def text_of(after: Column, last: Column) -> Column:
+            return F.array_join(F.slice(pieces, after + 2, last - after), "")
+
+        def assemble(ends: Column) -> Column:
+            def up_to_end_of_value(start: Column, number: Column) -> Column:
+                before = text_of(ends[number], start)
+                nested = F.concat(F.right(pieces[start], F.lit(1)), text_of(start, ends[number + 1]))
+                return F.concat(F.left(before, F.length(before) - 1), rewrite(nested))
+
+            starts = F.filter(brackets("[", "{"), lambda i, k: k - (i - k) == 2)
+            rest = text_of(F.element_at(ends, -1), F.size(pieces) - 1)
+            return F.concat(F.array_join(F.transform(starts, up_to_end_of_value), ""), rest)
+
+        return _let(F.array_prepend(F.filter(brackets("]", "}"), lambda i, k: (i - k) - k == 3), -1), assemble)
+
+    return _let(F.regexp_extract_all(valid_page, F.lit(rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'), 0), splice)
+
+
+def _maps(text: Column | str, rewrite: Callable[[Column], Column]) -> Column:
+    """The objects of a page as maps. The parser leaves a repeated key in its map twice; here the last one stays."""
+
+    def last_wins(members: Column) -> Column:
+        entries, keys, size = F.map_entries(members), F.map_keys(members), F.size(members)
+        last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, size), entry["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == size, members).otherwise(F.map_from_entries(last))
+
+    objects = _decode(text, ArrayType(MapType(StringType(), StringType())), '[{"":%d}]', rewrite)
+    return F.transform(_only_objects(objects), last_wins)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _decode(
     text: Column | str, data_type: DataType, seal_format: str, rewrite: Callable[[Column], Column] = as_column
 ) -> Column:
@@ -101,7 +199,7 @@ def _decode(
         seals_match = F.get(items, 0).cast("string") == F.get(items, 2).cast("string")
         return F.when(parsed["broken"].isNull() & (F.size(items) == 3) & seals_match, F.slice(items, 2, 1))
 
-    return F.transform(F.array(F.from_json(sealed, schema, _STRICT)), unseal)[0]
+    return _let(F.from_json(sealed, schema, _STRICT), unseal)
 
 
 def _only_objects(decoded: Column) -> Column:

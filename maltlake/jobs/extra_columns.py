@@ -2,68 +2,36 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.functions.json_members import OTHER_MEMBERS, parse_open_records
 from maltlake.model import RECORD_FIELDS
-from maltlake.operators.pages import page_files
-from maltlake.storage import files, swap
+from maltlake.operators.pages import decode_pages, only_records, page_files
+from maltlake.operators.undeclared import filled_members, stored_extras, undeclared_columns
+from maltlake.storage import files, swap, trees
 from maltlake.storage.scratch import materialize
 
 SOURCE = ("run_date", "file_name", "position")
 
 
-def store_with_extra_columns(raw_files: DataFrame, table: str, max_extra_columns: int = 500) -> DataFrame:
-    """Write all records of the readable pages to one table with a text column per key seen, and return it.
+def store_with_extra_columns(raw_files: DataFrame, table: str) -> DataFrame:
+    """Write all records of the readable pages to one table with a column per key seen, and return it.
 
-    A column is null where a record lacks its key. An extra column's metadata holds the exact key, because its
-    name has to be one that Parquet and SQL accept. If there are more extra keys than ``max_extra_columns``, the
-    rarer ones go to the map ``other_fields``, so no value is lost and the schema stays bounded.
+    A column is null where a record lacks its key. The declared fields have their types and the others are text.
     """
     spark = raw_files.sparkSession
     table = files.qualify(spark, table)
-    records = F.posexplode(parse_open_records("content", RECORD_FIELDS)).alias("position", "record")
-    decoded = page_files(raw_files).select("run_date", "file_name", records).select(*SOURCE, "record.*")
-
+    pages = page_files(raw_files).select("run_date", "file_name", "content")
     with swap.staging_folder(table.rpartition("/")[0]) as staging:
-        objects = materialize(decoded, f"{staging}/objects")
-        keys = objects.select(F.explode(F.map_keys(OTHER_MEMBERS)).alias("key"))
-        commonest = keys.groupBy("key").count().orderBy(F.desc("count"), "key").limit(max_extra_columns)
-        extra = _column_names(sorted(row["key"] for row in commonest.collect()))
-
-        others = F.col(OTHER_MEMBERS)
-        wide = objects.select(
-            *SOURCE,
-            *RECORD_FIELDS,
-            *(others[key].alias(name, metadata={"key": key}) for key, name in extra.items()),
-            F.map_filter(others, lambda key, _: ~key.isin(*extra)).alias(OTHER_MEMBERS),
-        )
+        records = only_records(materialize(decode_pages(pages, keep_undeclared=True), f"{staging}/records"))
+        wide = records.select(*SOURCE, *RECORD_FIELDS, *undeclared_columns(records))
         wide.write.parquet(f"{staging}/wide")
-        swap.swap_in(f"{staging}/wide", table)
+        swap.swap_in(f"{staging}/wide", table, partial(trees.move_folder, spark))
     return spark.read.schema(wide.schema).parquet(table)
 
 
 def extra_values(wide: DataFrame) -> DataFrame:
     """One row of ``field`` and ``value`` per record of such a table and extra key that is filled in it."""
-    columns = [field for field in wide.schema if "key" in field.metadata]
-    entries = [
-        F.struct(F.lit(column.metadata["key"]).alias("key"), F.col(column.name).alias("value")) for column in columns
-    ]
-    listed = F.concat(F.array(*entries), F.map_entries(OTHER_MEMBERS))
-    return wide.select(*SOURCE, F.inline(listed).alias("field", "value")).where(F.col("value").isNotNull())
-
-
-def _column_names(keys: Iterable[str]) -> dict[str, str]:
-    """A name for each key that is made of word characters and unique even when case is ignored."""
-    taken, names = {*SOURCE, *RECORD_FIELDS, OTHER_MEMBERS}, {}
-    for key in keys:
-        name = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[key] = name
-    return names
+    return wide.select(*SOURCE, F.inline(filled_members(stored_extras(wide))))

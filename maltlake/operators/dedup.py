@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +38,11 @@ def completeness(rows: DataFrame, columns: Sequence[str] = DETAILS) -> Column:
     """How many of ``columns`` are filled in a row. The empty string is filled; null and NaN are not."""
     floating = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)}
     values = (nan_to_null(column) if column in floating else as_column(column) for column in columns)
-    return sum((value.isNotNull().cast("int") for value in values), F.lit(0))
+    terms = [value.isNotNull().cast("int") for value in values] or [F.lit(0)]
+    # Added pairwise, since Spark cannot analyse an expression that is hundreds of additions deep.
+    while len(terms) > 1:
+        terms = [reduce(operator.add, pair) for pair in batched(terms, 2)]
+    return terms[0]
 
 
 def keep_most_complete(
@@ -43,17 +50,18 @@ def keep_most_complete(
     keys: Sequence[str] = _NAME_FIRST,
     ties: Sequence[Column | str] = (),
     scored: Sequence[str] | None = None,
+    bonus: Column | int = 0,
 ) -> DataFrame:
     """One whole row per value of ``keys``: the one with most of the ``scored`` columns filled.
 
-    By default every column but the keys and the lineage is scored. Equal scores are settled by ``ties``
-    and then by the scored values themselves, so a retried task or a second run picks the same row.
+    By default every column but the keys and the lineage is scored; ``bonus`` is added to the score. Equal scores are
+    settled by ``ties`` and then by the scored values themselves, so a retried task or a second run picks the same row.
     """
     require_columns(rows, keys, "the rows to deduplicate")
     if scored is None:
         scored = [column for column in rows.columns if column not in (*keys, *LINEAGE)]
     if scored:
-        ranked = rows.withColumn("_completeness", completeness(rows, scored))
+        ranked = rows.withColumn("_completeness", completeness(rows, scored) + bonus)
         order = [F.desc("_completeness"), *ties, *map(as_column, scored)]
         return first_per_group(ranked, keys, order).drop("_completeness")
     log.warning("No column is left to measure completeness; keeping one row per %s", ", ".join(keys))

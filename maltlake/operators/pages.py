@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltlake.functions import json_members, json_text
+from maltlake.functions import json_text
 from maltlake.functions.dates import utc_date
 from maltlake.model import RECORD_FIELDS
 from maltlake.operators.conform import cast_fields
@@ -17,6 +17,9 @@ from maltlake.storage.scratch import checkpoint
 
 FILES_PER_GROUP = 10
 
+# The column that holds a record's undeclared members as a map.
+OTHER_MEMBERS = "other_fields"
+
 # The keys that silver needs, in the order in which missing ones are listed.
 REQUIRED_KEYS = ("country", "state", "city", "name", "brewery_type")
 
@@ -31,17 +34,23 @@ def file_group(file_no: Column, files_per_group: int = FILES_PER_GROUP) -> Colum
     return (file_no - file_no % files_per_group).cast("string")
 
 
-def decode_pages(pages: DataFrame, content: str = "content", extra_fields: Sequence[str] = ()) -> DataFrame:
+def decode_pages(
+    pages: DataFrame, content: str = "content", extra_fields: Sequence[str] = (), keep_undeclared: bool = False
+) -> DataFrame:
     """Turn the JSON in ``content`` into one typed row per record, with its ``position`` in the page.
 
     A page without records still gives one row, whose position is null; ``readable`` tells an empty array
-    from text that is no array of objects. So one pass yields both the records and the verdicts.
+    from text that is no array of objects. So one pass yields both the records and the verdicts. With
+    ``keep_undeclared``, all members that got no column are kept in the map ``other_fields``.
     """
-    others = [column for column in pages.columns if column != content]
-    records = json_text.parse_records(content, [*RECORD_FIELDS, *extra_fields])
+    others, fields = [column for column in pages.columns if column != content], [*RECORD_FIELDS, *extra_fields]
+    records = json_text.parse_objects(content) if keep_undeclared else json_text.parse_records(content, fields)
     parsed = pages.select(*others, records.alias("records")).withColumn("readable", F.col("records").isNotNull())
     exploded = parsed.select(*others, "readable", F.posexplode_outer("records").alias("position", "record"))
-    return cast_fields(exploded.select(*others, "readable", "position", "record.*"))
+    members = [F.col("record")[field].alias(field) for field in fields]
+    if keep_undeclared:
+        members.append(F.map_filter("record", lambda key, _: ~key.isin(fields)).alias(OTHER_MEMBERS))
+    return cast_fields(exploded.select(*others, "readable", "position", *members))
 
 
 def only_records(decoded: DataFrame) -> DataFrame:
@@ -92,9 +101,10 @@ def group_verdicts(
 
 def schema_drift(raw_files: DataFrame) -> DataFrame:
     """Per day, key and JSON type: the objects and files that have it, and whether it is known and new."""
-    per_file = page_files(raw_files).select("run_date", F.inline(json_members.count_members("content")))
-    daily = per_file.groupBy("run_date", F.col("key").alias("field"), "json_type").agg(
-        F.sum("objects").alias("objects"), F.count("*").alias("files")
+    objects = page_files(raw_files).withColumn("members", F.explode(json_text.member_types("content")))
+    members = objects.select("run_date", "file_name", F.explode("members").alias("field", "json_type"))
+    daily = members.groupBy("run_date", "field", "json_type").agg(
+        F.count("*").alias("objects"), F.count_distinct("file_name").alias("files")
     )
     first_seen = F.min("run_date").over(Window.partitionBy("field", "json_type"))
     return daily.withColumns({"known": F.col("field").isin(*RECORD_FIELDS), "is_new": F.col("run_date") == first_seen})

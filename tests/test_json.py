@@ -1,11 +1,11 @@
-"""Both JSON decoders against Python's own, on valid pages and on pages that were damaged for the test."""
+"""The JSON decoders against Python's own, on valid pages and on pages that were damaged for the test."""
 
 import json
 import random
 
 import pytest
 
-from maltlake.functions import json_members, json_text
+from maltlake.functions import json_text
 from tests.support import evaluate
 
 NO_JSON = object()
@@ -58,8 +58,7 @@ def test_validity(spark):
         json_text.count_objects,
         json_text.parse_objects,
         lambda text: json_text.parse_records(text, ["a", "b"]),
-        json_members.count_members,
-        lambda text: json_members.parse_open_records(text, ["a"]),
+        json_text.member_types,
     ],
 )
 def test_only_arrays_of_objects_are_readable(spark, decode):
@@ -77,14 +76,35 @@ def test_text_and_numbers_are_verbatim(spark):
 
 def test_open_records_keep_every_member(spark):
     page = '[{"id": true, "n": 1, "n": 1.50, "deep": {"k": [1e2, "é \\" x", null]}, "half": "\\ud83c \\ud83c\\udf7a"}]'
-    [[record]] = evaluate(spark, [page], lambda text: json_members.parse_open_records(text, ["id", "name"]))
-    others = [("deep", '{"k":[1e2,"é \\" x",null]}'), ("half", "? 🍺"), ("n", "1.50")]
-    assert record == {"id": "true", "name": None, "other_fields": others}
-
-
-def test_members_are_counted_by_their_last_type(spark):
-    [counts] = evaluate(spark, ['[{"a": 1, "a": "1"}, {"a": "x", "b": null}, {"a": 2}]'], json_members.count_members)
-    assert {tuple(row.values()) for row in counts} == {("a", "string", 2), ("a", "number", 1), ("b", "null", 1)}
+    [[members]] = evaluate(spark, [page], json_text.parse_objects)
+    assert members == [("id", "true"), ("n", "1.50"), ("deep", '{"k":[1e2,"é \\" x",null]}'), ("half", "? 🍺")]
+
+
+def test_nested_values_and_numbers_under_any_key_are_verbatim(spark):
+    values = {"street": '{"no":1.50}', "phone": "[1.50]", "geo": '{"lat":1.5,"s":"]}\\\\"}', "abv%": "1.50", "a ": "-0"}
+    pages = [f'[{{}}, {{"{key}" : {value.replace(":", " : ")}, "text": ": 1.5"}} ] ' for key, value in values.items()]
+    found = evaluate(spark, pages, lambda text: json_text.parse_records(text, [*values, "text"]))
+    assert {key: page[1][key] for key, page in zip(values, found, strict=True)} == values
+    assert {page[1]["text"] for page in found} == {": 1.5"}
+
+
+@pytest.mark.parametrize("depth", [1_100, 20_000])
+def test_a_page_of_any_depth_is_readable(spark, depth):
+    nested = "[" * depth + "1.50" + "]" * depth
+    pages = [f'[{{"a": {nested}}}]', f'[{{"a": {nested[1:]}}}]']
+    assert evaluate(spark, [*pages, nested], json_text.is_json) == [True, False, True]
+    assert evaluate(spark, pages, json_text.count_objects) == [1, None]
+    assert evaluate(spark, pages, lambda text: json_text.parse_records(text, ["a"])) == [[{"a": nested}], None]
+    assert evaluate(spark, pages, json_text.member_types) == [[[("a", "array")]], None]
+
+
+def test_members_have_the_type_of_their_last_value(spark):
+    page = '[{"a": 1, "a": "1"}, {"a": "[]", "b": null, "c": [{}], "d": {"x": 1, "x": 2}, "e": false, "f": 1e999}]'
+    [objects] = evaluate(spark, [page], json_text.member_types)
+    assert list(map(dict, objects)) == [
+        {"a": "string"},
+        {"a": "string", "b": "null", "c": "array", "d": "object", "e": "boolean", "f": "number"},
+    ]
 
 
 def test_integer_member(spark):
