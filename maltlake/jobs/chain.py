@@ -39,7 +39,9 @@ def run_from_endpoint(
 
 def _with_gold(lake: Lake, silver: Sequence[DayReport]) -> list[DayReport]:
     days = days_with(silver, Status.BUILT, Status.EMPTY)
-    groups = {gold.day: gold.groups for gold in build_gold(lake.spark, days, lake.fact.root, lake.gold.root)}
-    for report in silver:
-        report.groups = groups.get(report.day, 0)
-    return list(silver)
+    reports = {report.day: report for report in silver}
+    for gold in build_gold(lake.spark, days, lake.fact.root, lake.gold.root):
+        reports[gold.day].groups = gold.groups
+        if gold.status is Status.FAILED:
+            reports[gold.day] = gold
+    return list(reports.values())

@@ -25,19 +25,24 @@ def build_gold(spark: SparkSession, batches: Days, fact_folder: str, gold_folder
     """Count the rows of each batch by country, state, city and type and publish them, largest first.
 
     Only those batches' folders are read, and in them only the key columns. An absent or empty batch gets an
-    empty table, so that readers of gold need no special case.
+    empty table, so that readers of gold need no special case. A batch with rows that is not marked ready may
+    still hold duplicates; it is reported as failed, and its gold table stays as it was.
     """
     fact, days = FactTable(spark, fact_folder), as_days(batches)
-    require_stored_columns(fact, days, DIMENSIONS)
-    countable = [day for day in days if set(DIMENSIONS) <= set(fact.columns(day))]
-    return publish_counts(GoldTable(spark, gold_folder), count_rows(fact.read(countable)), days)
+    countable = require_stored_columns(fact, days, DIMENSIONS)
+    unready = {day for day in countable if not fact.is_ready(day) and not fact.read(day).isEmpty()}
+    refused = [DayReport(day) for day in unready]
+    for report in refused:
+        report.fail("its silver batch is not marked ready; deduplicate it first")
+    counts = count_rows(fact.read(set(countable) - unready))
+    published = publish_counts(GoldTable(spark, gold_folder), counts, set(days) - unready)
+    return sorted([*published, *refused], key=lambda report: report.day)
 
 
 def publish_counts(gold: GoldTable, counts: DataFrame, batches: Days) -> list[DayReport]:
     """Replace the gold table of each batch by its share of ``counts`` and report its groups and counted rows."""
-    groups = gold.publish(counts, batches)
-    totals = gold.totals(groups)
-    reports = [DayReport(day, records=totals.get(day, 0), groups=groups[day]) for day in groups]
+    tallies = gold.publish(counts, batches)
+    reports = [DayReport(day, records=tally["total"], groups=tally["stored"]) for day, tally in tallies.items()]
     for report in reports:
         if report.groups:
             log.info("%d rows in %d groups published at %s", report.records, report.groups, gold.path(report.day))

@@ -19,6 +19,7 @@ class Status(StrEnum):
     BUILT = "built"
     KEPT = "kept"
     EMPTY = "empty"
+    HELD = "held"
     FAILED = "failed"
 
 
@@ -42,6 +43,11 @@ class DayReport:
         self.status, self.reason = Status.EMPTY, reason
         log.warning("%s is empty: %s", self.day, reason)
 
+    def hold(self, reason: str) -> None:
+        """Note that the day is intact but is not passed on."""
+        self.status, self.reason = Status.HELD, reason
+        log.warning("%s is held back: %s", self.day, reason)
+
     def fail(self, reason: str) -> None:
         """Note that the day cannot be processed. Other days go on."""
         self.status, self.reason = Status.FAILED, reason

@@ -34,7 +34,7 @@ def mapping_layer(lake: Lake, tables: str) -> None:
     lake.mappings.save_all(read_mappings(lake.spark, tables))
 
 
-def fact_layer(lake: Lake, tables: str) -> None:
-    """Store ``silver_fact`` as finished batches, every row as it is."""
+def fact_layer(lake: Lake, tables: str, ready: bool = True) -> None:
+    """Store ``silver_fact``, every row as it is, as finished batches or as ones that await deduplication."""
     fact = read_table(lake.spark, tables, "silver_fact")
-    lake.fact.replace(fact, days_in(fact))
+    lake.fact.replace(fact, days_in(fact), ready=ready)

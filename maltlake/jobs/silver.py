@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.functions.columns import as_column
+from maltlake.functions.columns import all_filled, as_column
 from maltlake.jobs.dimensions import learn_spellings
 from maltlake.jobs.intake import Intake, temporary_intake
 from maltlake.jobs.reports import DayReport, Status
-from maltlake.model import DETAILS, DIMENSIONS, FACT_SCHEMA
+from maltlake.model import DETAILS, DIMENSIONS, FACT_SCHEMA, IDENTITY
 from maltlake.operators.dedup import keep_most_complete
-from maltlake.operators.mappings import Mappings, attach_mappings, is_acceptable, miss_counts, use_mapped_values
-from maltlake.operators.pages import FILES_PER_GROUP, file_group
+from maltlake.operators.mappings import Mappings, attach_mappings, use_mapped_values
+from maltlake.operators.pages import FILES_PER_GROUP, OTHER_MEMBERS, file_group
+from maltlake.operators.undeclared import undeclared_columns
 from maltlake.session import concurrently
 from maltlake.sources.raw import day_folders, raw_days
 from maltlake.storage.batches import Days, as_days
@@ -31,11 +32,13 @@ class FactOptions:
     """How raw records become fact rows.
 
     Every ``files_per_group`` files share a ``part`` label. ``extra_fields`` names further keys to carry into the
-    fact as text; they count towards completeness.
+    fact as text. With ``keep_undeclared``, every other key found in the data gets a column too, and each row names
+    the file and position that it came from. Both kinds of key count towards completeness.
     """
 
     files_per_group: int = FILES_PER_GROUP
     extra_fields: Sequence[str] = ()
+    keep_undeclared: bool = False
 
 
 DEFAULTS = FactOptions()
@@ -55,10 +58,10 @@ def build_silver_from(
     lake: Lake, folders: DataFrame, days: Sequence[date], options: FactOptions = DEFAULTS
 ) -> list[DayReport]:
     """``build_silver`` for any table of ``run_date`` and raw ``folder``; a day's folders form one batch."""
-    with temporary_intake(folders, days, options.extra_fields) as intake:
+    with temporary_intake(folders, days, options.extra_fields, options.keep_undeclared) as intake:
         if intake.usable_days:
             learn_spellings(lake.mappings, intake.records())
-            _store_fact(lake, intake, lake.mappings.read_all(), options, deduplicate=True)
+            _store_deduplicated(lake, intake, options)
     return list(intake.reports.values())
 
 
@@ -68,9 +71,13 @@ def build_fact(spark: SparkSession, days: Days, lake_folder: str, options: FactO
     The batches are not marked ready; ``deduplicate_batches`` does that.
     """
     lake, days = Lake(spark, lake_folder), as_days(days)
-    mappings = lake.mappings.read_all()
-    with temporary_intake(day_folders(spark, lake.raw, days), days, options.extra_fields) as intake:
-        _store_fact(lake, intake, mappings, options, deduplicate=False)
+    mappings, folders = lake.mappings.read_all(), day_folders(spark, lake.raw, days)
+    with temporary_intake(folders, days, options.extra_fields, options.keep_undeclared) as intake:
+        rows = _mapped_records(intake, mappings, options).select(_fact_columns(intake, options))
+        filled = {column: F.col(column).isNotNull() for column in DIMENSIONS} | {"identifiable": all_filled(IDENTITY)}
+        tallies = lake.fact.replace_and_tally(rows, intake.usable_days, filled, only=all_filled(IDENTITY), ready=False)
+    for day, tally in tallies.items():
+        _account(intake, day, tally, tally["stored"])
     return list(intake.reports.values())
 
 
@@ -89,35 +96,38 @@ def backfill(spark: SparkSession, lake_folder: str, options: FactOptions = DEFAU
     return sorted([*kept, *built], key=lambda report: report.day)
 
 
-def _store_fact(lake: Lake, intake: Intake, mappings: Mappings, options: FactOptions, deduplicate: bool) -> None:
-    records = intake.records().withColumnRenamed("run_date", "batch")
-    part = file_group(F.col("file_no"), options.files_per_group)
-    attached = attach_mappings(records.withColumn("part", part), mappings)
-    audit = attached.groupBy("batch").agg(F.count_if(is_acceptable()).alias("accepted"), *miss_counts())
+def _store_deduplicated(lake: Lake, intake: Intake, options: FactOptions) -> None:
+    """Every spelling has just been given an entry, so a value is mapped wherever the intake found it filled."""
+    accepted = _mapped_records(intake, lake.mappings.read_all(), options).where(all_filled(IDENTITY))
+    undeclared = F.size(F.array_compact(F.map_values(OTHER_MEMBERS))) if options.keep_undeclared else 0
+    ties, scored = ["file_no", "position"], [*DETAILS, *options.extra_fields]
+    kept = keep_most_complete(accepted, ties=ties, scored=scored, bonus=undeclared)
+    for day, stored in lake.fact.replace(kept.select(_fact_columns(intake, options)), intake.usable_days).items():
+        _account(intake, day, intake.filled[day], stored)
+
 
-    fact = use_mapped_values(attached.where(is_acceptable()))
-    if deduplicate:
-        fact = keep_most_complete(fact, ties=["file_no", "position"], scored=[*DETAILS, *options.extra_fields])
+def _mapped_records(intake: Intake, mappings: Mappings, options: FactOptions) -> DataFrame:
+    records = intake.numbered_records().withColumnRenamed("run_date", "batch")
+    part = file_group(F.col("file_no"), options.files_per_group)
+    return use_mapped_values(attach_mappings(records.withColumn("part", part), mappings))
 
-    def write() -> dict[date, int]:
-        columns = [*FACT_SCHEMA.names, *map(as_column, options.extra_fields)]
-        return lake.fact.replace(fact.select(columns), intake.usable_days, ready=deduplicate)
 
-    stored, tallies = concurrently(lake.spark, [write, audit.collect])
-    for tally in sorted(tallies):
-        day = tally["batch"]
-        _account(intake.reports[day], tally, stored[day], intake.absent_columns[day])
+def _fact_columns(intake: Intake, options: FactOptions) -> list[Column | str]:
+    found = ["file_name", "position", *undeclared_columns(intake.records())] if options.keep_undeclared else []
+    return [*FACT_SCHEMA.names, *map(as_column, options.extra_fields), *found]
 
 
-def _account(report: DayReport, tally: Row, stored: int, absent_columns: Sequence[str]) -> None:
-    report.unmatched = {column: tally[f"miss_{column}"] for column in DIMENSIONS}
-    report.rejected = report.records - tally["accepted"]
-    report.removed = tally["accepted"] - stored
+def _account(intake: Intake, day: date, mapped: Mapping[str, int], stored: int) -> None:
+    """``mapped`` counts the records that have a mapped value in each dimension, and those that are ``identifiable``."""
+    report, absent_columns = intake.reports[day], [column for column in IDENTITY if not intake.filled[day][column]]
+    report.unmatched = {column: report.records - mapped[column] for column in DIMENSIONS}
+    report.rejected = report.records - mapped["identifiable"]
+    report.removed = mapped["identifiable"] - stored
     report.stored = stored
     if any(report.unmatched.values()):
         log.warning("%s has records without a mapped value: %s", report.day, report.unmatched)
     if absent_columns:
-        report.fail(f"no record has a value in the required columns {list(absent_columns)}")
+        report.fail(f"no record has a value in the required columns {absent_columns}")
     elif not stored:
         report.fail(f"all {report.records} records were rejected as incomplete")
     else:

@@ -28,9 +28,9 @@ def mapped_name(column: str) -> str:
     return f"{column}_norm"
 
 
-def folded_pairs(records: DataFrame, column: str) -> DataFrame:
-    """Each distinct non-null spelling in ``column`` with its normal form."""
-    return _originals(records, column).withColumn(mapped_name(column), fold(column))
+def folded_entries(spelled: DataFrame) -> DataFrame:
+    """Each distinct row of ``spellings`` with its normal form as ``normalized``."""
+    return spelled.distinct().withColumn("normalized", fold("original"))
 
 
 def mapping_pairs(

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maltlake.jobs.extra_columns import extra_values, store_with_extra_columns
 from maltlake.jobs.intake import read_raw_days
-from maltlake.jobs.restore import raw_layer, restore_lake
 from maltlake.model import RECORD_FIELDS
 from maltlake.operators import pages
-from maltlake.sources.raw import raw_days
+from maltlake.operators.calendar import days_in
 from maltlake.sources.tables import read_table
+from maltlake.storage.raw import restore_raw_layer
 from maltlake.storage.scratch import new_folder
 
 
 def scan_raw_day(spark: SparkSession, tables: str) -> DataFrame:
     """Read the latest raw day as typed records, keeping text such as postal codes verbatim."""
-    lake = restore_lake(spark, tables, raw_layer)
-    records = read_raw_days(spark, raw_days(spark, lake.raw)[-1:], lake.raw).records()
+    archive, raw_folder = read_table(spark, tables, "raw_pages"), new_folder(spark)
+    latest = days_in(archive, "run_date")[-1:]
+    restore_raw_layer(archive.where(F.col("run_date").isin(latest)), raw_folder)
+    records = read_raw_days(spark, latest, raw_folder).records()
     return records.select("run_date", "file_name", "position", *RECORD_FIELDS)
 
 

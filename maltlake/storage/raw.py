@@ -23,6 +23,7 @@ from maltlake.storage.scratch import materialize
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 PAGE_FILE = "breweries_page_%03d.json"
 
+RUN_LEVEL = "run_id="
 PAGE_SUFFIX = ".json"
 PAGE_NUMBER = r"_page_(\d+)\.json\z"
 
@@ -50,7 +51,8 @@ def land_files(pages: DataFrame, root: str) -> DataFrame:
 
     Files are written aside by the tasks that hold them, without a shuffle. Only when all are written does
     each folder take the place of its predecessor, marked as ``ready`` or incomplete. A rerun therefore
-    leaves neither partial files nor pages of an earlier run. A row without a file name only makes its folder.
+    leaves neither partial files nor pages of an earlier run. A row without a file name only stands for its
+    folder; an incomplete folder without any file replaces an earlier one but is not made otherwise.
 
     Returns the rows that were written, without their content.
     """
@@ -59,7 +61,7 @@ def land_files(pages: DataFrame, root: str) -> DataFrame:
     with swap.staging_folder(root) as staging:
         # Once the list is stored, losing an executor can no longer make Spark write the pages again.
         written = materialize(encoded.mapInArrow(partial(_write_files, staging), pages.drop("content").schema))
-        folders = written.groupBy("folder").agg(F.bool_and("ready").alias("ready"))
+        folders = written.groupBy("folder").agg(F.bool_and("ready").alias("ready"), F.count("file_name").alias("pages"))
         for_each_row(folders, partial(_publish_folder, staging, root))
     return written
 
@@ -89,7 +91,9 @@ def _write_files(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield batch.drop_columns("content")
 
 
-def _publish_folder(staging: str, root: str, folder: str, ready: bool) -> None:
+def _publish_folder(staging: str, root: str, folder: str, ready: bool, pages: int) -> None:
+    if not (ready or pages or swap.live_path(f"{root}/{folder}")):
+        return
     staged = _staged(staging, folder)
     if files.exists(staged):
         files.write_bytes(f"{staged}/{swap.READY_MARKER if ready else INCOMPLETE_MARKER}", b"")

@@ -5,9 +5,11 @@ import pytest
 from maltlake.jobs.extra_columns import extra_values, store_with_extra_columns
 from maltlake.jobs.intake import read_raw_days
 from maltlake.jobs.reports import Status
+from maltlake.operators.pages import decode_pages, schema_drift
+from maltlake.operators.undeclared import column_of, key_of
 from maltlake.sources.raw import raw_days
 from maltlake.storage.raw import day_folder, restore_raw_layer
-from tests.support import DAY_1, DAY_2, bag, entry, files_in, land, table
+from tests.support import DAY_1, DAY_2, bag, entry, files_in, land, physical_plan, table
 
 RAW_FILES = "run_date date, file_name string, content string"
 
@@ -46,13 +48,41 @@ def test_days_without_files_or_records_give_warnings(spark, lake, caplog):
     assert "2026-01-11 is empty: its files hold no record" in caplog.text
 
 
-@pytest.mark.parametrize("max_extra_columns", [0, 2, 500])
-def test_extra_keys_are_kept_however_many_get_a_column(spark, tmp_path, max_extra_columns):
+def test_files_are_numbered_in_name_order_across_tasks(spark, lake):
+    for day, pages in ((DAY_1, 45), (DAY_2, 3)):
+        land(lake, day, *[[entry("A")]] * pages, first_page=980)
+    records = read_raw_days(spark, [DAY_1, DAY_2], lake.raw).numbered_records()
+    for day in (DAY_1, DAY_2):
+        numbers = [number for own, _, number in sorted(bag(records, "run_date", "file_name", "file_no")) if own == day]
+        assert numbers == list(range(45 if day == DAY_1 else 3))
+
+
+def test_every_key_gets_a_column_however_many_there_are(spark, tmp_path):
+    page = json.dumps([{f"k{number}": number for number in range(520)}])
+    wide = store_with_extra_columns(table(spark, RAW_FILES, [(DAY_1, "0.json", page)]), tmp_path / "wide")
+    assert {f"k{number}" for number in range(520)} < set(spark.read.parquet(str(tmp_path / "wide")).columns)
+    assert bag(extra_values(wide), "field", "value") == {(f"k{number}", str(number)): 1 for number in range(520)}
+
+
+def test_keys_get_distinct_column_names_that_lead_back_to_them():
+    keys = ["rating", "Rating", "_rating", "key__rating", "", "key_", "batch", "a.b", "a_46_b", "é", "É", "openedAt"]
+    assert len({column_of(key).lower() for key in keys}) == len(keys)
+    assert [key_of(column_of(key)) for key in keys] == keys
+    assert (column_of("rating"), column_of("openedAt")) == ("rating", "key_opened_at")
+
+
+def test_pages_are_profiled_without_python(spark, capsys):
+    raw_files = table(spark, RAW_FILES, [(DAY_1, "0.json", '[{"a": 1}]')])
+    for rows in (schema_drift(raw_files), decode_pages(raw_files, keep_undeclared=True)):
+        assert "Python" not in physical_plan(rows, capsys)
+
+
+def test_extra_keys_are_kept_whatever_they_are_called(spark, tmp_path):
     pages = [[{"name": "A", "Name": "B", "a.b": 1, "a b": [], "position": False}], [{"a.b": "x", "none": None}]]
     raw_files = table(spark, RAW_FILES, [(DAY_1, f"{n}.json", json.dumps(page)) for n, page in enumerate(pages)])
-    wide = store_with_extra_columns(raw_files, tmp_path / "wide", max_extra_columns)
+    wide = store_with_extra_columns(raw_files, tmp_path / "wide")
     assert bag(wide, "name") == {("A",): 1, (None,): 1}
-    assert sum("key" in field.metadata for field in wide.schema) == min(max_extra_columns, 5)
+    assert sum("key" in field.metadata for field in wide.schema) == 5
     assert sorted(bag(extra_values(wide), "file_name", "field", "value").elements()) == [
         ("0.json", "Name", "B"),
         ("0.json", "a b", "[]"),

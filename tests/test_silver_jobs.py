@@ -45,6 +45,27 @@ def test_extra_fields_are_carried_and_count_towards_completeness(spark, lake):
     assert bag(lake.fact.read(), "name", "rating") == {("A", "4.5"): 1}
 
 
+def test_undeclared_keys_are_found_and_count_towards_completeness(spark, lake):
+    land(lake, DAY_1, [entry("A", phone="1", rating=None), entry("A", rating=4.5, Name=[1], part="own")])
+    land(lake, DAY_2, [entry("B", verified=True)])
+    for day in (DAY_1, DAY_2):
+        build_silver(spark, day, lake.root, FactOptions(keep_undeclared=True))
+    assert bag(lake.fact.read(), "name", "phone", "part", "rating", "key__name", "key_part", "verified") == {
+        ("A", None, "0", "4.5", "[1]", "own", None): 1,
+        ("B", None, "0", None, None, None, "true"): 1,
+    }
+
+
+def test_only_the_mappings_that_change_are_written_again(spark, lake):
+    land(lake, DAY_1, [entry("A")])
+    land(lake, DAY_2, [entry("A", city="Elsewhere")])
+    refresh_dimensions(spark, DAY_1, lake.root)
+    states = files_in(lake.mappings.path("state"))
+    _, sizes = refresh_dimensions(spark, DAY_2, lake.root)
+    assert sizes == {"country": 1, "state": 1, "city": 2, "brewery_type": 1}
+    assert files_in(lake.mappings.path("state")) == states
+
+
 def test_unmatched_values_are_counted_and_a_missing_mapping_is_an_error(spark, lake, caplog):
     land(lake, DAY_1, [entry("A")])
     with pytest.raises(LakeError, match="no mapping"):
