@@ -1,4 +1,8 @@
-"""Tables that are kept up to date by merging in one batch after another."""
+"""Tables that are kept up to date by merging in one batch after another.
+
+Rows arrive late, so a batch may be offered again with other content. Each table then merges it again; only a batch
+that has not changed is skipped.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +13,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
-from maltlake.model import DIMENSIONS
-from maltlake.operators.calendar import Calendar, days_in
+from maltlake.model import DIMENSIONS, RECORD_FIELDS
+from maltlake.operators.calendar import Calendar
 from maltlake.operators.joins import join_on
 from maltlake.operators.snapshots import DIRECTORY_SCHEMA, PERIOD_SCHEMA, extend_periods, merge_into_directory
 from maltlake.storage.gold import GoldTable
-from maltlake.storage.versions import VersionedTable
+from maltlake.storage.versions import Fingerprints, VersionedTable, fingerprints
 
 log = logging.getLogger(__name__)
 
+_RECORD = ("record_id", *RECORD_FIELDS)
+
 
 class CurrentDirectory:
     """The latest known record of every id, with the batches in which it was first and last seen."""
@@ -26,42 +32,57 @@ class CurrentDirectory:
         self.table = VersionedTable(spark, folder, DIRECTORY_SCHEMA)
 
     def merge(self, records: DataFrame) -> list[date]:
-        """Merge the batches of ``records`` that are not in the directory yet, one commit each, and return them."""
-        pending = sorted(set(days_in(records)) - set(self.table.merged_batches()))
+        """Merge the new and changed batches of ``records``, or just their late rows, one commit each; return them."""
+        offered = fingerprints(records, _RECORD)
+        pending = self.table.unmerged(offered)
         for batch in pending:
             arriving = records.where(F.col("batch") == batch)
-            self.table.advance(merge_into_directory(self.table.current(), arriving), [batch])
+            self.table.advance(merge_into_directory(self.table.current(), arriving), {batch: offered[batch]})
         return pending
 
     def read(self) -> DataFrame:
         """The directory; an entry is ``active`` if it is in the latest batch."""
-        latest = F.lit(max(self.table.merged_batches(), default=None)).cast("date")
-        return self.table.current().withColumn("active", F.col("last_batch") == latest)
+        latest = F.lit(max(self.table.merges(), default=None)).cast("date")
+        return self.table.current().drop("record_id").withColumn("active", F.col("last_batch") == latest)
 
 
 class BreweryHistory:
     """Every id's records over time, as periods in which it was present and did not change.
 
-    A commit stores the periods that it closed and all that are still open. Closed periods are never written again.
+    A commit stores the periods that it closed and all that are still open. A closed period is written again only if
+    the batch that closed it, or an earlier one, changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = VersionedTable(spark, folder, f"{PERIOD_SCHEMA}, is_open boolean")
 
     def extend(self, records: DataFrame) -> list[date]:
-        """Add the batches of ``records`` that are not in the history yet, in one commit, and return them."""
-        merged = self.table.merged_batches()
-        pending = _later_batches(days_in(records), merged)
-        if pending:
-            arriving = records.where(F.col("batch").isin(pending))
-            periods = extend_periods(self.read(), arriving, Calendar([*merged[-1:], *pending]))
-            self.table.advance(periods.withColumn("is_open", F.col("valid_to").isNull()), pending, ["is_open"])
+        """Add the new and changed batches of ``records``, in one commit, and return all batches that were merged.
+
+        A change affects the batches after it, so ``records`` must then hold the whole of that batch and of those.
+        """
+        offered = fingerprints(records, _RECORD)
+        pending = _batches_to_redo(self.table, offered)
+        if not pending:
+            return []
+        merges = self.table.merges()
+        partial = [str(day) for day in pending if day in merges and offered[day][0] < merges[day].rows]
+        if partial:
+            raise LakeError(f"the history needs whole batches, but {partial} have fewer rows than were merged before")
+        still_open = F.when(F.col("valid_to") < pending[0], F.col("valid_to"))
+        before = self.read().where(F.col("valid_from") < pending[0]).withColumn("valid_to", still_open)
+        calendar = Calendar([day for day in merges if day < pending[0]][-1:] + pending)
+        periods = extend_periods(before, records.where(F.col("batch").isin(pending)), calendar)
+        merged = {day: offered[day] for day in pending}
+        self.table.advance(periods.withColumn("is_open", F.col("valid_to").isNull()), merged, ["is_open"])
         return pending
 
     def read(self) -> DataFrame:
         """All periods. ``valid_to`` is the first batch after a period, or null while it lasts."""
-        closed = self.table.read(self.table.numbers()).where(~F.col("is_open"))
-        return closed.unionByName(self.table.current().where("is_open")).drop("is_open")
+        in_force = [f"{day} {merge.version}" for day, merge in self.table.merges().items()]
+        stored = self.table.read_numbered(self.table.numbers())
+        closed = stored.where(~F.col("is_open") & F.concat_ws(" ", "valid_to", "version").isin(in_force))
+        return closed.drop("version").unionByName(self.table.current().where("is_open")).drop("is_open")
 
     def as_of(self, day: date) -> DataFrame:
         """The directory as it was on ``day``."""
@@ -82,17 +103,19 @@ class CurrentGold:
         self.name = name
 
     def merge(self, gold: GoldTable) -> dict[date, dict[str, int]]:
-        """Merge the gold batches that are new, in date order; return the rows inserted, updated and deleted by each."""
-        pending = _later_batches(gold.batches(), self.table.merged_batches())
-        changes = {batch: self._merge_batch(gold.read(batch), batch) for batch in pending}
+        """Merge gold from its first new or changed batch on; return what each inserted, updated and deleted."""
+        offered = dict.fromkeys(gold.batches(), (0, "")) | fingerprints(gold.read(), [*DIMENSIONS, "count"])
+        pending = _batches_to_redo(self.table, offered)
+        changes = {batch: self._merge_batch(gold.read(batch), batch, offered) for batch in pending}
         if not self.table.numbers():
-            self.table.advance(self.table.current(), [])
+            self.table.advance(self.table.current(), {})
         self._register()
         return changes
 
-    def _merge_batch(self, counts: DataFrame, batch: date) -> dict[str, int]:
+    def _merge_batch(self, counts: DataFrame, batch: date, offered: Fingerprints) -> dict[str, int]:
         before, after = F.col("previous_count"), F.col("count")
-        both = join_on(counts, self.table.current().withColumnRenamed("count", "previous_count"), DIMENSIONS, "full")
+        previous = self.table.read([merge.version for day, merge in self.table.merges().items() if day < batch][-1:])
+        both = join_on(counts, previous.withColumnRenamed("count", "previous_count"), DIMENSIONS, "full")
         changes = Observation()
         counted = both.observe(
             changes,
@@ -101,7 +124,8 @@ class CurrentGold:
             F.count_if(after.isNull()).alias("deleted"),
         )
         changed_batch = F.when(before == after, F.col("changed_batch")).otherwise(F.lit(batch))
-        self.table.advance(counted.where(after.isNotNull()).withColumn("changed_batch", changed_batch), [batch])
+        merged = counted.where(after.isNotNull()).withColumn("changed_batch", changed_batch)
+        self.table.advance(merged, {batch: offered[batch]}, rewind=True)
         log.info("Merged %s into %s: %s", batch, self.name, changes.get)
         return changes.get
 
@@ -114,9 +138,12 @@ class CurrentGold:
         self.spark.catalog.refreshTable(self.name)
 
 
-def _later_batches(offered: list[date], merged: list[date]) -> list[date]:
-    """The offered batches that are not merged yet, which must all follow the merged ones."""
-    pending = sorted(set(offered) - set(merged))
-    if pending and merged and pending[0] < merged[-1]:
-        raise LakeError(f"batch {pending[0]} comes too late: {merged[-1]} is already merged")
-    return pending
+def _batches_to_redo(table: VersionedTable, offered: Fingerprints) -> list[date]:
+    """The offered batches from the first new or changed one on, for a table that depends on their order."""
+    unmerged = table.unmerged(offered)
+    if not unmerged:
+        return []
+    absent = [str(day) for day in table.merges() if day > unmerged[0] and day not in offered]
+    if absent:
+        raise LakeError(f"batch {unmerged[0]} comes too late on its own; offer it together with {absent}")
+    return sorted(day for day in offered if day >= unmerged[0])

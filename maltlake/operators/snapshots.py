@@ -19,7 +19,7 @@ from maltlake.storage.scratch import materialize
 CONTENT = tuple(field for field in RECORD_FIELDS if field != "id")
 
 _RAW_FIELDS = ", ".join(f"{field} string" for field in RECORD_FIELDS)
-DIRECTORY_SCHEMA = f"{_RAW_FIELDS}, first_batch date, last_batch date"
+DIRECTORY_SCHEMA = f"{_RAW_FIELDS}, first_batch date, last_batch date, record_id long"
 PERIOD_SCHEMA = f"{_RAW_FIELDS}, period_no int, valid_from date, valid_to date"
 
 
@@ -83,13 +83,13 @@ def repeated_ids(records: DataFrame) -> DataFrame:
 
 
 def merge_into_directory(directory: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert ``records`` by id into a directory. The latest batch wins, in whatever order batches arrive."""
+    """Upsert ``records`` by id into a directory. The latest wins, in whatever order and parts they arrive."""
     arriving = records.where(F.col("id").isNotNull()).withColumns(
         {"first_batch": F.col("batch"), "last_batch": F.col("batch")}
     )
-    both = arriving.select(*directory.columns, "record_id").unionByName(directory, allowMissingColumns=True)
+    both = arriving.select(directory.columns).unionByName(directory)
     merged = both.groupBy("id").agg(
-        F.max_by(F.struct(*CONTENT), F.struct("last_batch", "record_id")).alias("content"),
+        F.max_by(F.struct(*CONTENT, "record_id"), F.struct("last_batch", "record_id")).alias("content"),
         F.min("first_batch").alias("first_batch"),
         F.max("last_batch").alias("last_batch"),
     )

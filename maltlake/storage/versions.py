@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
-from maltlake.storage import files, swap
+from maltlake.storage import files, swap, trees
 
-_BATCH_LIST = "_batches.json"
+_NOTE = "_note.json"
 
 
 class Commits:
@@ -39,38 +41,76 @@ class Commits:
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given commits together."""
+        return self.read_numbered(numbers).drop(self.label)
+
+    def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
+        """``read``, with the number of each row's commit in a column named like the label."""
+        schema = StructType([*self.schema, *StructType.fromDDL(f"{self.label} long")])
         if not numbers:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(self.path, numbers)).select(self.schema.names)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*map(self.path, numbers)).select(schema.names)
+
+    def latest_note(self) -> dict[str, Any]:
+        """The note of the newest commit; empty without one."""
+        numbers = self.numbers()
+        return json.loads(files.read_bytes(f"{self.path(numbers[-1])}/{_NOTE}")) if numbers else {}
 
     def commit(
-        self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict[str, bytes] | None = None
+        self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), note: dict[str, Any] | None = None
     ) -> None:
-        """Store ``rows``, together with small files of ``notes``, as the commit ``number``."""
+        """Store ``rows``, together with a small ``note`` in JSON, as the commit ``number``."""
         with swap.staging_folder(self.root) as staging:
             rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(f"{staging}/rows")
-            for name, content in (notes or {}).items():
-                files.write_bytes(f"{staging}/rows/{name}", content)
+            files.write_bytes(f"{staging}/rows/{_NOTE}", json.dumps(note or {}).encode())
             if self.has(number):
                 raise LakeError(f"another job has already written {self.path(number)}")
-            files.move(f"{staging}/rows", self.path(number))
+            trees.move_folder(self.spark, f"{staging}/rows", self.path(number))
+
+
+class Merge(NamedTuple):
+    """What a batch held when it was last merged, and the version that this made."""
+
+    rows: int
+    checksum: str
+    version: int
+
+
+# Per batch, its number of rows and a checksum of them.
+Fingerprints = Mapping[date, tuple[int, str]]
+
+
+def fingerprints(rows: DataFrame, columns: Sequence[str]) -> Fingerprints:
+    """The fingerprint of ``columns`` in each batch of ``rows``, whatever their order."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38)")).cast("string")
+    found = rows.where(F.col("batch").isNotNull()).groupBy("batch").agg(F.count("*"), checksum)
+    return {batch: (count, total) for batch, count, total in sorted(found.collect())}
 
 
 class VersionedTable(Commits):
-    """A table that batches are merged into. Each version knows the batches it holds, so a restart skips them."""
+    """A table that batches are merged into.
+
+    Each version knows what the batches that it holds looked like, so a restart skips them and a change is noticed.
+    """
 
     def current(self) -> DataFrame:
         """The rows of the newest version."""
         return self.read(self.numbers()[-1:])
 
-    def merged_batches(self) -> list[date]:
+    def merges(self) -> dict[date, Merge]:
         """The batches that the newest version holds, in date order."""
-        numbers = self.numbers()
-        listed = json.loads(files.read_bytes(f"{self.path(numbers[-1])}/{_BATCH_LIST}")) if numbers else []
-        return [date.fromisoformat(day) for day in listed]
+        return {date.fromisoformat(day): Merge(*merge) for day, merge in sorted(self.latest_note().items())}
+
+    def unmerged(self, offered: Fingerprints) -> list[date]:
+        """The offered batches that are new or have changed since they were merged, in date order."""
+        known = {day: (merge.rows, merge.checksum) for day, merge in self.merges().items()}
+        return sorted(day for day, fingerprint in offered.items() if known.get(day) != fingerprint)
 
-    def advance(self, rows: DataFrame, new_batches: Sequence[date], partition_by: Sequence[str] = ()) -> None:
-        """Commit ``rows`` as the next version, which also holds ``new_batches``."""
-        listed = json.dumps([str(day) for day in sorted({*self.merged_batches(), *new_batches})])
-        self.commit(max(self.numbers(), default=0) + 1, rows, partition_by, {_BATCH_LIST: listed.encode()})
+    def advance(
+        self, rows: DataFrame, merged: Fingerprints, partition_by: Sequence[str] = (), rewind: bool = False
+    ) -> None:
+        """Commit ``rows`` as the next version, which also holds ``merged``; with ``rewind``, no batch after those."""
+        version = max(self.numbers(), default=0) + 1
+        held = {day: merge for day, merge in self.merges().items() if not rewind or day < min(merged)}
+        held |= {day: Merge(*fingerprint, version) for day, fingerprint in merged.items()}
+        self.commit(version, rows, partition_by, {str(day): merge for day, merge in held.items()})

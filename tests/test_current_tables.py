@@ -22,6 +22,35 @@ def test_an_older_batch_never_overwrites_a_newer_version(spark, tmp_path):
     }
 
 
+def test_late_rows_reach_the_directory_and_an_unchanged_batch_is_skipped(spark, tmp_path):
+    rows = records(spark, [entry("late", id="b"), entry("late but read first", id="a"), entry("on time", id="a")])
+    directory = CurrentDirectory(spark, tmp_path)
+    directory.merge(rows.where("record_id = 2"))
+    assert directory.merge(rows.where("record_id < 2")) == [DAY_1]
+    assert bag(directory.read(), "id", "name") == {("a", "on time"): 1, ("b", "late"): 1}
+    written = files_in(directory.table.root)
+    assert directory.merge(rows.where("record_id < 2").repartition(2)) == []
+    assert files_in(directory.table.root) == written
+
+
+def test_a_late_row_mends_the_gap_in_a_history(spark, tmp_path):
+    days = [DAY_1, DAY_2, DAY_3, DAY_4]
+    entries = [entry("same", id="a", batch=day) for day in days] + [entry(str(day), id="b", batch=day) for day in days]
+    snapshots, history = records(spark, entries), BreweryHistory(spark, tmp_path)
+    history.extend(snapshots.where("record_id <> 2"))
+    assert history.extend(snapshots) == [DAY_3, DAY_4]
+    assert sorted(bag(history.read(), "id", "period_no", "valid_from", "valid_to").elements()) == [
+        ("a", 1, DAY_1, None),
+        ("b", 1, DAY_1, DAY_2),
+        ("b", 2, DAY_2, DAY_3),
+        ("b", 3, DAY_3, DAY_4),
+        ("b", 4, DAY_4, None),
+    ]
+    assert history.extend(snapshots) == []
+    with pytest.raises(LakeError, match="needs whole batches"):
+        history.extend(snapshots.where("record_id = 3"))
+
+
 def test_history_grows_batch_by_batch_to_what_one_pass_gives(spark, tmp_path):
     chance, days = random.Random(2), [DAY_1, DAY_2, DAY_3, DAY_4]
     names = {(day, str(n)): chance.choice(["A", "A", "", None]) for day in days for n in chance.sample(range(40), 30)}
@@ -57,6 +86,11 @@ def test_current_gold_is_a_named_table_that_follows_the_batches(spark, lake, tmp
     assert current.merge(lake.gold) == {}
     shown = spark.sql("SELECT city, count, changed_batch FROM dashboard")
     assert bag(shown) == {(None, 1, DAY_1): 1, ("changed", 2, DAY_2): 1, ("new", 1, DAY_2): 1}
+    publish(DAY_1, {None: 5, "changed": 2})
+    assert list(current.merge(lake.gold)) == [DAY_1, DAY_2]
+    restated = bag(spark.table("dashboard"), "city", "count", "changed_batch")
+    assert restated == {(None, 1, DAY_2): 1, ("changed", 2, DAY_1): 1, ("new", 1, DAY_2): 1}
+
     publish(DAY_3, {})
     publish(DAY_4, {})
     assert [changes["deleted"] for changes in current.merge(lake.gold).values()] == [3, 0]
