@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from maltlake.session import default_settings
-from maltlake.storage import files
+from maltlake.storage import files, swap
 from maltlake.storage.versions import Commits
 
 _STATE_SETTINGS = {
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -46,7 +48,7 @@ class StreamJob(ABC):
         """Run every ``interval``, such as ``'1 minute'``, or else until the input that is there now is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with _state_in_rocksdb(self.spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> Self:
@@ -59,7 +61,10 @@ class EpochLog:
     """A table to which each micro-batch adds one folder, so that a write costs only what changed.
 
     ``merge`` combines the rows that several epochs have for one key when the table is read; an epoch has at most
-    one. Every ``snapshot_every`` epochs the merged table is stored, and reading starts there.
+    one. Every ``snapshot_every`` epochs they are compacted into a snapshot, and reading starts there.
+
+    With ``merge``, a snapshot holds the whole table. Without it the table only grows, so snapshots are combined like
+    the digits of a binary counter: n epochs are read from log(n) folders, and a row is rewritten log(n) times.
     """
 
     def __init__(
@@ -79,28 +84,60 @@ class EpochLog:
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Add the rows of a micro-batch, unless they were added before a stop."""
-        if self._epochs.has(epoch):
+        if self._epochs.has(epoch) or epoch <= max(self._snapshots.numbers(), default=-1):
             # The rows must still be computed: that is what makes Spark save the state of this epoch.
             rows.write.format("noop").mode("append").save()
         else:
             self._epochs.commit(epoch, rows, self._partition_by)
-        if self._merge and (epoch + 1) % self._snapshot_every == 0 and not self._snapshots.has(epoch):
-            self._snapshots.commit(epoch, self.read())
-
-    def read(self) -> DataFrame:
-        """The table as of the last stored micro-batch."""
-        snapshot = self._snapshots.numbers()[-1:]
-        later = [epoch for epoch in self._epochs.numbers() if not snapshot or epoch > snapshot[0]]
-        rows = self._epochs.read(later).unionByName(self._snapshots.read(snapshot))
-        return self._merge(rows) if self._merge and len(later) + len(snapshot) > 1 else rows
+        if (epoch + 1) % self._snapshot_every == 0 and epoch > max(self._snapshots.numbers(), default=-1):
+            self._compact(epoch)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the last stored micro-batch, or only its rows that agree with one of ``keys``."""
+        snapshots, epochs = self._in_use()
+        return self._combine(snapshots, epochs, keys)
+
+    def _combine(self, snapshots: Sequence[int], epochs: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._epochs.read(epochs).unionByName(self._snapshots.read(snapshots))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "semi")
+        return self._merge(rows) if self._merge and len(epochs) + len(snapshots) > 1 else rows
+
+    def _in_use(self) -> tuple[list[int], list[int]]:
+        """The snapshots and epochs that together hold the table."""
+        snapshots = self._snapshots.latest_note().get("snapshots", [])
+        return snapshots, [epoch for epoch in self._epochs.numbers() if epoch > max(snapshots, default=-1)]
+
+    def _compact(self, epoch: int) -> None:
+        """Write a snapshot. What the previous one made redundant is superseded only now, as readers may have had it."""
+        snapshots, epochs = self._in_use()
+        for commits, in_use in ((self._snapshots, snapshots), (self._epochs, epochs)):
+            for number in set(commits.numbers()) - set(in_use):
+                swap.withdraw(commits.path(number))
+        kept = 0 if self._merge else ((epoch + 1) // self._snapshot_every).bit_count() - 1
+        note = {"snapshots": [*snapshots[:kept], epoch]}
+        self._snapshots.commit(epoch, self._combine(snapshots[kept:], epochs), self._partition_by, note)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first has it. Needs the update output mode.
+    """Each distinct row of a stream once, in the micro-batch that first has it.
 
-    ``dropDuplicates`` would send every copy of a hot row to one task. An aggregate merges copies before the
-    shuffle, and a row is new just if all its copies so far carry the same micro-batch's timestamp.
+    One ``dropDuplicates`` would send every copy of a hot row to one task. So copies are first dropped within the
+    input partition that they came from, and only one per partition goes on.
     """
-    stamped = stream.withColumn("_seen", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-    return seen.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
+    thinned = stream.withColumn("_source", F.spark_partition_id()).dropDuplicates()
+    return thinned.drop("_source").dropDuplicates()
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Apply those state settings that the user has not chosen. Only a starting query reads them, one at a time."""
+    with _starting:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.operators.joins import join_on
+from maltlake.operators.joins import salted_join
 from maltlake.operators.paging import MAX_ATTEMPTS, REQUEST_KEY, is_good_answer, plan_runs
+from maltlake.storage.scratch import materialize, temporary_tables
 from maltlake.streaming.base import EpochLog, StreamJob, first_arrivals
 
 
 class FetchErrorWindows(StreamJob):
     """Counts requests and failures per window of time. A late answer corrects the window it belongs to."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 600, alert_percent: int = 20) -> None:
         super().__init__(spark, folder)
         self.window_seconds = window_seconds
@@ -42,45 +41,46 @@ class FetchErrorWindows(StreamJob):
 
 
 class RunCompletion(StreamJob):
-    """Follows how many of its pages each attempt of a run has, and signals each complete run once."""
+    """Follows how many of its pages each attempt of a run has, and signals each complete run once.
 
-    output_mode = "update"
+    The runs are planned once. A micro-batch then looks only at the runs that it has answers for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._plans = plan_runs(runs).where(F.col("total_pages") > 0).select("run_id", "total_pages")
+        self._plans = materialize(plan_runs(runs).where(F.col("total_pages") > 0).select("run_id", "total_pages"))
         schema = "run_id long, total_pages long, attempt int, good_pages long, last_page_at timestamp"
         self._attempts = EpochLog(spark, f"{self.folder}/attempts", schema, _add_pages)
         signal = "run_id long, attempt int, completed_at timestamp"
-        self.signals = EpochLog(spark, f"{self.folder}/signals", signal, merge=lambda rows: rows)
+        self.signals = EpochLog(spark, f"{self.folder}/signals", signal)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         good = stream.where(F.col("attempt").between(1, MAX_ATTEMPTS) & is_good_answer())
         return first_arrivals(good.select(*REQUEST_KEY, F.col("requested_at").alias("last_page_at")))
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        # An outer join, so that Spark consumes the micro-batch, and saves its state, even if no run is planned.
-        planned = join_on(rows, self._plans, ["run_id"], "left")
-        is_needed = F.coalesce(F.col("page").between(1, F.col("total_pages")), F.lit(False))
-        self._attempts.append(_add_pages(planned.withColumn("good_pages", is_needed.cast("int"))), epoch)
-        complete = self._per_run().where(F.col("attempt").isNotNull())
-        self.signals.append(complete.join(self.signals.read(), "run_id", "anti"), epoch)
+        with temporary_tables(self.spark) as store:
+            pages = store(rows)
+            sizes = store(pages.groupBy("run_id").count())
+            touched = sizes.select("run_id")
+            planned = salted_join(pages, self._plans.join(touched, "run_id", "semi"), sizes)
+            needed = planned.where(F.col("page").between(1, F.col("total_pages")))
+            self._attempts.append(_add_pages(needed.withColumn("good_pages", F.lit(1))), epoch)
+            complete = _per_run(self._attempts.read(touched)).where(F.col("attempt").isNotNull())
+            self.signals.append(complete.join(self.signals.read(touched), "run_id", "anti"), epoch)
 
     def progress(self) -> DataFrame:
         """Each run that needs pages, with its best attempt's good pages and its first complete attempt, if any."""
-        return self._plans.join(self._per_run(), "run_id", "left").fillna(0, ["good_pages"])
-
-    def _per_run(self) -> DataFrame:
-        finished = F.when(F.col("good_pages") == F.col("total_pages"), F.col("attempt"))
-        return (
-            self._attempts.read()
-            .groupBy("run_id")
-            .agg(
-                F.max("good_pages").alias("good_pages"),
-                F.min(finished).alias("attempt"),
-                F.min_by("last_page_at", finished).alias("completed_at"),
-            )
-        )
+        return self._plans.join(_per_run(self._attempts.read()), "run_id", "left").fillna(0, ["good_pages"])
+
+
+def _per_run(attempts: DataFrame) -> DataFrame:
+    finished = F.when(F.col("good_pages") == F.col("total_pages"), F.col("attempt"))
+    return attempts.groupBy("run_id").agg(
+        F.max("good_pages").alias("good_pages"),
+        F.min(finished).alias("attempt"),
+        F.min_by("last_page_at", finished).alias("completed_at"),
+    )
 
 
 def _add_windows(increments: DataFrame) -> DataFrame:
@@ -93,6 +93,5 @@ def _add_windows(increments: DataFrame) -> DataFrame:
 
 def _add_pages(increments: DataFrame) -> DataFrame:
     return increments.groupBy("run_id", "total_pages", "attempt").agg(
-        F.sum("good_pages").alias("good_pages"),
-        F.max(F.when(F.col("good_pages") > 0, F.col("last_page_at"))).alias("last_page_at"),
+        F.sum("good_pages").alias("good_pages"), F.max("last_page_at").alias("last_page_at")
     )

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from maltlake.functions.folding import fold
-from maltlake.model import DIMENSIONS
 from maltlake.operators.mapping_updates import UPDATE_SCHEMA, winning_updates
-from maltlake.operators.mappings import ENTRY_KEY, spellings, split_entries, stack_mappings
+from maltlake.operators.mappings import folded_entries, spellings
 from maltlake.storage.mappings import MappingStore
-from maltlake.storage.scratch import materialize, temporary_folder
 from maltlake.streaming.base import EpochLog, StreamJob
 
 
@@ -29,14 +25,7 @@ class SpellingTracker(StreamJob):
         return spellings(stream)
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        arriving = rows.distinct().withColumn("normalized", fold("original"))
-        stored = stack_mappings({column: self.mappings.current(column) for column in DIMENSIONS})
-        compared = arriving.join(stored.withColumnRenamed("normalized", "stored"), list(ENTRY_KEY), "left")
-        with temporary_folder(self.spark) as scratch:
-            entries = materialize(compared, f"{scratch}/entries")
-            changes = entries.where(~F.col("normalized").eqNullSafe(F.col("stored")))
-            changed = sorted(dimension for (dimension,) in changes.select("dimension").distinct().collect())
-            self.mappings.upsert_all(split_entries(changes, changed))
+        self.mappings.upsert_entries(folded_entries(rows))
 
 
 class MappingUpdateFollower(StreamJob):

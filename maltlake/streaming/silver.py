@@ -12,18 +12,21 @@ from pyspark.sql.types import StructType
 from maltlake.model import DIMENSIONS, RECORD_FIELDS
 from maltlake.operators.conform import identifiable
 from maltlake.operators.counts import count_rows
-from maltlake.operators.dedup import BREWERY_KEY, scored_records, survivors
+from maltlake.operators.dedup import BREWERY_KEY, LINEAGE, scored_records, survivors
 from maltlake.operators.mappings import ACCEPTED, REJECTED, route_records, use_mapped_values
-from maltlake.operators.pages import decode_pages, only_records
-from maltlake.session import concurrently, default_settings, empty_table, task_count
-from maltlake.sources.raw import day_folders, list_pages, raw_days, stream_pages
-from maltlake.storage import files
+from maltlake.operators.pages import decode_pages, only_records, page_files
+from maltlake.session import concurrently, empty_table, expand_rows
+from maltlake.sources.raw import day_folders, is_incomplete, list_pages, raw_days, read_pages, stream_pages
+from maltlake.storage import files, swap
 from maltlake.storage.lake import Lake
 from maltlake.storage.mappings import MappingStore
-from maltlake.storage.scratch import temporary_folder
+from maltlake.storage.scratch import temporary_tables
+from maltlake.storage.versions import Commits
 from maltlake.streaming.base import EpochLog, StreamJob, first_arrivals
 
 _GROUP_COLUMNS = ", ".join(f"{column} string" for column in DIMENSIONS)
+_FILE = ["run_date", "folder", "file_name"]
+_FILE_COLUMNS = "run_date date, folder string, file_name string"
 
 
 class PageIngestion(StreamJob):
@@ -32,39 +35,52 @@ class PageIngestion(StreamJob):
     Duplicates stay, with the file and position they came from; ``deduplicate_batches`` removes them and marks
     a batch ready once its day is over. An unreadable file is set aside without holding up its day.
     Feed a lake either with this stream or with ``build_silver``; neither knows which files the other has read.
+
+    Two kinds of file wait for a ``sweep``: those with names that Spark's stream passes over, and the pages of an
+    incomplete extraction, which the stream does not offer a second time when a restart has completed it.
     """
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake.spark, f"{lake.root}/streams/page_ingestion")
         self.lake = lake
-        self._unreadable = EpochLog(self.spark, f"{self.folder}/unreadable", "batch date, file_name string")
+        self._unreadable = EpochLog(self.spark, f"{self.folder}/unreadable", _FILE_COLUMNS)
+        self._deferred = EpochLog(self.spark, f"{self.folder}/deferred", _FILE_COLUMNS)
+        self._sweeps = Commits(self.spark, f"{self.folder}/sweeps", _FILE_COLUMNS)
+        self._unreadable_swept = EpochLog(self.spark, f"{self.folder}/unreadable_swept", _FILE_COLUMNS)
 
     def catch_up(self, files_per_trigger: int = 100_000) -> Self:
         """Ingest the files that have landed in the lake's raw layer since the last call."""
-        # Pages are small. By default Spark would start a task to look up each one, and one to read every 32.
-        for_small_files = {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark)),
-            "spark.sql.sources.ignoreDataLocality": "true",
-        }
-        with default_settings(self.spark, for_small_files):
-            return self.drain(stream_pages(self.spark, self.lake.raw, files_per_trigger))
+        return self.drain(stream_pages(self.spark, self.lake.raw, files_per_trigger)).sweep()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_pages(stream.withColumnRenamed("run_date", "batch"))
+        return decode_pages(stream)
 
     def store(self, rows: DataFrame, epoch: int) -> None:
         query_id = json.loads(files.read_bytes(f"{self.checkpoint}/metadata"))["id"]
-        with temporary_folder(self.spark) as scratch:
-            rows.write.parquet(f"{scratch}/decoded")
-            decoded = self.spark.read.schema(rows.schema).parquet(f"{scratch}/decoded")
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.lake.fact.append(identifiable(only_records(decoded)), f"{query_id}-{epoch}"),
-                    lambda: self._unreadable.append(decoded.where(~F.col("readable")), epoch),
-                ],
-            )
+        with temporary_tables(self.spark) as store:
+            decoded = store(rows)
+            folders = decoded.select("folder").distinct()
+            incomplete = expand_rows(folders, lambda folder: [(folder,)] * is_incomplete(folder), "folder string")
+            # Stored first and read back, so that a repeated micro-batch defers the same files.
+            self._deferred.append(decoded.join(incomplete, "folder", "semi").select(_FILE).distinct(), epoch)
+            due = decoded.join(self._deferred.read(), _FILE, "anti")
+            self._deliver(due, query_id, epoch, self._unreadable)
+
+    def sweep(self) -> Self:
+        """Ingest the waiting files of complete folders. Call it now and then beside a stream that keeps running.
+
+        A sweep first stores its list of files, so one that was stopped is finished with the same list.
+        """
+        for number in self._sweeps.numbers()[-1:]:
+            self._deliver_sweep(number)
+        with temporary_tables(self.spark) as store:
+            listed = store(self._listed())
+            due = store(self._waiting(listed).join(listed, _FILE, "semi"))
+            if not due.isEmpty():
+                number = len(self._sweeps.numbers())
+                self._sweeps.commit(number, due)
+                self._deliver_sweep(number)
+        return self
 
     def records(self) -> DataFrame:
         """The rows of the fact that came through this stream, with the file and position of each."""
@@ -74,8 +90,39 @@ class PageIngestion(StreamJob):
 
     def unreadable_files(self) -> DataFrame:
         """The files that were set aside. Spark's stream never reports a file of length zero, so those are listed."""
-        listed = list_pages(day_folders(self.spark, self.lake.raw, raw_days(self.spark, self.lake.raw)))
-        return self._unreadable.read().union(listed.where(F.col("length") == 0).select("run_date", "file_name"))
+        empty = self._listed().where(F.col("length") == 0).select(_FILE)
+        set_aside = self._unreadable.read().union(self._unreadable_swept.read()).union(empty).distinct()
+        return set_aside.select(F.col("run_date").alias("batch"), "file_name")
+
+    def waiting_files(self) -> DataFrame:
+        """The files that wait for a sweep, or for their extraction to be completed."""
+        return self._waiting(self._listed()).select(F.col("run_date").alias("batch"), "file_name")
+
+    def _listed(self) -> DataFrame:
+        return page_files(list_pages(day_folders(self.spark, self.lake.raw, raw_days(self.spark, self.lake.raw))))
+
+    def _waiting(self, listed: DataFrame) -> DataFrame:
+        passed_over = listed.where(F.col("file_name").rlike(r"\A[_.]")).select(_FILE)
+        return passed_over.union(self._deferred.read()).join(self._sweeps.read(self._sweeps.numbers()), _FILE, "anti")
+
+    def _deliver_sweep(self, number: int) -> None:
+        if not swap.is_ready(self._sweeps.path(number)):
+            with temporary_tables(self.spark) as store:
+                decoded = store(decode_pages(read_pages(self._sweeps.read([number]))))
+                self._deliver(decoded, "sweep", number, self._unreadable_swept)
+            swap.mark_ready(self._sweeps.path(number))
+
+    def _deliver(self, decoded: DataFrame, source: str, number: int, unreadable: EpochLog) -> None:
+        """The files of one delivery form a group, and its number is their ``part``."""
+        labels = {"batch": F.col("run_date"), "part": F.lit(str(number))}
+        rows = identifiable(only_records(decoded)).withColumns(labels).select(*LINEAGE, *RECORD_FIELDS)
+        concurrently(
+            self.spark,
+            [
+                lambda: self.lake.fact.append(rows, f"{source}-{number}"),
+                lambda: unreadable.append(decoded.where(~F.col("readable")), number),
+            ],
+        )
 
 
 class RecordRouter(StreamJob):
@@ -132,8 +179,6 @@ class MostCompleteRecords(StreamJob):
 class LiveGoldCounts(StreamJob):
     """Counts each batch's breweries per locality and type while its records are still arriving."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counts = EpochLog(spark, f"{self.folder}/counts", f"batch date, {_GROUP_COLUMNS}, count long", _add_counts)

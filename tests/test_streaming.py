@@ -8,19 +8,34 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from maltlake.jobs.maintenance import deduplicate_batches
+from maltlake.jobs.maintenance import deduplicate_batches, partition_sizes
 from maltlake.jobs.restore import mapping_layer
 from maltlake.operators.mapping_updates import UPDATE_SCHEMA, winning_updates
 from maltlake.operators.mappings import stack_mappings
 from maltlake.sources.raw import stream_pages
 from maltlake.sources.tables import read_table, stream_table
 from maltlake.storage.mappings import MappingStore
-from maltlake.storage.raw import restore_raw_layer
+from maltlake.storage.raw import INCOMPLETE_MARKER, restore_raw_layer
 from maltlake.streaming.base import EpochLog
 from maltlake.streaming.extraction import FetchErrorWindows, RunCompletion
 from maltlake.streaming.mappings import MappingUpdateFollower, SpellingTracker
 from maltlake.streaming.silver import LiveGoldCounts, MostCompleteRecords, PageIngestion, RecordRouter
-from tests.support import ANSWERS, DAY_1, DAY_2, NOON, answer, bag, entry, land, stated_result, table
+from tests.support import (
+    ANSWERS,
+    DAY_1,
+    DAY_2,
+    FACT,
+    NOON,
+    Stop,
+    answer,
+    bag,
+    entry,
+    fact_row,
+    land,
+    stated_result,
+    stop_at_rename,
+    table,
+)
 
 
 @pytest.fixture
@@ -113,6 +128,33 @@ def test_each_page_file_is_ingested_once(spark, lake):
     assert (report.records, report.stored) == (2, 1)
 
 
+def test_pages_with_hidden_names_join_a_stored_batch_once(spark, lake, monkeypatch):
+    lake.fact.replace(table(spark, FACT, [fact_row("stored")]), DAY_1)
+    folder = land(lake, DAY_1, [entry("A")])
+    for name, content in (("_b.json", [entry("B")]), (".c.json", [entry("C")]), ("_bad.json", {})):
+        (folder / name).write_text(json.dumps(content))
+    with monkeypatch.context() as patch:
+        stop_at_rename(patch, 0, below="_deliveries/sweep")
+        with pytest.raises(Stop):
+            PageIngestion(lake).catch_up()
+    job = PageIngestion(lake).catch_up().sweep()
+    assert bag(job.records(), "name") == {("A",): 1, ("B",): 1, ("C",): 1}
+    assert job.unreadable_files().collect() == [(DAY_1, "_bad.json")]
+
+
+def test_the_pages_of_an_incomplete_extraction_wait_for_its_restart(spark, lake):
+    (land(lake, DAY_1, [entry("first try")]) / INCOMPLETE_MARKER).touch()
+    job = PageIngestion(lake).catch_up()
+    assert job.records().collect() == job.unreadable_files().collect() == []
+    assert job.waiting_files().collect() == [(DAY_1, "breweries_page_001.json")]
+
+    pages = [(DAY_1, f"breweries_page_00{page}.json", json.dumps([entry(f"page {page}")])) for page in (1, 2)]
+    restore_raw_layer(table(spark, "run_date date, file_name string, content string", pages), lake.raw)
+    assert bag(job.catch_up().records(), "name") == {("page 1",): 1, ("page 2",): 1}
+    assert job.waiting_files().collect() == []
+    assert bag(partition_sizes(lake.fact), "row_count", "file_count") == {(2, 2): 1}
+
+
 def test_ingestion_can_start_before_the_first_page_lands(spark, lake):
     job = PageIngestion(lake)
     query = job.start(stream_pages(spark, lake.raw), interval="100 milliseconds")
@@ -148,3 +190,12 @@ def test_a_log_reads_alike_from_its_snapshots(spark, tmp_path):
         log.append(table(spark, UPDATE_SCHEMA, [("city", "A", "a", NOON, update_id)]), epoch)
         assert bag(log.read(), "update_id") == {(winner,): 1}
     assert all("_snapshots" in path for path in log.read().inputFiles())
+
+
+def test_a_log_that_only_grows_is_read_from_few_folders(spark, tmp_path):
+    log = EpochLog(spark, tmp_path, "id long", snapshot_every=2)
+    for epoch in [*range(13), 12, 3]:
+        log.append(spark.range(epoch, epoch + 1, numPartitions=1), epoch)
+    assert bag(log.read()) == {(epoch,): 1 for epoch in range(13)}
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
+    assert len(list(tmp_path.glob("epoch=*"))) == 3
