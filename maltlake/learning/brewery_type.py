@@ -10,7 +10,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import IDF, Binarizer, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +20,8 @@ from maltlake.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# These bound the size of the model, whatever the size and dirt of the data.
-MAX_TYPES = 100
-MAX_CUES = 20_000
+# Cues are hashed into so many features, so that no vocabulary is gathered or cut, however large the data.
+FEATURES = 1 << 15
 
 # A word in fewer examples than this is part of one brewery's name, not a sign of its type.
 MIN_EXAMPLES_PER_CUE = 4
@@ -40,26 +39,26 @@ def cues() -> Column:
     return F.concat(words, F.array(*filled))
 
 
-def train_type_model(records: DataFrame) -> PipelineModel | None:
-    """Fit a naive Bayes model to the records that have a type; None if there are none.
+def train_type_model(records: DataFrame, features: int = FEATURES, smoothing: float = 0.05) -> PipelineModel | None:
+    """Fit a naive Bayes model to all records that have a type; None if there are none.
 
-    An entry that repeats from week to week counts as one example.
+    Records that look alike to the model, as an entry does from week to week, form one example with their number as
+    its weight.
     """
     is_filled = (F.when(F.col(field).isNotNull(), True).alias(field) for field in DETAILS)
-    entries = records.select("name", "brewery_type", *is_filled).distinct()
-    examples = checkpoint(entries.select(type_label().alias("type"), cues().alias("cues"))).dropna()
-    commonest = examples.groupBy("type").count().orderBy(F.desc("count"), "type").limit(MAX_TYPES).collect()
-    if not commonest:
+    entries = records.groupBy("name", "brewery_type", *is_filled).count()
+    examples = checkpoint(entries.select(type_label().alias("type"), cues().alias("cues"), "count")).dropna()
+    if not (size := examples.count()):
         return None
-    types = [row["type"] for row in commonest]
-    numbered = examples.withColumn("type_no", F.array_position(F.lit(types), F.col("type")) - 1).where("type_no >= 0")
-    min_examples = min(MIN_EXAMPLES_PER_CUE, (sum(row["count"] for row in commonest) + 1) // 2)
+    types = StringIndexer(inputCol="type", outputCol="type_no").fit(examples)
     stages = [
-        CountVectorizer(inputCol="cues", outputCol="features", minDF=min_examples, vocabSize=MAX_CUES, binary=True),
-        NaiveBayes(labelCol="type_no", smoothing=0.5),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
+        HashingTF(inputCol="cues", outputCol="hashed", numFeatures=features, binary=True),
+        IDF(inputCol="hashed", outputCol="common", minDocFreq=min(MIN_EXAMPLES_PER_CUE, (size + 1) // 2)),
+        Binarizer(inputCol="common", outputCol="features"),
+        NaiveBayes(labelCol="type_no", weightCol="count", smoothing=smoothing),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labelsArray[0]),
     ]
-    return Pipeline(stages=stages).fit(numbered)
+    return Pipeline(stages=stages).fit(types.transform(examples))
 
 
 def predict_types(model: PipelineModel | None, records: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def test_a_saved_type_model_predicts_later_records(spark, tmp_path, types):
     assert blank["predicted_type"] in ("micro", "brew_pub")
 
 
+def test_every_type_is_learnt_and_repeats_weigh_in(spark):
+    entries = [entry(f"kind{kind} {n}", brewery_type=f"t{kind}") for kind in range(120) for n in "abcd"]
+    entries += [entry("kind0 a", brewery_type="t1")] * 50
+    later = records(spark, [entry(f"kind{kind}") for kind in range(120)])
+    predicted = brewery_type.predict_types(brewery_type.train_type_model(records(spark, entries)), later)
+    assert bag(predicted, "name", "predicted_type") == {(f"kind{kind}", f"t{kind or 1}"): 1 for kind in range(120)}
+
+
 def test_without_labels_no_type_is_predicted(spark):
     rows = records(spark, [entry("A", brewery_type="???")])
     assert bag(brewery_type.predict_types(brewery_type.train_type_model(rows), rows), "predicted_type") == {(None,): 1}
