@@ -19,9 +19,11 @@ from maltlake.jobs.dimensions import refresh_dimensions
 from maltlake.jobs.extract import Extraction, extract
 from maltlake.jobs.gold import build_gold
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
+from maltlake.jobs.release import release_batches
 from maltlake.jobs.reports import DayReport, raise_for_failures
 from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
 from maltlake.jobs.silver import FactOptions, backfill, build_fact, build_silver
+from maltlake.jobs.warehouse import Warehouse
 from maltlake.operators.pages import FILES_PER_GROUP
 from maltlake.plans.catalog import all_plans
 from maltlake.session import build_session, small_table
@@ -76,6 +78,17 @@ def _gold(spark: SparkSession, args: Namespace) -> list[DayReport]:
     return build_gold(spark, _days(args), lake.fact.root, lake.gold.root)
 
 
+def _release(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    return release_batches(spark, args.lake)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> list[DayReport]:
+    lake = Lake(spark, args.lake)
+    warehouse = Warehouse(spark, f"{lake.root}/warehouse", args.database)
+    loaded = warehouse.load(lake.fact.read(filter(lake.fact.is_ready, lake.fact.batches())))
+    return [DayReport(day, stored=rows) for day, rows in warehouse.fact.row_counts(loaded).items()]
+
+
 def _run(spark: SparkSession, args: Namespace) -> list[DayReport]:
     return run_days(spark, _days(args), args.lake, _fact_options(args))
 
@@ -136,7 +149,7 @@ def _endpoint(args: Namespace) -> HttpEndpoint:
 
 
 def _fact_options(args: Namespace) -> FactOptions:
-    return FactOptions(args.files_per_group, args.extra_fields)
+    return FactOptions(args.files_per_group, args.extra_fields, args.keep_undeclared)
 
 
 def _extraction_report(day: date, extraction: Extraction) -> DayReport:
@@ -155,12 +168,14 @@ def _time_zone(name: str) -> ZoneInfo:
 
 
 def _parser() -> ArgumentParser:
-    lake, days, fact, endpoint, tables, layers, query = (ArgumentParser(add_help=False) for _ in range(7))
+    lake, days, fact, endpoint, tables, layers, query, catalog = (ArgumentParser(add_help=False) for _ in range(8))
     lake.add_argument("lake", help="the lake's folder")
     days.add_argument("--day", type=date.fromisoformat, nargs="+", help="YYYY-MM-DD; by default today")
     days.add_argument("--timezone", type=_time_zone, default="UTC", help="the zone that decides what today is")
     fact.add_argument("--files-per-group", type=int, default=FILES_PER_GROUP, help="files that share a part label")
     fact.add_argument("--extra-fields", nargs="+", default=(), help="further keys to carry into the fact")
+    fact.add_argument("--keep-undeclared", action="store_true", help="carry every key found into the fact")
+    catalog.add_argument("--database", default="breweries", help="the catalog's name for the warehouse")
     endpoint.add_argument("--url", required=True, help="serves the pages, and their total at <url>/meta")
     endpoint.add_argument("--per-page", type=int, default=PER_PAGE)
     endpoint.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
@@ -181,6 +196,8 @@ def _parser() -> ArgumentParser:
         ("fact", _fact, [lake, days, fact], "build the fact through the mappings as they are, keeping duplicates"),
         ("deduplicate", _deduplicate, [lake, days], "keep the most complete row of each brewery in stored batches"),
         ("gold", _gold, [lake, days], "publish the counts of stored batches"),
+        ("release", _release, [lake], "publish gold for every ready batch that was not cut short"),
+        ("warehouse", _warehouse, [lake, catalog], "load the ready batches that are new into the star schema"),
         ("backfill", _backfill, [lake, fact], "build silver for every raw day without a finished batch"),
         ("compact", _compact, [lake, days], "merge the small files of stored batches"),
         ("ingest", _ingest, [lake], "stream the page files that are new into the fact"),

@@ -1,6 +1,6 @@
 """The results of the extraction queries, stated in DuckDB SQL."""
 
-from maltlake.plans.shared_sql import FOLDED_GROUP, IS_IDENTIFIABLE, PLANNED_RUNS, TYPED_FIELDS, objects
+from maltlake.plans.shared_sql import FOLDED_GROUP, GROUP, IS_IDENTIFIABLE, PLANNED_RUNS, TYPED_FIELDS, objects
 
 _FETCHED_RECORDS = f"""{PLANNED_RUNS},
 pages AS (SELECT *, {objects("document")} AS entries FROM fetched),
@@ -32,6 +32,21 @@ FROM (SELECT run_date AS batch, name, {FOLDED_GROUP} FROM records WHERE {IS_IDEN
 GROUP BY ALL
 """
 
+RUN_LABELLED_BATCHES = f"""
+WITH {_FETCHED_RECORDS},
+published AS (
+    SELECT run_id, count(DISTINCT (name, {GROUP})) AS breweries, count(DISTINCT ({GROUP})) AS localities
+    FROM (SELECT run_id, name, {FOLDED_GROUP} FROM records WHERE {IS_IDENTIFIABLE}) GROUP BY run_id
+)
+SELECT run_id::VARCHAR AS batch, run_date,
+       CASE WHEN total_pages IS DISTINCT FROM 0 AND attempt IS NULL THEN 'extract_failed'
+            WHEN breweries > 0 THEN 'published'
+            WHEN run_id IN (SELECT run_id FROM pages WHERE len(entries) IS DISTINCT FROM 0) THEN 'silver_failed'
+            ELSE 'empty' END AS outcome,
+       coalesce(breweries, 0) AS silver_rows, coalesce(localities, 0) AS gold_groups
+FROM plans LEFT JOIN finished USING (run_id) LEFT JOIN published USING (run_id)
+"""
+
 READ_PAGED_SOURCE = f"WITH {_FETCHED_RECORDS} SELECT * EXCLUDE (run_date) FROM records"
 
 PLAN_PAGE_COUNTS = f"""
@@ -56,11 +71,15 @@ FROM api_responses
 
 LIST_FAILED_RUNS = f"""
 WITH {_FETCHED_RECORDS},
-saved AS (FROM good WHERE attempt = 4 QUALIFY page = row_number() OVER (PARTITION BY run_id ORDER BY page)),
+last_attempts AS (
+    SELECT run_id, run_date, coalesce(max(attempt) FILTER (attempt BETWEEN 1 AND 4 AND page >= 1), 1) AS attempt
+    FROM plans ANTI JOIN finished USING (run_id) LEFT JOIN api_responses USING (run_id)
+    WHERE total_pages > 0 GROUP BY run_id, run_date
+),
+saved AS (FROM good QUALIFY page = row_number() OVER (PARTITION BY run_id, attempt ORDER BY page)),
 stops AS (
-    SELECT run_id, plans.run_date, 4 AS attempt, count(saved.page) + 1 AS page
-    FROM plans ANTI JOIN finished USING (run_id) LEFT JOIN saved USING (run_id)
-    WHERE plans.total_pages > 0 GROUP BY run_id, plans.run_date
+    SELECT run_id, last_attempts.run_date, attempt, count(saved.page) + 1 AS page
+    FROM last_attempts LEFT JOIN saved USING (run_id, attempt) GROUP BY ALL
 )
 SELECT run_id, run_date, 'plan' AS stage, NULL::BIGINT AS page, problem AS reason
 FROM ({PLAN_PAGE_COUNTS}) JOIN extract_runs USING (run_id) WHERE problem IS NOT NULL

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, time, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maltlake.functions.dates import run_day
 from maltlake.jobs.chain import run_days
 from maltlake.jobs.current import CurrentGold
 from maltlake.jobs.gold import build_gold, build_scheduled_gold, publish_counts
+from maltlake.jobs.maintenance import deduplicate_batches
+from maltlake.jobs.release import release_batches, served_batch
+from maltlake.jobs.reports import Status, days_with
+from maltlake.jobs.restatement import Restatements
 from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
-from maltlake.model import LOCALITY
+from maltlake.jobs.warehouse import Warehouse
+from maltlake.model import IDENTITY, LOCALITY
 from maltlake.operators import counts
 from maltlake.operators.calendar import days_in
+from maltlake.session import small_table
 from maltlake.sources.raw import raw_days
 from maltlake.sources.tables import read_table
 from maltlake.storage.gold import GoldTable
+from maltlake.storage.lake import Lake
 from maltlake.storage.scratch import new_folder
 
 
@@ -32,6 +43,38 @@ def build_gold_counts(spark: SparkSession, tables: str) -> DataFrame:
     return lake.gold.read()
 
 
+def release_checked_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicate the stored batches, hold back those that were cut short, and show what readers are served."""
+    lake = restore_lake(spark, tables, partial(fact_layer, ready=False))
+    deduplicated = deduplicate_batches(spark, lake.fact.batches(), lake.fact.root)
+    held = days_with(release_batches(spark, lake.root), Status.HELD)
+    sizes = [(done.day, done.records, done.stored, served_batch(lake.gold, done.day)) for done in deduplicated]
+    batches = small_table(spark, sizes, "batch date, rows_in long, breweries long, served_batch date")
+    tables_served = lake.gold.read().groupBy(F.col("batch").alias("served_batch"))
+    served = tables_served.agg(F.count("*").alias("served_groups"), F.sum("count").alias("served_count"))
+    status = F.when(F.col("batch").isin(held), "held").otherwise("released").alias("status")
+    return batches.join(served, "served_batch").select("batch", "rows_in", "breweries", status, *served.columns)
+
+
+def restate_late_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish gold at the end of each batch's day and once more at the end, and list how late records changed it."""
+    records = read_table(spark, tables, "brewery_records")
+    restatements = Restatements(Lake(spark, new_folder(spark)))
+    midnights = [datetime.combine(day + timedelta(days=1), time(), UTC) for day in days_in(records)]
+    for run_no, until in enumerate([*midnights, None], start=1):
+        restatements.run(records, run_no, until)
+    return restatements.changes()
+
+
+def load_warehouse_star(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the fact into a star schema with lasting integer keys, and read it back through its dimensions."""
+    warehouse = Warehouse(spark, new_folder(spark))
+    warehouse.load(read_table(spark, tables, "silver_fact"))
+    fact, locations, types = map(warehouse.table, ("fact_brewery", "dim_location", "dim_type"))
+    star = fact.join(locations, "location_key").join(types.drop("since"), "type_key")
+    return star.select("batch", *IDENTITY, "location_key", "type_key", F.col("since").alias("location_since"))
+
+
 def resolve_run_day(spark: SparkSession, tables: str) -> DataFrame:
     """Derive each job run's day from whichever date fields its scheduler context offers."""
     contexts = read_table(spark, tables, "run_contexts")

@@ -1,7 +1,7 @@
 """The results of the gold queries, stated in DuckDB SQL."""
 
 from maltlake.model import DIMENSIONS
-from maltlake.plans.shared_sql import CLEAN_RAW_RECORDS, GROUP, STORED_BREWERIES, calendar_of
+from maltlake.plans.shared_sql import CLEAN_RAW_RECORDS, GROUP, IDENTIFIABLE_RECORDS, STORED_BREWERIES, calendar_of
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
 
@@ -37,6 +37,54 @@ RAW_TO_GOLD = f"WITH {CLEAN_RAW_RECORDS} SELECT batch, {GROUP}, count(*) AS coun
 
 BUILD_GOLD_COUNTS = f"SELECT batch, {GROUP}, count(*) AS count FROM silver_fact GROUP BY ALL"
 
+RELEASE_CHECKED_BATCHES = f"""
+WITH RECURSIVE sizes AS (
+    SELECT batch, row_number() OVER (ORDER BY batch) AS batch_no, count(*) AS rows_in,
+           count(DISTINCT (name, {GROUP})) AS breweries, count(DISTINCT ({GROUP})) AS localities
+    FROM silver_fact GROUP BY batch
+),
+gate(batch_no, served_batch, served_groups, served_count) AS (
+    SELECT batch_no, batch, localities, breweries FROM sizes WHERE batch_no = 1
+    UNION ALL
+    SELECT batch_no, if(is_held, served_batch, batch), if(is_held, served_groups, localities),
+           if(is_held, served_count, breweries)
+    FROM (
+        SELECT sizes.*, gate.* EXCLUDE (batch_no), 5 * breweries < 4 * served_count AS is_held
+        FROM gate JOIN sizes ON sizes.batch_no = gate.batch_no + 1
+    )
+)
+SELECT batch, rows_in, breweries, if(served_batch = batch, 'released', 'held') AS status,
+       served_batch, served_groups, served_count
+FROM sizes JOIN gate USING (batch_no)
+"""
+
+RESTATE_LATE_BATCHES = f"""
+WITH {IDENTIFIABLE_RECORDS}, {calendar_of("brewery_records")},
+arrivals AS (SELECT batch, name, {GROUP}, timezone('UTC', min(loaded_at))::DATE AS day FROM identifiable GROUP BY ALL),
+steps AS (
+    SELECT batch, {GROUP}, run_no, count(*) AS added
+    FROM (SELECT *, (SELECT count(*) + 1 FROM calendar WHERE calendar.batch < day)::INT AS run_no FROM arrivals)
+    GROUP BY ALL
+)
+SELECT batch, {GROUP}, run_no, (sum(added) OVER so_far)::BIGINT AS count,
+       (sum(added) OVER so_far)::BIGINT - added AS previous_count,
+       run_no > min(run_no) OVER (PARTITION BY batch) AS restated
+FROM steps WINDOW so_far AS (PARTITION BY batch, {GROUP} ORDER BY run_no)
+"""
+
+LOAD_WAREHOUSE_STAR = f"""
+WITH {STORED_BREWERIES}
+SELECT batch, name, {GROUP},
+       dense_rank() OVER (ORDER BY location_since, country NULLS FIRST, state NULLS FIRST, city NULLS FIRST)
+           AS location_key,
+       dense_rank() OVER (ORDER BY type_since, brewery_type NULLS FIRST) AS type_key, location_since
+FROM (
+    SELECT *, min(batch) OVER (PARTITION BY country, state, city) AS location_since,
+           min(batch) OVER (PARTITION BY brewery_type) AS type_since
+    FROM breweries
+)
+"""
+
 RESOLVE_RUN_DAY = f"WITH {_RUN_DAYS} FROM run_days"
 
 SCHEDULED_GOLD_RUNS = f"""

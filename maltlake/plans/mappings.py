@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlake.functions.folding import fold
+from maltlake.jobs.corrections import CorrectableLake
 from maltlake.jobs.dimensions import apply_mapping_updates, refresh_dimensions, update_mapping
 from maltlake.jobs.restore import mapping_layer, raw_layer, restore_lake
 from maltlake.model import DIMENSIONS, IDENTITY
@@ -33,6 +34,13 @@ def upsert_mappings(spark: SparkSession, tables: str) -> DataFrame:
     return apply_mapping_updates(lake.mappings, read_table(spark, tables, "mapping_updates"))
 
 
+def apply_mapping_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Carry the submitted updates through a lake built without them, and compare its gold before and after."""
+    lake = CorrectableLake(restore_lake(spark, tables, mapping_layer))
+    lake.load(read_table(spark, tables, "brewery_records"))
+    return lake.correct(read_table(spark, tables, "mapping_updates"))
+
+
 def custom_normalizer_mapping(spark: SparkSession, tables: str) -> DataFrame:
     """Update the city mapping with a Python function, here one that keeps accents, instead of folding."""
     lake = restore_lake(spark, tables, mapping_layer)

@@ -2,6 +2,8 @@
 
 from maltlake.model import DIMENSIONS, IDENTITY
 from maltlake.plans.shared_sql import (
+    GROUP,
+    IS_IDENTIFIABLE,
     JOIN_MAPPINGS,
     LEARNED_ENTRIES,
     MAPPED_GROUP,
@@ -27,6 +29,24 @@ SELECT dimension, original, coalesce(winners.normalized, stored.normalized) AS n
 FROM stored FULL JOIN winners USING (dimension, original)
 """
 
+_CORRECTED_GROUP = ", ".join(
+    f"coalesce((SELECT normalized FROM winners WHERE dimension = '{column}' AND original = record.{column}),"
+    f" {column}_norm) AS {column}"
+    for column in DIMENSIONS
+)
+
+APPLY_MAPPING_CORRECTIONS = f"""
+WITH {WINNING_UPDATES},
+record AS (FROM brewery_records {JOIN_MAPPINGS}),
+before AS (FROM (SELECT record_id, batch, name, {MAPPED_GROUP} FROM record) WHERE {IS_IDENTIFIABLE}),
+after AS (FROM (SELECT record_id, batch, name, {_CORRECTED_GROUP} FROM record) WHERE {IS_IDENTIFIABLE})
+SELECT batch, {GROUP}, count(DISTINCT name) FILTER (NOT is_new) AS old_count,
+       count(DISTINCT name) FILTER (is_new) AS new_count,
+       count(*) FILTER (record_id NOT IN (SELECT record_id FROM before)) AS recovered
+FROM (SELECT *, false AS is_new FROM before UNION ALL SELECT *, true FROM after)
+GROUP BY batch, {GROUP}
+"""
+
 CUSTOM_NORMALIZER_MAPPING = r"""
 SELECT city, coalesce(new_value, city_norm) AS city_norm
 FROM dim_city FULL JOIN (

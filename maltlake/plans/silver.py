@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from maltlake.jobs.maintenance import deduplicate_batches
 from maltlake.jobs.reports import Status, days_with
 from maltlake.jobs.restore import fact_layer, mapping_layer, raw_layer, restore_lake
-from maltlake.jobs.silver import backfill, build_fact, build_silver
-from maltlake.model import RECORD_FIELDS
+from maltlake.jobs.silver import FactOptions, backfill, build_fact, build_silver
+from maltlake.model import DETAILS, RECORD_FIELDS
 from maltlake.operators.calendar import days_in
 from maltlake.operators.conform import cast_fields, conform
 from maltlake.operators.counts import count_rows, summarize_countries
 from maltlake.operators.dedup import BREWERY_KEY, completeness, keep_most_complete
-from maltlake.session import small_table
+from maltlake.operators.undeclared import filled_members, stored_extras
+from maltlake.session import empty_table, small_table
 from maltlake.sources.raw import raw_days
 from maltlake.sources.tables import read_table
 from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
@@ -53,6 +54,17 @@ def raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     return lake.fact.read().drop("part")
 
 
+def silver_with_extra_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Build silver with a column for every undeclared key, and list each kept record with its values under those."""
+    lake = restore_lake(spark, tables, raw_layer, mapping_layer)
+    build_silver(spark, raw_days(spark, lake.raw), lake.root, FactOptions(keep_undeclared=True))
+    stored = lake.fact.read().unionByName(empty_table(spark, "file_name string, position int"), True)
+    record, extras = ["batch", "file_name", "position", *RECORD_FIELDS], stored_extras(stored)
+    score = completeness(stored, [*DETAILS, *extras])
+    scored = stored.select(*record, score.alias("completeness"), filled_members(extras).alias("members"))
+    return scored.select(*record, "completeness", F.inline_outer("members"))
+
+
 def reprocess_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the raw days into an existing fact, where a day that fails leaves its old batch in place."""
     lake = restore_lake(spark, tables, raw_layer, fact_layer)

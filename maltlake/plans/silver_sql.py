@@ -1,10 +1,11 @@
 """The results of the silver queries, stated in DuckDB SQL."""
 
-from maltlake.model import DETAILS
+from maltlake.model import DETAILS, RECORD_FIELDS
 from maltlake.plans.shared_sql import (
     CLEAN_RAW_RECORDS,
     COMPLETENESS,
     FIELDS,
+    FOLDED_GROUP,
     GROUP,
     IS_IDENTIFIABLE,
     JOIN_MAPPINGS,
@@ -44,6 +45,22 @@ DEDUP_IDENTITY_ONLY = f"SELECT DISTINCT batch, name, {GROUP} FROM silver_fact"
 
 RAW_TO_SILVER = f"WITH {CLEAN_RAW_RECORDS} SELECT batch, {FIELDS} FROM clean"
 
+SILVER_WITH_EXTRA_COLUMNS = f"""
+WITH {RAW_RECORDS},
+extras AS (
+    SELECT run_date AS batch, file_name, position, field, member ->> '$' AS value
+    FROM (SELECT *, unnest(json_keys(entry)) AS field, unnest(json_extract(entry, '$.*')) AS member FROM raw_objects)
+    WHERE field NOT IN {RECORD_FIELDS} AND json_type(member) <> 'NULL'
+),
+kept AS (
+    SELECT batch, file_name, position, {FIELDS}, ({COMPLETENESS} + coalesce(filled, 0))::INT AS completeness
+    FROM (SELECT * REPLACE ({FOLDED_GROUP}) FROM day_records WHERE {IS_IDENTIFIABLE})
+    NATURAL LEFT JOIN (SELECT batch, file_name, position, count(*) AS filled FROM extras GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY batch, name, {GROUP} ORDER BY completeness DESC, file_name, position) = 1
+)
+FROM kept LEFT JOIN extras USING (batch, file_name, position)
+"""
+
 REPROCESS_BATCHES = f"""
 WITH {CLEAN_RAW_RECORDS}
 SELECT batch, country, state, count(*) AS row_count, true AS rebuilt FROM clean GROUP BY ALL

@@ -5,8 +5,10 @@ import pytest
 from maltlake.errors import LakeError
 from maltlake.jobs.chain import run_days
 from maltlake.jobs.gold import build_gold, build_scheduled_gold
+from maltlake.jobs.maintenance import deduplicate_batches
+from maltlake.jobs.release import release_batches, served_batch
 from maltlake.jobs.reports import Status
-from tests.support import CONTEXTS, DAY_1, DAY_2, DAY_3, FACT, NOON, entry, fact_row, land, local, table
+from tests.support import CONTEXTS, DAY_1, DAY_2, DAY_3, DAY_4, FACT, NOON, entry, fact_row, land, local, table
 
 GOLD_TYPES = {"country": "string", "state": "string", "city": "string", "brewery_type": "string", "count": "int64"}
 
@@ -30,6 +32,34 @@ def test_counts_are_published_largest_first_and_replaced_by_a_rerun(spark, lake)
     assert published(lake, DAY_1) == [("campinas", 1)]
 
 
+def test_gold_waits_for_deduplication(spark, lake):
+    lake.fact.replace(table(spark, FACT, [fact_row("A")] * 2), DAY_1, ready=False)
+    [report] = build_gold(spark, DAY_1, lake.fact.root, lake.gold.root)
+    assert (report.status, "not marked ready" in report.reason, lake.gold.batches()) == (Status.FAILED, True, [])
+    deduplicate_batches(spark, DAY_1, lake.fact.root)
+    build_gold(spark, DAY_1, lake.fact.root, lake.gold.root)
+    assert published(lake, DAY_1) == [("campinas", 1)]
+
+
+def test_a_batch_that_was_cut_short_is_held_and_is_no_yardstick(spark, lake):
+    def store(day, breweries, ready=True):
+        lake.fact.replace(table(spark, FACT, [fact_row(str(n), day) for n in range(breweries)]), day, ready=ready)
+
+    for day, breweries in ((DAY_1, 10), (DAY_2, 7), (DAY_3, 7)):
+        store(day, breweries)
+    store(DAY_4, 8, ready=False)
+    assert [report.status for report in release_batches(spark, lake.root)] == ["built", "held", "held", "failed"]
+    assert (lake.gold.batches(), served_batch(lake.gold)) == ([DAY_1], DAY_1)
+
+    lake.fact.mark_ready(DAY_4)
+    release_batches(spark, lake.root)
+    assert (served_batch(lake.gold, DAY_3), served_batch(lake.gold)) == (DAY_1, DAY_4)
+
+    store(DAY_4, 1)
+    assert "1 breweries are under 4/5" in release_batches(spark, lake.root)[-1].reason
+    assert (lake.gold.batches(), len(lake.fact.batches())) == ([DAY_1], 4)
+
+
 def test_key_columns_are_checked_unless_the_batch_is_empty(spark, lake):
     for day, values in ((DAY_1, []), (DAY_2, [1])):
         local(lake.fact.path(day)).mkdir(parents=True)
