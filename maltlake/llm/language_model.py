@@ -35,7 +35,7 @@ from maltlake.llm.columns import text_or_empty
 from maltlake.llm.markov import HiddenMarkov, add_expected_counts, log10_likelihoods
 from maltlake.llm.words import split_words
 from maltlake.operators.joins import join_on
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import materialize, temporary_tables
 
 SMOOTHING = 0.1
 
@@ -121,8 +121,8 @@ def train_language_model(
             symbols = lexicon.symbols(words.positions_in(lexicon.words), words.offsets)
             yield pa.record_batch({"symbols": pack_bytes(*symbols)})
 
-    with temporary_folder(docs.sparkSession) as work:
-        encoded = materialize(texts.mapInArrow(encode, "symbols binary"), f"{work}/encoded")
+    with temporary_tables(docs.sparkSession) as store:
+        encoded = store(texts.mapInArrow(encode, "symbols binary"))
         by_kind = _sum_counts(encoded, _add_kind_counts, text_kinds, len(masses)).emission
         chain = _maximize(_split_kinds(by_kind, word_classes, np.random.default_rng(seed)), masses)
         for _ in range(iterations):
@@ -144,9 +144,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, tail array<string>"
-    with temporary_folder(docs.sparkSession) as work:
+    with temporary_tables(docs.sparkSession) as store:
         numbered = texts.mapInArrow(score_head, schema).withColumn("row", F.monotonically_increasing_id())
-        heads = materialize(numbered, f"{work}/heads")
+        heads = store(numbered)
         occurrences = join_on(heads.select("row", F.explode("tail").alias("word")), model.vocabulary, ["word"], "left")
         tails = occurrences.groupBy("row").agg(
             F.count("count").alias("tail_known"), F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("tail_logs")

@@ -61,7 +61,7 @@ LICENSE_NOTICES = (
         "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee] "
         "is hereby granted",
     ),
-    Template("unlicense-grant", "unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template("unlicense", "unlicense", "This is [free and unencumbered software] released into the public domain"),
     Template("cc0-notice", "cc0", "[CC0 1.0] Universal"),
     Template("cc-by-notice", "cc-by", "Licensed under [CC BY 4.0]"),
     Template("cc-by-sa-notice", "cc-by-sa", "Licensed under [CC BY-SA] 4.0"),

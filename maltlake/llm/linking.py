@@ -21,7 +21,7 @@ from maltlake.llm.arrays import whole_groups
 from maltlake.operators.graphs import connected_components
 from maltlake.operators.joins import join_on
 from maltlake.session import task_count
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import temporary_tables
 
 # Given a batch of rows with their features, a function that tells for pairs of row numbers whether they are linked.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -37,10 +37,10 @@ def link_groups(members: DataFrame, features: DataFrame, test: PairTest, tile_lo
     ``features`` has each ``id`` with the columns that ``test`` reads. The result has ``id`` and ``root``, the
     smallest id of its component, for every id that is not that root itself.
     """
-    with temporary_folder(members.sparkSession) as work:
+    with temporary_tables(members.sparkSession) as store:
         groups = members.groupBy("group").agg(F.count("*").alias("rows"), F.sum("load").alias("total"))
         shared = groups.where(F.col("rows") > 1).select("group", F.ceil(F.col("total") / tile_load).alias("tiles"))
-        tiled = materialize(join_on(members, shared, ["group"]), f"{work}/tiled")
+        tiled = store(join_on(members, shared, ["group"]))
         home = _pick("tiles")
         abroad = F.when(_pick(F.lit(_ROWS_PER_ENVOY), salt=1) == 0, _pick("tiles", salt=2)).otherwise(home)
         visits = tiled.withColumn("tile", F.explode(F.array_distinct(F.array(home, abroad))))
@@ -50,7 +50,7 @@ def link_groups(members: DataFrame, features: DataFrame, test: PairTest, tile_lo
         if crowded.isEmpty():
             return roots
         rooted = join_on(crowded, roots, ["id"], "left").withColumn("root", F.coalesce("root", "id"))
-        remaining = _compare(_stray_cells(materialize(rooted, f"{work}/crowded"), tile_load), features, test)
+        remaining = _compare(_stray_cells(store(rooted), tile_load), features, test)
         return connected_components(roots.union(remaining)).toDF("id", "root")
 
 

@@ -75,8 +75,8 @@ class MinHash:
         # The hash functions are multiply-shift: only the upper half of a product is well mixed.
         minima >>= 32
         rows = self.band_rows()
-        banded = minima[:, : self.permutations // rows * rows]
-        keys = _fold([np.arange(banded.shape[1] // rows, dtype=np.uint64), *(banded[:, at::rows] for at in range(rows))])
+        bands = self.permutations // rows
+        keys = _fold([np.arange(bands, dtype=np.uint64), *(minima[:, at : bands * rows : rows] for at in range(rows))])
         return keys, np.hstack([np.packbits((minima >> bit & 1).astype(bool), axis=1) for bit in range(self.bits)])
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

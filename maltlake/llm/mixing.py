@@ -17,7 +17,7 @@ from maltlake.llm.columns import unused_name
 from maltlake.operators.joins import join_on
 from maltlake.operators.ranking import number_rows
 from maltlake.session import small_table
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import materialize, temporary_tables
 
 # Adds a column ``weight`` to a table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -68,11 +68,11 @@ def plan_mix(
     if max_epochs <= 0 or budget_share < 0:
         raise ValueError("max_epochs must be positive and budget_share not negative")
     size = F.coalesce(as_column(size).cast("long"), F.lit(0))
-    with temporary_folder(docs.sparkSession) as work:
-        draws = materialize(docs.select("source", size.alias("size"), _draw(F.lit(seed)).alias("draw")), f"{work}/draws")
-        totals = materialize(draws.groupBy("source").agg(F.sum("size").alias("source_size")), f"{work}/totals")
+    with temporary_tables(docs.sparkSession) as store:
+        draws = store(docs.select("source", size.alias("size"), _draw(F.lit(seed)).alias("draw")))
+        totals = store(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
         weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
-        sources = materialize(weighting(totals).select("source", "source_size", weight), f"{work}/sources")
+        sources = store(weighting(totals).select("source", "source_size", weight))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = _water_fill(sources, max_epochs, budget_share).withColumn("whole_epochs", epochs)
         plan = join_on(targets, _cutoffs(draws, targets), ["source"], "left").fillna({"cutoff": 0})

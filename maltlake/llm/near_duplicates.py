@@ -8,7 +8,7 @@
 Steps 2 and 3 run on ``linking``, so no step lists the pairs of a group or holds a large group in one task.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A null or blank text has no shingles and is
-linked with nothing, and neither is a row without an id. Rows that share an id are one document.
+linked with nothing, and neither is a row without an id. Ids are integers, and rows that share one are one document.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from maltlake.llm.linking import TILE_LOAD, link_groups
 from maltlake.llm.minhash import MinHash
 from maltlake.operators.joins import join_on
 from maltlake.operators.ranking import first_per_group
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import materialize, temporary_tables
 
 # A list of up to so many ids is broadcast to filter the documents; a longer one is joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
@@ -48,18 +48,17 @@ def near_duplicate_components(docs: DataFrame, scheme: MinHash | None = None, ti
     """
     scheme = scheme or MinHash()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    with temporary_folder(docs.sparkSession) as work:
-        sketches = materialize(_sketches(texts, scheme), f"{work}/sketches")
+    with temporary_tables(docs.sparkSession) as store:
+        sketches = store(_sketches(texts, scheme))
         linkable = sketches.where(F.col("digest").isNotNull())
-        originals = materialize(first_per_group(linkable, ["digest"], ["id"]), f"{work}/originals")
+        originals = store(first_per_group(linkable, ["digest"], ["id"]))
 
         buckets = originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("load"))
         signatures = originals.select("id", "signature")
         related = link_groups(buckets, signatures, partial(_estimate_test, scheme), tile_load)
         families = related.union(related.select("root", "root").distinct()).toDF("id", "group")
 
-        sets = _shingle_sets(_filter_by_ids(texts, families.select("id"), "semi"), scheme).distinct()
-        sets = materialize(sets, f"{work}/sets")
+        sets = store(_shingle_sets(_filter_by_ids(texts, families.select("id"), "semi"), scheme).distinct())
         loads = sets.select("id", (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_LOAD)).alias("load"))
         roots = link_groups(join_on(families, loads, ["id"]), sets, partial(_full_set_test, scheme), tile_load)
 

@@ -149,7 +149,8 @@ def _edges(vocabulary: Vocabulary, data: np.ndarray, limits: np.ndarray) -> tupl
         goes_on = (node > 0) & (begin + length < limits[begin])
         begin, node = begin[goes_on], node[goes_on]
     loose = np.flatnonzero(~has_piece)
-    begin, end, piece = map(np.concatenate, zip(*found, (loose, loose + 1, vocabulary.byte_ids[data[loose]]), strict=True))
+    found.append((loose, loose + 1, vocabulary.byte_ids[data[loose]]))
+    begin, end, piece = map(np.concatenate, zip(*found, strict=True))
     order = np.argsort(end, kind="stable")
     return begin[order], end[order], piece[order]
 

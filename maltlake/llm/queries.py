@@ -62,8 +62,8 @@ def score_fluency(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     model = language_model.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
-    scores = language_model.score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = language_model.score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:

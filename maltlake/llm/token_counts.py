@@ -106,8 +106,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     All white space beyond ASCII, and SentencePiece's sign for a space, starts with the byte C2, E1, E2 or E3.
     """
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-    third_last = data[spaces - 3]
-    return spaces[(data[spaces - 1] > ord(" ")) & (data[spaces - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    last, second_last, third_last = (data[spaces - back] for back in (1, 2, 3))
+    return spaces[(last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
 
 
 def _count_in_parts(counter: PieceCounter | JsonCounter, texts: pa.Array) -> np.ndarray:

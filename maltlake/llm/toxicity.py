@@ -22,7 +22,7 @@ from maltlake.llm.arrays import owners_of, pack_lists, row_batches, text_batches
 from maltlake.llm.columns import text_or_empty
 from maltlake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from maltlake.llm.words import Words, split_words
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import temporary_tables
 
 _STEM_LETTERS = 5
 
@@ -59,8 +59,8 @@ def train_severity(
     worst = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = F.broadcast(worst.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy(_valid("text").alias("text"))
-    with temporary_folder(docs.sparkSession) as work:
-        examples = materialize(texts.agg(F.max("grade").alias("grade")), f"{work}/examples")
+    with temporary_tables(docs.sparkSession) as store:
+        examples = store(texts.agg(F.max("grade").alias("grade")))
         cues = _select_cues(examples, max_cues)
         features, grades = _collect_features(examples, cues)
     reached = np.searchsorted(sorted(escalate_at), np.bincount(features.rows, minlength=len(grades)), side="right")

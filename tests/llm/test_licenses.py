@@ -54,7 +54,7 @@ def test_each_default_template_matches_its_own_text(spark):
 
 def test_idf_counts_documents_and_not_occurrences(spark):
     idf = license_idf(documents(spark, ["license license", "MIT license", None]), LICENSE_NAMES)
-    assert [idf[word] - 1 for word in ("license", "mit", "apache")] == pytest.approx([math.log(4 / n) for n in (3, 2, 1)])
+    assert [idf["license"], idf["mit"], idf["apache"]] == pytest.approx([1 + math.log(4 / n) for n in (3, 2, 1)])
 
 
 def test_rows_keep_their_columns_and_meet_neither_python_nor_a_shuffle(spark, capsys):

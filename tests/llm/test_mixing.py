@@ -12,12 +12,12 @@ SIZED = "doc_id long, source string, size long"
 
 
 def reshared_targets(sizes, weights, max_epochs):
-    full = {}
+    caps, full = {source: max_epochs * size for source, size in sizes.items()}, {}
     while True:
         left = sum(sizes.values()) - sum(full.values())
         open_weight = sum(weight for source, weight in weights.items() if source not in full)
         targets = {source: left * weight / open_weight for source, weight in weights.items() if source not in full}
-        above = {source: max_epochs * sizes[source] for source in targets if targets[source] > max_epochs * sizes[source]}
+        above = {source: caps[source] for source in targets if targets[source] > caps[source]}
         if not above:
             return targets | full
         full |= above

@@ -48,8 +48,8 @@ def test_the_best_segmentations_are_those_of_full_enumeration(codec, library, n_
     fragments = [" ", " a", "in", " in", "the", "é", "ла", "\n", "🍺", "7", ".", "aa"]
     texts = ["", "7", " in in in in", *("".join(chance.choices(fragments, k=6)) for _ in range(150))]
     for text, encoding in zip(texts, segment(codec.vocabulary, pa.array(texts), n_best).to_pylist(), strict=True):
-        scores = {ids: codec.vocabulary.scores[list(ids)].sum() * SCORE_UNIT for ids in all_segmentations(library, text)}
-        paths = spelled_out(encoding)
+        paths, possible = spelled_out(encoding), all_segmentations(library, text)
+        scores = {ids: codec.vocabulary.scores[list(ids)].sum() * SCORE_UNIT for ids in possible}
         assert [score for score, _ in paths] == sorted(scores.values(), reverse=True)[:n_best]
         assert all(scores[ids] == score for score, ids in paths)
         assert len(set(paths)) == len(paths)

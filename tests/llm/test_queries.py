@@ -55,7 +55,7 @@ def test_the_language_model_beats_its_exact_baseline_on_held_out_texts(spark, co
 def test_token_counts_are_the_librarys(spark, corpus, texts):
     library = SentencePieceProcessor(model_file=str(queries.piece_model_file()))
     lengths = {doc_id: len(library.encode(text)) for doc_id, text in texts.items()}
-    expected = Counter((doc_id, len(texts[doc_id].encode()), length, length > 4096) for doc_id, length in lengths.items())
+    expected = Counter((doc_id, len(texts[doc_id].encode()), n, n > 4096) for doc_id, n in lengths.items())
     assert bag(queries.count_tokens(spark, corpus)) == expected
 
 

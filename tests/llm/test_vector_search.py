@@ -68,7 +68,8 @@ def test_unusable_vectors_are_no_neighbours(spark):
 
 def test_top_products_are_exact_despite_ties_and_copies(spark):
     draw = np.random.default_rng(3)
-    weights = draw.permutation(np.vstack([draw.integers(-3, 4, (1000, 5)), np.full((500, 5), 2), np.zeros((9, 5), int)]))
+    copies, zeros = np.full((500, 5), 2), np.zeros((9, 5), int)
+    weights = draw.permutation(np.vstack([draw.integers(-3, 4, (1000, 5)), copies, zeros]))
     vectors = table(spark, INTEGER_VECTORS, enumerate(weights.tolist()))
     found = block_max.top_inner_products(block_max.build_index(vectors, shard_rows=400), vectors, block_rows=800)
     products = weights @ weights.T
@@ -81,7 +82,8 @@ def test_top_products_are_exact_despite_ties_and_copies(spark):
 
 def test_blocks_that_cannot_reach_the_top_are_not_scored():
     draw = np.random.default_rng(4)
-    weights = draw.permutation(draw.integers(-100, 100, (20, 32)).repeat(200, axis=0)) + draw.integers(-3, 4, (4000, 32))
+    centres = draw.integers(-100, 100, (20, 32))
+    weights = draw.permutation(centres.repeat(200, axis=0)) + draw.integers(-3, 4, (4000, 32))
     index = block_max.BlockIndex(block_max.cut_into_blocks(pa.table({"id": range(4000), "vector": list(weights)}), 8))
     ids, _ = index.top(7, weights[7], 5)
     assert ids.tolist() == best_by_brute_force(-weights @ weights[7], 7, 5)
