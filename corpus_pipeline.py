@@ -15,7 +15,7 @@ from maltlake.llm.near_duplicates import drop_near_duplicates
 from maltlake.llm.pieces import PieceCodec
 from maltlake.llm.toxicity import drop_toxic
 from maltlake.sources.tables import read_table
-from maltlake.storage.scratch import materialize, temporary_folder
+from maltlake.storage.scratch import materialize, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Only the last stage's table is kept."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with temporary_folder(spark) as work:
-        for name, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), f"{work}/{name}")
+    with temporary_tables(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
