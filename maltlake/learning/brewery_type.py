@@ -39,11 +39,11 @@ def cues() -> Column:
     return F.concat(words, F.array(*filled))
 
 
-def train_type_model(records: DataFrame, features: int = FEATURES, smoothing: float = 0.05) -> PipelineModel | None:
+def train_type_model(records: DataFrame, features: int = FEATURES, smoothing: float = 0.01) -> PipelineModel | None:
     """Fit a naive Bayes model to all records that have a type; None if there are none.
 
     Records that look alike to the model, as an entry does from week to week, form one example with their number as
-    its weight.
+    its weight. ``smoothing`` is added to every feature, also the many unused ones, so it has to be small.
     """
     is_filled = (F.when(F.col(field).isNotNull(), True).alias(field) for field in DETAILS)
     entries = records.groupBy("name", "brewery_type", *is_filled).count()
