@@ -1,7 +1,7 @@
 """Toxicity as a severity grade, predicted by cumulative-link ordinal regression from sparse text features.
 
 Grade 0 is clean, and higher grades are worse. A text's terms are its lower-cased words and their stems; the model's
-features are the cues, those terms that are significantly more frequent in toxic examples. The model is fitted on a
+features are the cues, those terms that are several times as frequent in toxic examples. The model is fitted on a
 bounded sample of the labelled documents and then scores whole texts in one pass without a shuffle.
 """
 
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from maltlake.functions.columns import as_column
 from maltlake.llm.arrays import owners_of, pack_lists, row_batches, text_batches, unpack_lists
 from maltlake.llm.columns import text_or_empty
+from maltlake.llm.minhash import MinHash
 from maltlake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from maltlake.llm.words import Words, split_words
+from maltlake.operators.ranking import first_per_group
 from maltlake.storage.scratch import temporary_tables
 
 _STEM_LETTERS = 5
@@ -43,14 +45,15 @@ def train_severity(
     grade: Column | str,
     escalate_at: Sequence[int] = (),
     max_examples: int = 50_000,
-    max_cues: int = 2_000,
+    min_lift: float = 4.0,
     ridge: float = 0.03,
 ) -> SeverityModel:
     """Fit a model on ``docs`` (``doc_id``, ``text``) and the integer ``grade`` that ``labels`` give their ids.
 
-    At most ``max_examples`` labelled ids are used, chosen by a hash, and at most ``max_cues`` features. Copies of a
-    text are one example, conflicting labels give the worst grade, and null ids and grades are left out. Without
-    toxic examples the model calls everything clean.
+    At most ``max_examples`` labelled ids are used, chosen by a hash; that also bounds the model. A cue is at least
+    ``min_lift`` times as frequent in toxic examples as in clean ones. Copies and most near copies of a text are one
+    example, or all their words would pass for cues. Conflicting labels give the worst grade, and null ids and grades
+    are left out. Without toxic examples the model calls everything clean.
 
     Where labels only say yes or no, ``escalate_at`` grades them: a toxic example rises by one grade for each of
     these numbers of distinct cues that it reaches.
@@ -58,10 +61,11 @@ def train_severity(
     graded = labels.select("doc_id", as_column(grade).cast("int").alias("grade")).dropna()
     worst = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = F.broadcast(worst.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy(_valid("text").alias("text"))
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select(_valid("text").alias("text"), "grade")
+    keyed = texts.withColumn("key", _likeness_key("text"))
     with temporary_tables(docs.sparkSession) as store:
-        examples = store(texts.agg(F.max("grade").alias("grade")))
-        cues = _select_cues(examples, max_cues)
+        examples = store(first_per_group(keyed, ["key"], [F.desc("grade"), "text"]))
+        cues = _select_cues(examples, min_lift)
         features, grades = _collect_features(examples, cues)
     reached = np.searchsorted(sorted(escalate_at), np.bincount(features.rows, minlength=len(grades)), side="right")
     return SeverityModel(cues, fit_ordinal(features, grades + (grades > 0) * reached, ridge))
@@ -104,6 +108,17 @@ def _valid(text: Column | str) -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
+def _likeness_key(text: str) -> Column:
+    """A text's smallest shingle hash, which two texts share with a probability equal to their similarity."""
+
+    @F.arrow_udf("binary")
+    def smallest_shingle(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_batches(columns):
+            yield pa.array([shingles[:1].tobytes() for shingles in MinHash().shingle_sets(texts)], pa.binary())
+
+    return smallest_shingle(text)
+
+
 def _terms(texts: pa.Array) -> Words:
     """Two terms for each word: itself, and its first letters followed by a star."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
@@ -133,16 +148,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.distinct, "toxic": toxic, "clean": clean})
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The terms whose log-likelihood ratio for being tied to toxic examples exceeds the log of the sample's size."""
+def _select_cues(examples: DataFrame, min_lift: float) -> pa.Array:
+    """The terms that have the lift, and not by chance: their likelihood ratio exceeds the sample's size."""
     all_toxic, all_clean = examples.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)).first()
     counted = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
     terms = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     ratio = apart - _log_likelihood(F.lit(all_toxic), F.lit(all_clean))
-    cues = terms.where((toxic * all_clean > clean * all_toxic) & (ratio > math.log(max(1, all_toxic + all_clean))))
-    return cues.orderBy(ratio.desc(), "term").limit(max_cues).toArrow()["term"].combine_chunks()
+    is_significant = ratio > math.log(max(1, all_toxic + all_clean))
+    cues = terms.where((toxic * all_clean >= min_lift * clean * all_toxic) & is_significant)
+    return cues.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _log_likelihood(one: Column, other: Column) -> Column:
@@ -160,8 +176,7 @@ def _collect_features(examples: DataFrame, cues: pa.Array) -> tuple[SparseRows,
             lists = {"columns": pack_lists(features.columns, offsets), "values": pack_lists(features.values, offsets)}
             yield pa.record_batch({"key": rows["key"], "grade": rows["grade"], **lists})
 
-    keyed = examples.withColumn("key", F.xxhash64("text"))
-    table = keyed.mapInArrow(extract, "key long, grade int, columns array<long>, values array<double>").toArrow()
-    table = table.sort_by("key")
+    schema = "key binary, grade int, columns array<long>, values array<double>"
+    table = examples.mapInArrow(extract, schema).toArrow().sort_by("key")
     (columns, offsets), (values, _) = unpack_lists(table["columns"]), unpack_lists(table["values"])
     return SparseRows(owners_of(offsets), columns, values, (len(table), len(cues))), table["grade"].to_numpy()
