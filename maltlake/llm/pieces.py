@@ -10,20 +10,21 @@ here and in the SentencePiece library. For a BPE model the best path need not be
 
 from __future__ import annotations
 
+import json
 import os
+from base64 import b64encode
 from collections.abc import Iterator
 from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from maltlake.functions.columns import as_column
-from maltlake.llm.arrays import balanced_slices, cut_texts, offsets_of, pack_lists, run_sums, text_batches, unpack_bytes
+from maltlake.llm.arrays import cut_texts, pack_lists, run_sums, text_batches, unpack_bytes
 from maltlake.llm.columns import text_or_empty
 from maltlake.llm.piece_lattice import IMPOSSIBLE, SCORE_UNIT, Lattice, Vocabulary
 
@@ -68,27 +69,17 @@ class PieceCodec:
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text that piece ids spell; null for null.
+        """The text that piece ids spell, put together in the JVM; null for null.
 
         Control pieces spell nothing, a null or foreign id reads as the unknown piece, and bytes that form no
         character become U+FFFD.
         """
-        surfaces, unknown = pa.array(self.vocabulary.surfaces, pa.binary()), self.vocabulary.unknown_id
-        prefix = " " if self.vocabulary.adds_space else ""
-
-        @F.arrow_udf("binary")
-        def decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in columns:
-                lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-                for rows in balanced_slices(lengths, _BATCH_BYTES):
-                    flat = lists[rows].flatten().fill_null(unknown).to_numpy()
-                    spelled = surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown))
-                    joined = pc.binary_join(pack_lists(spelled, offsets_of(lengths[rows])), b"")
-                    stripped = pc.binary_replace_slice(joined, 0, len(prefix), b"")
-                    texts = pc.if_else(pc.starts_with(joined, prefix), stripped, joined)
-                    yield pc.if_else(lists[rows].is_valid(), texts, None)
-
-        return F.make_valid_utf8(decode_pieces(as_column(ids)).cast("string"))
+        encoded = json.dumps([b64encode(surface).decode() for surface in self.vocabulary.surfaces])
+        surfaces = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+        unknown = F.lit(self.vocabulary.surfaces[self.vocabulary.unknown_id].decode())
+        spelled = F.transform(as_column(ids), lambda piece: F.coalesce(F.get(surfaces, piece), unknown))
+        text = F.make_valid_utf8(F.array_join(spelled, ""))
+        return F.regexp_replace(text, r"\A ", "") if self.vocabulary.adds_space else text
 
 
 def apply_edits(ids: Column, edits: Column) -> Column:
