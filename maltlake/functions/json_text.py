@@ -7,7 +7,9 @@ expressions here close those gaps in the JVM, and an ordinary page is still pars
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +31,6 @@ _STRICT = {
 # A quote right after a word character always closes a string, so text inside strings never matches.
 _REPRINTED_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)'
 
-# What that pattern cannot deal with: a nested value, or a number whose key ends in another character.
-_NEEDS_SCANNING = r'"(?:\s*+:\s*+[\[{]|(?<!\w")\s*+:\s*+[-\d])'
-
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_CONTENT}"'
 
@@ -69,7 +68,8 @@ def parse_records(text: Column | str, fields: Sequence[str]) -> Column:
     keys are null, other keys are skipped, and of a repeated key the last one counts.
     """
     record = StructType([StructField(field, StringType()) for field in fields])
-    return _only_objects(_decode(text, ArrayType(record), f'[{{"{fields[0]}":%d}}]', _quote_values))
+    rewrite = partial(_quote_values, fields=fields)
+    return _only_objects(_decode(text, ArrayType(record), f'[{{"{fields[0]}":%d}}]', rewrite))
 
 
 def parse_objects(text: Column | str) -> Column:
@@ -121,7 +121,18 @@ def _quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _REPRINTED_NUMBER, '":"$1"')
 
 
-def _quote_values(page: Column) -> Column:
+def _needs_scanning(page: Column, fields: Sequence[str]) -> Column:
+    """Whether ``_quote_numbers`` may not do: for a nested value, or a number whose key ends in no word character.
+
+    If only some plainly named ``fields`` are wanted, that matters only under those and under keys with escapes.
+    """
+    if not fields or not re.fullmatch(r"\w+", "".join(fields), re.ASCII):
+        return page.rlike(r'"(?:\s*+:\s*+[\[{]|(?<!\w")\s*+:\s*+[-\d])')
+    nested = r":\s*+[\[{]"
+    return page.rlike(nested) & page.rlike(rf'(?:"(?:{"|".join(fields)})|\\[^"\\]*+)"\s*+{nested}')
+
+
+def _quote_values(page: Column, fields: Sequence[str] = ()) -> Column:
     """Turn the values that the parser would print differently into strings that hold their source text."""
 
     def quote(nested: Column) -> Column:
@@ -130,7 +141,7 @@ def _quote_values(page: Column) -> Column:
 
     scanned = F.regexp_replace(_rewrite_nested(page, quote), rf'\G((?:[^-"\d]++|{_STRING})*+)([-+.\deE]++)', '$1"$2"')
     checked = F.when(count_objects(page).isNotNull(), scanned)
-    return F.when(page.rlike(_NEEDS_SCANNING), checked).otherwise(_quote_numbers(page))
+    return F.when(_needs_scanning(page, fields), checked).otherwise(_quote_numbers(page))
 
 
 def _rewrite_nested(valid_page: Column, rewrite: Callable[[Column], Column]) -> Column:

@@ -88,6 +88,12 @@ def test_nested_values_and_numbers_under_any_key_are_verbatim(spark):
     assert {page[1]["text"] for page in found} == {": 1.5"}
 
 
+def test_nested_values_are_verbatim_under_plain_and_escaped_keys(spark):
+    pages = ['[{"phone" : [1.50]}]', '[{"ph\\u006fne": [1.50]}]', '[{"tags": [{"n": 1.50}], "phone": 1.50}]']
+    found = evaluate(spark, pages, lambda text: json_text.parse_records(text, ["name", "phone"]))
+    assert [record["phone"] for [record] in found] == ["[1.50]", "[1.50]", "1.50"]
+
+
 @pytest.mark.parametrize("depth", [1_100, 20_000])
 def test_a_page_of_any_depth_is_readable(spark, depth):
     nested = "[" * depth + "1.50" + "]" * depth
