@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lexicon, chain = model.lexicon, model.chain
 
     def score_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_batches(batches):
+        # Texts advance in lockstep, so those of like length go together.
+        by_length = (batch.take(pc.sort_indices(pc.binary_length(batch["text"]))) for batch in batches)
+        for rows in row_batches(by_length):
             yield pa.record_batch({"doc_id": rows["doc_id"], **_score_head(rows["text"], lexicon, chain)})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))

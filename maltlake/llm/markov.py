@@ -51,20 +51,19 @@ def add_expected_counts(counts: HiddenMarkov, model: HiddenMarkov, symbols: np.n
         scales[step, 0] = 1 / (forward @ ones)
         forward *= scales[step]
         prior = forward @ model.transition
-    future, moves = posterior[:0], np.zeros_like(counts.transition)
+    future, moves, emitted = posterior[:0], np.zeros_like(counts.transition), np.zeros(model.emission.size, ones.dtype)
+    cells, states = observed[:, None].astype(np.intp) * len(ones), np.arange(len(ones))
     for step in reversed(steps):
         continuing, backward = posterior[step][: len(future)], future @ model.transition.T
         moves += continuing.T @ future
         continuing *= backward
+        np.add.at(emitted, (cells[step] + states).ravel(), posterior[step].ravel())
         future = model.emission.take(observed[step], axis=0)
         future *= scales[step]
         future[: len(backward)] *= backward
     counts.start[:] += posterior[steps[0]].sum(axis=0)
     counts.transition[:] += moves * model.transition
-    order = np.argsort(observed, kind="stable")
-    occurrences = np.bincount(observed)
-    present = np.flatnonzero(occurrences)
-    counts.emission[present] += np.add.reduceat(posterior.take(order, axis=0), offsets_of(occurrences)[present])
+    counts.emission[:] += emitted.reshape(counts.emission.shape)
 
 
 def _by_time(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
