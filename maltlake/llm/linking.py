@@ -4,7 +4,7 @@ A group is cut into tiles of bounded load. A task compares the rows of a tile, s
 and emits one edge per row at most. Some rows also visit a second tile, so that a crowd of near copies becomes one
 component in linear time. After that only the strays, the rows outside their group's largest component, can have
 links that are still unknown, and they visit every tile. So no link is lost, and the work beyond the linear part is
-the number of strays times the size of their group.
+the number of strays times the size of their group. Where strays are many, the caller may first thin them out.
 """
 
 from __future__ import annotations
@@ -31,11 +31,18 @@ TILE_LOAD = 512
 _ROWS_PER_ENVOY = 8
 
 
-def link_groups(members: DataFrame, features: DataFrame, test: PairTest, tile_load: int = TILE_LOAD) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    features: DataFrame,
+    test: PairTest,
+    tile_load: int = TILE_LOAD,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The components of the links between ``members`` (``group``, ``id``, ``load``) that share a group.
 
-    ``features`` has each ``id`` with the columns that ``test`` reads. The result has ``id`` and ``root``, the
-    smallest id of its component, for every id that is not that root itself.
+    ``features`` has each ``id`` with the columns that ``test`` reads. ``thin`` takes members and leaves out those
+    that provably have no link in their group. The result has ``id`` and ``root``, the smallest id of its component,
+    for every id that is not that root itself.
     """
     with temporary_tables(members.sparkSession) as store:
         groups = members.groupBy("group").agg(F.count("*").alias("rows"), F.sum("load").alias("total"))
@@ -49,19 +56,32 @@ def link_groups(members: DataFrame, features: DataFrame, test: PairTest, tile_lo
         crowded = tiled.where(F.col("tiles") > 1)
         if crowded.isEmpty():
             return roots
-        rooted = join_on(crowded, roots, ["id"], "left").withColumn("root", F.coalesce("root", "id"))
-        remaining = _compare(_stray_cells(store(rooted), tile_load), features, test)
-        return connected_components(roots.union(remaining)).toDF("id", "root")
+        crowded = store(join_on(crowded, roots, ["id"], "left").withColumn("root", F.coalesce("root", "id")))
+        unsettled = store(_groups_with_strays(crowded, tile_load))
+        (most_parties,) = unsettled.agg(F.max("parties")).first()
+        if not most_parties:
+            return roots
+        if thin and most_parties > 1:
+            crowded = store(thin(crowded))
+            unsettled = _groups_with_strays(crowded, tile_load)
+        remaining = store(_compare(_stray_cells(crowded.drop("tiles"), unsettled), features, test))
+        return roots if remaining.isEmpty() else connected_components(roots.union(remaining)).toDF("id", "root")
 
 
-def _stray_cells(crowded: DataFrame, tile_load: int) -> DataFrame:
-    """One cell for each tile of a group and each party of its strays, with the two on different sides."""
+def _groups_with_strays(crowded: DataFrame, tile_load: int) -> DataFrame:
+    """Each such group's ``largest`` component, its ``tiles``, and the ``parties`` of that size that its strays form."""
     components = crowded.groupBy("group", "root").agg(F.sum("load").alias("load"))
     groups = components.groupBy("group").agg(
         F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil(F.sum("load") / tile_load).alias("tiles"),
         F.ceil((F.sum("load") - F.max("load")) / tile_load).alias("parties"),
     )
-    rows = join_on(crowded, groups.where(F.col("parties") > 0), ["group"])
+    return groups.where(F.col("parties") > 0)
+
+
+def _stray_cells(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """One cell for each tile of a group and each party of its strays, with the two on different sides."""
+    rows = join_on(crowded, groups, ["group"])
     hosts = rows.withColumns({"side": F.lit(0), "tile": _pick("tiles")}).withColumn("party", _every("parties"))
     strays = rows.where(F.col("root") != F.col("largest"))
     visitors = strays.withColumns({"side": F.lit(1), "party": _pick("parties")}).withColumn("tile", _every("tiles"))

@@ -5,7 +5,8 @@
    connected into families; shared boilerplate fills buckets but founds no family.
 3. Only the members of families are read again, and their links are confirmed on their full shingle sets.
 
-Steps 2 and 3 run on ``linking``, so no step lists the pairs of a group or holds a large group in one task.
+Steps 2 and 3 run on ``linking``, so no step lists the pairs of a group or holds a large group in one task. A crowd
+of near copies takes linear time, and so does a crowd of pages that fill one template with too much text of their own.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A null or blank text has no shingles and is
 linked with nothing, and neither is a row without an id. Ids are integers, and rows that share one are one document.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from maltlake.llm.arrays import offsets_of, pack_bytes, pack_lists, row_batches, unpack_bytes
+from maltlake.llm.arrays import offsets_of, pack_bytes, pack_lists, row_batches, unpack_bytes, unpack_lists
 from maltlake.llm.columns import text_or_empty
 from maltlake.llm.linking import TILE_LOAD, link_groups
 from maltlake.llm.minhash import MinHash
@@ -49,18 +50,32 @@ def near_duplicate_components(docs: DataFrame, scheme: MinHash | None = None, ti
     scheme = scheme or MinHash()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     with temporary_tables(docs.sparkSession) as store:
-        sketches = store(_sketches(texts, scheme))
-        linkable = sketches.where(F.col("digest").isNotNull())
-        originals = store(first_per_group(linkable, ["digest"], ["id"]))
 
-        buckets = originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("load"))
-        signatures = originals.select("id", "signature")
-        related = link_groups(buckets, signatures, partial(_estimate_test, scheme), tile_load)
+        def sets_of(members: DataFrame) -> DataFrame:
+            ids = store(members.select("id").distinct())
+            return store(_shingle_sets(_filter_by_ids(texts, ids, "semi"), scheme).distinct())
+
+        sketches = store(_sketches(texts, scheme))
+        originals = store(first_per_group(sketches.where(F.col("digest").isNotNull()), ["digest"], ["id"]))
+
+        related = link_groups(
+            originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("load")),
+            originals.select("id", "signature"),
+            partial(_estimate_test, scheme),
+            tile_load,
+            thin=lambda members: drop_loners(members, sets_of(members), scheme.threshold),
+        )
         families = related.union(related.select("root", "root").distinct()).toDF("id", "group")
 
-        sets = store(_shingle_sets(_filter_by_ids(texts, families.select("id"), "semi"), scheme).distinct())
+        sets = sets_of(families)
         loads = sets.select("id", (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_LOAD)).alias("load"))
-        roots = link_groups(join_on(families, loads, ["id"]), sets, partial(_full_set_test, scheme), tile_load)
+        roots = link_groups(
+            join_on(families, loads, ["id"]),
+            sets,
+            partial(_full_set_test, scheme),
+            tile_load,
+            thin=lambda members: drop_loners(members, sets, scheme.threshold),
+        )
 
         classes = join_on(originals, roots, ["id"], "left").select("digest", F.coalesce("root", "id").alias("root"))
         labelled = join_on(sketches, classes, ["digest"], "left").select(
@@ -80,6 +95,25 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
     return untouched.union(first_per_group(packed, ["doc_id"], [F.to_json("row")]).select("row.*"))
 
 
+def drop_loners(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the ``members`` (``group``, ``id``) whose ``sets`` have too many shingles that no other member has.
+
+    Sets of sizes m and n are linked just if they share ``(m + n) * threshold / (1 + threshold)`` shingles. So the
+    shingles that a set has in common with anyone limit the size of its partners, and its group must have one so small.
+    """
+    lenient, owner = threshold - 1e-9, ["id", "n_shingles", "content"]
+    owners = sets.join(members, "id", "semi").withColumn("content", F.xxhash64("shingles"))
+    uses = owners.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+    private = uses.agg(*(F.min(name).alias(name) for name in owner), F.count("*").alias("uses")).where("uses = 1")
+    shared = F.col("n_shingles") - F.count("uses")
+    largest = (shared * (1 + lenient) / lenient - F.col("n_shingles")).alias("largest_partner")
+    limits = owners.select(owner).unionByName(private, True).groupBy(owner).agg(shared.alias("shared"), largest)
+    hopeful = limits.where(F.col("shared") >= lenient * F.col("n_shingles")).groupBy("id")
+    rows = members.join(hopeful.agg(F.min("n_shingles").alias("size"), F.max("largest_partner").alias("limit")), "id")
+    smallest = rows.groupBy("group").agg(F.min("size").alias("smallest"))
+    return join_on(rows, smallest, ["group"]).where(F.col("smallest") <= F.col("limit")).select(members.columns)
+
+
 def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     size, ids = ids.count(), ids.toDF("id")
     if not size:
@@ -116,11 +150,11 @@ def _shingle_sets(texts: DataFrame, scheme: MinHash) -> DataFrame:
                 "id": rows["doc_id"],
                 "n_shingles": sizes,
                 "signature": pack_bytes(scheme.sketch(sets)[1]),
-                "shingles": pack_bytes(np.concatenate(sets), offsets_of(sizes)),
+                "shingles": pack_lists(np.concatenate(sets).view(np.int64), offsets_of(sizes)),
             }
             yield pa.record_batch(columns).filter(sizes > 0)
 
-    return texts.mapInArrow(list_shingles, "id long, n_shingles long, signature binary, shingles binary")
+    return texts.mapInArrow(list_shingles, "id long, n_shingles long, signature binary, shingles array<long>")
 
 
 def _estimate_test(scheme: MinHash, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -130,7 +164,8 @@ def _estimate_test(scheme: MinHash, rows: pa.RecordBatch) -> Callable[[np.ndarra
 
 def _full_set_test(scheme: MinHash, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     are_plausible, threshold = _estimate_test(scheme, rows), Fraction(str(scheme.threshold))
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_pylist()]
+    shingles, offsets = unpack_lists(rows["shingles"])
+    sets = np.split(shingles, offsets[1:-1])
 
     def is_similar(left: int, right: int) -> bool:
         both = np.concatenate([sets[left], sets[right]])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from maltlake.llm.linking import link_groups
 from maltlake.llm.minhash import MinHash
-from maltlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from maltlake.llm.near_duplicates import drop_loners, drop_near_duplicates, near_duplicate_components
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag, table
 
@@ -87,6 +87,21 @@ def test_a_crowd_of_linked_rows_takes_a_linear_number_of_tests(spark):
     assert tests.value < 2 * 5000
 
 
+def test_fillings_of_a_template_are_dropped_unless_they_could_be_linked(spark):
+    template = list(range(85))
+    own_shingles = {0: 15, 1: 15, 2: 0, 3: 16, 4: 7, 5: 8, 6: 15}
+    rows = [(n, template + [1000 * (n + 1) + at for at in range(own)]) for n, own in own_shingles.items()]
+    sets = table(spark, "id long, shingles array<long>", rows).withColumn("n_shingles", F.size("shingles"))
+    groups = {"only long fillings": [0, 1], "with the bare template": [1, 2, 3], "with short fillings": [4, 5, 6]}
+    members = table(spark, "group string, id long", [(name, n) for name, ids in groups.items() for n in ids])
+    assert sorted(drop_loners(members, sets, 0.85).collect()) == [
+        ("with short fillings", 4),
+        ("with short fillings", 5),
+        ("with the bare template", 1),
+        ("with the bare template", 2),
+    ]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 @pytest.mark.parametrize("shared", [0, 100, 180])
 def test_estimates_are_corrected_for_collisions(bits, shared):
