@@ -33,7 +33,8 @@ _EDIT = pa.struct({"start": pa.int32(), "stop": pa.int32(), "ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES})
 
-_BATCH_BYTES = 2 << 20
+# A lattice takes about seventy times the bytes of its batch.
+_BATCH_BYTES = 1 << 20
 
 
 class PieceCodec:
