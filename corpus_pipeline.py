@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is written as Parquet and read again, so a lost executor costs only a part of the current stage.
+
+Every stage reads whole texts, takes a null text as empty and a null source as a source, and turns an empty table into
+an empty one. Rows without an id are treated like others, except that they are nobody's near duplicates. Further
+columns pass through unchanged; only the last stage replaces those that are named like its results.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlake.llm import mixing, queries
+from maltlake.llm.arrays import BATCH_BYTES
 from maltlake.llm.columns import word_count
 from maltlake.llm.minhash import MinHash
 from maltlake.llm.near_duplicates import drop_near_duplicates
@@ -17,14 +22,18 @@ from maltlake.llm.toxicity import drop_toxic
 from maltlake.sources.tables import read_table
 from maltlake.storage.scratch import materialize, temporary_tables
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds more likely toxic than not."""
+    _prefer_small_batches(spark)
     return drop_toxic(docs, queries.severity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Documents without words are nobody's copies and stay."""
+    """Keep the smallest id of each group of near copies, and one of repeated rows. Texts without words all stay."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
@@ -36,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its best segmentations; a null or empty text has no pieces."""
+    _prefer_small_batches(spark)
     return PieceCodec(queries.piece_model_file()).with_pieces(docs, queries.N_BEST).drop("text")
 
 
@@ -55,3 +65,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the user chose a size, let Spark hand texts to Python in batches as small as the operators work on.
+
+    Each task holds several copies of a batch outside the heap. No result depends on the setting, and it is left in
+    place because a stage's result is computed only after the stage has returned.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(BATCH_BYTES))
