@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -7,8 +8,8 @@ import corpus_pipeline
 from maltlake.llm import queries
 from maltlake.sources.tables import read_table
 from maltlake.storage.scratch import materialize
-from tests.llm.support import words_of
-from tests.support import bag
+from tests.llm.support import DOCUMENTS, prose, with_clashing_columns, words_of
+from tests.support import bag, table
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
@@ -36,5 +37,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert decoded == Counter((doc_id, text or "") for doc_id, text in mixed.elements())
 
 
+def test_stages_take_null_ids_repeated_rows_long_texts_and_clashing_columns(spark, corpus):
+    long = prose(random.Random(1), 100_000)
+    rows = [(1, "calm words", None)] * 2 + [(None, None, None), (2, "", None), (3, long, None), (4, long, None)]
+    clashing = ["toxic", "id", "kept", "plan", "copies", "size", "ids", "score"]
+    docs = given = with_clashing_columns(table(spark, DOCUMENTS, rows), *clashing)
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == given.dtypes
+        docs = materialize(stage(spark, docs, str(corpus)))
+    found = bag(docs, "doc_id", "copies", docs["n_tokens"] > 0)
+    assert found == {(doc_id, "clash", doc_id in (1, 3)): 1 for doc_id in (None, 1, 2, 3)}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, str(empty_corpus)).collect() == []
