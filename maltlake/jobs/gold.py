@@ -29,12 +29,13 @@ def build_gold(spark: SparkSession, batches: Days, fact_folder: str, gold_folder
     still hold duplicates; it is reported as failed, and its gold table stays as it was.
     """
     fact, days = FactTable(spark, fact_folder), as_days(batches)
-    countable = require_stored_columns(fact, days, DIMENSIONS)
-    unready = {day for day in countable if not fact.is_ready(day) and not fact.read(day).isEmpty()}
+    opened = fact.open(days)
+    countable = require_stored_columns(opened, DIMENSIONS)
+    unready = {day for day in countable if not fact.is_ready(day) and not opened.read(day).isEmpty()}
     refused = [DayReport(day) for day in unready]
     for report in refused:
         report.fail("its silver batch is not marked ready; deduplicate it first")
-    counts = count_rows(fact.read(set(countable) - unready))
+    counts = count_rows(opened.read(set(countable) - unready))
     published = publish_counts(GoldTable(spark, gold_folder), counts, set(days) - unready)
     return sorted([*published, *refused], key=lambda report: report.day)
 

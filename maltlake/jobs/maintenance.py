@@ -15,7 +15,7 @@ from maltlake.model import IDENTITY
 from maltlake.operators.dedup import LINEAGE, keep_most_complete
 from maltlake.operators.joins import join_on
 from maltlake.session import task_count
-from maltlake.storage.batches import Days, as_days, rows_per_batch
+from maltlake.storage.batches import Days, OpenBatches, as_days, rows_per_batch
 from maltlake.storage.fact import PARTITION_COLUMNS, FactTable
 
 log = logging.getLogger(__name__)
@@ -30,11 +30,12 @@ def deduplicate_batches(spark: SparkSession, batches: Days, fact_folder: str) ->
     Equally complete rows are settled by ``part`` as text. An absent or empty batch is left alone with a warning.
     """
     fact, batches = FactTable(spark, fact_folder), as_days(batches)
-    rows = fact.read(batches)
+    opened = fact.open(batches)
+    rows = opened.read(batches)
     reports = _count_stored(fact, rows, batches)
     days = days_with(reports, Status.BUILT)
     if days:
-        require_stored_columns(fact, days, IDENTITY)
+        require_stored_columns(opened, IDENTITY)
         ties = [column for column in LINEAGE if column in rows.columns and column != "batch"]
         stored = fact.replace(keep_most_complete(rows, ties=ties), days, keep_columns=True)
         for report in reports:
@@ -54,12 +55,13 @@ def compact_batches(
     its own, and only after its new files were counted and found to hold all rows and columns of the old ones.
     """
     fact, batches = FactTable(spark, fact_folder), as_days(batches)
-    reports = _count_stored(fact, fact.read(batches), batches)
+    opened = fact.open(batches)
+    reports = _count_stored(fact, opened.read(batches), batches)
     expected = {report.day: report.records for report in reports}
     for ready in (True, False):
         days = [day for day in days_with(reports, Status.BUILT) if fact.is_ready(day) == ready]
         if days:
-            packed = _pack_into_files(fact.read(days), sum(expected[day] for day in days), rows_per_file)
+            packed = _pack_into_files(opened.read(days), sum(expected[day] for day in days), rows_per_file)
             fact.replace(packed, days, ready=ready, shuffle=False, expected_rows=expected, keep_columns=True)
     for report in reports:
         report.stored = report.records
@@ -76,11 +78,11 @@ def partition_sizes(fact: FactTable, batches: Days | None = None) -> DataFrame:
     )
 
 
-def require_stored_columns(fact: FactTable, batches: Sequence[date], columns: Sequence[str]) -> list[date]:
+def require_stored_columns(opened: OpenBatches, columns: Sequence[str]) -> list[date]:
     """The stored batches that have all ``columns``. One that has rows but lacks some is an error that names them."""
-    missing = {day: [name for name in columns if name not in found] for day, found in fact.columns(batches).items()}
+    missing = {day: [name for name in columns if name not in found] for day, found in opened.columns.items()}
     for batch, lacking in missing.items():
-        if lacking and not fact.read(batch).isEmpty():
+        if lacking and not opened.read(batch).isEmpty():
             raise LakeError(f"batch={batch} lacks the columns {lacking}")
     return [batch for batch, lacking in missing.items() if not lacking]
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
 from maltlake.storage import files, swap, trees
-from maltlake.storage.parquet import read_any_layout, stored_layouts
+from maltlake.storage.parquet import Layout, read_any_layout, stored_layouts
 
 Days = date | str | Iterable[date | str]
 
@@ -39,6 +40,13 @@ def batch_folder(batch: date | str) -> str:
     return f"batch={quote(str(batch), safe='')}"
 
 
+class OpenBatches(NamedTuple):
+    """The ``columns`` of each batch that has a data file, and a function to ``read`` any of those batches."""
+
+    columns: dict[date, list[str]]
+    read: Callable[[Days], DataFrame]
+
+
 class BatchTable:
     """A table laid out as ``<root>/batch=YYYY-MM-DD/...``, read and replaced in whole batches.
 
@@ -77,10 +85,17 @@ class BatchTable:
         """Take a batch out of the table. Like a replaced one, it is kept among the superseded versions."""
         swap.withdraw(f"{self.root}/{batch_folder(batch)}")
 
-    def columns(self, batches: Days) -> dict[date, list[str]]:
-        """For each of ``batches`` that has a data file, the columns that any of its files has."""
-        days = {path: day for day in as_days(batches) if (path := self._live_path(day))}
-        return {days[path]: layout.schema.names for path, layout in stored_layouts(self.spark, list(days)).items()}
+    def open(self, batches: Days) -> OpenBatches:
+        """Read the footers of ``batches`` once, for a job that checks their columns and then reads some of them."""
+        paths = {day: path for day in as_days(batches) if (path := self._live_path(day))}
+        layouts = stored_layouts(self.spark, list(paths.values()))
+        stored = {day: path for day, path in paths.items() if path in layouts}
+
+        def read(days: Days) -> DataFrame:
+            chosen = (stored[day] for day in as_days(days) if day in stored)
+            return self._decode(self._scan_layouts({path: layouts[path] for path in chosen}))
+
+        return OpenBatches({day: layouts[path].schema.names for day, path in stored.items()}, read)
 
     def read(self, batches: Days | None = None) -> DataFrame:
         """The rows of the given batches, or of all. No other batch's folder is listed or opened."""
@@ -115,7 +130,7 @@ class BatchTable:
                 staged = self._scan([f"{staging}/rows/{batch_folder(day)}" for day in days])
                 _require_counts(rows_per_batch(staged, days), expected_rows)
             if keep_columns:
-                _require_columns_kept(self.columns(days), self._encode(rows).columns)
+                _require_columns_kept(self.open(days).columns, self._encode(rows).columns)
             self._swap_in(staging, tallies, ready)
         return written
 
@@ -196,7 +211,9 @@ class BatchTable:
 
     def _scan(self, paths: Sequence[str], only: Callable[[str], bool] = bool) -> DataFrame:
         """``only`` picks the files whose columns matter, for a caller that filters the others away."""
-        layouts = stored_layouts(self.spark, paths, only)
+        return self._scan_layouts(stored_layouts(self.spark, paths, only))
+
+    def _scan_layouts(self, layouts: Mapping[str, Layout]) -> DataFrame:
         if not layouts:
             return empty_table(self.spark, self.schema)
         schema = self._joint_schema(layout.schema for layout in layouts.values())

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from maltlake.errors import LakeError
+from maltlake.jobs.gold import build_gold
 from maltlake.jobs.maintenance import compact_batches, deduplicate_batches
 from maltlake.storage import files, trees
 from maltlake.storage.batches import as_days
@@ -74,6 +75,17 @@ def test_a_column_may_be_a_folder_level_for_some_files_only(lake):
     assert bag(lake.fact.read(), "name", "part") == {("A", "10"): 1, ("B", "20"): 1}
 
 
+def test_gold_opens_each_footer_of_its_batches_once(lake, monkeypatch):
+    for name in "AB":
+        add_file(lake, fact_row(name))
+    lake.fact.mark_ready(DAY_1)
+    opened, read_footer = [], files.parquet_schema
+    monkeypatch.setattr(files, "parquet_schema", lambda file: opened.append(file) or read_footer(file))
+    (report,) = build_gold(lake.spark, DAY_1, lake.fact.root, lake.gold.root)
+    assert report.records == 2
+    assert sorted(opened) == sorted(files.walk(lake.fact.root))
+
+
 def test_a_rewrite_that_would_lose_a_column_or_mix_its_types_is_refused(lake):
     add_file(lake, fact_row("A", rating="5"))
     with pytest.raises(LakeError, match=r"lack the stored columns \['rating'\]"):
