@@ -1,8 +1,9 @@
 """SentencePiece encoding with N-best segmentation, and decoding.
 
 A text is cut wherever no piece can span, so its lattice is a chain of small independent ones, and a span that recurs
-within a batch is solved once. The N best paths of the whole text can leave the best one only in the N - 1 spans
-where that costs least; backward A* searches those.
+within a batch is solved once. Viterbi takes the spans in runs of bounded size, so a long text needs no large lattice.
+The N best paths of the whole text can leave the best one only in the N - 1 spans where that costs least; backward A*
+searches those.
 
 Text is not normalised, and a literal ``▁`` is spelled in bytes, so every segmentation decodes to exactly its text,
 here and in the SentencePiece library. For a BPE model the best path need not be what its merges would give.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from maltlake.functions.columns import as_column
-from maltlake.llm.arrays import cut_texts, pack_lists, run_sums, text_batches, unpack_bytes
+from maltlake.llm.arrays import byte_slices, cut_texts, pack_lists, run_sums, text_batches, unpack_bytes
 from maltlake.llm.columns import text_or_empty
 from maltlake.llm.piece_lattice import IMPOSSIBLE, SCORE_UNIT, Lattice, Vocabulary
 
@@ -33,9 +34,11 @@ _EDIT = pa.struct({"start": pa.int32(), "stop": pa.int32(), "ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES})
 
-# A lattice takes about seventy times the bytes of its batch.
 _BATCH_BYTES = 1 << 20
 
+# A lattice takes over a hundred times the bytes of its spans.
+_LATTICE_BYTES = 64 << 10
+
 
 class PieceCodec:
     """Column functions for one ``.model`` file, which travels with the job, so that executors need no copy."""
@@ -99,30 +102,45 @@ def segment(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> pa.StructAr
     pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
     parts, part_offsets = cut_texts(data, offsets, np.flatnonzero(~vocabulary.joins.ravel()[pairs]) + 1)
     encoded = parts.dictionary_encode()
-    lattice, spans = Lattice(vocabulary, *unpack_bytes(encoded.dictionary)), encoded.indices.to_numpy()
-    best = pack_lists(lattice.pieces, lattice.offsets).take(spans)
-    places, scores = best.offsets.to_numpy(), run_sums(lattice.scores[spans], part_offsets)
-    alternatives = [
-        list(islice(_alternatives(lattice, spans[start:stop], places[start : stop + 1], score, n_best), n_best - 1))
-        for (start, stop), score in zip(pairwise(part_offsets.tolist()), scores.tolist(), strict=True)
-    ]
+    spans, (pieces, span_scores, margins) = encoded.indices.to_numpy(), _best_paths(vocabulary, encoded.dictionary)
+    best = pieces.take(spans)
+    places, scores = best.offsets.to_numpy(), run_sums(span_scores[spans], part_offsets)
+
+    bounds = pairwise(part_offsets.tolist())
+    forks = [start + _closest_calls(margins[spans[start:stop]], n_best - 1) for start, stop in bounds]
+    searched = np.unique(spans[np.concatenate(forks)])
+    lattice, alternatives = Lattice(vocabulary, *unpack_bytes(encoded.dictionary.take(searched))), []
+    for at, first, score in zip(forks, places[part_offsets[:-1]], scores.tolist(), strict=True):
+        ranges = (np.column_stack([places[at], places[at + 1]]) - first).tolist()
+        runners_up = _alternatives(lattice, np.searchsorted(searched, spans[at]), ranges, score)
+        alternatives.append(list(islice(runners_up, n_best - 1)))
     ids = pack_lists(best.flatten(), places[part_offsets])
     return pa.StructArray.from_arrays([ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)], type=_ENCODING)
 
 
+def _best_paths(vocabulary: Vocabulary, spans: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each span's best pieces, their score, and its margin over the second best."""
+    runs = byte_slices(spans, _LATTICE_BYTES) or [slice(0)]
+    lattices = (Lattice(vocabulary, *unpack_bytes(spans[run])) for run in runs)
+    solved = [(pack_lists(lattice.pieces, lattice.offsets), lattice.scores, lattice.margins) for lattice in lattices]
+    pieces, scores, margins = zip(*solved, strict=True)
+    return pa.concat_arrays(pieces), np.concatenate(scores), np.concatenate(margins)
+
+
+def _closest_calls(margins: np.ndarray, limit: int) -> np.ndarray:
+    """In text order, the ``limit`` spans with the smallest margins, among those that have a second path."""
+    cheapest = np.argsort(margins, kind="stable")[:limit]
+    return np.sort(cheapest[margins[cheapest] < -IMPOSSIBLE // 2])
+
+
 def _alternatives(
-    lattice: Lattice, spans: np.ndarray, places: np.ndarray, best_score: int, n_best: int
+    lattice: Lattice, spans: np.ndarray, ranges: list[list[int]], best_score: int
 ) -> Iterator[tuple[float, list[tuple[int, int, list[int]]]]]:
-    """A text's runners-up, of which the first ``n_best - 1`` are exact; ``places`` are its spans' piece offsets."""
-    margins = lattice.margins[spans]
-    cheapest = np.argsort(margins, kind="stable")[: n_best - 1]
-    chosen = np.sort(cheapest[margins[cheapest] < -IMPOSSIBLE // 2])
-    if not len(chosen):
+    """The runners-up that differ from a text's best path only in ``spans``, which cover these ``ranges`` of it."""
+    if not len(spans):
         return
-    searched = spans[chosen]
-    ranges = list(zip((places[chosen] - places[0]).tolist(), (places[chosen + 1] - places[0]).tolist(), strict=True))
-    usual = [lattice.pieces[lattice.offsets[span] : lattice.offsets[span + 1]].tolist() for span in searched]
-    elsewhere = best_score - int(lattice.scores[searched].sum())
-    for score, spelled in lattice.paths(searched):
+    usual = [lattice.pieces[lattice.offsets[span] : lattice.offsets[span + 1]].tolist() for span in spans]
+    elsewhere = best_score - int(lattice.scores[spans].sum())
+    for score, spelled in lattice.paths(spans):
         if edits := [(*at, ids) for at, ids, best in zip(ranges, spelled, usual, strict=True) if ids != best]:
             yield (elsewhere + score) * SCORE_UNIT, edits

@@ -1,10 +1,13 @@
 import random
+import tracemalloc
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from maltlake.llm import pieces
 from maltlake.llm.piece_lattice import SCORE_UNIT
 from maltlake.llm.pieces import PieceCodec, apply_edits, segment
 from maltlake.llm.queries import piece_model_file
@@ -61,6 +64,26 @@ def test_a_text_is_segmented_alike_in_any_batch(codec):
     assert segment(codec.vocabulary, pa.array(texts[::-1]), 5).to_pylist() == alone[::-1]
 
 
+def test_the_size_of_lattices_changes_no_segmentation(codec, monkeypatch):
+    texts = pa.array([*(text or "" for text in ODD_TEXTS), " aaaaaaaaaaaaa in in", "-" * 50])
+    in_one_lattice = segment(codec.vocabulary, texts, 5)
+    monkeypatch.setattr(pieces, "_LATTICE_BYTES", 7)
+    assert segment(codec.vocabulary, texts, 5) == in_one_lattice
+    assert segment(codec.vocabulary, pa.array([""]), 5).to_pylist() == [{"ids": [], "score": 0, "alternatives": []}]
+
+
+def test_a_long_text_of_distinct_words_needs_no_large_lattice(codec, library):
+    text = "".join(random.Random(3).choices(ascii_lowercase + "   ", k=1_000_000))
+    tracemalloc.start()
+    try:
+        encoded = segment(codec.vocabulary, pa.array([" " + text]), 4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(text)
+    assert [library.decode(list(ids)) for _, ids in spelled_out(encoded[0].as_py())] == [text] * 4
+
+
 def test_every_segmentation_decodes_to_its_text(spark, codec, library):
     texts = [*ODD_TEXTS, prose(random.Random(2), 30_000), "a" * 5000, " " * 5000]
     docs = documents(spark, texts).union(table(spark, DOCUMENTS, [(None, "twice", None)] * 2))
