@@ -4,7 +4,9 @@ A group is cut into tiles of bounded load. A task compares the rows of a tile, s
 and emits one edge per row at most. Some rows also visit a second tile, so that a crowd of near copies becomes one
 component in linear time. After that only the strays, the rows outside their group's largest component, can have
 links that are still unknown, and they visit every tile. So no link is lost, and the work beyond the linear part is
-the number of strays times the size of their group. Where strays are many, the caller may first thin them out.
+the number of strays times the size of their group. Where strays are many, the caller may first thin them out. Strays
+that form a crowd of their own are thinned once more, against the other crowds alone: those that can be linked with no
+other crowd rest in their tile, where the few remaining strays find them.
 """
 
 from __future__ import annotations
@@ -41,8 +43,8 @@ def link_groups(
     """The components of the links between ``members`` (``group``, ``id``, ``load``) that share a group.
 
     ``features`` has each ``id`` with the columns that ``test`` reads. ``thin`` takes members and leaves out those
-    that provably have no link in their group. The result has ``id`` and ``root``, the smallest id of its component,
-    for every id that is not that root itself.
+    that provably have no link in their group but with members of their own ``root``. The result has ``id`` and
+    ``root``, the smallest id of its component, for every id that is not that root itself.
     """
     with temporary_tables(members.sparkSession) as store:
         groups = members.groupBy("group").agg(F.count("*").alias("rows"), F.sum("load").alias("total"))
@@ -56,25 +58,43 @@ def link_groups(
         crowded = tiled.where(F.col("tiles") > 1)
         if crowded.isEmpty():
             return roots
-        crowded = store(join_on(crowded, roots, ["id"], "left").withColumn("root", F.coalesce("root", "id")))
+        rooted = join_on(crowded, roots, ["id"], "left")
+        crowded = store(rooted.withColumns({"root": F.coalesce("root", "id"), "rests": F.lit(False)}))
         unsettled = store(_groups_with_strays(crowded, tile_load))
         (most_parties,) = unsettled.agg(F.max("parties")).first()
         if not most_parties:
             return roots
         if thin and most_parties > 1:
             crowded = store(thin(crowded))
+            rivals = store(_rival_crowds(crowded, tile_load))
+            if not rivals.isEmpty():
+                crowded = store(_put_to_rest(crowded, rivals.join(thin(rivals), ["group", "id"], "anti")))
             unsettled = _groups_with_strays(crowded, tile_load)
         remaining = store(_compare(_stray_cells(crowded.drop("tiles"), unsettled), features, test))
         return roots if remaining.isEmpty() else connected_components(roots.union(remaining)).toDF("id", "root")
 
 
+def _rival_crowds(crowded: DataFrame, tile_load: int) -> DataFrame:
+    """The members of components that are larger than a tile, in the groups that have several such."""
+    crowds = crowded.groupBy("group", "root").agg(F.sum("load").alias("total")).where(F.col("total") > tile_load)
+    divided = crowds.groupBy("group").count().where(F.col("count") > 1)
+    return join_on(crowded, join_on(crowds, divided, ["group"], "semi"), ["group", "root"], "semi")
+
+
+def _put_to_rest(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    resting = members.select("group", "id", F.lit(True).alias("rests")).distinct()
+    return crowded.drop("rests").join(resting, ["group", "id"], "left").fillna({"rests": False})
+
+
 def _groups_with_strays(crowded: DataFrame, tile_load: int) -> DataFrame:
     """Each such group's ``largest`` component, its ``tiles``, and the ``parties`` of that size that its strays form."""
-    components = crowded.groupBy("group", "root").agg(F.sum("load").alias("load"))
+    roaming = F.sum(F.when(F.col("rests"), 0).otherwise(F.col("load"))).alias("roaming")
+    components = crowded.groupBy("group", "root").agg(F.sum("load").alias("load"), roaming)
+    largest = F.max(F.struct("load", "root", "roaming"))
     groups = components.groupBy("group").agg(
-        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        largest["root"].alias("largest"),
         F.ceil(F.sum("load") / tile_load).alias("tiles"),
-        F.ceil((F.sum("load") - F.max("load")) / tile_load).alias("parties"),
+        F.ceil((F.sum("roaming") - largest["roaming"]) / tile_load).alias("parties"),
     )
     return groups.where(F.col("parties") > 0)
 
@@ -83,7 +103,7 @@ def _stray_cells(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     """One cell for each tile of a group and each party of its strays, with the two on different sides."""
     rows = join_on(crowded, groups, ["group"])
     hosts = rows.withColumns({"side": F.lit(0), "tile": _pick("tiles")}).withColumn("party", _every("parties"))
-    strays = rows.where(F.col("root") != F.col("largest"))
+    strays = rows.where((F.col("root") != F.col("largest")) & ~F.col("rests"))
     visitors = strays.withColumns({"side": F.lit(1), "party": _pick("parties")}).withColumn("tile", _every("tiles"))
     return hosts.unionByName(visitors).select(_cell("tile", "party"), "id", "root", "side")
 

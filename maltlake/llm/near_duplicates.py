@@ -6,7 +6,8 @@
 3. Only the members of families are read again, and their links are confirmed on their full shingle sets.
 
 Steps 2 and 3 run on ``linking``, so no step lists the pairs of a group or holds a large group in one task. A crowd
-of near copies takes linear time, and so does a crowd of pages that fill one template with too much text of their own.
+of near copies takes linear time. So do pages that fill one template with too much text of their own, also if each has
+near copies, and a few crowds around versions of a text that differ too much to be linked.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A null or blank text has no shingles and is
 linked with nothing, and neither is a row without an id. Ids are integers, and rows that share one are one document.
@@ -63,7 +64,7 @@ def near_duplicate_components(docs: DataFrame, scheme: MinHash | None = None, ti
             originals.select("id", "signature"),
             partial(_estimate_test, scheme),
             tile_load,
-            thin=lambda members: drop_loners(members, sets_of(members), scheme.threshold),
+            thin=lambda members: drop_loners(members, sets_of(members), scheme.threshold, store),
         )
         families = related.union(related.select("root", "root").distinct()).toDF("id", "group")
 
@@ -74,7 +75,7 @@ def near_duplicate_components(docs: DataFrame, scheme: MinHash | None = None, ti
             sets,
             partial(_full_set_test, scheme),
             tile_load,
-            thin=lambda members: drop_loners(members, sets, scheme.threshold),
+            thin=lambda members: drop_loners(members, sets, scheme.threshold, store),
         )
 
         classes = join_on(originals, roots, ["id"], "left").select("digest", F.coalesce("root", "id").alias("root"))
@@ -95,21 +96,25 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
     return untouched.union(first_per_group(packed, ["doc_id"], [F.to_json("row")]).select("row.*"))
 
 
-def drop_loners(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Leave out the ``members`` (``group``, ``id``) whose ``sets`` have too many shingles that no other member has.
+def drop_loners(
+    members: DataFrame, sets: DataFrame, threshold: float, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Leave out the ``members`` (``group``, ``id``) whose ``sets`` have too many shingles that no stranger has.
 
-    Sets of sizes m and n are linked just if they share ``(m + n) * threshold / (1 + threshold)`` shingles. So the
-    shingles that a set has in common with anyone limit the size of its partners, and its group must have one so small.
+    Members are strangers unless a column ``root`` says that they are connected already. Sets of sizes m and n are
+    linked just if they share ``(m + n) * threshold / (1 + threshold)`` shingles. So the shingles that a set has in
+    common with any stranger limit the size of its new partners, and its group must have one so small.
     """
     lenient, owner = threshold - 1e-9, ["id", "n_shingles", "content"]
-    owners = sets.join(members, "id", "semi").withColumn("content", F.xxhash64("shingles"))
-    uses = owners.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
-    private = uses.agg(*(F.min(name).alias(name) for name in owner), F.count("*").alias("uses")).where("uses = 1")
-    shared = F.col("n_shingles") - F.count("uses")
-    largest = (shared * (1 + lenient) / lenient - F.col("n_shingles")).alias("largest_partner")
-    limits = owners.select(owner).unionByName(private, True).groupBy(owner).agg(shared.alias("shared"), largest)
-    hopeful = limits.where(F.col("shared") >= lenient * F.col("n_shingles")).groupBy("id")
-    rows = members.join(hopeful.agg(F.min("n_shingles").alias("size"), F.max("largest_partner").alias("limit")), "id")
+    roots = members.select("id", F.col("root" if "root" in members.columns else "id").alias("root")).distinct()
+    owners = sets.join(roots, "id").withColumn("content", F.xxhash64("shingles"))
+    uses = owners.select(*owner, "root", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("among_strangers"))
+    common = store(spread.where("among_strangers").select("shingle"))
+    counted = join_on(uses, common, ["shingle"], "semi").groupBy(owner).agg(F.count("*").alias("shared"))
+    largest_partner = F.col("shared") * (1 + lenient) / lenient - F.col("n_shingles")
+    hopeful = counted.where(F.col("shared") >= lenient * F.col("n_shingles")).groupBy("id")
+    rows = members.join(hopeful.agg(F.min("n_shingles").alias("size"), F.max(largest_partner).alias("limit")), "id")
     smallest = rows.groupBy("group").agg(F.min("size").alias("smallest"))
     return join_on(rows, smallest, ["group"]).where(F.col("smallest") <= F.col("limit")).select(members.columns)
 

@@ -87,6 +87,45 @@ def test_a_crowd_of_linked_rows_takes_a_linear_number_of_tests(spark):
     assert tests.value < 2 * 5000
 
 
+def link_one_group(spark, shingle_sets):
+    """Each set's root at a similarity of 0.85, and the number of pairs that it took to find them."""
+    tests = spark.sparkContext.accumulator(0)
+
+    def compare_sets(rows):
+        sets = list(map(set, rows["shingles"].to_pylist()))
+
+        def are_linked(left, right):
+            tests.add(len(left))
+            pairs = ((sets[one], sets[other]) for one, other in zip(left, right, strict=True))
+            return np.array([100 * len(one & other) >= 85 * len(one | other) for one, other in pairs], bool)
+
+        return are_linked
+
+    rows = table(spark, "id long, shingles array<long>", enumerate(shingle_sets))
+    sets = rows.withColumn("n_shingles", F.size("shingles"))
+    members = sets.select("id", F.lit(1).alias("group"), F.lit(1).alias("load"))
+    roots = dict(link_groups(members, sets, compare_sets, thin=lambda some: drop_loners(some, sets, 0.85)).collect())
+    return [roots.get(node, node) for node in range(len(shingle_sets))], tests.value
+
+
+def test_fillings_of_a_template_are_dropped_once_they_are_connected_with_their_copies(spark):
+    own = [range(1000 * page, 1000 * page + 40) for page in range(1, 201)]
+    rows = [(2 * page + copy, [*range(60), *shingles]) for page, shingles in enumerate(own) for copy in range(2)]
+    sets = table(spark, "id long, shingles array<long>", rows).withColumn("n_shingles", F.size("shingles"))
+    root = F.when(F.col("id") < 2, F.col("id")).otherwise(F.col("id") - F.col("id") % 2)
+    members = sets.select("id", F.lit(1).alias("group"), root.alias("root"))
+    assert bag(drop_loners(members, sets, 0.85), "id") == {(0,): 1, (1,): 1}
+
+
+def test_crowds_around_two_versions_take_linear_time_and_their_only_link_is_found(spark):
+    crowds = [[*range(start, start + 100), 1000 * start + 500 + own] for start in (0, 12) for own in range(2500)]
+    bridge = [list(range(4, 104)), list(range(8, 108))]
+    outliers = [[*range(start, start + 100), *range(-100 * start - 30, -100 * start)] for start in (0, 12)]
+    roots, tests = link_one_group(spark, crowds + bridge + outliers)
+    assert roots == [0] * 5002 + [5002, 5003]
+    assert tests < 2500 * 2500 / 4
+
+
 def test_fillings_of_a_template_are_dropped_unless_they_could_be_linked(spark):
     template = list(range(85))
     own_shingles = {0: 15, 1: 15, 2: 0, 3: 16, 4: 7, 5: 8, 6: 15}
