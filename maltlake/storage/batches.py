@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
 from maltlake.storage import files, swap, trees
-from maltlake.storage.parquet import Layout, read_any_layout, stored_layouts
+from maltlake.storage.parquet import Layout, checked_reader, read_any_layout, stored_layouts, write_partitioned
 
 Days = date | str | Iterable[date | str]
 
@@ -165,7 +165,7 @@ class BatchTable:
         return encoded.hint("rebalance", "batch", *self.partition_columns)
 
     def _write(self, encoded: DataFrame, folder: str) -> None:
-        encoded.write.partitionBy("batch", *self.partition_columns).parquet(folder)
+        write_partitioned(encoded, folder, ["batch", *self.partition_columns])
 
     def _stage(
         self,
@@ -224,7 +224,7 @@ class BatchTable:
             else:
                 scans.append(read_any_layout(self.spark, path, schema, ["batch", *folder_columns], mixed_columns))
         for base, group in by_base.items():
-            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*group))
+            scans.append(checked_reader(self.spark, schema).option("basePath", base).parquet(*group))
         return reduce(DataFrame.unionByName, scans).to(schema)
 
     def _joint_schema(self, schemas: Iterable[StructType]) -> StructType:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
@@ -19,6 +19,12 @@ from maltlake.storage import files, trees
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Hadoop's client for mounted file systems that writes no ``.crc`` files. Being uncached, it serves one write only.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Layout(NamedTuple):
     """All columns of a stored table, those that are folder levels for all its files, and those that are for some."""
@@ -41,6 +47,21 @@ def stored_layouts(spark: SparkSession, tables: Sequence[str], only: Callable[[s
     return {table: _joint_layout(table, shapes[table]) for table in tables if table in shapes}
 
 
+def write_partitioned(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Write ``rows`` to the new ``folder``, a URI, with a folder level for each of ``columns``.
+
+    On a mounted file system Hadoop would put a checksum file beside each data file. That doubles the files to make,
+    and protects none that is later moved alone. Parquet pages carry their own checksums, for ``checked_reader``.
+    """
+    options = _WITHOUT_CHECKSUM_FILES if folder.startswith("file:") else {}
+    rows.write.options(**options).partitionBy(*columns).parquet(folder)
+
+
+def checked_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader that fails on a page whose checksum is wrong. Pages that were written without one are taken on trust."""
+    return spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+
+
 def read_any_layout(
     spark: SparkSession, table: str, schema: StructType, folder_columns: Sequence[str], mixed_columns: Sequence[str]
 ) -> DataFrame:
@@ -58,7 +79,7 @@ def read_any_layout(
         return F.when(path.rlike(level), value).otherwise(F.col(name)) if name in mixed_columns else value
 
     in_files = StructType([field for field in schema if field.name not in folder_columns])
-    rows = spark.read.schema(in_files).option("recursiveFileLookup", True).parquet(table)
+    rows = checked_reader(spark, in_files).option("recursiveFileLookup", True).parquet(table)
     return rows.withColumns({name: value_of(name) for name in (*folder_columns, *mixed_columns)})
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from maltlake.errors import LakeError
 from maltlake.session import empty_table
 from maltlake.storage import files, swap, trees
+from maltlake.storage.parquet import checked_reader, write_partitioned
 
 _NOTE = "_note.json"
 
@@ -48,7 +49,7 @@ class Commits:
         schema = StructType([*self.schema, *StructType.fromDDL(f"{self.label} long")])
         if not numbers:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        reader = checked_reader(self.spark, schema).option("basePath", self.root)
         return reader.parquet(*map(self.path, numbers)).select(schema.names)
 
     def latest_note(self) -> dict[str, Any]:
@@ -61,7 +62,7 @@ class Commits:
     ) -> None:
         """Store ``rows``, together with a small ``note`` in JSON, as the commit ``number``."""
         with swap.staging_folder(self.root) as staging:
-            rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(f"{staging}/rows")
+            write_partitioned(rows.select(self.schema.names), f"{staging}/rows", partition_by)
             files.write_bytes(f"{staging}/rows/{_NOTE}", json.dumps(note or {}).encode())
             if self.has(number):
                 raise LakeError(f"another job has already written {self.path(number)}")
