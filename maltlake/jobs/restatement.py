@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import operator
+from collections.abc import Callable
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from maltlake.jobs.gold import build_gold
 from maltlake.model import DETAILS, DIMENSIONS, RECORD_FIELDS
 from maltlake.operators.conform import cast_fields, identifiable
-from maltlake.operators.dedup import keep_most_complete
+from maltlake.operators.dedup import BREWERY_KEY, keep_most_complete
+from maltlake.session import concurrently
+from maltlake.storage.batches import LOCATION
 from maltlake.storage.lake import Lake
+from maltlake.storage.scratch import temporary_tables
 from maltlake.storage.versions import Commits
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,12 @@ log = logging.getLogger(__name__)
 _GROUP = ["batch", *DIMENSIONS]
 _STORED = ["batch", "record_id", *RECORD_FIELDS]
 
+# Up to so many 8-byte hashes of late breweries are broadcast. A run with more deduplicates its batches as a whole.
+MAX_BROADCAST_BREWERIES = 1_000_000
+
+# A stored file below this size is merged with its folder's new rows, so that runs do not pile up small files.
+SMALL_FILE_BYTES = 128 * 1024
+
 
 class Restatements:
     """Keeps a lake's silver and gold up to date with a growing table of records, and logs every published count.
@@ -50,12 +60,11 @@ class Restatements:
         if not grown:
             return []
 
+        since = {day: F.timestamp_micros(F.lit(seen[day]["last_loaded"])) for day in grown if day in seen}
         unseen = (
-            (F.col("batch") == day) & (F.unix_micros("loaded_at") >= seen[day]["last_loaded"] if day in seen else True)
-            for day in grown
+            (F.col("batch") == day) & (F.col("loaded_at") >= since[day] if day in since else True) for day in grown
         )
-        stored = self._merge_into_silver(visible.where(reduce(operator.or_, unseen)), list(grown))
-        build_gold(self.lake.spark, grown, self.lake.fact.root, self.lake.gold.root)
+        stored = self._absorb(visible.where(reduce(operator.or_, unseen)), list(grown), list(since))
 
         published = [day for day, state in seen.items() if state["breweries"]]
         changes = self._changed_counts(list(grown), run_no).withColumn("restated", F.col("batch").isin(published))
@@ -74,12 +83,52 @@ class Restatements:
         earlier = self._log.read([number for number in self._log.numbers() if number <= run_no])
         return earlier.groupBy(_GROUP).agg(F.max_by("count", "run_no").alias("count"))
 
-    def _merge_into_silver(self, arriving: DataFrame, batches: list[date]) -> dict[date, int]:
-        both = cast_fields(identifiable(arriving)).select(_STORED).unionByName(self.lake.fact.read(batches), True)
-        return self.lake.fact.replace(keep_most_complete(both, ties=["record_id"], scored=DETAILS), batches)
+    def _absorb(self, arriving: DataFrame, batches: list[date], known: list[date]) -> dict[date, int]:
+        """Bring silver and gold of ``batches`` up to date and return their numbers of breweries.
+
+        An earlier run has deduplicated the ``known`` ones, which still holds unless rows were appended since.
+        """
+        lake = self.lake
+        clean = [day for day in known if lake.fact.is_ready(day)]
+        others = [day for day in batches if day not in clean]
+
+        def update(merge: Callable[[DataFrame, list[date]], dict[date, int]], days: list[date]) -> dict[date, int]:
+            # One row group can hold a whole batch; the shuffle lets all tasks share the folding of its records.
+            dealt = arriving.where(F.col("batch").isin(days)).hint("rebalance", "record_id")
+            stored = merge(cast_fields(identifiable(dealt)).select(_STORED), days)
+            build_gold(lake.spark, days, lake.fact.root, lake.gold.root)
+            return stored
+
+        work = [(self._merge_into_silver, others), (self._amend_silver, clean)]
+        done = concurrently(lake.spark, [partial(update, merge, days) for merge, days in work if days])
+        return reduce(operator.or_, done)
+
+    def _merge_into_silver(self, new: DataFrame, batches: list[date]) -> dict[date, int]:
+        return self.lake.fact.replace(_most_complete(new, self.lake.fact.read(batches)), batches)
+
+    def _amend_silver(self, late: DataFrame, batches: list[date]) -> dict[date, int]:
+        """``_merge_into_silver`` for deduplicated batches: of large files, only rows that a late record meets compete.
+
+        Breweries are matched by hash. A collision only sends one more row into the exact deduplication.
+        """
+        fact, brewery = self.lake.fact, F.xxhash64(*BREWERY_KEY)
+        stored, is_small = fact.read_located(batches), F.col("_file_size") < SMALL_FILE_BYTES
+        small, large = stored.where(is_small), stored.where(~is_small)
+        if not large.isEmpty():
+            with temporary_tables(self.lake.spark) as store:
+                hashes = store(late.select(brewery.alias("_hash")).distinct())
+                if hashes.count() <= MAX_BROADCAST_BREWERIES:
+                    met = store(large.join(F.broadcast(hashes), brewery == F.col("_hash"), "semi"))
+                    best = _most_complete(late, met.union(small).drop(*LOCATION))
+                    return fact.amend(best, batches, carried=large, without=met)
+        return fact.replace(_most_complete(late, stored.drop(*LOCATION)), batches)
 
     def _changed_counts(self, batches: list[date], run_no: int) -> DataFrame:
         before = self.gold_as_of(run_no).where(F.col("batch").isin(batches))
         both = self.lake.gold.read(batches).join(before.withColumnRenamed("count", "previous_count"), _GROUP, "left")
         changed = both.fillna({"previous_count": 0}).where(F.col("count") != F.col("previous_count"))
         return changed.withColumn("run_no", F.lit(run_no))
+
+
+def _most_complete(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return keep_most_complete(new.unionByName(stored, True), ties=["record_id"], scored=DETAILS)

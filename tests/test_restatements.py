@@ -5,8 +5,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from maltlake.jobs import restatement
 from maltlake.jobs.corrections import CorrectableLake
 from maltlake.jobs.restatement import Restatements
+from maltlake.storage.lake import Lake
+from maltlake.storage.parquet import copy_without
 from tests.support import DAY_1, DAY_2, NOON, UPDATES, Stop, bag, entry, files_in, records, stop_at_rename, table
 
 ENTRIES = "dimension string, original string, normalized string"
@@ -41,6 +44,55 @@ def test_late_records_restate_their_batch_only(spark, lake, monkeypatch):
     assert files_in(lake.root) == everything
 
 
+@pytest.mark.parametrize(("limit", "compared_rows"), [(10, 7), (1, 305)])
+def test_late_records_compete_with_their_own_breweries_only(spark, tmp_path, monkeypatch, limit, compared_rows):
+    monkeypatch.setattr(restatement, "SMALL_FILE_BYTES", 0, raising=False)
+    monkeypatch.setattr(restatement, "MAX_BROADCAST_BREWERIES", limit, raising=False)
+    lake = Lake(spark, tmp_path / "a lake+100%")
+    on_time = [*(entry(f"N{number}", phone="1") for number in range(299)), entry("Alone", state="Bahia")]
+    on_time += [entry("Calm", state="???"), entry(None)]
+    late = [entry("N7", phone="2", street="s"), entry("N8"), entry("Alone", state="Bahia", phone="3"), entry("New")]
+    arrivals = records(spark, on_time + late).withColumn("loaded_at", F.timestamp_seconds("record_id"))
+    Restatements(lake).run(arrivals.where(F.col("record_id") < len(on_time)), 1)
+    columns, compared, deduplicate = lake.fact.read().columns, [], restatement.keep_most_complete
+
+    def count_and_deduplicate(rows, **options):
+        compared.append(rows.count())
+        return deduplicate(rows, **options)
+
+    monkeypatch.setattr(restatement, "keep_most_complete", count_and_deduplicate)
+    stop_at_rename(monkeypatch, 0, below="/fact/batch=")
+    stop_at_rename(monkeypatch, 0, below="gold_log/run=")
+    for _ in range(2):
+        with pytest.raises(Stop):
+            Restatements(lake).run(arrivals, 2)
+    assert compared == [compared_rows] * 2
+    assert Restatements(lake).run(arrivals, 2) == [DAY_1]
+
+    expected = [(f"N{number}", "sao_paulo", "2" if number == 7 else "1") for number in range(299)]
+    expected += [("Alone", "bahia", "3"), ("Calm", "", None), ("New", "sao_paulo", None)]
+    assert bag(lake.fact.read(), "name", "state", "phone") == dict.fromkeys(expected, 1)
+    assert lake.fact.read().columns == columns
+    restated = Restatements(lake).changes().where("restated")
+    assert bag(restated, "state", "previous_count", "count") == {("sao_paulo", 299, 300): 1}
+
+
+def test_a_file_is_copied_without_some_rows_and_keeps_its_types_and_checksums(spark, tmp_path):
+    rows = spark.range(70_000, numPartitions=1).withColumn("seen_at", F.timestamp_seconds("id"))
+    rows.write.parquet(str(tmp_path / "stored"))
+    source, copy = next((tmp_path / "stored").glob("*.parquet")), tmp_path / "copy.parquet"
+    dropped = [69_999, 0, 65_536]
+    assert copy_without(source.as_uri(), copy.as_uri(), dropped) == 69_997
+    assert bag(spark.read.parquet(str(copy))) == bag(rows.where(~F.col("id").isin(dropped)))
+
+    # The damage is made up for the test.
+    damaged = bytearray(copy.read_bytes())
+    damaged[1_000] ^= 1
+    copy.write_bytes(damaged)
+    with pytest.raises(OSError, match="CRC"):
+        copy_without(copy.as_uri(), (tmp_path / "again.parquet").as_uri(), [1])
+
+
 def test_corrections_recover_rejects_and_part_former_duplicates(spark, lake, monkeypatch):
     cities = [("city", "Campinas", "c"), ("city", "Campos", "c"), ("city", "Moved", "old"), ("city", "Calm", "calm")]
     others = [("country", "Brasil", "br"), ("state", "São Paulo", "sp"), ("brewery_type", "Micro", "m")]
